@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderflow.functions.evaluation import computed_once
+
 #: An object's top-level members by name, each with its own JSON type.
 MEMBERS = "map<string, variant>"
 
@@ -26,11 +28,8 @@ def with_json_object(rows: DataFrame, text: str, name: str, data_type: str = MEM
     )
     is_sealed = F.try_variant_get("_wrapped", "$[1]", "bigint") == seal
     parsed = F.when(is_sealed, F.try_variant_get("_wrapped", "$[0]", data_type))
-    # Filters cannot be pushed through a generator, so they never make Spark parse a text twice.
     return (
-        rows.withColumn("_wrapped", wrapped)
-        .withColumn(name, F.explode(F.array(parsed)))
-        .drop("_wrapped")
+        rows.withColumn("_wrapped", wrapped).withColumn(name, computed_once(parsed)).drop("_wrapped")
     )
 
 

@@ -15,7 +15,7 @@ DAY = timedelta(days=1)
 _MICROSECOND = timedelta(microseconds=1)
 _EPOCH = datetime(1970, 1, 1)
 _TWO_THOUSAND_YEARS = timedelta(days=730_485)
-_ISO_LAYOUT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z"
+_ISO_LAYOUT = r"\A(?!0000)\d\d\d\d-\d\d-\d\dT\d\d:\d\d:\d\dZ\z"
 
 
 def _column(value: Column | str) -> Column:

@@ -1,5 +1,8 @@
 """Reports on what the rules reject, where it comes from and what becomes of it."""
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -100,6 +103,15 @@ def rejection_recovery(validated: DataFrame) -> DataFrame:
     )
 
 
+def count_rows(datasets: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per named ``dataset`` with its ``row_count``."""
+    counts = [
+        rows.agg(F.lit(name).alias("dataset"), F.count("*").alias("row_count"))
+        for name, rows in datasets.items()
+    ]
+    return reduce(DataFrame.unionByName, counts)
+
+
 def reconcile_layers(validated: DataFrame, marked_versions: DataFrame) -> DataFrame:
     """What became of each day's landed rows: rejected, repeated, resent, new or an amendment."""
     day = day_of("_ingest_ts").alias("day")

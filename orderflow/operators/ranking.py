@@ -1,4 +1,6 @@
-"""Top-k lists."""
+"""Picking the first rows, overall or per key, without gathering all candidates in one task."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,3 +13,13 @@ def first_ranked(rows: DataFrame, k: int, rank: str, *order: Column | str) -> Da
     """
     place = F.row_number().over(Window.orderBy(*order))
     return rows.orderBy(*order).limit(k).select(place.alias(rank), "*")
+
+
+def first_per(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
+    """Each key's first row in ``order``.
+
+    Spark plans this as a ``WindowGroupLimit`` on both sides of the shuffle, so every task sends on
+    one row per key and a hot key is no heavier than any other.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")

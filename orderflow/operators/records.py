@@ -1,5 +1,7 @@
 """From raw JSON lines to typed bronze rows, and reports on the raw files."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,34 +23,36 @@ def parse_records(lines: DataFrame) -> DataFrame:
     ``_mistyped``. Other members are in the map ``_unknown``. ``_raw_line`` keeps the text of every
     line that the typed fields do not describe in full.
     """
-    members = F.col("_members")
-    kinds = {name: F.col(f"_kind_{name}") for name in ORDER_FIELDS}
-    fits = {name: kinds[name].isin(_ACCEPTED_KINDS[type_]) for name, type_ in ORDER_FIELDS.items()}
-
-    def is_mistyped(name: str) -> Column:
-        is_empty = (kinds[name] == "null") | (members[name].cast("string") == "")
-        return ~fits[name] & ~is_empty
-
-    typed = (
-        with_json_object(lines, "line", "_members")
-        .withColumns({f"_kind_{name}": json_kind(members[name]) for name in ORDER_FIELDS})
-        .select(
-            *[F.when(fits[n], members[n].cast(t)).alias(n) for n, t in ORDER_FIELDS.items()],
-            F.col("file_path").alias("_source_file"),
-            F.col("landed_at").alias("_ingest_ts"),
-            "line_no",
-            members.isNull().alias("is_malformed"),
-            F.array_compact(F.array(*[F.when(is_mistyped(n), n) for n in ORDER_FIELDS])).alias(
-                "_mistyped"
-            ),
-            F.map_filter(members, lambda name, _: ~name.isin(*ORDER_FIELDS)).alias("_unknown"),
-            "line",
-        )
-    )
+    kinds, fields = _typing_columns()
+    typed = with_json_object(lines, "line", "_members").withColumns(kinds).select(*fields)
     is_irregular = F.col("is_malformed") | (F.size("_mistyped") > 0) | (F.size("_unknown") > 0)
     return typed.withColumn("_raw_line", F.when(is_irregular, F.col("line")))
 
 
+@cache
+def _typing_columns() -> tuple[dict[str, Column], list[Column]]:
+    """Each field's JSON kind, and the columns derived from them. Built once, used by each batch."""
+    members = F.col("_members")
+    values, mistyped = [], []
+    for name, data_type in ORDER_FIELDS.items():
+        kind = F.col(f"_{name}_kind")
+        fits = kind.isin(_ACCEPTED_KINDS[data_type])
+        is_empty = (kind == "null") | (members[name].cast("string") == "")
+        values.append(F.when(fits, members[name].cast(data_type)).alias(name))
+        mistyped.append(F.when(~fits & ~is_empty, name))
+    kinds = {f"_{name}_kind": json_kind(members[name]) for name in ORDER_FIELDS}
+    return kinds, [
+        *values,
+        F.col("file_path").alias("_source_file"),
+        F.col("landed_at").alias("_ingest_ts"),
+        F.col("line_no"),
+        members.isNull().alias("is_malformed"),
+        F.array_compact(F.array(*mistyped)).alias("_mistyped"),
+        F.map_filter(members, lambda name, _: ~name.isin(*ORDER_FIELDS)).alias("_unknown"),
+        F.col("line"),
+    ]
+
+
 def infer_schema(lines: DataFrame) -> DataFrame:
     """Per top-level member: its count of each JSON kind, the type that fits all, its first day."""
     members = with_json_object(lines, "line", "members").select(

@@ -5,11 +5,12 @@ import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderflow.functions.evaluation import computed_once
 from orderflow.functions.times import format_iso, moment, parse_iso
 from orderflow.schemas import LANDED_ORDERS, ORDER_FIELDS, PROVENANCE_FIELDS
 
@@ -18,6 +19,7 @@ REQUIRED_FIELDS = ("order_id", "customer_id", "item_name", "quantity", "unit_pri
 
 FUTURE_ORDER_DATE = "future_order_date"
 
+_ORDERED_AT = "_ordered_at"
 _PAYLOAD_OPTIONS = {
     "ignoreNullFields": "true",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -46,15 +48,16 @@ def order_rules(now: Column, from_json: bool) -> list[Rule]:
             return F.col(name).isNull() & _fails(F.array_contains("_mistyped", name))
         return F.col(name).isNull()
 
-    price = F.col("unit_price")
+    price, ordered_at = F.col("unit_price"), F.col(_ORDERED_AT)
+    # Unreadable dates are compared as text, so a word such as "pending" counts as future too.
+    is_future = F.coalesce(ordered_at > now, F.col("order_date") > format_iso(now))
     return [
         *([Rule("malformed_json", F.col("is_malformed"))] if from_json else []),
         Rule("missing_required_field", reduce(operator.or_, map(is_missing, REQUIRED_FIELDS))),
         Rule("invalid_quantity", _fails(F.col("quantity") > 0)),
         Rule("invalid_amount", _fails((price > 0) & (price < math.inf))),
-        # A text comparison, so words such as "pending" count as future dates too.
-        Rule(FUTURE_ORDER_DATE, F.col("order_date") > format_iso(now)),
-        Rule("invalid_order_date", parse_iso("order_date").isNull()),
+        Rule(FUTURE_ORDER_DATE, is_future),
+        Rule("invalid_order_date", ordered_at.isNull()),
         Rule("missing_sequence", parse_iso("created_time").isNull()),
     ]
 
@@ -67,22 +70,30 @@ def first_broken(rules: Sequence[Rule]) -> Column:
 def validate(
     bronze: DataFrame, now: datetime | None = None, extra_rules: Sequence[Rule] = ()
 ) -> DataFrame:
-    """Add ``rejection_reason``, null for valid rows. ``extra_rules`` are tried last.
+    """Add ``rejection_reason``, null for valid rows, and the parsed date as ``_ordered_at``.
 
     Unless ``now`` is given, each row is judged as of its own landing time, so its verdict is the
-    same whenever and however often it is computed.
+    same whenever and however often it is computed. ``extra_rules`` are tried last.
     """
-    clock = F.col("_ingest_ts") if now is None else moment(now)
-    rules = [*order_rules(clock, from_json="_mistyped" in bronze.columns), *extra_rules]
-    return bronze.withColumn("rejection_reason", first_broken(rules))
+    reason = _built_in_reason(now, from_json="_mistyped" in bronze.columns)
+    if extra_rules:
+        reason = F.coalesce(reason, first_broken(extra_rules))
+    dated = bronze.withColumn(_ORDERED_AT, computed_once(parse_iso("order_date")))
+    return dated.withColumn("rejection_reason", reason)
+
+
+@cache
+def _built_in_reason(now: datetime | None, from_json: bool) -> Column:
+    """Cached, because building the expression takes longer than running it on a small batch."""
+    return first_broken(order_rules(F.col("_ingest_ts") if now is None else moment(now), from_json))
 
 
 def staged(validated: DataFrame) -> DataFrame:
     """The valid rows, with ``order_date`` as a timestamp."""
     return (
-        validated.where(F.col("rejection_reason").isNull())
+        validated.where("rejection_reason IS NULL")
+        .withColumn("order_date", F.col(_ORDERED_AT))
         .select(*ORDER_FIELDS, *PROVENANCE_FIELDS)
-        .withColumn("order_date", parse_iso("order_date"))
     )
 
 
@@ -95,7 +106,7 @@ def rejected(validated: DataFrame) -> DataFrame:
 
 def quarantined(validated: DataFrame) -> DataFrame:
     """The rejected rows as the quarantine keeps them, each whole record as JSON."""
-    record = F.struct(*validated.drop("rejection_reason").columns)
+    record = F.struct(*validated.drop("rejection_reason", _ORDERED_AT).columns)
     return rejected(validated).select(
         "order_id",
         F.to_json(record, _PAYLOAD_OPTIONS).alias("raw_payload"),

@@ -18,6 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from orderflow.operators.ranking import first_per
 from orderflow.sources.scratch import materialize
 
 #: Session setting: about how many rows make a key hot.
@@ -161,7 +162,10 @@ class Timeline:
         hot_keys = find_hot_keys(rows if probe is None else probe, keys)
         if not hot_keys:
             return cls(keys, sequence, slice_by, rows, None)
-        is_hot = F.xxhash64(*keys).isin(hot_keys)
+        # Spark infers these null checks for one side of the slice join only. Stated here, they keep
+        # both sides alike, so that the hot rows are read and shuffled once for both.
+        not_null = [F.col(key).isNotNull() for key in keys]
+        is_hot = reduce(operator.and_, not_null, F.xxhash64(*keys).isin(hot_keys))
         return cls(keys, sequence, slice_by, rows.where(~is_hot), rows.where(is_hot))
 
     @classmethod
@@ -182,21 +186,12 @@ class Timeline:
         return self._apply(step, step)
 
     def collapse(self, *aggregates: Column) -> Timeline:
-        """Reduce the rows that share a key and a place in the sequence to one."""
-
-        def aggregate(rows: DataFrame) -> DataFrame:
-            return rows.groupBy(*self.keys, *self.sequence).agg(*aggregates)
-
-        # Ordinary keys get the partitioning that later scans reuse. Copies under a hot key are
-        # reduced before they are shuffled.
-        return self._apply(lambda rows: aggregate(rows.repartition(*self.keys)), aggregate)
+        """Aggregate the rows that share a key and a place in the sequence."""
+        return self._reduce(lambda rows: rows.groupBy(*self.keys, *self.sequence).agg(*aggregates))
 
     def keep_first(self, *precedence: str) -> Timeline:
         """Of rows that share a key and a place in the sequence, keep the least by precedence."""
-        position = [*self.keys, *self.sequence]
-        others = [name for name in self.rows.columns if name not in (*position, *precedence)]
-        first = F.min(F.struct(*precedence, *others)).alias("_first")
-        return self.collapse(first).transform(lambda rows: rows.select(*position, "_first.*"))
+        return self._reduce(lambda rows: first_per(rows, [*self.keys, *self.sequence], *precedence))
 
     def scan(self, *within: str, **measures: Measure) -> Timeline:
         """Add a column per measure. With ``within``, only rows equal in those columns count."""
@@ -232,6 +227,11 @@ class Timeline:
         ranges = rows.repartitionByRange(*self.keys, *self.sequence)
         return materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
 
+    def _reduce(self, step: Callable[[DataFrame], DataFrame]) -> Timeline:
+        # Ordinary keys get the partitioning that later scans reuse. Copies under a hot key are
+        # reduced before they are shuffled.
+        return self._apply(lambda rows: step(rows.repartition(*self.keys)), step)
+
     def _apply(self, ordinary_step: Callable, hot_step: Callable) -> Timeline:
         return replace(
             self,

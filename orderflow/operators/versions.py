@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.measures import amount, order_values
 from orderflow.functions.times import iso_hour
+from orderflow.operators.ranking import first_per
 from orderflow.operators.rules import valid_orders
 from orderflow.operators.timeline import Measure, Timeline, previous
 from orderflow.schemas import VALUE_FIELDS
@@ -26,16 +27,9 @@ def order_timeline(rows: DataFrame, time: str, probe: DataFrame | None = None) -
     return Timeline.split(rows, ["order_id"], [time], slice_by=iso_hour(time), probe=probe)
 
 
-def order_versions(bronze: DataFrame, with_source_file: bool = False) -> Timeline:
+def order_versions(bronze: DataFrame) -> Timeline:
     """The versions among landed rows."""
-    columns = ["order_id", "created_time", *PRECEDENCE]
-    if with_source_file:
-        columns.append("_source_file")
-    return (
-        order_timeline(bronze, "created_time")
-        .transform(lambda rows: valid_orders(rows).select(*columns))
-        .keep_first(*PRECEDENCE)
-    )
+    return order_timeline(bronze, "created_time").transform(valid_orders).keep_first(*PRECEDENCE)
 
 
 def mark_events(versions: Timeline, **measures: Measure) -> Timeline:
@@ -62,15 +56,9 @@ def change_events(bronze: DataFrame) -> DataFrame:
 
 
 def latest_versions(staged: DataFrame) -> DataFrame:
-    """Each order's newest version. A plain aggregate, so hot orders shrink before the shuffle."""
-    # Mirrored digits make the newest time the least text, so that one minimum settles everything.
-    newest_first = F.translate("created_time", "0123456789", "9876543210")
-    latest = F.min(F.struct(newest_first, *PRECEDENCE, "created_time"))
-    return (
-        staged.groupBy("order_id")
-        .agg(latest.alias("latest"))
-        .select("order_id", *[f"latest.{name}" for name in (*VALUE_FIELDS, "created_time")])
-    )
+    """Each order's newest version."""
+    newest = first_per(staged, ["order_id"], F.desc("created_time"), *PRECEDENCE)
+    return newest.select("order_id", *VALUE_FIELDS, "created_time")
 
 
 def current_orders(versions: Timeline) -> DataFrame:

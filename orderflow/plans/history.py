@@ -66,12 +66,7 @@ def current_orders_upsert_stream(
     """Start a one-row-per-order table from the archived history and upsert the stream into it."""
     tables = Warehouse.scratch(spark)
     archived = _history(spark, data_dir).withColumnRenamed("start_at", "created_time")
-    newest = F.max(F.struct("created_time", *schemas.VALUE_FIELDS)).alias("newest")
-    tables.latest.seed(
-        archived.groupBy("order_id")
-        .agg(newest)
-        .select("order_id", "newest.*", F.lit(False).alias("is_updated"))
-    )
+    tables.latest.seed(versions.latest_versions(archived).withColumn("is_updated", F.lit(False)))
     for _, staged in replay_staged(spark, data_dir, run_starts):
         maintain_latest(staged, tables.checkpoint("latest"), tables.latest).awaitTermination()
     return tables.latest.read()
@@ -112,8 +107,5 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _merged(spark: SparkSession, data_dir: str) -> DataFrame:
     archived, bronze = _history(spark, data_dir), read_bronze(spark, data_dir)
-    return history.merge_versions(
-        archived.drop("_source_file"),
-        valid_orders(bronze).drop("_source_file"),
-        probe=archived.select("order_id").union(bronze.select("order_id")),
-    )
+    orders = archived.select("order_id").union(bronze.select("order_id"))
+    return history.merge_versions(archived, valid_orders(bronze), probe=orders)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderflow.operators import dashboards, event_log
 from orderflow.plans.period import PERIOD_END
-from orderflow.sources.archive import read_table
+from orderflow.sources.archive import read_for_parsing, read_table
 
 
 def recent_flow_progress(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,4 +73,4 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "published_snapshots")
+    return read_for_parsing(spark, data_dir, "published_snapshots")

@@ -55,8 +55,7 @@ def amendment_risk_model(
     spark: SparkSession, data_dir: str, *, cutoff: datetime = TRAINING_CUTOFF
 ) -> DataFrame:
     """Learn from first submissions which orders get amended soon, and score the newer orders."""
-    versions = order_versions(read_bronze(spark, data_dir), with_source_file=True)
-    return score_new_orders(versions, cutoff)
+    return score_new_orders(order_versions(read_bronze(spark, data_dir)), cutoff)
 
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:

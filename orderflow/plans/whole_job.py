@@ -1,6 +1,6 @@
 """The whole job over archived inbound files."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from orderflow.job import OrdersJob
 from orderflow.operators.history import is_current
+from orderflow.operators.quality import count_rows
 from orderflow.plans.period import PERIOD_END, RUN_STARTS
 from orderflow.sources.archive import read_table, stream_table
 from orderflow.sources.landing import file_table
@@ -55,15 +56,6 @@ def orders_triggered_runs(
     return reduce(DataFrame.unionByName, totals)
 
 
-def count_rows(datasets: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per named ``dataset`` with its ``row_count``."""
-    counts = [
-        rows.agg(F.lit(name).alias("dataset"), F.count("*").alias("row_count"))
-        for name, rows in datasets.items()
-    ]
-    return reduce(DataFrame.unionByName, counts)
-
-
 def _run_once(spark: SparkSession, data_dir: str, now: datetime) -> OrdersJob:
     job = OrdersJob(spark, work_folder(spark, "job").uri)
     job.run(file_table(stream_table(spark, data_dir, "inbound_files")), now)

@@ -10,12 +10,20 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+_DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Recording a Python call site per column expression doubles the time to build a batch's plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A run uses more generated classes than the default cache holds, and the next run reuses them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the jobs. Master, memory and partition counts are left to ``spark-submit``."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
     builder = SparkSession.builder.appName(app_name)
-    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    return builder.config(map={**_DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 @contextmanager

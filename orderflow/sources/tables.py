@@ -16,7 +16,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from orderflow.sources.location import Location
 
@@ -121,8 +121,7 @@ class Table:
         """The rows of the given batches, each with its batch number."""
         spark, schema = self.location.spark, self._schema_with_batch()
         if not batch_ids:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return spark.range(1).select(nulls).limit(0)
+            return spark.range(1).select(F.inline(F.lit(None).cast(ArrayType(schema)))).limit(0)
         folders = [self.batch_folder(batch_id).uri for batch_id in batch_ids]
         reader = spark.read.schema(schema).option("basePath", self.location.uri)
         return reader.parquet(*folders).select(*schema.names)
