@@ -2,71 +2,72 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from orderflow.functions.times import utc_now
 from orderflow.job import OrdersJob
-from orderflow.plans import (
-    changes,
-    gold,
-    history,
-    ingest,
-    monitoring,
-    quality,
-    sales,
-    trends,
-    whole_job,
-)
+from orderflow.plans.catalog import PLANS
 from orderflow.session import build_session
 from orderflow.sources.landing import landing_folder
 
-_PLAN_MODULES = (whole_job, ingest, quality, history, changes, trends, gold, sales, monitoring)
-
-
-def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every public plan, by name."""
-    return {
-        name: function
-        for module in _PLAN_MODULES
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Carry out one command."""
     options = _parser().parse_args(arguments)
-    options.action(build_session("orderflow"), options)
+    options.action(options)
+
+
+def _run(options: argparse.Namespace) -> None:
+    inbound = landing_folder(_session(), options.inbound, options.max_files_per_batch)
+    _job(options).run(inbound, options.now or utc_now())
+
+
+def _full_refresh(options: argparse.Namespace) -> None:
+    _job(options).full_refresh(options.now or utc_now())
 
 
-def _run(spark: SparkSession, options: argparse.Namespace) -> None:
-    inbound = landing_folder(spark, options.inbound, options.max_files_per_batch)
-    OrdersJob(spark, options.root, options.deployment).run(inbound, options.now or utc_now())
+def _superseded(options: argparse.Namespace) -> None:
+    for folder in OrdersJob(_session(), options.root).superseded():
+        print(folder.uri)
 
 
-def _full_refresh(spark: SparkSession, options: argparse.Namespace) -> None:
-    OrdersJob(spark, options.root, options.deployment).full_refresh(options.now or utc_now())
+def _list(_: argparse.Namespace) -> None:
+    for name, plan in sorted(PLANS.items()):
+        print(f"{name}: {inspect.getdoc(plan)}")
 
 
-def _report(spark: SparkSession, options: argparse.Namespace) -> None:
-    result = reports()[options.name](spark, options.data_dir)
+def _report(options: argparse.Namespace) -> None:
+    plan = PLANS[options.name]
+    given = {name: value for name in ("now", "root") if (value := getattr(options, name))}
+    for name in given.keys() - inspect.signature(plan).parameters.keys():
+        raise SystemExit(f"{options.name} takes no --{name}")
+    result = plan(_session(), options.data_dir, **given)
     if options.output:
         result.write.parquet(options.output)
     else:
         result.show(truncate=60)
 
 
+def _session() -> SparkSession:
+    return SparkSession.getActiveSession() or build_session("orderflow")
+
+
+def _job(options: argparse.Namespace) -> OrdersJob:
+    return OrdersJob(_session(), options.root, options.deployment)
+
+
 def _parser() -> argparse.ArgumentParser:
-    job = argparse.ArgumentParser(add_help=False)
-    job.add_argument("--root", required=True, help="folder of the job's tables and checkpoints")
+    root = argparse.ArgumentParser(add_help=False)
+    root.add_argument("--root", required=True, help="folder of the job's tables and checkpoints")
+    job = argparse.ArgumentParser(add_help=False, parents=[root])
     job.add_argument("--deployment", default="orders", help="name under which runs are logged")
     job.add_argument("--now", type=datetime.fromisoformat, help="ISO time; default: the clock")
 
     parser = argparse.ArgumentParser(prog="orderflow", description=__doc__)
-    commands = parser.add_subparsers(required=True)
+    commands = parser.add_subparsers(dest="command", required=True)
 
     run = commands.add_parser("run", parents=[job], help="take new files through every layer")
     run.add_argument("--inbound", required=True, help="folder in which producers drop JSON files")
@@ -76,9 +77,16 @@ def _parser() -> argparse.ArgumentParser:
     refresh = commands.add_parser("full-refresh", parents=[job], help="rebuild all from bronze")
     refresh.set_defaults(action=_full_refresh)
 
+    superseded = commands.add_parser("superseded", parents=[root], help="list obsolete folders")
+    superseded.set_defaults(action=_superseded)
+
+    commands.add_parser("list", help="describe every plan").set_defaults(action=_list)
+
     report = commands.add_parser("report", help="compute one plan over an archive folder")
-    report.add_argument("name", choices=sorted(reports()), metavar="name", help="%(choices)s")
+    report.add_argument("name", choices=sorted(PLANS), metavar="name", help="see the list command")
     report.add_argument("data_dir", help="folder that holds the input tables as <name>.parquet")
+    report.add_argument("--now", type=datetime.fromisoformat, help="the plan's clock, if any")
+    report.add_argument("--root", help="folder for the plan's tables, if it keeps any")
     report.add_argument("--output", help="new Parquet folder; default: show the first rows")
     report.set_defaults(action=_report)
     return parser

@@ -28,9 +28,8 @@ def with_json_object(rows: DataFrame, text: str, name: str, data_type: str = MEM
     )
     is_sealed = F.try_variant_get("_wrapped", "$[1]", "bigint") == seal
     parsed = F.when(is_sealed, F.try_variant_get("_wrapped", "$[0]", data_type))
-    return (
-        rows.withColumn("_wrapped", wrapped).withColumn(name, computed_once(parsed)).drop("_wrapped")
-    )
+    rows = rows.withColumn("_wrapped", wrapped)
+    return rows.withColumn(name, computed_once(parsed)).drop("_wrapped")
 
 
 def json_kind(value: Column) -> Column:

@@ -1,11 +1,15 @@
 """The whole job: inbound files, bronze, silver, gold, and the dashboard's document."""
 
+from contextlib import AbstractContextManager
 from datetime import datetime
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from orderflow.operators import summary, trends
 from orderflow.operators.history import is_current
+from orderflow.operators.snapshot import snapshot_document, snapshot_row
 from orderflow.session import run_concurrently
 from orderflow.sources.bronze import BronzeTable
 from orderflow.sources.landing import InboundFeed
@@ -15,7 +19,7 @@ from orderflow.streaming.history import maintain_history
 from orderflow.streaming.ingest import ingest_files
 from orderflow.streaming.routing import route_orders
 from orderflow.streaming.run_log import RunLog
-from orderflow.streaming.windows import append_closed_periods
+from orderflow.streaming.windows import append_closed_periods, periods_with_late_events
 
 #: What each dataset is made from.
 LINEAGE = {
@@ -51,8 +55,7 @@ class OrdersJob:
     @property
     def tables(self) -> Warehouse:
         """The silver and gold tables that are in use."""
-        pointer = self._current_generation
-        return self._generation(int(pointer.read_text()) if pointer.exists() else 0)
+        return self._generation(self._generation_in_use())
 
     def run(self, inbound: InboundFeed | None, now: datetime) -> None:
         """Take the files that are new, bring every layer up to date as of ``now``, and stop.
@@ -76,17 +79,22 @@ class OrdersJob:
             self._update(self._generation(generation), now)
             self._current_generation.write_text(str(generation))
 
+    def superseded(self) -> list[Location]:
+        """The folders that no later run needs, for a retention job to remove."""
+        in_use, tables = self._generation_in_use(), self.tables
+        former = [n for n in self._root.numbered_children("generation") if n < in_use]
+        replacing = (tables.history, tables.hourly_24h, tables.summary, tables.top_items)
+        return [self._generation(number).root for number in former] + [
+            folder for table in replacing for folder in table.superseded()
+        ]
+
     def _update(self, tables: Warehouse, now: datetime) -> None:
         self._update_silver(tables)
         self._update_gold(tables, now)
         with self._flow("snapshot"):
-            row = summary.snapshot(
-                tables.summary.read(),
-                tables.top_items.read(),
-                tables.hourly_24h.read(),
-                tables.daily.read(),
-            )
-            self.document.write_text(summary.snapshot_document(row))
+            gold = (tables.summary, tables.top_items, tables.hourly_24h, tables.daily)
+            row = snapshot_row(*[table.read() for table in gold])
+            self.document.write_text(snapshot_document(row))
 
     def _update_silver(self, tables: Warehouse) -> None:
         with self._flow("quarantine", "staged"):
@@ -103,35 +111,52 @@ class OrdersJob:
             ).awaitTermination()
 
     def _update_gold(self, tables: Warehouse, now: datetime) -> None:
-        events, history = tables.events.stream(), tables.history.read()
+        events = tables.events.stream()
         hourly = append_closed_periods(events, tables.checkpoint("hourly"), tables.hourly, "hour")
-        daily = append_closed_periods(events, tables.checkpoint("daily"), tables.daily, "day")
-
-        def finish_hourly() -> None:
-            with self._flow("hourly", "hourly_24h"):
-                hourly.awaitTermination()
-                tables.hourly_24h.write(trends.recent_hours(tables.hourly.read(), now))
-
-        def finish_daily() -> None:
-            with self._flow("daily"):
-                daily.awaitTermination()
-
-        def refresh_summary() -> None:
-            with self._flow("summary"):
-                stored = (tables.events.read(), tables.quarantine.read(), history)
-                tables.summary.write(summary.summarize(*stored, now))
-
-        def refresh_top_items() -> None:
-            with self._flow("top_items"):
-                counts = summary.count_items(history.where(is_current()))
-                tables.top_items.write(summary.leaderboard(counts))
-
-        run_concurrently(
-            self._spark, finish_hourly, finish_daily, refresh_summary, refresh_top_items
-        )
+        try:
+            daily = append_closed_periods(events, tables.checkpoint("daily"), tables.daily, "day")
+            run_concurrently(
+                self._spark,
+                lambda: self._finish_hourly_trend(hourly, tables, now),
+                lambda: self._finish_trend("daily", daily),
+                lambda: self._refresh_summary(tables, now),
+                lambda: self._refresh_top_items(tables),
+            )
+        finally:
+            hourly.stop()
+
+    def _finish_trend(self, dataset: str, query: StreamingQuery) -> None:
+        with self._flow(dataset):
+            query.awaitTermination()
+            if late := periods_with_late_events(query):
+                self.log.warn(dataset, f"closed periods whose late events were dropped: {late}")
+
+    def _finish_hourly_trend(self, query: StreamingQuery, tables: Warehouse, now: datetime) -> None:
+        self._finish_trend("hourly", query)
+        with self._flow("hourly_24h"):
+            tables.hourly_24h.write(trends.recent_hours(tables.hourly.read(), now))
+
+    def _refresh_summary(self, tables: Warehouse, now: datetime) -> None:
+        with self._flow("summary"):
+            events, rejected = tables.events.read(), tables.quarantine.read()
+            versions = tables.history.count_by(is_current().alias("is_current"))
+            tables.summary.write(summary.summarize(events, rejected, versions, now))
+
+    def _refresh_top_items(self, tables: Warehouse) -> None:
+        with self._flow("top_items"):
+            counts = (
+                tables.history.count_by("item_name", is_current().alias("is_current"))
+                .where("is_current")
+                .select("item_name", F.col("count").alias("order_count"))
+            )
+            tables.top_items.write(summary.leaderboard(counts))
 
-    def _flow(self, *datasets: str):
+    def _flow(self, *datasets: str) -> AbstractContextManager[None]:
         return self.log.flow({dataset: LINEAGE[dataset] for dataset in datasets})
 
+    def _generation_in_use(self) -> int:
+        pointer = self._current_generation
+        return int(pointer.read_text()) if pointer.exists() else 0
+
     def _generation(self, number: int) -> Warehouse:
         return Warehouse(self._root / f"generation={number}", self.log.wrote)

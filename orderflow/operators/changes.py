@@ -7,8 +7,7 @@ from orderflow.functions.measures import amount, order_values
 from orderflow.functions.times import format_iso, seconds_between
 from orderflow.operators.timeline import Timeline, count_before, min_after, overall, previous
 from orderflow.operators.versions import PRECEDENCE, mark_events, order_timeline
-from orderflow.schemas import ORDER_FIELDS, VALUE_FIELDS
-from orderflow.sources.tables import INSERT, POSTIMAGE, PREIMAGE
+from orderflow.schemas import INSERT, ORDER_FIELDS, POSTIMAGE, PREIMAGE, VALUE_FIELDS
 
 
 def chain_events(versions: DataFrame, history: DataFrame) -> DataFrame:
@@ -111,6 +110,43 @@ def overtaken_versions(versions: Timeline) -> DataFrame:
     )
 
 
+def contested_versions(staged: DataFrame) -> DataFrame:
+    """Versions whose records disagree on the values, with the amount kept and those at stake."""
+    version = ["order_id", "created_time"]
+    rivals = staged.groupBy(*version, *VALUE_FIELDS).agg(
+        F.count("*").alias("records"), F.min("_ingest_ts").alias("_ingest_ts")
+    )
+    return (
+        rivals.groupBy(*version)
+        .agg(
+            F.sum("records").alias("record_count"),
+            F.count("*").alias("rival_count"),
+            F.min_by(amount(), F.struct(*PRECEDENCE)).alias("kept_amount"),
+            F.min(amount()).alias("min_amount"),
+            F.max(amount()).alias("max_amount"),
+        )
+        .where(F.col("rival_count") > 1)
+    )
+
+
+def feed_drift(history: DataFrame, events: DataFrame) -> DataFrame:
+    """Where a streamed event feed no longer fits the history, because versions arrived late.
+
+    ``drift`` is "missing" for a change that the feed lacks, and "surplus" for an event that has
+    turned out to be a resend.
+    """
+    version = ["order_id", "created_time"]
+    published = events.select(*version, F.lit(True).alias("is_published"))
+    versions = order_timeline(history.withColumnRenamed("start_at", "created_time"), "created_time")
+    drift = F.when(F.col("is_event"), "missing").otherwise("surplus")
+    return (
+        mark_events(versions)
+        .rows.join(published, version, "left")
+        .where(F.col("is_event") != F.col("is_published").isNotNull())
+        .select(*version, drift.alias("drift"), amount().alias("amount"))
+    )
+
+
 def changes_since(latest: DataFrame, staged: DataFrame) -> DataFrame:
     """The "new" and "changed" versions among ``staged``, knowing only each order's ``latest`` row.
 

@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions.measures import sum_or_zero
-from orderflow.functions.times import day_of
+from orderflow.functions.times import day_of, seconds_between
+from orderflow.operators.combine import join_per_key, stack
 from orderflow.operators.graphs import shortest_paths
 from orderflow.operators.ranking import first_ranked
+from orderflow.sources.scratch import materialize
 
 #: Kinds of event.
 RUN_PROGRESS = "run_progress"
@@ -49,7 +51,7 @@ def summarize_runs(log: DataFrame) -> DataFrame:
         log.where(F.col("run_id").isNotNull()),
         *_RUN,
         "logged_at",
-        _run_state().alias("run_state"),
+        _reported_state(RUN_PROGRESS).alias("run_state"),
         flow_in(COMPLETED).alias("completed"),
         flow_in(FAILED).alias("failed"),
         F.when(_is(FLOW_PROGRESS), F.col("details.output_rows")).alias("output_rows"),
@@ -85,17 +87,37 @@ def expectation_rates(log: DataFrame) -> DataFrame:
     )
 
 
+def flow_durations(log: DataFrame) -> DataFrame:
+    """Per dataset: its runs, the failed ones, and how long the completed ones took to write it."""
+    flows = (
+        log.where(_is(FLOW_PROGRESS) & F.col("run_id").isNotNull() & F.col("dataset").isNotNull())
+        .groupBy(*_RUN, "dataset")
+        .agg(
+            seconds_between(F.min("logged_at"), F.max("logged_at")).alias("seconds"),
+            F.max(_reported_state(FLOW_PROGRESS))["state"].alias("state"),
+        )
+    )
+    completed_in = F.when(F.col("state") == COMPLETED, F.col("seconds"))
+    return flows.groupBy("dataset").agg(
+        F.count("*").alias("run_count"),
+        F.count_if(F.col("state") == FAILED).alias("failed_runs"),
+        F.avg(completed_in).alias("avg_seconds"),
+        F.max(completed_in).alias("max_seconds"),
+    )
+
+
 def silently_empty_flows(log: DataFrame) -> DataFrame:
     """Datasets that got no rows in a completed run although their inputs did."""
     log = log.where(F.col("run_id").isNotNull())
     completed_runs = (
         log.where(_is(RUN_PROGRESS))
         .groupBy(*_RUN)
-        .agg(F.max(_run_state())["state"].alias("state"))
+        .agg(F.max(_reported_state(RUN_PROGRESS))["state"].alias("state"))
         .where(F.col("state") == COMPLETED)
+        .drop("state")
     )
     batches = log.where(_is(FLOW_PROGRESS) & F.col("details.output_rows").isNotNull())
-    outputs = (
+    outputs = materialize(
         _once(batches, *_RUN, "dataset", "details.output_rows")
         .groupBy(*_RUN, "dataset")
         .agg(F.sum("output_rows").alias("rows"))
@@ -103,51 +125,50 @@ def silently_empty_flows(log: DataFrame) -> DataFrame:
     inputs = (
         _definitions(log).select(*_RUN, "dataset", F.explode(_inputs()).alias("input")).distinct()
     )
-    return (
+    starved = (
         inputs.join(outputs.where(F.col("rows") == 0), [*_RUN, "dataset"], "left_semi")
         .join(outputs.withColumnRenamed("dataset", "input"), [*_RUN, "input"])
         .groupBy(*_RUN, "dataset")
         .agg(F.sum("rows").alias("input_rows"))
         .where(F.col("input_rows") > 0)
-        .join(completed_runs, _RUN, "left_semi")
     )
+    return join_per_key(starved, completed_runs, _RUN)
 
 
 def lineage_edges(log: DataFrame) -> DataFrame:
     """Every edge from an input to a dataset that was ever defined, and whether it still is."""
-    definitions = _definitions(log).withColumnRenamed("dataset", "target_dataset")
-    last_definition = F.max(F.struct("logged_at", "event_id"))
-    latest = definitions.groupBy("target_dataset").agg(last_definition.alias("latest"))
+    defined = _once(
+        _definitions(log),
+        "logged_at",
+        F.explode(_inputs()).alias("source"),
+        F.col("dataset").alias("target"),
+    )
     return (
-        _once(definitions, "target_dataset", "logged_at", F.explode(_inputs()).alias("source_dataset"))
-        .groupBy("source_dataset", "target_dataset")
+        stack(defined, _current_edges(log).withColumn("is_current", F.lit(True)))
+        .groupBy(F.col("source").alias("source_dataset"), F.col("target").alias("target_dataset"))
         .agg(
             F.min("logged_at").alias("first_seen"),
-            last_definition.alias("last"),
-            F.count("*").alias("definition_count"),
-        )
-        .join(latest, "target_dataset")
-        .select(
-            "source_dataset",
-            "target_dataset",
-            "first_seen",
-            F.col("last.logged_at").alias("last_seen"),
-            "definition_count",
-            (F.col("last") == F.col("latest")).alias("is_current"),
+            F.max("logged_at").alias("last_seen"),
+            F.count("event_id").alias("definition_count"),
+            (F.count("is_current") > 0).alias("is_current"),
         )
     )
 
 
 def downstream_datasets(log: DataFrame) -> DataFrame:
     """Everything that each dataset feeds at any depth under the current definitions."""
-    latest = F.max_by("details", F.struct("logged_at", "event_id"))
-    edges = (
+    return shortest_paths(_current_edges(log)).toDF("source_dataset", "target_dataset", "hops")
+
+
+def _current_edges(log: DataFrame) -> DataFrame:
+    """``source`` and ``target`` for the inputs in each dataset's latest definition."""
+    latest_inputs = F.max_by(_inputs(), F.struct("logged_at", "event_id"))
+    return (
         _definitions(log)
         .groupBy(F.col("dataset").alias("target"))
-        .agg(latest.alias("details"))
-        .select(F.explode(_inputs()).alias("source"), "target")
+        .agg(latest_inputs.alias("inputs"))
+        .select(F.explode("inputs").alias("source"), "target")
     )
-    return shortest_paths(edges).toDF("source_dataset", "target_dataset", "hops")
 
 
 def _once(log: DataFrame, *columns: Column | str) -> DataFrame:
@@ -159,9 +180,9 @@ def _is(event_type: str) -> Column:
     return F.col("event_type") == event_type
 
 
-def _run_state() -> Column:
-    """The state that an event reports for its run, in a struct that sorts by time; else null."""
-    reports_state = _is(RUN_PROGRESS) & F.col("details.state").isNotNull()
+def _reported_state(event_type: str) -> Column:
+    """The state that an event of this type reports, in a struct that sorts by time; else null."""
+    reports_state = _is(event_type) & F.col("details.state").isNotNull()
     return F.when(reports_state, F.struct("logged_at", "event_id", "details.state"))
 
 

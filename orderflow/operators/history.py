@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from orderflow.operators.timeline import Timeline, count_before, following, overall, previous
 from orderflow.operators.versions import PRECEDENCE, mark_events, order_timeline
-from orderflow.schemas import VALUE_FIELDS
-from orderflow.sources.tables import INSERT, POSTIMAGE, PREIMAGE
+from orderflow.schemas import INSERT, POSTIMAGE, PREIMAGE, PROVENANCE_FIELDS, VALUE_FIELDS
 
 VERSION_COLUMNS = ("order_id", "start_at", "end_at", *VALUE_FIELDS)
 
@@ -25,7 +24,7 @@ def build_history(versions: Timeline) -> DataFrame:
         (F.col("earlier") + 1).alias("version_no"),
         is_current().alias("is_current"),
         *VALUE_FIELDS,
-        "_ingest_ts",
+        *PROVENANCE_FIELDS,
     )
 
 
@@ -67,9 +66,12 @@ def merge_versions(
     arriving = staged.withColumnRenamed("created_time", "start_at").withColumn(
         "is_new", F.lit(True)
     )
-    both = stored.drop("is_event").unionByName(arriving, allowMissingColumns=True)
+    both = stored.unionByName(arriving, allowMissingColumns=True)
+    # With every column in the order, even a retried task picks the same one of two equal records.
+    precedence = ["is_new", *PRECEDENCE]
+    precedence += both.drop("order_id", "start_at", *precedence).columns
     merged = mark_events(
-        order_timeline(both, "start_at", probe).keep_first("is_new", *PRECEDENCE),
+        order_timeline(both, "start_at", probe).keep_first(*precedence),
         next_start=following("start_at"),
         order_grew=overall(F.max, "is_new"),
     )
@@ -133,3 +135,9 @@ def integrity_faults(history: DataFrame) -> DataFrame:
         .rows.where(~end_at.eqNullSafe(expected))
         .withColumn("fault", fault)
     )
+
+
+def mend_intervals(history: DataFrame) -> DataFrame:
+    """The same rows, each ending where its successor starts, so that no fault is left."""
+    mended = order_timeline(history.drop("end_at"), "start_at").scan(end_at=following("start_at"))
+    return mended.rows.select(*history.columns)

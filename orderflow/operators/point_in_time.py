@@ -64,11 +64,12 @@ def look_up_versions(lookups: DataFrame, history: DataFrame) -> DataFrame:
     questions = lookups.where(is_answerable).select(
         "order_id", F.col("lookup_time").alias("time"), "lookup_id"
     )
-    boundaries = history.select(
+    is_ever_in_force = F.col("end_at").isNull() | (F.col("start_at") < F.col("end_at"))
+    boundaries = history.where(is_ever_in_force).select(
         "order_id",
         F.explode(F.array_compact(F.array("start_at", "end_at"))).alias("time"),
         _version().alias("version"),
-    ).where(F.col("version.end_at").isNull() | (F.col("version.start_at") < F.col("version.end_at")))
+    )
 
     # Boundaries have a null lookup_id, which puts them ahead of lookups at the same time.
     is_lookup = F.col("lookup_id").isNotNull().cast("int")

@@ -1,14 +1,15 @@
 """Reports on what the rules reject, where it comes from and what becomes of it."""
 
 from collections.abc import Mapping
-from functools import reduce
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.functions.measures import producer_folder, sum_or_zero
 from orderflow.functions.times import day_of, hour_start, seconds_between
-from orderflow.operators.timeline import Timeline, min_after, overall
+from orderflow.operators.combine import stack
+from orderflow.operators.timeline import Timeline, min_after, overall, previous
 from orderflow.schemas import ORDER_FIELDS
 
 
@@ -103,13 +104,27 @@ def rejection_recovery(validated: DataFrame) -> DataFrame:
     )
 
 
+def find_outages(bronze: DataFrame, min_length: timedelta) -> DataFrame:
+    """The long spells without any load, and the size of the load that ended each."""
+    loads = bronze.groupBy(F.col("_ingest_ts").alias("resumed_at")).agg(
+        F.count("*").alias("backlog_rows")
+    )
+    minutes = seconds_between("last_load_at", "resumed_at") / 60
+    return (
+        Timeline.single(loads, ["resumed_at"], slice_by=hour_start("resumed_at"))
+        .scan(last_load_at=previous("resumed_at"))
+        .rows.where(F.col("resumed_at") - F.col("last_load_at") >= F.lit(min_length))
+        .select("last_load_at", "resumed_at", minutes.alias("minutes"), "backlog_rows")
+    )
+
+
 def count_rows(datasets: Mapping[str, DataFrame]) -> DataFrame:
     """One row per named ``dataset`` with its ``row_count``."""
     counts = [
         rows.agg(F.lit(name).alias("dataset"), F.count("*").alias("row_count"))
         for name, rows in datasets.items()
     ]
-    return reduce(DataFrame.unionByName, counts)
+    return stack(*counts)
 
 
 def reconcile_layers(validated: DataFrame, marked_versions: DataFrame) -> DataFrame:
@@ -124,7 +139,7 @@ def reconcile_layers(validated: DataFrame, marked_versions: DataFrame) -> DataFr
         F.count_if(is_first).alias("new_orders"),
         F.count_if(F.col("is_event") & ~is_first).alias("amendments"),
     )
-    both = landed.unionByName(versioned, allowMissingColumns=True)
+    both = stack(landed, versioned)
     totals = both.groupBy("day").agg(*[sum_or_zero(name).alias(name) for name in both.columns[1:]])
     versions = [F.col(name) for name in versioned.columns[1:]]
     repeated = F.col("landed_rows") - F.col("rejected_rows") - sum(versions)

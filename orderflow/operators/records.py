@@ -16,31 +16,41 @@ _ACCEPTED_KINDS = {"string": ["string"], "bigint": ["integer"], "double": ["inte
 
 
 def parse_records(lines: DataFrame) -> DataFrame:
-    """One bronze row per line. Nothing is validated or dropped.
+    """One bronze row per line, with the ``line`` itself. Nothing is validated or dropped.
 
     Each value is typed on its own, so one producer's ``2.0`` cannot turn its neighbours'
     quantities into decimals. A field whose member has another JSON type is null and is listed in
-    ``_mistyped``. Other members are in the map ``_unknown``. ``_raw_line`` keeps the text of every
-    line that the typed fields do not describe in full.
+    ``_mistyped``. Further members that have a value are in the map ``_other_fields``.
+    ``_raw_line`` keeps the text of every line that the order fields do not describe in full.
     """
     kinds, fields = _typing_columns()
-    typed = with_json_object(lines, "line", "_members").withColumns(kinds).select(*fields)
-    is_irregular = F.col("is_malformed") | (F.size("_mistyped") > 0) | (F.size("_unknown") > 0)
-    return typed.withColumn("_raw_line", F.when(is_irregular, F.col("line")))
+    is_irregular = F.col("is_malformed") | (F.size("_mistyped") > 0) | F.col("_has_other_members")
+    return (
+        with_json_object(lines, "line", "_members")
+        .withColumns(kinds)
+        .select(*fields)
+        .withColumn("_raw_line", F.when(is_irregular, F.col("line")))
+        .drop("_has_other_members")
+    )
 
 
 @cache
 def _typing_columns() -> tuple[dict[str, Column], list[Column]]:
     """Each field's JSON kind, and the columns derived from them. Built once, used by each batch."""
     members = F.col("_members")
-    values, mistyped = [], []
+    kinds, values, mistyped = {}, [], []
     for name, data_type in ORDER_FIELDS.items():
+        kinds[f"_{name}_kind"] = json_kind(members[name])
         kind = F.col(f"_{name}_kind")
         fits = kind.isin(_ACCEPTED_KINDS[data_type])
         is_empty = (kind == "null") | (members[name].cast("string") == "")
         values.append(F.when(fits, members[name].cast(data_type)).alias(name))
         mistyped.append(F.when(~fits & ~is_empty, name))
-    kinds = {f"_{name}_kind": json_kind(members[name]) for name in ORDER_FIELDS}
+
+    has_others = F.size(members) > sum(F.col(kind).isNotNull().cast("int") for kind in kinds)
+    others = F.map_filter(
+        members, lambda name, value: ~name.isin(*ORDER_FIELDS) & ~F.is_variant_null(value)
+    )
     return kinds, [
         *values,
         F.col("file_path").alias("_source_file"),
@@ -48,7 +58,8 @@ def _typing_columns() -> tuple[dict[str, Column], list[Column]]:
         F.col("line_no"),
         members.isNull().alias("is_malformed"),
         F.array_compact(F.array(*mistyped)).alias("_mistyped"),
-        F.map_filter(members, lambda name, _: ~name.isin(*ORDER_FIELDS)).alias("_unknown"),
+        F.when(has_others, others).otherwise(F.create_map()).alias("_other_fields"),
+        has_others.alias("_has_other_members"),
         F.col("line"),
     ]
 
@@ -86,6 +97,17 @@ def infer_schema(lines: DataFrame) -> DataFrame:
     )
 
 
+def added_field_usage(records: DataFrame, filled_fields: Column) -> DataFrame:
+    """Per added field, the first ``run_no`` that filled it and the records with and without it."""
+    record_count = records.agg(F.count("*")).scalar()
+    return (
+        records.select("run_no", F.explode(filled_fields).alias("field_name"))
+        .groupBy("field_name")
+        .agg(F.min("run_no").alias("added_in_run"), F.count("*").alias("filled_rows"))
+        .withColumn("null_rows", record_count - F.col("filled_rows"))
+    )
+
+
 def audit_files(files: DataFrame, validated: DataFrame) -> DataFrame:
     """Size and record counts of every file, including files without a single record."""
     is_valid = F.col("rejection_reason").isNull()

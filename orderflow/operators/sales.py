@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.measures import amount, sum_or_zero
 from orderflow.functions.times import day_of
+from orderflow.operators.combine import join_per_key
 from orderflow.operators.graphs import connected_components
 from orderflow.operators.ranges import fold_ranges
 from orderflow.operators.summary import LEADERBOARD_SIZE
@@ -95,11 +96,10 @@ def median_prices(current: DataFrame) -> DataFrame:
 def price_outliers(current: DataFrame, factor: float = 4.0, min_orders: int = 5) -> DataFrame:
     """Orders priced more than ``factor`` times above or below their item's median."""
     orders = materialize(current.select("order_id", "item_name", "unit_price"))
-    # Stored, so that Spark knows whether the medians are small enough to broadcast.
-    medians = materialize(median_prices(orders).where(F.col("order_count") >= min_orders))
+    medians = median_prices(orders).where(F.col("order_count") >= min_orders)
     price, median = F.col("unit_price"), F.col("median_price")
     return (
-        orders.join(medians, "item_name")
+        join_per_key(orders, medians, ["item_name"])
         .where((price > median * factor) | (price < median / factor))
         .select("order_id", "item_name", "unit_price", "median_price")
     )
@@ -128,17 +128,17 @@ def linked_customers(staged: DataFrame) -> DataFrame:
 
     Each customer of an order is linked to that order's least customer, never to all the others.
     """
-    buyers = staged.select("order_id", "customer_id").distinct()
+    buyers = materialize(staged.select("order_id", "customer_id").distinct())
     shared_orders = (
         buyers.groupBy("order_id")
         .agg(F.min("customer_id").alias("a"), F.count("*").alias("buyers"))
         .where(F.col("buyers") > 1)
     )
-    links = buyers.join(shared_orders, "order_id").select("a", F.col("customer_id").alias("b"))
-    members = connected_components(links)
+    links = join_per_key(buyers, shared_orders, ["order_id"])
+    members = connected_components(links.select("a", F.col("customer_id").alias("b")))
     groups = members.groupBy("component").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )
-    return members.join(groups, "component").select(
+    return join_per_key(members, groups, ["component"]).select(
         F.col("node").alias("customer_id"), "group_id", "group_size"
     )

@@ -1,13 +1,13 @@
-"""The dashboard's headline figures and the document that carries them."""
+"""The dashboard's headline figures."""
 
 from datetime import datetime
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions.measures import amount, published_rejection_rate, sum_or_zero
-from orderflow.functions.times import format_iso, moment
+from orderflow.functions.times import moment
+from orderflow.operators.combine import stack
 from orderflow.operators.history import is_current
 from orderflow.operators.ranking import first_ranked
 from orderflow.operators.trends import ROLLING_SPAN
@@ -15,25 +15,13 @@ from orderflow.operators.trends import ROLLING_SPAN
 #: The length of the dashboard's leaderboard.
 LEADERBOARD_SIZE = 5
 
-#: The members of the document's ``summary``, in the order in which they are published.
-SUMMARY_MEMBERS = (
-    "order_count_cumulative",
-    "order_count_rolling_24h",
-    "total_amount_cumulative",
-    "avg_order_value_cumulative",
-    "rejection_count_cumulative",
-    "rejection_rate_cumulative",
-    "rejection_count_rolling_24h",
-    "rejection_rate_rolling_24h",
-)
-
 _PERIODS = ("cumulative", "rolling_24h")
 
 
 def summarize(
-    events: DataFrame, rejected: DataFrame, history: DataFrame, now: datetime
+    events: DataFrame, rejected: DataFrame, versions: DataFrame, now: datetime
 ) -> DataFrame:
-    """The one-row summary of stored tables, each read once.
+    """The one-row summary. ``versions`` has the history's row ``count`` by ``is_current``.
 
     Order counts and amounts are about events, so an amended order counts again. The rolling
     figures go by when a row was processed, not by its order date.
@@ -42,7 +30,7 @@ def summarize(
         now,
         events.select("event_ts", amount().alias("amount")),
         rejected.select("rejected_at"),
-        history.select(is_current().alias("is_current")),
+        versions.select("is_current", "count"),
     )
 
 
@@ -53,37 +41,48 @@ def summarize_versions(marked: DataFrame, rejected: DataFrame, now: datetime) ->
         F.when(is_event, F.col("_ingest_ts")).alias("event_ts"),
         F.when(is_event, amount()).alias("amount"),
         is_current().alias("is_current"),
+        F.lit(1).alias("count"),
     )
     return _totals(now, versions, rejected.select("rejected_at"))
 
 
 def _totals(now: datetime, *facts: DataFrame) -> DataFrame:
     since = moment(now - ROLLING_SPAN)
-    return _stack(*facts).agg(
+    return stack(*facts).agg(
         F.count("event_ts").alias("order_count_cumulative"),
         F.count_if(F.col("event_ts") >= since).alias("order_count_rolling_24h"),
         F.sum("amount").alias("total_amount_cumulative"),
         F.avg("amount").alias("avg_order_value_cumulative"),
         F.count("rejected_at").alias("rejection_count_cumulative"),
         F.count_if(F.col("rejected_at") >= since).alias("rejection_count_rolling_24h"),
-        F.count_if("is_current").alias("active_silver_rows"),
-        F.count_if(~F.col("is_current")).alias("superseded_silver_rows"),
+        sum_or_zero(F.when(F.col("is_current"), F.col("count"))).alias("active_silver_rows"),
+        sum_or_zero(F.when(~F.col("is_current"), F.col("count"))).alias("superseded_silver_rows"),
         moment(now).alias("computed_at"),
     )
 
 
+def with_rejection_rates(summary: DataFrame) -> DataFrame:
+    """Add ``rejection_rate_cumulative`` and ``rejection_rate_rolling_24h`` to a summary."""
+    rates = {
+        f"rejection_rate_{period}": published_rejection_rate(
+            f"rejection_count_{period}", f"order_count_{period}"
+        )
+        for period in _PERIODS
+    }
+    return summary.withColumns(rates)
+
+
 def rejection_rates(summary: DataFrame) -> DataFrame:
     """The all-time and the rolling rejection rate, one row each, with the counts behind them."""
+    figures = ("order_count", "rejection_count", "rejection_rate")
     periods = [
         F.struct(
             F.lit(period).alias("period"),
-            F.col(f"order_count_{period}").alias("order_count"),
-            F.col(f"rejection_count_{period}").alias("rejection_count"),
-            _rate(period).alias("rejection_rate"),
+            *[F.col(f"{figure}_{period}").alias(figure) for figure in figures],
         )
         for period in _PERIODS
     ]
-    return summary.select(F.inline(F.array(*periods)))
+    return with_rejection_rates(summary).select(F.inline(F.array(*periods)))
 
 
 def count_items(current: DataFrame) -> DataFrame:
@@ -101,55 +100,3 @@ def leaderboard(
 ) -> DataFrame:
     """The items with the greatest ``measure``; ties go by name."""
     return first_ranked(per_item, size, "item_rank", F.desc(measure), "item_name")
-
-
-def snapshot(
-    summary: DataFrame, top_items: DataFrame, hourly: DataFrame, daily: DataFrame
-) -> DataFrame:
-    """The gold tables as one row. Its lists grow with the calendar at most, never with volume."""
-
-    def entries(table: DataFrame, name: str, order: str, *members: Column | str) -> DataFrame:
-        return table.select(F.struct(order, F.struct(*members).alias("entry")).alias(name))
-
-    count = F.col("order_count").alias("count")
-    lists = [
-        entries(top_items, "top_items", "item_rank", "item_name", "order_count"),
-        entries(hourly, "hourly_volume_24h", "hour", format_iso("hour").alias("hour"), count),
-        entries(
-            daily, "daily_volume_all_time", "day", F.col("day").cast("string").alias("date"), count
-        ),
-    ]
-    list_names = [table.columns[0] for table in lists]
-    gathered = _stack(summary, *lists).agg(
-        *[F.max(name).alias(name) for name in summary.columns],
-        *[F.sort_array(F.collect_list(name))["entry"].alias(name) for name in list_names],
-    )
-    return gathered.withColumns({f"rejection_rate_{p}": _rate(p) for p in _PERIODS}).select(
-        format_iso("computed_at").alias("generated_at"),
-        *SUMMARY_MEMBERS,
-        *list_names,
-        F.col("active_silver_rows").alias("active_rows"),
-        F.col("superseded_silver_rows").alias("superseded_rows"),
-    )
-
-
-def snapshot_document(snapshot_row: DataFrame) -> str:
-    """The ``snapshot`` row as the nested JSON text that the dashboard loads."""
-    document = F.struct(
-        "generated_at",
-        F.struct(*SUMMARY_MEMBERS).alias("summary"),
-        "top_items",
-        "hourly_volume_24h",
-        "daily_volume_all_time",
-        F.struct("active_rows", "superseded_rows").alias("scd2"),
-    )
-    text = F.to_json(document, {"ignoreNullFields": "false", "pretty": "true"})
-    return snapshot_row.select(text).first()[0]
-
-
-def _rate(period: str) -> Column:
-    return published_rejection_rate(f"rejection_count_{period}", f"order_count_{period}")
-
-
-def _stack(*frames: DataFrame) -> DataFrame:
-    return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), frames)

@@ -10,8 +10,9 @@ from orderflow.functions.measures import amount, rejection_share, share_or_zero,
 from orderflow.functions.times import DAY, HOUR, day_of, hour_start, moment
 from orderflow.operators.timeline import Timeline, max_before
 from orderflow.operators.versions import mark_events
+from orderflow.schemas import DELETE, INSERT, POSTIMAGE, PREIMAGE
 from orderflow.sources.scratch import materialize
-from orderflow.sources.tables import DELETE, INSERT, POSTIMAGE, PREIMAGE
+from orderflow.sources.tables import is_withdrawal
 
 #: How far behind the newest order date the trends still wait for events.
 WATERMARK_DELAY = timedelta(hours=2)
@@ -101,7 +102,7 @@ def restatements(stored: DataFrame, recomputed: DataFrame, grain: str) -> DataFr
 
 def restated_counts(changes: DataFrame, grain: str) -> DataFrame:
     """``old_count`` and ``new_count`` of each period in a batch of ``restatements``."""
-    is_old = F.col("change_type").isin(PREIMAGE, DELETE)
+    is_old = is_withdrawal()
     return changes.groupBy(grain).agg(
         sum_or_zero(F.when(is_old, F.col("order_count"))).alias("old_count"),
         sum_or_zero(F.when(~is_old, F.col("order_count"))).alias("new_count"),

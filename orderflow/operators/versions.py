@@ -18,9 +18,6 @@ from orderflow.schemas import VALUE_FIELDS
 #: Among rival records for one version, the first to land wins; the values settle ties.
 PRECEDENCE = ("_ingest_ts", *VALUE_FIELDS)
 
-#: The largest batch whose order ids are broadcast, as 8-byte hashes.
-MAX_BROADCAST_KEYS = 10_000_000
-
 
 def order_timeline(rows: DataFrame, time: str, probe: DataFrame | None = None) -> Timeline:
     """Rows by order and ISO ``time``. An hour's slice of a hot order has 3,600 versions at most."""
@@ -83,16 +80,3 @@ def current_orders(versions: Timeline) -> DataFrame:
             "first_created_time",
         )
     )
-
-
-def touched_rows(
-    stored: DataFrame, batch: DataFrame, max_broadcast_keys: int = MAX_BROADCAST_KEYS
-) -> DataFrame:
-    """All stored rows of the orders in ``batch``; by a hash collision, rarely of another one too.
-
-    Up to the size limit the stored table is only scanned. Beyond it, both sides are shuffled.
-    """
-    keys = batch.select(F.xxhash64("order_id").alias("_key")).distinct()
-    if batch.count() <= max_broadcast_keys:
-        keys = F.broadcast(keys)
-    return stored.join(keys, F.xxhash64("order_id") == F.col("_key"), "left_semi")

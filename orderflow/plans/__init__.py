@@ -1,5 +1,6 @@
 """Ready-made jobs and reports over an archive folder, each a function of ``(spark, data_dir)``.
 
-Those that keep tables write them to a new working folder under ``spark.checkpoint.dir`` and return
-what they stored.
+A plan that keeps tables returns what it stored. Given a ``root`` folder of its own, it keeps them
+there, and a second call refreshes or resumes them. Without one, and in every plan that replays the
+archive as several runs, they go to a new working folder under ``spark.checkpoint.dir``.
 """

@@ -1,51 +1,52 @@
 """Change events and audits of what amendments did."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Sequence
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from orderflow import schemas
 from orderflow.operators import changes
+from orderflow.operators.rules import valid_orders
 from orderflow.operators.versions import order_versions
-from orderflow.plans.common import read_events, replay_staged, stored
+from orderflow.plans.common import output_by_run, read_events, replay_staged, stored
 from orderflow.plans.period import RUN_STARTS
-from orderflow.sources.archive import read_bronze, read_table
+from orderflow.sources.archive import read_bronze, read_table, stream_table
 from orderflow.sources.scratch import work_folder
-from orderflow.sources.tables import AppendTable, SnapshotTable, StreamSource
+from orderflow.sources.tables import AppendTable, SnapshotTable
 from orderflow.sources.warehouse import Warehouse
 from orderflow.streaming.dedup import deduplicate_values
-from orderflow.streaming.history import maintain_history
+from orderflow.streaming.history import append_chain_events, maintain_history
 from orderflow.streaming.latest import detect_changes
 
 
-def version_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def version_events(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Recompute and store the change events, with late versions judged in their true place."""
-    return stored(read_events(spark, data_dir))
+    return stored(read_events(spark, data_dir), root, "rebuilt_events")
 
 
 def version_events_stream(
     spark: SparkSession, data_dir: str, *, run_starts: Sequence[datetime] = RUN_STARTS
 ) -> DataFrame:
     """Append an event for each newly stored version that really changes its order."""
-    tables = Warehouse.scratch(spark)
-    for _, staged in replay_staged(spark, data_dir, run_starts):
-        maintain_history(
-            staged, tables.checkpoint("history"), tables.history, tables.events
-        ).awaitTermination()
-    return tables.events.read()
+    return _stream_events(spark, data_dir, run_starts).events.read()
+
+
+def event_feed_drift(
+    spark: SparkSession, data_dir: str, *, run_starts: Sequence[datetime] = RUN_STARTS
+) -> DataFrame:
+    """The events that a full refresh would add to the streamed feed or take out of it."""
+    tables = _stream_events(spark, data_dir, run_starts)
+    return changes.feed_drift(tables.history.read(), tables.events.read())
 
 
 def stateful_change_stream(
     spark: SparkSession, data_dir: str, *, run_starts: Sequence[datetime] = RUN_STARTS
 ) -> DataFrame:
     """Detect new and changed orders in the stream from each order's latest values alone."""
-    tables = Warehouse.scratch(spark)
+    tables = Warehouse.at(spark)
     output = AppendTable(tables.root / "order_changes", schemas.ORDER_CHANGES)
-    return _output_by_run(
+    return output_by_run(
         replay_staged(spark, data_dir, run_starts),
         lambda staged: detect_changes(staged, tables.checkpoint("changes"), tables.latest, output),
         output,
@@ -59,7 +60,7 @@ def value_dedup_stream(
     folder = work_folder(spark, "dedup")
     remembered = SnapshotTable(folder / "remembered", schemas.ORDER_VALUES)
     output = AppendTable(folder / "distinct_values", schemas.ORDER_VALUES)
-    return _output_by_run(
+    return output_by_run(
         replay_staged(spark, data_dir, run_starts),
         lambda staged: deduplicate_values(staged, folder / "checkpoint", remembered, output),
         output,
@@ -72,6 +73,21 @@ def version_chain_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.chain_events(history, history)
 
 
+def version_chain_events_stream(
+    spark: SparkSession, data_dir: str, *, root: str | None = None
+) -> DataFrame:
+    """Append those events as the history gains rows, joining the stream to the stored table."""
+    tables = Warehouse.at(spark, root)
+    events = AppendTable(tables.root / "chain_events", schemas.CHAIN_EVENTS)
+    append_chain_events(
+        stream_table(spark, data_dir, "order_history"),
+        tables.checkpoint("chain_events"),
+        read_table(spark, data_dir, "order_history"),
+        events,
+    ).awaitTermination()
+    return events.read()
+
+
 def field_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """An audit trail of which field each amendment changed, from what to what."""
     return changes.field_changes(order_versions(read_bronze(spark, data_dir)))
@@ -92,15 +108,15 @@ def out_of_order_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.overtaken_versions(order_versions(read_bronze(spark, data_dir)))
 
 
-def _output_by_run(
-    runs: Iterable[tuple[int, StreamSource]],
-    flow: Callable[[StreamSource], StreamingQuery],
-    output: AppendTable,
-) -> DataFrame:
-    """Run ``flow`` once per run; returns ``output`` with the ``run_no`` that wrote each row."""
-    written = []
-    for run_no, source in runs:
-        first_batch = output.next_batch_id()
-        flow(source).awaitTermination()
-        written.append(output.read(since=first_batch).withColumn("run_no", F.lit(run_no)))
-    return reduce(DataFrame.unionByName, written)
+def contested_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versions that were sent with conflicting values, of which the history keeps just one set."""
+    return changes.contested_versions(valid_orders(read_bronze(spark, data_dir)))
+
+
+def _stream_events(spark: SparkSession, data_dir: str, run_starts: Sequence[datetime]) -> Warehouse:
+    tables = Warehouse.at(spark)
+    for _, staged in replay_staged(spark, data_dir, run_starts):
+        maintain_history(
+            staged, tables.checkpoint("history"), tables.history, tables.events
+        ).awaitTermination()
+    return tables

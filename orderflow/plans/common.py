@@ -1,16 +1,19 @@
 """Inputs and outputs that several plans share."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from orderflow.operators.combine import stack
 from orderflow.operators.rules import valid_orders
 from orderflow.operators.versions import change_events, latest_versions
 from orderflow.sources.archive import read_bronze
 from orderflow.sources.replay import replay
-from orderflow.sources.scratch import work_folder
-from orderflow.sources.tables import SnapshotTable, StreamSource
+from orderflow.sources.tables import AppendTable, SnapshotTable, StreamSource
+from orderflow.sources.warehouse import Warehouse
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,8 +33,21 @@ def replay_staged(
     return replay(valid_orders(read_bronze(spark, data_dir)), "_ingest_ts", run_starts)
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` as the whole content of a table, and read that table."""
-    table = SnapshotTable(work_folder(rows.sparkSession, "table"), rows.schema)
-    table.write(rows)
-    return table.read()
+def output_by_run(
+    runs: Iterable[tuple[int, StreamSource]],
+    flow: Callable[[StreamSource], StreamingQuery],
+    output: AppendTable,
+) -> DataFrame:
+    """Run ``flow`` once per run; returns ``output`` with the ``run_no`` that wrote each row."""
+    written = []
+    for run_no, source in runs:
+        first_batch = output.next_batch_id()
+        flow(source).awaitTermination()
+        written.append(output.read(since=first_batch).withColumn("run_no", F.lit(run_no)))
+    return stack(*written)
+
+
+def stored(rows: DataFrame, root: str | None, name: str) -> DataFrame:
+    """Make ``rows`` the whole content of table ``name`` under ``root``, and read that table."""
+    folder = Warehouse.at(rows.sparkSession, root).root / name
+    return SnapshotTable(folder, rows.schema).refresh(rows)

@@ -2,30 +2,35 @@
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow import schemas
-from orderflow.operators import rules, summary, trends
+from orderflow.operators import rules, summary
+from orderflow.operators.combine import stack
 from orderflow.operators.history import is_current
+from orderflow.operators.snapshot import snapshot_document, snapshot_row
 from orderflow.operators.timeline import following
+from orderflow.operators.trends import closed_trend, recent_hours
 from orderflow.operators.versions import mark_events, order_versions
-from orderflow.plans.common import read_current, replay_staged, stored
+from orderflow.plans.common import read_current, replay_staged
 from orderflow.plans.period import PERIOD_END, RUN_STARTS
 from orderflow.session import run_concurrently
 from orderflow.sources.archive import read_bronze
-from orderflow.sources.scratch import materialize, work_folder
+from orderflow.sources.scratch import materialize
 from orderflow.sources.tables import SnapshotTable
 from orderflow.sources.warehouse import Warehouse
 from orderflow.streaming.latest import maintain_leaderboard
 
 
-def dashboard_summary(spark: SparkSession, data_dir: str, *, now: datetime = PERIOD_END) -> DataFrame:
+def dashboard_summary(
+    spark: SparkSession, data_dir: str, *, now: datetime = PERIOD_END, root: str | None = None
+) -> DataFrame:
     """Recompute and store the one-row summary of events, amounts, rejections and versions."""
     bronze = read_bronze(spark, data_dir)
-    return stored(_summary(_marked_versions(bronze), bronze, now))
+    totals = _summary(_marked_versions(bronze), bronze, now)
+    return Warehouse.at(spark, root).summary.refresh(totals)
 
 
 def rejection_rates(spark: SparkSession, data_dir: str, *, now: datetime = PERIOD_END) -> DataFrame:
@@ -34,9 +39,9 @@ def rejection_rates(spark: SparkSession, data_dir: str, *, now: datetime = PERIO
     return summary.rejection_rates(_summary(_marked_versions(bronze), bronze, now))
 
 
-def top_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_items(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Recompute and store the five items with the most current orders."""
-    return stored(summary.leaderboard(summary.count_items(read_current(spark, data_dir))))
+    return Warehouse.at(spark, root).top_items.refresh(_top_items(read_current(spark, data_dir)))
 
 
 def top_items_by_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +53,7 @@ def top_items_stream(
     spark: SparkSession, data_dir: str, *, run_starts: Sequence[datetime] = RUN_STARTS
 ) -> DataFrame:
     """Keep the top five right as the stream amends orders; returns the list after each run."""
-    tables = Warehouse.scratch(spark)
+    tables = Warehouse.at(spark)
     item_counts = SnapshotTable(tables.root / "item_counts", schemas.ITEM_COUNTS)
     lists = []
     for run_no, staged in replay_staged(spark, data_dir, run_starts):
@@ -56,23 +61,27 @@ def top_items_stream(
             staged, tables.checkpoint("top_items"), tables.latest, item_counts, tables.top_items
         ).awaitTermination()
         lists.append(tables.top_items.read().select(F.lit(run_no).alias("run_no"), "*"))
-    return reduce(DataFrame.unionByName, lists)
+    return stack(*lists)
 
 
-def publish_snapshot(spark: SparkSession, data_dir: str, *, now: datetime = PERIOD_END) -> DataFrame:
-    """Store the gold tables and write the dashboard's JSON document; returns it as one flat row."""
+def publish_snapshot(
+    spark: SparkSession, data_dir: str, *, now: datetime = PERIOD_END, root: str | None = None
+) -> DataFrame:
+    """Store the gold tables and write the dashboard's ``snapshot.json``; returns it as one row."""
+    tables = Warehouse.at(spark, root)
+    daily = SnapshotTable(tables.root / "rebuilt_daily", schemas.DAILY_TREND)
     bronze = read_bronze(spark, data_dir)
     versions = materialize(_marked_versions(bronze))
-    events, current = versions.where("is_event"), versions.where(is_current())
+    events = versions.where("is_event")
     gold_tables = run_concurrently(
         spark,
-        lambda: stored(_summary(versions, bronze, now)),
-        lambda: stored(summary.leaderboard(summary.count_items(current))),
-        lambda: stored(trends.recent_hours(trends.closed_trend(events, "hour"), now)),
-        lambda: stored(trends.closed_trend(events, "day")),
+        lambda: tables.summary.refresh(_summary(versions, bronze, now)),
+        lambda: tables.top_items.refresh(_top_items(versions.where(is_current()))),
+        lambda: tables.hourly_24h.refresh(recent_hours(closed_trend(events, "hour"), now)),
+        lambda: daily.refresh(closed_trend(events, "day")),
     )
-    row = summary.snapshot(*gold_tables)
-    (work_folder(spark, "site") / "snapshot.json").write_text(summary.snapshot_document(row))
+    row = snapshot_row(*gold_tables)
+    (tables.root / "snapshot.json").write_text(snapshot_document(row))
     return row
 
 
@@ -85,3 +94,7 @@ def _marked_versions(bronze: DataFrame) -> DataFrame:
 
 def _summary(versions: DataFrame, bronze: DataFrame, now: datetime) -> DataFrame:
     return summary.summarize_versions(versions, rules.rejected(rules.validate(bronze)), now)
+
+
+def _top_items(current: DataFrame) -> DataFrame:
+    return summary.leaderboard(summary.count_items(current))

@@ -12,7 +12,6 @@ from orderflow.operators.rules import valid_orders
 from orderflow.plans.common import replay_staged, stored
 from orderflow.plans.period import RUN_STARTS
 from orderflow.sources.archive import read_bronze, read_table
-from orderflow.sources.scratch import work_folder
 from orderflow.sources.tables import AppendTable
 from orderflow.sources.warehouse import Warehouse
 from orderflow.streaming.history import maintain_history
@@ -23,9 +22,12 @@ BOOK_OPENING = datetime(2025, 2, 1)
 BOOK_INSTANT = datetime(2025, 2, 15)
 
 
-def scd2_history_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd2_history_rebuild(
+    spark: SparkSession, data_dir: str, *, root: str | None = None
+) -> DataFrame:
     """Build and store the whole history in one batch, with version numbers and the current flag."""
-    return stored(history.build_history(versions.order_versions(read_bronze(spark, data_dir))))
+    rebuilt = history.build_history(versions.order_versions(read_bronze(spark, data_dir)))
+    return stored(rebuilt.drop("_source_file"), root, "rebuilt_history")
 
 
 def scd2_collapsed_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,21 +39,25 @@ def scd2_history_stream(
     spark: SparkSession, data_dir: str, *, run_starts: Sequence[datetime] = RUN_STARTS
 ) -> DataFrame:
     """Keep the history up to date from the stream, late and repeated versions included."""
-    tables = Warehouse.scratch(spark)
+    tables = Warehouse.at(spark)
     for _, staged in replay_staged(spark, data_dir, run_starts):
         maintain_history(staged, tables.checkpoint("history"), tables.history).awaitTermination()
     return tables.history.read().select(*history.VERSION_COLUMNS)
 
 
-def scd2_merge_into_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd2_merge_into_history(
+    spark: SparkSession, data_dir: str, *, root: str | None = None
+) -> DataFrame:
     """Merge the landed orders into the archived history and store the result as a new table."""
-    return stored(_merged(spark, data_dir).select(*history.VERSION_COLUMNS))
+    return stored(_merged(spark, data_dir).select(*history.VERSION_COLUMNS), root, "merged_history")
 
 
-def history_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the row-level changes of that merge to a feed for downstream readers."""
-    feed = AppendTable(work_folder(spark, "feed"), schemas.CHANGE_FEED)
-    feed.write(history.merge_changes(_merged(spark, data_dir)), batch_id=0)
+def history_change_feed(
+    spark: SparkSession, data_dir: str, *, merge_no: int = 0, root: str | None = None
+) -> DataFrame:
+    """Append the row-level changes of that merge to a feed, once per ``merge_no``."""
+    feed = AppendTable(Warehouse.at(spark, root).root / "history_feed", schemas.CHANGE_FEED)
+    feed.write(history.merge_changes(_merged(spark, data_dir)), merge_no)
     return feed.read()
 
 
@@ -64,7 +70,7 @@ def current_orders_upsert_stream(
     spark: SparkSession, data_dir: str, *, run_starts: Sequence[datetime] = RUN_STARTS
 ) -> DataFrame:
     """Start a one-row-per-order table from the archived history and upsert the stream into it."""
-    tables = Warehouse.scratch(spark)
+    tables = Warehouse.at(spark)
     archived = _history(spark, data_dir).withColumnRenamed("start_at", "created_time")
     tables.latest.seed(versions.latest_versions(archived).withColumn("is_updated", F.lit(False)))
     for _, staged in replay_staged(spark, data_dir, run_starts):
@@ -101,11 +107,19 @@ def history_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.integrity_faults(_history(spark, data_dir))
 
 
+def history_repair(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
+    """Store a copy of the archived history without gaps or overlaps, one open row per order."""
+    return stored(history.mend_intervals(_history(spark, data_dir)), root, "repaired_history")
+
+
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "order_history")
 
 
 def _merged(spark: SparkSession, data_dir: str) -> DataFrame:
     archived, bronze = _history(spark, data_dir), read_bronze(spark, data_dir)
-    orders = archived.select("order_id").union(bronze.select("order_id"))
-    return history.merge_versions(archived, valid_orders(bronze), probe=orders)
+    return history.merge_versions(
+        archived.drop("_source_file"),
+        valid_orders(bronze).drop("_source_file"),
+        probe=archived.select("order_id").union(bronze.select("order_id")),
+    )

@@ -9,22 +9,26 @@ from pyspark.sql import functions as F
 from orderflow import schemas
 from orderflow.operators import records
 from orderflow.operators.rules import validate
+from orderflow.plans.common import output_by_run
 from orderflow.plans.period import RUN_STARTS
 from orderflow.sources.archive import read_table, stream_table
-from orderflow.sources.bronze import BronzeTable, column_for
+from orderflow.sources.bronze import BronzeTable
 from orderflow.sources.landing import file_table, split_lines
 from orderflow.sources.replay import replay
 from orderflow.sources.scratch import work_folder
-from orderflow.sources.tables import AppendTable
+from orderflow.sources.tables import AppendTable, SnapshotTable
+from orderflow.sources.warehouse import Warehouse
 from orderflow.streaming.ingest import ingest_files
 from orderflow.streaming.windows import append_closed_bursts, open_bursts
 
 
-def bronze_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_ingest_stream(
+    spark: SparkSession, data_dir: str, *, root: str | None = None
+) -> DataFrame:
     """Land every inbound record in bronze with typed fields and provenance, unvalidated."""
-    bronze = BronzeTable(work_folder(spark, "bronze"))
+    bronze = BronzeTable(Warehouse.at(spark, root).root / "bronze", max_added_columns=0)
     feed = file_table(stream_table(spark, data_dir, "inbound_files"))
-    ingest_files(feed, bronze, add_fields=False).awaitTermination()
+    ingest_files(feed, bronze).awaitTermination()
     return bronze.read().select(
         "_source_file", "line_no", *schemas.ORDER_FIELDS, "is_malformed", "_ingest_ts"
     )
@@ -35,24 +39,12 @@ def bronze_schema_evolution(
 ) -> DataFrame:
     """Let bronze widen over several runs; returns each added field, its run and how full it is."""
     bronze = BronzeTable(work_folder(spark, "bronze"))
-    added_in_run: dict[str, int] = {}
-    for run_no, files in replay(_files(spark, data_dir), "landed_at", run_starts):
-        ingest_files(file_table(files), bronze).awaitTermination()
-        added_in_run = dict.fromkeys(bronze.added_fields(), run_no) | added_in_run
-
-    fields = [
-        F.struct(F.lit(name), F.lit(run_no), F.count(column_for(name)))
-        for name, run_no in added_in_run.items()
-    ]
-    layout = "array<struct<field_name: string, added_in_run: int, filled_rows: bigint>>"
-    return (
-        bronze.read()
-        .where(~F.col("is_malformed"))
-        .agg(F.array(*fields).cast(layout).alias("fields"), F.count("*").alias("records"))
-        .select(F.inline("fields"), "records")
-        .withColumn("null_rows", F.col("records") - F.col("filled_rows"))
-        .drop("records")
+    landed = output_by_run(
+        replay(_files(spark, data_dir), "landed_at", run_starts),
+        lambda files: ingest_files(file_table(files), bronze),
+        bronze,
     )
+    return records.added_field_usage(landed.where("NOT is_malformed"), bronze.filled_fields())
 
 
 def inbound_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +52,9 @@ def inbound_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.infer_schema(split_lines(_files(spark, data_dir)))
 
 
-def validate_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_json_records(
+    spark: SparkSession, data_dir: str, *, root: str | None = None
+) -> DataFrame:
     """Judge every raw line by its values' own types. Rejected lines are stored with their text."""
     is_rejected = F.col("rejection_reason").isNotNull()
     verdicts = _validated_lines(_files(spark, data_dir)).select(
@@ -71,9 +65,9 @@ def validate_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(is_rejected, F.col("line")).alias("raw_line"),
         F.when(is_rejected, "quarantine").otherwise("accepted").alias("route"),
     )
-    table = AppendTable(work_folder(spark, "lines"), verdicts.schema, partition_by=["route"])
-    table.write(verdicts)
-    return table.read().drop("raw_line", "route")
+    folder = Warehouse.at(spark, root).root / "judged_lines"
+    table = SnapshotTable(folder, verdicts.schema, partition_by=["route"])
+    return table.refresh(verdicts).drop("raw_line", "route")
 
 
 def inbound_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderflow.operators import dashboards, event_log
 from orderflow.plans.period import PERIOD_END
-from orderflow.sources.archive import read_for_parsing, read_table
+from orderflow.sources.archive import read_table
+from orderflow.sources.splits import spread
 
 
 def recent_flow_progress(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +25,11 @@ def logged_expectation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_log.expectation_rates(_log(spark, data_dir))
 
 
+def flow_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each dataset's flow fails and how long it takes, to find what slows the runs."""
+    return event_log.flow_durations(_log(spark, data_dir))
+
+
 def silent_empty_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs that report success while a table got no rows although its inputs did."""
     return event_log.silently_empty_flows(_log(spark, data_dir))
@@ -73,4 +79,4 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_for_parsing(spark, data_dir, "published_snapshots")
+    return spread(read_table(spark, data_dir, "published_snapshots"), "snapshot_id")

@@ -1,21 +1,22 @@
 """Validation, the quarantine and data-quality reports."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow import schemas
 from orderflow.operators import expectations, quality, rules
-from orderflow.operators.history import merge_outcomes
+from orderflow.operators.dashboards import STALE_LIMIT
+from orderflow.operators.history import build_history, merge_outcomes
 from orderflow.operators.versions import mark_events, order_versions
 from orderflow.plans.period import PERIOD_END, RUN_STARTS
 from orderflow.session import run_concurrently
 from orderflow.sources.archive import read_bronze, stream_table
 from orderflow.sources.replay import replay
 from orderflow.sources.scratch import materialize, work_folder
-from orderflow.sources.tables import AppendTable, SnapshotTable, StreamSource
+from orderflow.sources.tables import SEED_BATCH, AppendTable, SnapshotTable, StreamSource
 from orderflow.sources.warehouse import Warehouse
 from orderflow.streaming.flow import append_rows
 from orderflow.streaming.history import merge_batch
@@ -24,9 +25,11 @@ from orderflow.streaming.run_log import RunLog
 from orderflow.streaming.windows import upsert_rolling_rejections
 
 
-def validate_and_route_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_and_route_stream(
+    spark: SparkSession, data_dir: str, *, root: str | None = None
+) -> DataFrame:
     """Route each landed order to quarantine or staged; returns both as landed, with the reason."""
-    tables = Warehouse.scratch(spark)
+    tables = Warehouse.at(spark, root)
     log = RunLog(tables.root / "run_log", "routing")
     with log.run():
         route_orders(
@@ -41,36 +44,39 @@ def validate_and_route_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def quarantine_rejected_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_rejected_orders(
+    spark: SparkSession, data_dir: str, *, root: str | None = None
+) -> DataFrame:
     """Keep every rejected order with its reason, its provenance and the whole record as JSON."""
-    tables = Warehouse.scratch(spark)
+    tables = Warehouse.at(spark, root)
     rejects = _bronze_stream(spark, data_dir).transform(rules.validate).transform(rules.quarantined)
     append_rows(rejects, tables.checkpoint("quarantine"), tables.quarantine).awaitTermination()
     return tables.quarantine.read()
 
 
-def stage_valid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_valid_orders(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Pass the valid orders on to the staged table, with ``order_date`` as a timestamp."""
-    tables = Warehouse.scratch(spark)
+    tables = Warehouse.at(spark, root)
     valid = _bronze_stream(spark, data_dir).transform(rules.valid_orders)
     append_rows(valid, tables.checkpoint("staged"), tables.staged).awaitTermination()
     return tables.staged.read()
 
 
 def future_order_replay(
-    spark: SparkSession, data_dir: str, *, now: datetime = PERIOD_END
+    spark: SparkSession, data_dir: str, *, now: datetime = PERIOD_END, root: str | None = None
 ) -> DataFrame:
     """Merge quarantined orders whose date has come into the history; returns each one's outcome."""
-    tables = Warehouse.scratch(spark)
-    validated = rules.validate(read_bronze(spark, data_dir))
+    tables = Warehouse.at(spark, root)
+    bronze = read_bronze(spark, data_dir)
     run_concurrently(
         spark,
-        lambda: tables.quarantine.write(rules.quarantined(validated)),
-        lambda: tables.staged.write(rules.staged(validated)),
+        lambda: tables.quarantine.write(rules.quarantined(rules.validate(bronze)), SEED_BATCH),
+        lambda: tables.history.seed(build_history(order_versions(bronze))),
     )
-    merge_batch(tables.history, tables.staged.read(), 0)
     released = materialize(rules.release_due_orders(tables.quarantine.read(), now))
-    return merge_outcomes(released, merge_batch(tables.history, released, 1))
+    batch_id = tables.history.next_batch_id()
+    merge_batch(tables.history, released, batch_id)
+    return merge_outcomes(released, tables.history.read_batch(batch_id))
 
 
 def expectation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,13 +86,16 @@ def expectation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("pass_rate", F.try_divide(passed, passed + failed))
 
 
-def expectation_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def expectation_metrics_stream(
+    spark: SparkSession, data_dir: str, *, root: str | None = None
+) -> DataFrame:
     """Count the expectations while orders flow through; returns the daily quality log."""
-    folder = work_folder(spark, "expectations")
-    output = AppendTable(folder / "checked_orders", schemas.LANDED_ORDERS)
-    metrics = AppendTable(folder / "metrics", schemas.DAILY_EXPECTATIONS)
-    bronze = _bronze_stream(spark, data_dir)
-    record_expectations(bronze, folder / "checkpoint", output, metrics).awaitTermination()
+    tables = Warehouse.at(spark, root)
+    output = AppendTable(tables.root / "checked_orders", schemas.LANDED_ORDERS)
+    metrics = AppendTable(tables.root / "expectation_counts", schemas.DAILY_EXPECTATIONS)
+    record_expectations(
+        _bronze_stream(spark, data_dir), tables.checkpoint("expectations"), output, metrics
+    ).awaitTermination()
     totals = [F.sum(name).alias(name) for name in ("passed_records", "failed_records")]
     return metrics.read().groupBy("day", "expectation").agg(*totals)
 
@@ -128,6 +137,13 @@ def bronze_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.field_profile(read_bronze(spark, data_dir))
 
 
+def ingest_outages(
+    spark: SparkSession, data_dir: str, *, min_length: timedelta = STALE_LIMIT
+) -> DataFrame:
+    """Spells without a load that outlast the dashboard's "Stale" badge, and their backlogs."""
+    return quality.find_outages(read_bronze(spark, data_dir), min_length)
+
+
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every landed row per day: rejected, repeated, resent, new or an amendment."""
     bronze = read_bronze(spark, data_dir)

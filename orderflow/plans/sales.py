@@ -46,7 +46,9 @@ def linked_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.linked_customers(valid_orders(read_bronze(spark, data_dir)))
 
 
-def customer_segments(spark: SparkSession, data_dir: str, *, now: datetime = PERIOD_END) -> DataFrame:
+def customer_segments(
+    spark: SparkSession, data_dir: str, *, now: datetime = PERIOD_END
+) -> DataFrame:
     """Five segments of customers by how often, how much and how recently they order."""
     return segment_customers(customer_measures(read_current(spark, data_dir), now))
 

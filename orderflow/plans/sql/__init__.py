@@ -11,8 +11,8 @@ _SHARED_STEPS = "_shared_steps.sql"
 
 def names() -> list[str]:
     """The plans that have a statement."""
-    listed = (entry.name for entry in files(__name__).iterdir())
-    return sorted(n.removesuffix(".sql") for n in listed if n.endswith(".sql") and n != _SHARED_STEPS)
+    listed = {entry.name for entry in files(__name__).iterdir()} - {_SHARED_STEPS}
+    return sorted(name.removesuffix(".sql") for name in listed if name.endswith(".sql"))
 
 
 def statement(name: str) -> str:

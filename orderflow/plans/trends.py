@@ -28,7 +28,7 @@ def hourly_trend_stream(
     spark: SparkSession, data_dir: str, *, run_starts: Sequence[datetime] = RUN_STARTS
 ) -> DataFrame:
     """Count change events per hour on the stream, appending each hour once it closes."""
-    tables = Warehouse.scratch(spark)
+    tables = Warehouse.at(spark)
     checkpoint = tables.checkpoint("hourly")
     for _, events in _replay_events(spark, data_dir, run_starts):
         append_closed_periods(events, checkpoint, tables.hourly, "hour").awaitTermination()
@@ -39,7 +39,7 @@ def daily_trend_stream(
     spark: SparkSession, data_dir: str, *, run_starts: Sequence[datetime] = RUN_STARTS
 ) -> DataFrame:
     """Count change events per day on the stream, appending each day once it closes."""
-    tables = Warehouse.scratch(spark)
+    tables = Warehouse.at(spark)
     checkpoint = tables.checkpoint("daily")
     for _, events in _replay_events(spark, data_dir, run_starts):
         append_closed_periods(events, checkpoint, tables.daily, "day").awaitTermination()
@@ -58,11 +58,12 @@ def hourly_trend_upsert_stream(
 
 
 def hourly_trend_last_24h(
-    spark: SparkSession, data_dir: str, *, now: datetime = PERIOD_END
+    spark: SparkSession, data_dir: str, *, now: datetime = PERIOD_END, root: str | None = None
 ) -> DataFrame:
     """Store the full trend of closed hours, and cut the dashboard's last 24 from it."""
-    hourly = stored(trends.closed_trend(read_events(spark, data_dir), "hour"))
-    return stored(trends.recent_hours(hourly, now))
+    closed_hours = trends.closed_trend(read_events(spark, data_dir), "hour")
+    hourly = stored(closed_hours, root, "rebuilt_hourly")
+    return stored(trends.recent_hours(hourly, now), root, "hourly_24h")
 
 
 def exact_trends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,14 +72,16 @@ def exact_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_trend_backfill(
-    spark: SparkSession, data_dir: str, *, cut: datetime = RUN_STARTS[-1]
+    spark: SparkSession, data_dir: str, *, cut: datetime = RUN_STARTS[-1], root: str | None = None
 ) -> DataFrame:
     """Store the daily trend as of ``cut``, then restate the days that later arrivals changed."""
-    daily = ChangeTable(work_folder(spark, "trend"), schemas.DAILY_TREND, keys=["day"])
+    folder = Warehouse.at(spark, root).root / "restated_daily"
+    daily = ChangeTable(folder, schemas.DAILY_TREND, keys=["day"])
     daily.seed(trends.trend(_events_as_of(spark, data_dir, cut), "day"))
     recomputed = trends.trend(read_events(spark, data_dir), "day")
-    daily.write(trends.restatements(daily.read(), recomputed, "day"), batch_id=0)
-    return trends.restated_counts(daily.read_batch(0), "day")
+    batch_id = daily.next_batch_id()
+    daily.write(trends.restatements(daily.read(), recomputed, "day"), batch_id)
+    return trends.restated_counts(daily.read_batch(batch_id), "day")
 
 
 def late_event_losses(spark: SparkSession, data_dir: str) -> DataFrame:

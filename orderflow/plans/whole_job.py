@@ -2,14 +2,12 @@
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.job import OrdersJob
-from orderflow.operators.history import is_current
-from orderflow.operators.quality import count_rows
+from orderflow.operators.combine import stack
 from orderflow.plans.period import PERIOD_END, RUN_STARTS
 from orderflow.sources.archive import read_table, stream_table
 from orderflow.sources.landing import file_table
@@ -17,14 +15,18 @@ from orderflow.sources.replay import replay
 from orderflow.sources.scratch import work_folder
 
 
-def orders_end_to_end(spark: SparkSession, data_dir: str, *, now: datetime = PERIOD_END) -> DataFrame:
+def orders_end_to_end(
+    spark: SparkSession, data_dir: str, *, now: datetime = PERIOD_END, root: str | None = None
+) -> DataFrame:
     """Take all inbound files through every layer in one run; returns the stored summary."""
-    return _run_once(spark, data_dir, now).tables.summary.read().drop("computed_at")
+    return _run_once(spark, data_dir, now, root).tables.summary.read().drop("computed_at")
 
 
-def run_log_capture(spark: SparkSession, data_dir: str, *, now: datetime = PERIOD_END) -> DataFrame:
+def run_log_capture(
+    spark: SparkSession, data_dir: str, *, now: datetime = PERIOD_END, root: str | None = None
+) -> DataFrame:
     """Run the job once; returns what it logged: states, rows, expectation counts and inputs."""
-    log = _run_once(spark, data_dir, now).log.read()
+    log = _run_once(spark, data_dir, now, root).log.read()
     return log.select("run_id", "event_type", "severity", "dataset", "message", "details.*")
 
 
@@ -37,26 +39,28 @@ def orders_triggered_runs(
 ) -> DataFrame:
     """Replay the inbound files as triggered runs; returns each layer's stored rows after each."""
     job = OrdersJob(spark, work_folder(spark, "job").uri)
-    clocks = [*run_starts, now]
+    runs = replay(read_table(spark, data_dir, "inbound_files"), "landed_at", run_starts)
     totals = []
-    for run_no, files in replay(read_table(spark, data_dir, "inbound_files"), "landed_at", run_starts):
-        job.run(file_table(files), clocks[run_no - 1])
-        tables = job.tables
-        history = tables.history.read()
-        stored = {
-            "bronze_rows": job.bronze.read(),
-            "rejected_rows": tables.quarantine.read(),
-            "staged_rows": tables.staged.read(),
-            "history_rows": history,
-            "active_rows": history.where(is_current()),
-            "event_rows": tables.events.read(),
-        }
-        counts = count_rows(stored).groupBy().pivot("dataset", list(stored)).sum("row_count")
-        totals.append(counts.select(F.lit(run_no).alias("run_no"), "*"))
-    return reduce(DataFrame.unionByName, totals)
-
-
-def _run_once(spark: SparkSession, data_dir: str, now: datetime) -> OrdersJob:
-    job = OrdersJob(spark, work_folder(spark, "job").uri)
+    for (run_no, files), clock in zip(runs, [*run_starts, now]):
+        job.run(file_table(files), clock)
+        totals.append(_stored_rows(job).select(F.lit(run_no).alias("run_no"), "*"))
+    return stack(*totals)
+
+
+def _run_once(spark: SparkSession, data_dir: str, now: datetime, root: str | None) -> OrdersJob:
+    job = OrdersJob(spark, root or work_folder(spark, "job").uri)
     job.run(file_table(stream_table(spark, data_dir, "inbound_files")), now)
     return job
+
+
+def _stored_rows(job: OrdersJob) -> DataFrame:
+    """The size of each layer. The summary has just counted all but bronze and staged."""
+    tables, active = job.tables, F.col("active_silver_rows")
+    return tables.summary.read().select(
+        job.bronze.read().agg(F.count("*")).scalar().alias("bronze_rows"),
+        F.col("rejection_count_cumulative").alias("rejected_rows"),
+        tables.staged.read().agg(F.count("*")).scalar().alias("staged_rows"),
+        (active + F.col("superseded_silver_rows")).alias("history_rows"),
+        active.alias("active_rows"),
+        F.col("order_count_cumulative").alias("event_rows"),
+    )

@@ -21,6 +21,12 @@ VALUE_FIELDS = ("customer_id", "item_name", "quantity", "unit_price", "order_dat
 #: Where a record came from and when it was landed.
 PROVENANCE_FIELDS = ("_source_file", "_ingest_ts")
 
+#: The values of ``change_type`` in a feed of row-level changes.
+INSERT = "insert"
+PREIMAGE = "update_preimage"
+POSTIMAGE = "update_postimage"
+DELETE = "delete"
+
 _RECORD = ", ".join(f"{name} {data_type}" for name, data_type in ORDER_FIELDS.items())
 _PROVENANCE = "_source_file string, _ingest_ts timestamp_ntz"
 _VALUES = """
@@ -31,7 +37,8 @@ _VALUES = """
 INBOUND_FILES = "file_path string, landed_at timestamp_ntz, content string"
 LANDED_ORDERS = f"{_RECORD}, {_PROVENANCE}"
 BRONZE = f"""
-    {LANDED_ORDERS}, line_no int, is_malformed boolean, _mistyped array<string>, _raw_line string
+    {LANDED_ORDERS}, line_no int, is_malformed boolean,
+    _mistyped array<string>, _other_fields map<string, variant>, _raw_line string
 """
 
 QUARANTINE = f"""
@@ -42,10 +49,10 @@ STAGED = f"order_id string, {_VALUES}, created_time string, {_PROVENANCE}"
 ORDER_VALUES = f"order_id string, {_VALUES}"
 VERSIONS = f"order_id string, start_at string, end_at string, {_VALUES}"
 HISTORY = f"{VERSIONS}, {_PROVENANCE}"
-JUDGED_HISTORY = f"{HISTORY}, is_event boolean"
 CHANGE_FEED = f"order_id string, start_at string, change_type string, end_at string, {_VALUES}"
 LATEST_ORDERS = f"{ORDER_VALUES}, created_time string, is_updated boolean"
 EVENTS = f"{ORDER_VALUES}, created_time string, event_ts timestamp_ntz"
+CHAIN_EVENTS = f"order_id string, start_at string, prior_start_at string, {_VALUES}"
 ORDER_CHANGES = f"order_id string, created_time string, change_kind string, {_VALUES}"
 LOOKUPS = "lookup_id bigint, order_id string, lookup_time string"
 

@@ -1,5 +1,6 @@
 """Creating a session, and small helpers for working with one."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -19,6 +20,8 @@ _DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_SETTINGS_LOCK = threading.RLock()
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the jobs. Master, memory and partition counts are left to ``spark-submit``."""
@@ -29,14 +32,15 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then put the former ones back."""
-    former = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in former.items():
-            spark.conf.set(name, value)
+    with _SETTINGS_LOCK:
+        former = {name: spark.conf.get(name) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in former.items():
+                spark.conf.set(name, value)
 
 
 def run_concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

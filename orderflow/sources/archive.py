@@ -20,16 +20,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ARCHIVE_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``read_table`` for rows that are costly to process.
-
-    JSON text compresses so well that a table of a few files gets a few tasks for a lot of work.
-    Such a table is dealt out to all cores; one with enough files is read as it is.
-    """
-    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
-
-
 def read_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived order records: typed, but not validated."""
     return read_table(spark, data_dir, "bronze_orders")

@@ -3,16 +3,18 @@
 import hashlib
 import json
 import re
-from collections.abc import Iterable
+from collections.abc import Sequence
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderflow import schemas
 from orderflow.sources.location import Location
 from orderflow.sources.tables import BATCH, AppendTable, WriteListener
 
-#: More added fields than this means that a producer is using data as member names.
-MAX_ADDED_FIELDS = 2_000
+#: How many fields get a column of their own. Only a producer that uses data as names sends more.
+MAX_ADDED_COLUMNS = 500
 
 _PLAIN_NAME = re.compile(r"[a-z][a-z0-9]*(_[a-z0-9]+)*")
 _TAKEN_NAMES = {BATCH, "line_no", "is_malformed", "rejection_reason", "rejected_at"}
@@ -34,10 +36,18 @@ class BronzeTable(AppendTable):
     """Landed records. Added columns are variants, so a field may change its type later.
 
     Stored batches are never rewritten: they read as null in columns that were added after them.
+    Fields beyond ``max_added_columns`` are kept, by name, in the map ``_other_fields``.
     """
 
-    def __init__(self, location: Location, on_write: WriteListener | None = None):
-        super().__init__(location, schemas.BRONZE, on_write=on_write)
+    def __init__(
+        self,
+        location: Location,
+        on_write: WriteListener | None = None,
+        *,
+        max_added_columns: int = MAX_ADDED_COLUMNS,
+    ):
+        super().__init__(location, schemas.BRONZE, on_write)
+        self._max_added_columns = max_added_columns
         self._field_list = location / "_added_fields.json"
 
     @property
@@ -52,14 +62,21 @@ class BronzeTable(AppendTable):
         return StructType.fromDDL(", ".join([schemas.BRONZE, *added]))
 
     def added_fields(self) -> list[str]:
-        """The JSON names of the added fields, oldest first."""
+        """The JSON names of the fields that have been given a column, oldest first."""
         return json.loads(self._field_list.read_text()) if self._field_list.exists() else []
 
-    def widen(self, field_names: Iterable[str]) -> None:
-        """Add a column for each of these fields that has none yet."""
-        known = self.added_fields()
-        new = sorted(set(field_names) - set(known))
-        if len(known) + len(new) > MAX_ADDED_FIELDS:
-            raise ValueError(f"{self.name} would have more than {MAX_ADDED_FIELDS} added fields")
-        if new:
-            self._field_list.write_text(json.dumps(known + new))
+    def spare_columns(self) -> int:
+        """How many more fields can be given a column."""
+        return max(0, self._max_added_columns - len(self.added_fields()))
+
+    def widen(self, field_names: Sequence[str]) -> None:
+        """Add a column for each of these fields, none of which has one yet."""
+        if field_names:
+            self._field_list.write_text(json.dumps([*self.added_fields(), *field_names]))
+
+    def filled_fields(self) -> Column:
+        """The JSON names of the fields beyond the order's own in which a row has a value."""
+        in_columns = [
+            F.when(F.col(column_for(name)).isNotNull(), name) for name in self.added_fields()
+        ]
+        return F.array_compact(F.concat(F.array(*in_columns), F.map_keys("_other_fields")))

@@ -7,10 +7,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderflow.functions.times import from_instant
+from orderflow.sources.splits import spread
 from orderflow.sources.tables import StreamSource
 
 _LINES_PER_CHUNK = 1_000
 
+# By default Spark silently skips a file that is a week older than the newest one it has seen.
+_ANY_AGE = "100000d"
+
 
 @dataclass(frozen=True)
 class InboundFeed:
@@ -27,7 +31,7 @@ def landing_folder(
 
     A file's modification time is its landing time. Large files are split over many tasks.
     """
-    reader = spark.readStream.options(recursiveFileLookup=True, lineSep="\n")
+    reader = spark.readStream.options(recursiveFileLookup=True, lineSep="\n", maxFileAge=_ANY_AGE)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     rows = reader.text(path).select(
@@ -45,35 +49,30 @@ def file_table(source: StreamSource) -> InboundFeed:
 
 
 def split_lines(files: DataFrame) -> DataFrame:
-    """The non-blank lines of each file's ``content``, numbered from 1 among all its lines.
-
-    Parsing a line costs far more than moving it, so the lines are dealt out in chunks and one
-    enormous file does not hold up the job.
-    """
+    """The non-blank lines of each file's ``content``, numbered from 1 among all its lines."""
     lines = files.select(
         "file_path", "landed_at", F.posexplode(F.split("content", "\n")).alias("index", "line")
     )
     chunk = F.floor(F.col("index") / _LINES_PER_CHUNK)
-    return (
-        _without_blanks(lines)
-        .repartition("file_path", chunk)
-        .select("file_path", "landed_at", (F.col("index") + 1).alias("line_no"), "line")
+    return spread(_without_blanks(lines), "file_path", chunk).select(
+        "file_path", "landed_at", (F.col("index") + 1).alias("line_no"), "line"
     )
 
 
 def _number_lines(lines: DataFrame) -> DataFrame:
-    """Number the lines of files that were read block by block, without sorting any file."""
-    lines = lines.withColumn("row_id", F.monotonically_increasing_id())
+    """Number the lines of files that were read block by block, never gathering a whole file."""
+    block = ["file_path", "block"]
     through_block = Window.partitionBy("file_path").orderBy("block")
-    offsets = (
-        lines.groupBy("file_path", "block")
-        .agg(F.count("*").alias("line_count"), F.max("row_id").alias("last_row_id"))
-        .withColumn("offset", F.sum("line_count").over(through_block) - F.col("last_row_id"))
+    blocks = (
+        lines.groupBy(*block)
+        .count()
+        .withColumn("lines_before", F.sum("count").over(through_block) - F.col("count"))
     )
-    line_no = (F.col("row_id") + F.col("offset")).cast("int")
-    return (
-        _without_blanks(lines)
-        .join(offsets, ["file_path", "block"])
+    place_in_block = F.row_number().over(Window.partitionBy(*block).orderBy("read_order"))
+    line_no = (F.col("lines_before") + place_in_block).cast("int")
+    return _without_blanks(
+        lines.withColumn("read_order", F.monotonically_increasing_id())
+        .join(blocks, block)
         .select("file_path", "landed_at", line_no.alias("line_no"), "line")
     )
 

@@ -1,10 +1,13 @@
-"""Working folders under the cluster's shared ``spark.checkpoint.dir``."""
+"""Keeping intermediate results in ways that survive the loss of an executor."""
 
 import atexit
 import functools
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -12,7 +15,10 @@ from orderflow.sources.location import Location
 
 
 def work_folder(spark: SparkSession, purpose: str) -> Location:
-    """A new folder that every executor can reach and that outlives any one of them."""
+    """A new folder under the cluster's shared ``spark.checkpoint.dir``.
+
+    Only in local mode may that be unset; a temporary folder then serves until the process ends.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not spark.sparkContext.master.startswith("local"):
@@ -28,13 +34,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
 
 
-def materialize_measured(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, object]:
+def materialize_measured(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
     """``materialize``, also returning one aggregate of the rows at no extra pass."""
     observation = Observation()
     stored = materialize(rows.observe(observation, aggregate.alias("value")))
     return stored, observation.get["value"]
 
 
+@contextmanager
+def persisted(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``rows`` for the length of a block. Lost partitions are recomputed from lineage."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 @functools.cache
 def _single_machine_root() -> str:
     root = tempfile.mkdtemp(prefix="orderflow-")

@@ -10,14 +10,15 @@ Nothing is ever deleted; ``superseded`` lists what a retention job may remove.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
+from orderflow.schemas import DELETE, INSERT, PREIMAGE
 from orderflow.sources.location import Location
 
 BATCH = "batch"
@@ -25,11 +26,6 @@ BATCH = "batch"
 #: The batch of rows that a table starts with, ahead of a stream's batch 0.
 SEED_BATCH = -1
 
-INSERT = "insert"
-PREIMAGE = "update_preimage"
-POSTIMAGE = "update_postimage"
-DELETE = "delete"
-
 #: Told the table's name and the number of rows after each write.
 WriteListener = Callable[[str, int], None]
 
@@ -53,9 +49,9 @@ class Table:
         self,
         location: Location,
         schema: str | StructType,
+        on_write: WriteListener | None = None,
         *,
         partition_by: Sequence[str] = (),
-        on_write: WriteListener | None = None,
     ):
         self.location = location
         self._declared_schema = schema
@@ -80,9 +76,9 @@ class Table:
             marker.write_text(uuid.uuid4().hex)
         return marker.read_text()
 
-    def batch_ids(self) -> list[int]:
-        """The stored batches, oldest first."""
-        return self.location.numbered_children(BATCH)
+    def batch_ids(self, before: int | None = None) -> list[int]:
+        """The stored batches, or those before a given one, oldest first."""
+        return [n for n in self.location.numbered_children(BATCH) if before is None or n < before]
 
     def next_batch_id(self) -> int:
         """The number that follows the stored batches."""
@@ -126,9 +122,6 @@ class Table:
         reader = spark.read.schema(schema).option("basePath", self.location.uri)
         return reader.parquet(*folders).select(*schema.names)
 
-    def _batch_ids_before(self, batch_id: int | None) -> list[int]:
-        return [stored for stored in self.batch_ids() if batch_id is None or stored < batch_id]
-
     def _schema_with_batch(self) -> StructType:
         return StructType([*self.schema, StructField(BATCH, LongType())])
 
@@ -152,7 +145,12 @@ class SnapshotTable(Table):
 
     def read(self, before: int | None = None) -> DataFrame:
         """The newest content, or the content just before a given batch."""
-        return self._scan(self._batch_ids_before(before)[-1:]).drop(BATCH)
+        return self._scan(self.batch_ids(before)[-1:]).drop(BATCH)
+
+    def refresh(self, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the table's content, and read them as stored."""
+        self.write(rows)
+        return self.read()
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], batch_id: int) -> bool:
         """Store the former content with ``rows`` laid over it. For tables of aggregates."""
@@ -174,53 +172,66 @@ class SnapshotTable(Table):
 class ChangeTable(Table):
     """A large keyed table that is updated by appending its row-level changes.
 
-    Each row has a ``change_type``. An update is a pair of rows, the old and the new image, so a
-    merge writes only what it changes, and the table is its own change feed.
+    Each change has a ``change_type``, and may have ``notes``: further columns, by name and type,
+    that describe the change and not the row. An update is a pair of changes, the old and the new
+    image. So a merge writes only what it changes, and the table is its own change feed.
     """
 
     def __init__(
         self,
         location: Location,
         schema: str,
-        keys: Sequence[str],
+        on_write: WriteListener | None = None,
         *,
+        keys: Sequence[str],
+        notes: Mapping[str, str] | None = None,
         compact_after: int = 24,
-        on_write: WriteListener | None = None,
     ):
-        super().__init__(location, f"change_type string, {schema}", on_write=on_write)
+        self._change_columns = {"change_type": "string", **(notes or {})}
+        described = [f"{name} {data_type}" for name, data_type in self._change_columns.items()]
+        super().__init__(location, ", ".join([*described, schema]), on_write)
         self._keys = keys
         self._compact_after = compact_after
         self._compacted = SnapshotTable(location / "_compacted" / "rows", schema)
 
     def changes(self) -> DataFrame:
-        """Every change ever made."""
-        return self._scan(self.batch_ids()).drop(BATCH)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows that stand now, or that stood just before a given batch."""
-        base = self._compacted._batch_ids_before(before)[-1:]
-        batch_ids = [n for n in self._batch_ids_before(before) if not base or n > base[0]]
-        is_withdrawal = F.col("change_type").isin(PREIMAGE, DELETE)
-        changes = self._scan(batch_ids)
-        rows = changes.where(~is_withdrawal).drop("change_type")
-        if base:
-            rows = rows.unionByName(self._compacted._scan(base))
-        if len(base + batch_ids) > 1:
-            withdrawn = changes.where(is_withdrawal).alias("gone")
+        """Every change ever made, with the number of its ``batch``."""
+        return self._scan(self.batch_ids())
+
+    def read(
+        self, before: int | None = None, only: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """The rows that stand now, or that stood just before a given batch.
+
+        ``only`` filters them before anything is shuffled. Any test on a row's own columns will do,
+        because a withdrawal repeats the row that it withdraws.
+        """
+        changes, batch_count = self._changes_since_compaction(before)
+        if only and batch_count:
+            changes = only(changes)
+        rows = changes.where(~is_withdrawal())
+        if batch_count > 1:
+            withdrawn = changes.where(is_withdrawal()).alias("gone")
             same_row = [F.col(f"kept.{key}") == F.col(f"gone.{key}") for key in self._keys]
             later = F.col(f"gone.{BATCH}") > F.col(f"kept.{BATCH}")
             rows = rows.alias("kept").join(withdrawn, [*same_row, later], "left_anti")
-        return rows.drop(BATCH)
+        return rows.drop(BATCH, *self._change_columns)
+
+    def count_by(self, *groups: Column | str) -> DataFrame:
+        """``read().groupBy(*groups).count()``, but from a single scan and without a join."""
+        changes, _ = self._changes_since_compaction(None)
+        counts = changes.groupBy(*groups).agg(F.sum(row_count_change()).alias("count"))
+        return counts.where(F.col("count") > 0)
 
     def seed(self, rows: DataFrame) -> bool:
         """Give a new table the rows it starts with."""
-        return self.write(rows.withColumn("change_type", F.lit(INSERT)), SEED_BATCH)
+        return self.write(self._as_inserts(rows), SEED_BATCH)
 
     def write(self, rows: DataFrame, batch_id: int | None = None) -> bool:
         """Store a batch of changes, and fold them into a new base once enough have piled up."""
         written = super().write(rows, batch_id)
         folded_up_to = max(self._compacted.batch_ids(), default=SEED_BATCH)
-        unfolded = [stored for stored in self.batch_ids() if stored > folded_up_to]
+        unfolded = [n for n in self.batch_ids() if n > folded_up_to]
         if len(unfolded) >= self._compact_after:
             self._compacted.write(self.read(), unfolded[-1])
         return written
@@ -228,3 +239,26 @@ class ChangeTable(Table):
     def superseded(self) -> list[Location]:
         """Older bases. The changes themselves are the feed, and are never superseded."""
         return self._compacted.superseded()
+
+    def _changes_since_compaction(self, before: int | None) -> tuple[DataFrame, int]:
+        """The newest base as inserts and the changes after it, and how many batches that is."""
+        base = self._compacted.batch_ids(before)[-1:]
+        batch_ids = [n for n in self.batch_ids(before) if not base or n > base[0]]
+        changes = self._scan(batch_ids)
+        if base:
+            changes = changes.unionByName(self._as_inserts(self._compacted._scan(base)))
+        return changes, len(base + batch_ids)
+
+    def _as_inserts(self, rows: DataFrame) -> DataFrame:
+        blank = {name: F.lit(None).cast(kind) for name, kind in self._change_columns.items()}
+        return rows.withColumns({**blank, "change_type": F.lit(INSERT)})
+
+
+def is_withdrawal() -> Column:
+    """Whether a change takes a row away."""
+    return F.col("change_type").isin(PREIMAGE, DELETE)
+
+
+def row_count_change() -> Column:
+    """What a change does to the number of rows: -1 or 1."""
+    return F.when(is_withdrawal(), -1).otherwise(1)

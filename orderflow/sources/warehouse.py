@@ -1,4 +1,6 @@
-"""The tables derived from bronze and their checkpoints, laid out under one folder."""
+"""The catalogue of tables derived from bronze, laid out with their checkpoints under one folder."""
+
+from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
@@ -9,34 +11,35 @@ from orderflow.sources.tables import AppendTable, ChangeTable, SnapshotTable, Wr
 
 
 class Warehouse:
-    """Names, layouts and places of the silver and gold tables. Nothing exists until written."""
+    """The silver and gold tables of the orders job. Nothing exists until it is written."""
 
     def __init__(self, root: Location, on_write: WriteListener | None = None):
-        def table(kind, name, schema, **options):
-            return kind(root / name, schema, on_write=on_write, **options)
-
         self.root = root
-        self.quarantine: AppendTable = table(
-            AppendTable, "quarantine", schemas.QUARANTINE, partition_by=["rejection_reason"]
+        self.quarantine = AppendTable(
+            root / "quarantine", schemas.QUARANTINE, on_write, partition_by=["rejection_reason"]
         )
-        self.staged: AppendTable = table(AppendTable, "staged", schemas.STAGED)
-        self.history: ChangeTable = table(
-            ChangeTable, "history", schemas.JUDGED_HISTORY, keys=["order_id", "start_at"]
+        self.staged = AppendTable(root / "staged", schemas.STAGED, on_write)
+        self.history = ChangeTable(
+            root / "history",
+            schemas.HISTORY,
+            on_write,
+            keys=["order_id", "start_at"],
+            notes={"is_event": "boolean"},
         )
-        self.latest: ChangeTable = table(
-            ChangeTable, "latest", schemas.LATEST_ORDERS, keys=["order_id"]
+        self.latest = ChangeTable(
+            root / "latest", schemas.LATEST_ORDERS, on_write, keys=["order_id"]
         )
-        self.events: AppendTable = table(AppendTable, "events", schemas.EVENTS)
-        self.hourly: AppendTable = table(AppendTable, "hourly", schemas.HOURLY_TREND)
-        self.daily: AppendTable = table(AppendTable, "daily", schemas.DAILY_TREND)
-        self.hourly_24h: SnapshotTable = table(SnapshotTable, "hourly_24h", schemas.HOURLY_TREND)
-        self.summary: SnapshotTable = table(SnapshotTable, "summary", schemas.SUMMARY)
-        self.top_items: SnapshotTable = table(SnapshotTable, "top_items", schemas.TOP_ITEMS)
+        self.events = AppendTable(root / "events", schemas.EVENTS, on_write)
+        self.hourly = AppendTable(root / "hourly", schemas.HOURLY_TREND, on_write)
+        self.daily = AppendTable(root / "daily", schemas.DAILY_TREND, on_write)
+        self.hourly_24h = SnapshotTable(root / "hourly_24h", schemas.HOURLY_TREND, on_write)
+        self.summary = SnapshotTable(root / "summary", schemas.SUMMARY, on_write)
+        self.top_items = SnapshotTable(root / "top_items", schemas.TOP_ITEMS, on_write)
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse in a new working folder."""
-        return cls(work_folder(spark, "warehouse"))
+    def at(cls, spark: SparkSession, root: str | None = None) -> Warehouse:
+        """The warehouse under ``root``, or an empty one in a new working folder."""
+        return cls(Location(spark, root) if root else work_folder(spark, "warehouse"))
 
     def checkpoint(self, flow: str) -> Location:
         """Where a flow keeps its progress."""

@@ -1,14 +1,19 @@
 """Starting a triggered query, and making sure that its saved progress still applies."""
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from orderflow.session import session_settings
 from orderflow.sources.location import Location
 from orderflow.sources.tables import SEED_BATCH, StreamSource, Table
 
+# Every query works in a copy of the session. With a class loader of its own, each run would
+# compile all generated code anew, and the flows load no classes that need keeping apart.
+_FLOW_SETTINGS = {"spark.sql.artifact.isolation.enabled": "false"}
+
 
 class StaleProgressError(RuntimeError):
     """A checkpoint and the tables around it no longer belong together."""
@@ -20,16 +25,21 @@ def start_flow(
     targets: Sequence[Table],
     process: Callable[[DataFrame, int], object],
     output_mode: str = "append",
+    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
-    """Pass all rows that ``source`` has gained to ``process``, which writes ``targets``."""
+    """Pass all rows that ``source`` has gained to ``process``, which writes ``targets``.
+
+    ``settings`` are SQL settings for this query alone.
+    """
     _verify_progress(source, checkpoint, targets)
-    return (
+    writer = (
         source.rows.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint.uri)
         .trigger(availableNow=True)
         .foreachBatch(process)
-        .start()
     )
+    with session_settings(source.rows.sparkSession, {**_FLOW_SETTINGS, **(settings or {})}):
+        return writer.start()
 
 
 def append_rows(source: StreamSource, checkpoint: Location, target: Table) -> StreamingQuery:

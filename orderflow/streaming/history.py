@@ -3,24 +3,27 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from orderflow.operators.changes import chain_events
 from orderflow.operators.history import merge_changes, merge_versions
-from orderflow.operators.versions import events_among, touched_rows
+from orderflow.operators.key_filter import sharing_keys_with
+from orderflow.operators.versions import events_among
 from orderflow.sources.location import Location
+from orderflow.sources.scratch import persisted
 from orderflow.sources.tables import AppendTable, ChangeTable, StreamSource
-from orderflow.streaming.flow import start_flow
+from orderflow.streaming.flow import append_rows, start_flow
 
 
-def merge_batch(history: ChangeTable, staged: DataFrame, batch_id: int) -> DataFrame:
-    """Merge staged rows into the history as one batch, and return the changes as stored.
+def merge_batch(history: ChangeTable, staged: DataFrame, batch_id: int) -> None:
+    """Merge staged rows into the history as one batch, unless that batch is already stored.
 
-    Only the orders in the batch are re-linked, and only rows that change are written.
+    The history is scanned once and not shuffled. Only the orders in the batch are linked anew,
+    and only the rows that change are written.
     """
-    if not history.has_batch(batch_id):
-        stored = history.read(before=batch_id)
-        orders = stored.select("order_id").union(staged.select("order_id"))
-        merged = merge_versions(touched_rows(stored, staged), staged, probe=orders)
-        history.write(merge_changes(merged), batch_id)
-    return history.read_batch(batch_id)
+    if history.has_batch(batch_id):
+        return
+    touched = history.read(before=batch_id, only=sharing_keys_with(staged, "order_id"))
+    with persisted(touched):
+        history.write(merge_changes(merge_versions(touched, staged)), batch_id)
 
 
 def maintain_history(
@@ -36,8 +39,20 @@ def maintain_history(
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        changes = merge_batch(history, batch, batch_id)
+        merge_batch(history, batch, batch_id)
         if events:
-            events.write(events_among(changes, "start_at"), batch_id)
+            # Read from what was stored: merging a replayed batch again would find nothing new.
+            events.write(events_among(history.read_batch(batch_id), "start_at"), batch_id)
 
     return start_flow(staged, checkpoint, [history, events] if events else [history], merge)
+
+
+def append_chain_events(
+    versions: StreamSource, checkpoint: Location, history: DataFrame, events: AppendTable
+) -> StreamingQuery:
+    """Append the changes among new ``versions`` of a history that something else maintains.
+
+    This is a stream-static join: each version meets the row of ``history`` that ends at its start.
+    """
+    changes = versions.transform(lambda rows: chain_events(rows, history))
+    return append_rows(changes, checkpoint, events)

@@ -1,52 +1,51 @@
 """Inbound files to bronze."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderflow.operators.records import parse_records
-from orderflow.sources.bronze import MAX_ADDED_FIELDS, BronzeTable, column_for
+from orderflow.sources.bronze import BronzeTable, column_for
 from orderflow.sources.landing import InboundFeed
+from orderflow.sources.scratch import persisted
 from orderflow.streaming.flow import start_flow
 
 
-def ingest_files(feed: InboundFeed, bronze: BronzeTable, add_fields: bool = True) -> StreamingQuery:
+def ingest_files(feed: InboundFeed, bronze: BronzeTable) -> StreamingQuery:
     """Land each new file's records once.
 
-    With ``add_fields``, an unknown member gets its own column in the first batch in which it has
-    a value. Either way it stays in ``_raw_line``.
+    While the table has room, a new field gets a column in the first batch in which it has a value.
     """
 
-    def store(records: DataFrame, batch_id: int) -> None:
-        added = {column_for(n): _value(F.col("_unknown")[n]) for n in bronze.added_fields()}
-        bronze.write(records.withColumns(added), batch_id)
-
     def land(batch: DataFrame, batch_id: int) -> None:
         records = parse_records(feed.to_lines(batch)).drop("line")
-        if not add_fields:
-            store(records, batch_id)
+        if not bronze.spare_columns():
+            _store(bronze, records, batch_id)
             return
-        records.persist()
-        try:
-            bronze.widen(_filled_fields(records))
-            store(records, batch_id)
-        finally:
-            records.unpersist()
+        with persisted(records):
+            bronze.widen(_fields_to_add(bronze, records))
+            _store(bronze, records, batch_id)
 
     return start_flow(feed.source, bronze.checkpoint, [bronze], land)
 
 
-def _filled_fields(records: DataFrame) -> list[str]:
-    """The unknown members that have a value; one more than the table allows is enough to fail."""
+def _fields_to_add(bronze: BronzeTable, records: DataFrame) -> list[str]:
+    """The fields without a column, or the commonest of them if there is no room for all."""
     names = (
-        records.select(F.explode("_unknown").alias("name", "value"))
-        .where(_value(F.col("value")).isNotNull())
-        .select("name")
-        .distinct()
+        records.select(F.explode(F.map_keys("_other_fields")).alias("name"))
+        .where(~F.col("name").isin(bronze.added_fields()))
+        .groupBy("name")
+        .count()
+        .orderBy(F.desc("count"), "name")
     )
-    return [row.name for row in names.take(MAX_ADDED_FIELDS + 1)]
+    return [row.name for row in names.take(bronze.spare_columns())]
 
 
-def _value(member: Column) -> Column:
-    """A member's value, with JSON's null as SQL's."""
-    return F.when(~F.is_variant_null(member), member)
+def _store(bronze: BronzeTable, records: DataFrame, batch_id: int) -> None:
+    """Move the fields that have a column out of ``_other_fields``, and write the batch."""
+    others, added = F.col("_other_fields"), bronze.added_fields()
+    if added:
+        left_over = F.map_filter(others, lambda name, _: ~name.isin(added))
+        columns = {column_for(name): others[name] for name in added}
+        records = records.withColumns({**columns, "_other_fields": left_over})
+    bronze.write(records, batch_id)

@@ -9,11 +9,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderflow.operators.changes import changes_since, upsert_changes
+from orderflow.operators.key_filter import sharing_keys_with
 from orderflow.operators.summary import leaderboard
-from orderflow.operators.versions import latest_versions, touched_rows
+from orderflow.operators.versions import latest_versions
 from orderflow.session import run_concurrently
 from orderflow.sources.location import Location
-from orderflow.sources.tables import PREIMAGE, AppendTable, ChangeTable, SnapshotTable, StreamSource
+from orderflow.sources.scratch import persisted
+from orderflow.sources.tables import (
+    AppendTable,
+    ChangeTable,
+    SnapshotTable,
+    StreamSource,
+    row_count_change,
+)
 from orderflow.streaming.flow import start_flow
 
 
@@ -34,12 +42,12 @@ def detect_changes(
     """Append new orders and real amendments to ``changes`` without reading any history."""
 
     def detect(batch: DataFrame, batch_id: int) -> None:
-        known = _known(latest, batch, batch_id)
-        run_concurrently(
-            batch.sparkSession,
-            lambda: changes.write(changes_since(known, batch), batch_id),
-            lambda: _upsert(latest, known, batch, batch_id),
-        )
+        with persisted(_known(latest, batch, batch_id)) as known:
+            run_concurrently(
+                batch.sparkSession,
+                lambda: changes.write(changes_since(known, batch), batch_id),
+                lambda: _upsert(latest, known, batch, batch_id),
+            )
 
     return start_flow(staged, checkpoint, [latest, changes], detect)
 
@@ -55,10 +63,9 @@ def maintain_leaderboard(
 
     def recount(batch: DataFrame, batch_id: int) -> None:
         _upsert(latest, _known(latest, batch, batch_id), batch, batch_id)
-        step = F.when(F.col("change_type") == PREIMAGE, -1).otherwise(1)
         counts = (
             latest.read_batch(batch_id)
-            .select("item_name", step.alias("order_count"))
+            .select("item_name", row_count_change().alias("order_count"))
             .unionByName(item_counts.read(before=batch_id))
             .groupBy("item_name")
             .agg(F.sum("order_count").alias("order_count"))
@@ -71,7 +78,7 @@ def maintain_leaderboard(
 
 
 def _known(latest: ChangeTable, batch: DataFrame, batch_id: int) -> DataFrame:
-    return touched_rows(latest.read(before=batch_id), batch)
+    return latest.read(before=batch_id, only=sharing_keys_with(batch, "order_id"))
 
 
 def _upsert(latest: ChangeTable, known: DataFrame, batch: DataFrame, batch_id: int) -> None:

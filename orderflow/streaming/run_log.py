@@ -23,7 +23,7 @@ from orderflow.sources.location import Location
 
 
 class RunLog:
-    """A folder with one small JSON-lines file per run, saved whenever a run or flow changes state.
+    """A folder per run, which gains a small JSON-lines file as the run and its flows start and end.
 
     Writing it needs no Spark job, so a failure can be logged even when no executor is left.
     """
@@ -33,7 +33,7 @@ class RunLog:
         self._deployment = deployment
         self._run_id = 0
         self._last_event_id = 0
-        self._lines: list[str] = []
+        self._unsaved: list[str] = []
         self._lock = threading.Lock()
 
     def read(self) -> DataFrame:
@@ -46,7 +46,6 @@ class RunLog:
     def run(self) -> Iterator[None]:
         """Log a block as one run. Everything else is logged inside such a block."""
         self._run_id = max(self._location.numbered_children("run"), default=0) + 1
-        self._lines = []
         with self._states(RUN_PROGRESS, [None]):
             yield
 
@@ -65,28 +64,31 @@ class RunLog:
 
     def checked(self, dataset: str, counts: ExpectationCounts) -> None:
         """Log a batch's expectation counts."""
-        self._record(
-            FLOW_PROGRESS, dataset, "checked expectations", state=RUNNING, expectations=counts
-        )
+        message = "checked expectations"
+        self._record(FLOW_PROGRESS, dataset, message, state=RUNNING, expectations=counts)
+
+    def warn(self, dataset: str, message: str) -> None:
+        """Log something that deserves a look but does not stop the flow."""
+        self._record(FLOW_PROGRESS, dataset, message, "WARN", state=RUNNING)
 
     @contextmanager
     def _states(self, event_type: str, datasets: Sequence[str | None]) -> Iterator[None]:
-        def announce(state: str, message: str) -> None:
+        def announce(state: str, message: str, severity: str = "INFO") -> None:
             for dataset in datasets:
-                self._record(event_type, dataset, message, state=state)
-            with self._lock:
-                file = self._location / f"run={self._run_id}" / "events.json"
-                file.write_text("\n".join(self._lines))
+                self._record(event_type, dataset, message, severity, state=state)
+            self._save()
 
         announce(RUNNING, "started")
         try:
             yield
         except Exception as error:
-            announce(FAILED, f"{type(error).__name__}: {error}")
+            announce(FAILED, f"{type(error).__name__}: {error}", "ERROR")
             raise
         announce(COMPLETED, "completed")
 
-    def _record(self, event_type: str, dataset: str | None, message: str, **details) -> None:
+    def _record(
+        self, event_type: str, dataset: str | None, message: str, severity: str = "INFO", **details
+    ) -> None:
         with self._lock:
             # Ids come from the clock, so that the logs of several deployments can be read together.
             self._last_event_id = max(time.time_ns(), self._last_event_id + 1)
@@ -96,12 +98,19 @@ class RunLog:
                 "deployment": self._deployment,
                 "run_id": self._run_id,
                 "event_type": event_type,
-                "severity": "ERROR" if details.get("state") == FAILED else "INFO",
+                "severity": severity,
                 "dataset": dataset and self._qualified(dataset),
                 "message": message,
                 "details": details,
             }
-            self._lines.append(json.dumps(event))
+            self._unsaved.append(json.dumps(event))
+
+    def _save(self) -> None:
+        with self._lock:
+            if self._unsaved:
+                file = self._location / f"run={self._run_id}/{self._last_event_id}.json"
+                file.write_text("\n".join(self._unsaved))
+                self._unsaved = []
 
     def _qualified(self, dataset: str) -> str:
         return f"{self._deployment}.{dataset}"

@@ -10,7 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 from orderflow.functions.measures import producer_folder
 from orderflow.functions.times import HOUR, from_event_time, to_event_time
 from orderflow.operators.trends import GRAINS, ROLLING_SPAN, WATERMARK_DELAY, period_of
-from orderflow.session import session_settings
 from orderflow.sources.location import Location
 from orderflow.sources.tables import AppendTable, SnapshotTable, StreamSource, Table
 from orderflow.streaming.flow import start_flow
@@ -38,6 +37,12 @@ def upsert_periods(
     return _start(counts, checkpoint, trend, upsert_by=[grain])
 
 
+def periods_with_late_events(trend_query: StreamingQuery) -> int:
+    """For how many closed periods a finished trend query dropped events that came too late."""
+    operators = (state for batch in trend_query.recentProgress for state in batch.stateOperators)
+    return sum(state.numRowsDroppedByWatermark for state in operators)
+
+
 def upsert_rolling_rejections(
     rejected: StreamSource, checkpoint: Location, windows: SnapshotTable
 ) -> StreamingQuery:
@@ -124,5 +129,4 @@ def _start(
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     }
     mode = "update" if upsert_by else "append"
-    with session_settings(spark, settings):
-        return start_flow(aggregates, checkpoint, [target], store, mode)
+    return start_flow(aggregates, checkpoint, [target], store, mode, settings)

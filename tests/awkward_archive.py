@@ -82,7 +82,9 @@ def _record(rng, landed_at):
         "quantity": rng.choice([2, 2, 2, 5]),
         "unit_price": 12.5,
         "order_date": iso_text(rng.choices([usual, recent, placeholder], [30, 20, 1])[0]),
-        "created_time": iso_text(rng.choice([recent, recent, rng.choice(LOADS), _stored_time(rng)])),
+        "created_time": iso_text(
+            rng.choice([recent, recent, rng.choice(LOADS), _stored_time(rng)])
+        ),
     }
     while rng.random() < 0.25:
         field = rng.choice(list(FAULTS))
@@ -106,7 +108,8 @@ def _line(rng, landed_at):
         record[rng.choice(list(record))] = rng.choice([2.0, 7, "2", "", True, [1], {"a": 1}, 2**70])
     if rng.random() < 0.3:
         names = ["tier", "Quantity", "a.b", "batch", "line", "Tier", "`", "größe"]
-        record[rng.choice(names[: 2 + landed_at.day // 4])] = rng.choice([1, 1.5, "x", None, [], {}])
+        value = rng.choice([1, 1.5, "x", None, [], {}])
+        record[rng.choice(names[: 2 + landed_at.day // 4])] = value
     text = json.dumps(record, ensure_ascii=rng.random() < 0.5)
     damaged = [text[:40], text + text, text + " x", f"[{text}]", "null", "", " \t\r", "timed out"]
     return rng.choice(damaged) if rng.random() < 0.15 else rng.choice([text, f" {text}\r"])
@@ -170,8 +173,8 @@ def _run_events(rng):
     events = []
     for event_id in rng.sample(range(10_000), 900):
         checks = [
-            {"name": rng.choice(["a", "b", None]), "passed": count, "failed": rng.choice([count, 0])}
-            for count in rng.choices([None, 0, 3], k=rng.randrange(3))
+            {"name": rng.choice(["a", "b", None]), "passed": n, "failed": rng.choice([n, 0])}
+            for n in rng.choices([None, 0, 3], k=rng.randrange(3))
         ]
         details = {
             "state": rng.choice([None, "RUNNING", "COMPLETED", "COMPLETED", "FAILED"]),

@@ -67,7 +67,7 @@ def run_sql(statement, data_dir):
     with duckdb.connect() as connection:
         for name in ARCHIVE_TABLES:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def values(rows, *columns):

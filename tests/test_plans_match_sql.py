@@ -2,13 +2,11 @@
 
 import pytest
 
-from orderflow.cli import reports
 from orderflow.plans import sql
+from orderflow.plans.catalog import PLANS
 from tests import awkward_archive
 from tests.support import assert_same_table, run_sql, write_archive
 
-PLANS = reports()
-
 
 @pytest.fixture(scope="module")
 def awkward_dir(spark, tmp_path_factory):
