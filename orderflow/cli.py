@@ -1,11 +1,11 @@
-"""Run the orders job, rebuild its tables, or compute one report."""
+"""Run the orders job, rebuild or query its tables, or compute one report."""
 
 import argparse
 import inspect
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from orderflow.functions.times import utc_now
 from orderflow.job import OrdersJob
@@ -29,6 +29,11 @@ def _full_refresh(options: argparse.Namespace) -> None:
     _job(options).full_refresh(options.now or utc_now())
 
 
+def _sql(options: argparse.Namespace) -> None:
+    OrdersJob(_session(), options.root).create_views()
+    _deliver(_session().sql(options.statement), options.output)
+
+
 def _superseded(options: argparse.Namespace) -> None:
     for folder in OrdersJob(_session(), options.root).superseded():
         print(folder.uri)
@@ -42,11 +47,14 @@ def _list(_: argparse.Namespace) -> None:
 def _report(options: argparse.Namespace) -> None:
     plan = PLANS[options.name]
     given = {name: value for name in ("now", "root") if (value := getattr(options, name))}
-    for name in given.keys() - inspect.signature(plan).parameters.keys():
-        raise SystemExit(f"{options.name} takes no --{name}")
-    result = plan(_session(), options.data_dir, **given)
-    if options.output:
-        result.write.parquet(options.output)
+    if unwanted := sorted(given.keys() - inspect.signature(plan).parameters.keys()):
+        raise SystemExit(f"{options.name} takes no --{unwanted[0]}")
+    _deliver(plan(_session(), options.data_dir, **given), options.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show(truncate=60)
 
@@ -65,6 +73,8 @@ def _parser() -> argparse.ArgumentParser:
     job = argparse.ArgumentParser(add_help=False, parents=[root])
     job.add_argument("--deployment", default="orders", help="name under which runs are logged")
     job.add_argument("--now", type=datetime.fromisoformat, help="ISO time; default: the clock")
+    query = argparse.ArgumentParser(add_help=False)
+    query.add_argument("--output", help="new Parquet folder; default: show the first rows")
 
     parser = argparse.ArgumentParser(prog="orderflow", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -77,16 +87,19 @@ def _parser() -> argparse.ArgumentParser:
     refresh = commands.add_parser("full-refresh", parents=[job], help="rebuild all from bronze")
     refresh.set_defaults(action=_full_refresh)
 
+    sql = commands.add_parser("sql", parents=[root, query], help="query the job's tables")
+    sql.add_argument("statement", help="Spark SQL over bronze, quarantine, history, run_log, ...")
+    sql.set_defaults(action=_sql)
+
     superseded = commands.add_parser("superseded", parents=[root], help="list obsolete folders")
     superseded.set_defaults(action=_superseded)
 
     commands.add_parser("list", help="describe every plan").set_defaults(action=_list)
 
-    report = commands.add_parser("report", help="compute one plan over an archive folder")
+    report = commands.add_parser("report", parents=[query], help="compute a plan over an archive")
     report.add_argument("name", choices=sorted(PLANS), metavar="name", help="see the list command")
     report.add_argument("data_dir", help="folder that holds the input tables as <name>.parquet")
     report.add_argument("--now", type=datetime.fromisoformat, help="the plan's clock, if any")
     report.add_argument("--root", help="folder for the plan's tables, if it keeps any")
-    report.add_argument("--output", help="new Parquet folder; default: show the first rows")
     report.set_defaults(action=_report)
     return parser

@@ -1,5 +1,6 @@
 """The whole job: inbound files, bronze, silver, gold, and the dashboard's document."""
 
+from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from datetime import datetime
 
@@ -9,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderflow.operators import summary, trends
 from orderflow.operators.history import is_current
+from orderflow.operators.rules import Rule
 from orderflow.operators.snapshot import snapshot_document, snapshot_row
 from orderflow.session import run_concurrently
 from orderflow.sources.bronze import BronzeTable
@@ -41,11 +43,19 @@ class OrdersJob:
     """All layers of one deployment, kept under ``root``. Run one job at a time per root.
 
     Each layer reads the stored output of the one before and saves its own progress, so a run that
-    fails anywhere is finished by the next one without losing or doubling a row.
+    fails anywhere is finished by the next one without losing or doubling a row. Orders that pass
+    the built-in rules must also pass ``extra_rules``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, deployment: str = "orders"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        deployment: str = "orders",
+        extra_rules: Sequence[Rule] = (),
+    ):
         self._spark = spark
+        self._extra_rules = extra_rules
         self._root = Location(spark, root)
         self._current_generation = self._root / "_current_generation"
         self.log = RunLog(self._root / "run_log", deployment)
@@ -79,6 +89,18 @@ class OrdersJob:
             self._update(self._generation(generation), now)
             self._current_generation.write_text(str(generation))
 
+    def create_views(self) -> None:
+        """Offer each table, as it stands now, and ``run_log`` to ``spark.sql`` under its name."""
+        tables = self.tables
+        silver = (tables.quarantine, tables.staged, tables.events)
+        gold = (tables.hourly, tables.daily, tables.hourly_24h, tables.summary, tables.top_items)
+        views = {table.name: table.read() for table in (self.bronze, *silver, *gold)}
+        views["history"] = tables.history.read().withColumn("is_current", is_current())
+        views["history_changes"] = tables.history.changes()
+        views["run_log"] = self.log.read()
+        for name, rows in views.items():
+            rows.createOrReplaceTempView(name)
+
     def superseded(self) -> list[Location]:
         """The folders that no later run needs, for a retention job to remove."""
         in_use, tables = self._generation_in_use(), self.tables
@@ -104,6 +126,7 @@ class OrdersJob:
                 tables.quarantine,
                 tables.staged,
                 self.log.checked,
+                self._extra_rules,
             ).awaitTermination()
         with self._flow("history", "events"):
             maintain_history(

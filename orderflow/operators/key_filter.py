@@ -20,7 +20,7 @@ def sharing_keys_with(
 
     The keys themselves grow with the batch and cannot be broadcast. A blocked Bloom filter over
     them can: each key sets three bits in one of ``words`` 64-bit words. A batch of 1 million keys
-    lets about one other key in 5,000 through, and a batch of 20 million one in 17.
+    lets about one other key in 8,500 through, and a batch of 20 million one in 17.
     """
     key_hash = F.xxhash64(key)
     word = F.pmod(key_hash, words)

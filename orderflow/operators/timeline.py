@@ -28,6 +28,8 @@ DEFAULT_HOT_KEY_ROWS = 40_000
 # Any key beyond the heaviest 10,000 holds under 0.01% of the rows and goes the ordinary way.
 _MAX_HOT_KEYS = 10_000
 _SIGHTINGS_OF_A_HOT_KEY = 50
+# Slices are hashed to tasks, which evens out only if there are several for each.
+_SLICES_PER_TASK = 4
 _SLICE = "_slice"
 
 
@@ -223,8 +225,9 @@ class Timeline:
     def _with_slice(self, rows: DataFrame) -> DataFrame:
         if self.slice_by is not None:
             return rows.withColumn(_SLICE, self.slice_by)
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        ranges = rows.repartitionByRange(_SLICES_PER_TASK * tasks, *self.keys, *self.sequence)
         # Range boundaries differ from one evaluation to the next, so the slices are stored.
-        ranges = rows.repartitionByRange(*self.keys, *self.sequence)
         return materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
 
     def _reduce(self, step: Callable[[DataFrame], DataFrame]) -> Timeline:

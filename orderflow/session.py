@@ -18,6 +18,8 @@ _DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A run uses more generated classes than the default cache holds, and the next run reuses them.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Orders compress well, so even a batch of a few megabytes is worth spreading over all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
 _SETTINGS_LOCK = threading.RLock()

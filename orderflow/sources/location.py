@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from dataclasses import dataclass
 from functools import cached_property
@@ -41,9 +42,11 @@ class Location:
         """The ``N`` of every child named ``label=N``, ascending."""
         if not self.exists():
             return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
-        prefix = f"{label}="
-        return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+        # Fetched as one text, "{path,path}", since a table may have many thousand batches.
+        paths = self._hadoop("FileUtil").stat2Paths(self._fs.listStatus(self._path))
+        listing = getattr(self.spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        child = rf"/{label}=(-?\d+)[,}}]"
+        return sorted(map(int, re.findall(child, listing)))
 
     def move_to(self, target: Location) -> None:
         """Rename to ``target``, which must not exist yet."""

@@ -1,6 +1,6 @@
 """Bronze to quarantine and staged, and the quality counts taken on the way."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -24,6 +24,7 @@ def route_orders(
     quarantine: AppendTable,
     staged: AppendTable,
     report: Callable[[str, ExpectationCounts], None],
+    extra_rules: Sequence[rules.Rule] = (),
 ) -> StreamingQuery:
     """Append each bronze row to exactly one of the two tables.
 
@@ -31,17 +32,19 @@ def route_orders(
     ``report`` with that table's name.
     """
 
+    def validate(rows: DataFrame) -> DataFrame:
+        return rules.validate(rows, extra_rules=extra_rules)
+
     def route(batch: DataFrame, batch_id: int) -> None:
-        def stage() -> None:
+        def accept() -> None:
             observed, counts = observe_expectations(batch)
-            if staged.write(rules.valid_orders(observed), batch_id):
+            if staged.write(rules.staged(validate(observed)), batch_id):
                 report(staged.name, counts())
 
-        run_concurrently(
-            batch.sparkSession,
-            stage,
-            lambda: quarantine.write(rules.quarantined(rules.validate(batch)), batch_id),
-        )
+        def reject() -> None:
+            quarantine.write(rules.quarantined(validate(batch)), batch_id)
+
+        run_concurrently(batch.sparkSession, accept, reject)
 
     return start_flow(bronze, checkpoint, [quarantine, staged], route)
 

@@ -10,7 +10,7 @@ import random
 from datetime import datetime, timedelta
 
 from orderflow.functions.times import iso_text
-from tests.support import write_archive
+from tests.support import landed, write_archive
 
 ORDERS = ["hot"] * 22 + [f"o{n}" for n in range(40)] + ["O1", "o1 ", " ", "\U0001f4e6"]
 ITEMS = ["Kettle"] * 12 + ["kettle", "Crêpe", "Crêpe", " ", "～", "\U0001f375", 'a"b\\']
@@ -99,7 +99,12 @@ def _bronze(rng):
         source = f"{rng.choice(FOLDERS)}{number % 40}.json"
         rows.append(_record(rng, landed_at) | {"_source_file": source, "_ingest_ts": landed_at})
     non_finite = [rows[0] | {"unit_price": price} for price in (math.nan, math.inf, -math.inf)]
-    return rows + non_finite + rng.choices(rows, k=80) + [rows[1]] * 40
+    # Late first orders, priced on and just beyond four times and a quarter of the usual price.
+    newcomers = [
+        landed(order_id=f"new at {price}", unit_price=price, created_time=iso_text(load))
+        for price, load in zip((50.0, 50.01, 3.125, 3.12, 12.5), LOADS[6:])
+    ]
+    return rows + non_finite + newcomers + rng.choices(rows, k=80) + [rows[1]] * 40
 
 
 def _line(rng, landed_at):

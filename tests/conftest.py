@@ -9,8 +9,7 @@ from orderflow.operators.timeline import HOT_KEY_ROWS
 from orderflow.session import build_session
 from orderflow.sources.location import Location
 from orderflow.sources.warehouse import Warehouse
-
-pytest.register_assert_rewrite("tests.support")
+from tests import awkward_archive
 
 
 @pytest.fixture(scope="session")
@@ -20,6 +19,10 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # The tests plan many queries over few rows, so quick compilation beats thorough.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC"
+            ),
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -49,6 +52,11 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory):
+    return awkward_archive.build(tmp_path_factory.mktemp("awkward"))
+
+
 @pytest.fixture
 def folder(spark, tmp_path):
     return Location(spark, str(tmp_path))

@@ -2,8 +2,10 @@
 
 import json
 import math
-from datetime import datetime
+import os
+from datetime import datetime, timezone
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -12,6 +14,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from orderflow.sources.archive import ARCHIVE_TABLES
+from orderflow.sources.tables import Table
+
+LANDED_AT = datetime(2025, 3, 2)
 
 
 def at(text):
@@ -37,7 +42,7 @@ def line(**overrides):
 
 def landed(**overrides):
     """A valid bronze row."""
-    return record(_source_file="in/web/1.json", _ingest_ts=at("2025-03-02")) | overrides
+    return record(_source_file="in/web/1.json", _ingest_ts=LANDED_AT) | overrides
 
 
 def staged(minute=0, **overrides):
@@ -54,6 +59,22 @@ def frame(spark, rows, schema):
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
+def lines_frame(spark, texts):
+    """The given texts as the numbered lines of one file."""
+    file = {"file_path": "in/web/1.json", "landed_at": LANDED_AT}
+    rows = [file | {"line_no": number, "line": text} for number, text in enumerate(texts, 1)]
+    return frame(spark, rows, "file_path string, landed_at timestamp_ntz, line_no int, line string")
+
+
+def drop_file(path, texts, landed_at=LANDED_AT):
+    """Put a file of lines into a landing folder, as a producer would have at the given time."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes("\n".join(texts).encode())
+    seconds = landed_at.replace(tzinfo=timezone.utc).timestamp()
+    os.utime(path, (seconds, seconds))
+    return path
+
+
 def write_archive(path, **rows_by_table):
     """An archive folder with the given rows; the other tables are empty."""
     Path(path).mkdir(exist_ok=True)
@@ -84,6 +105,18 @@ def forget_last_commit(checkpoint):
     (commits / f".{last}.crc").unlink()
 
 
+def failing_writes(table_name):
+    """A context in which every write to a table of that name fails."""
+    write = Table.write
+
+    def write_or_fail(table, *arguments):
+        if table.name == table_name:
+            raise OSError("made-up failure")
+        return write(table, *arguments)
+
+    return mock.patch.object(Table, "write", write_or_fail)
+
+
 def assert_same_table(actual, expected):
     """Equal columns and rows in any order. Sums of doubles may differ in their last digits."""
     assert actual.column_names == expected.column_names

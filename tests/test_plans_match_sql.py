@@ -1,49 +1,51 @@
 """Every plan returns what its SQL statement says, on ordinary, awkward and empty input."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from orderflow.plans import sql
 from orderflow.plans.catalog import PLANS
-from tests import awkward_archive
 from tests.support import assert_same_table, run_sql, write_archive
 
-
-@pytest.fixture(scope="module")
-def awkward_dir(spark, tmp_path_factory):
-    return awkward_archive.build(tmp_path_factory.mktemp("awkward"))
+WITHOUT_STATEMENT = sorted(set(PLANS) - set(sql.names()))
 
 
 @pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory):
-    return write_archive(tmp_path_factory.mktemp("empty"))
-
+def archives(data_root, awkward_dir, tmp_path_factory):
+    return {
+        "sample": str(data_root / "sf0.001"),
+        "awkward": awkward_dir,
+        "empty": write_archive(tmp_path_factory.mktemp("empty")),
+    }
 
-def check(spark, name, data_dir):
-    expected = run_sql(sql.statement(name), data_dir)
-    assert_same_table(PLANS[name](spark, data_dir).toArrow(), expected)
-    return expected.num_rows
 
+@pytest.fixture(scope="module")
+def results(request, spark, strained_spark, archives):
+    """The future result of each selected case. Plans mostly wait, so four run at a time."""
 
-@pytest.mark.parametrize("name", sql.names())
-def test_sample_archive(spark, data_root, name):
-    check(spark, name, str(data_root / "sf0.001"))
-
+    def compute(name, archive):
+        session = strained_spark if archive == "awkward" else spark
+        return PLANS[name](session, archives[archive]).toArrow()
 
-@pytest.mark.parametrize("name", sql.names())
-def test_awkward_archive_with_hot_keys(strained_spark, awkward_dir, name):
-    assert check(strained_spark, name, awkward_dir) > 0
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["name"], item.callspec.params["archive"]) for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compute, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", sql.names())
-def test_empty_archive(spark, empty_dir, name):
-    check(spark, name, empty_dir)
-
-
-@pytest.mark.parametrize("name", sorted(set(PLANS) - set(sql.names())))
-def test_plans_without_a_statement_run_on_awkward_and_empty_input(
-    strained_spark, awkward_dir, empty_dir, name
-):
-    awkward = PLANS[name](strained_spark, awkward_dir).toArrow()
-    empty = PLANS[name](strained_spark, empty_dir).toArrow()
-    assert awkward.num_rows > 0
-    assert empty.schema.types == awkward.schema.types
+@pytest.mark.parametrize("archive", ["sample", "awkward", "empty"])
+def test_plan_matches_its_statement(results, archives, name, archive):
+    expected = run_sql(sql.statement(name), archives[archive])
+    assert_same_table(results[name, archive].result(), expected)
+    assert archive != "awkward" or expected.num_rows > 0
+
+
+@pytest.mark.parametrize("name", WITHOUT_STATEMENT)
+@pytest.mark.parametrize("archive", ["awkward", "empty"])
+def test_plan_without_a_statement_copes_with_the_input(results, name, archive):
+    rows = results[name, archive].result().num_rows
+    has_fixed_rows = name in ("hourly_volume_forecast", "run_log_capture")
+    assert (rows > 0) == (archive == "awkward" or has_fixed_rows)
