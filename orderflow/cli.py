@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderflow.functions.times import utc_now
 from orderflow.job import OrdersJob
+from orderflow.operators.quality import count_rows
 from orderflow.plans.catalog import PLANS
 from orderflow.session import build_session
 from orderflow.sources.landing import landing_folder
@@ -21,8 +22,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _run(options: argparse.Namespace) -> None:
-    inbound = landing_folder(_session(), options.inbound, options.max_files_per_batch)
-    _job(options).run(inbound, options.now or utc_now())
+    now = options.now or utc_now()
+    landed_at = None if options.use_file_times else now
+    inbound = landing_folder(_session(), options.inbound, landed_at, options.max_files_per_batch)
+    _job(options).run(inbound, now)
 
 
 def _full_refresh(options: argparse.Namespace) -> None:
@@ -30,10 +33,15 @@ def _full_refresh(options: argparse.Namespace) -> None:
 
 
 def _sql(options: argparse.Namespace) -> None:
-    OrdersJob(_session(), options.root).create_views()
+    for name, rows in OrdersJob(_session(), options.root).datasets().items():
+        rows.createOrReplaceTempView(name)
     _deliver(_session().sql(options.statement), options.output)
 
 
+def _status(options: argparse.Namespace) -> None:
+    count_rows(OrdersJob(_session(), options.root).datasets()).show()
+
+
 def _superseded(options: argparse.Namespace) -> None:
     for folder in OrdersJob(_session(), options.root).superseded():
         print(folder.uri)
@@ -82,6 +90,9 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[job], help="take new files through every layer")
     run.add_argument("--inbound", required=True, help="folder in which producers drop JSON files")
     run.add_argument("--max-files-per-batch", type=int, help="split a backlog into batches")
+    run.add_argument(
+        "--use-file-times", action="store_true", help="take modification times as landing times"
+    )
     run.set_defaults(action=_run)
 
     refresh = commands.add_parser("full-refresh", parents=[job], help="rebuild all from bronze")
@@ -91,6 +102,9 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("statement", help="Spark SQL over bronze, quarantine, history, run_log, ...")
     sql.set_defaults(action=_sql)
 
+    status = commands.add_parser("status", parents=[root], help="count the rows of every table")
+    status.set_defaults(action=_status)
+
     superseded = commands.add_parser("superseded", parents=[root], help="list obsolete folders")
     superseded.set_defaults(action=_superseded)
 

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,10 +16,11 @@ from orderflow.session import run_concurrently
 from orderflow.sources.bronze import BronzeTable
 from orderflow.sources.landing import InboundFeed
 from orderflow.sources.location import Location
+from orderflow.sources.tables import StreamSource
 from orderflow.sources.warehouse import Warehouse
 from orderflow.streaming.history import maintain_history
 from orderflow.streaming.ingest import ingest_files
-from orderflow.streaming.routing import route_orders
+from orderflow.streaming.routing import quarantine_invalid, stage_valid
 from orderflow.streaming.run_log import RunLog
 from orderflow.streaming.windows import append_closed_periods, periods_with_late_events
 
@@ -89,17 +90,17 @@ class OrdersJob:
             self._update(self._generation(generation), now)
             self._current_generation.write_text(str(generation))
 
-    def create_views(self) -> None:
-        """Offer each table, as it stands now, and ``run_log`` to ``spark.sql`` under its name."""
+    def datasets(self) -> dict[str, DataFrame]:
+        """Everything that the job keeps, by name, as it stands now."""
         tables = self.tables
         silver = (tables.quarantine, tables.staged, tables.events)
         gold = (tables.hourly, tables.daily, tables.hourly_24h, tables.summary, tables.top_items)
-        views = {table.name: table.read() for table in (self.bronze, *silver, *gold)}
-        views["history"] = tables.history.read().withColumn("is_current", is_current())
-        views["history_changes"] = tables.history.changes()
-        views["run_log"] = self.log.read()
-        for name, rows in views.items():
-            rows.createOrReplaceTempView(name)
+        return {
+            **{table.name: table.read() for table in (self.bronze, *silver, *gold)},
+            "history": tables.history.read().withColumn("is_current", is_current()),
+            "history_changes": tables.history.changes(),
+            "run_log": self.log.read(),
+        }
 
     def superseded(self) -> list[Location]:
         """The folders that no later run needs, for a retention job to remove."""
@@ -111,22 +112,29 @@ class OrdersJob:
         ]
 
     def _update(self, tables: Warehouse, now: datetime) -> None:
-        self._update_silver(tables)
+        bronze = self.bronze.stream()
+        run_concurrently(
+            self._spark,
+            lambda: self._update_quarantine(bronze, tables),
+            lambda: self._update_history(bronze, tables),
+        )
         self._update_gold(tables, now)
         with self._flow("snapshot"):
             gold = (tables.summary, tables.top_items, tables.hourly_24h, tables.daily)
             row = snapshot_row(*[table.read() for table in gold])
             self.document.write_text(snapshot_document(row))
 
-    def _update_silver(self, tables: Warehouse) -> None:
-        with self._flow("quarantine", "staged"):
-            route_orders(
-                self.bronze.stream(),
-                tables.checkpoint("routing"),
-                tables.quarantine,
-                tables.staged,
-                self.log.checked,
-                self._extra_rules,
+    def _update_quarantine(self, bronze: StreamSource, tables: Warehouse) -> None:
+        with self._flow("quarantine"):
+            quarantine_invalid(
+                bronze, tables.checkpoint("quarantine"), tables.quarantine, self._extra_rules
+            ).awaitTermination()
+
+    def _update_history(self, bronze: StreamSource, tables: Warehouse) -> None:
+        with self._flow("staged"):
+            checkpoint = tables.checkpoint("staged")
+            stage_valid(
+                bronze, checkpoint, tables.staged, self._extra_rules, self.log.checked
             ).awaitTermination()
         with self._flow("history", "events"):
             maintain_history(

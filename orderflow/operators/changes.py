@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderflow.functions.measures import amount, order_values
 from orderflow.functions.times import format_iso, seconds_between
 from orderflow.operators.timeline import Timeline, count_before, min_after, overall, previous
-from orderflow.operators.versions import PRECEDENCE, mark_events, order_timeline
+from orderflow.operators.versions import PRECEDENCE, mark_events, order_timeline, valid_submissions
 from orderflow.schemas import INSERT, ORDER_FIELDS, POSTIMAGE, PREIMAGE, VALUE_FIELDS
 
 
@@ -110,23 +110,16 @@ def overtaken_versions(versions: Timeline) -> DataFrame:
     )
 
 
-def contested_versions(staged: DataFrame) -> DataFrame:
-    """Versions whose records disagree on the values, with the amount kept and those at stake."""
-    version = ["order_id", "created_time"]
-    rivals = staged.groupBy(*version, *VALUE_FIELDS).agg(
-        F.count("*").alias("records"), F.min("_ingest_ts").alias("_ingest_ts")
-    )
-    return (
-        rivals.groupBy(*version)
-        .agg(
-            F.sum("records").alias("record_count"),
-            F.count("*").alias("rival_count"),
-            F.min_by(amount(), F.struct(*PRECEDENCE)).alias("kept_amount"),
-            F.min(amount()).alias("min_amount"),
-            F.max(amount()).alias("max_amount"),
-        )
-        .where(F.col("rival_count") > 1)
+def contested_versions(bronze: DataFrame) -> DataFrame:
+    """Versions whose valid records disagree, with the amount that is kept and those at stake."""
+    versions = valid_submissions(bronze).collapse(
+        F.count("*").alias("record_count"),
+        F.count_distinct(*VALUE_FIELDS).alias("rival_count"),
+        F.min_by(amount(), F.struct(*PRECEDENCE)).alias("kept_amount"),
+        F.min(amount()).alias("min_amount"),
+        F.max(amount()).alias("max_amount"),
     )
+    return versions.rows.where(F.col("rival_count") > 1)
 
 
 def feed_drift(history: DataFrame, events: DataFrame) -> DataFrame:

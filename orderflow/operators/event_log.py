@@ -37,6 +37,8 @@ def newest_flow_progress(log: DataFrame, count: int = 20) -> DataFrame:
         progress.join(F.broadcast(newest), ["event_id", "logged_at"])
         .select("position", "event_id", "event_type", "message", "logged_at")
         .distinct()
+        .orderBy("position")
+        .limit(count)
     )
 
 

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: The filter has at most this many rows of two 8-byte numbers, however large the batch is.
+#: The filter has at most this many rows of three 8-byte values, however large the batch is.
 FILTER_WORDS = 2**21
 
 # Where in a key's 64-bit hash its three bit numbers begin. The low bits choose the word.
@@ -14,13 +14,21 @@ _BIT_NUMBER_OFFSETS = (40, 48, 56)
 
 
 def sharing_keys_with(
-    batch: DataFrame, key: str, words: int = FILTER_WORDS
+    batch: DataFrame,
+    key: str,
+    *,
+    batch_time: Column | None = None,
+    row_end: Column | None = None,
+    words: int = FILTER_WORDS,
 ) -> Callable[[DataFrame], DataFrame]:
     """A filter that keeps all rows whose ``key`` occurs in ``batch``, and those of a few others.
 
     The keys themselves grow with the batch and cannot be broadcast. A blocked Bloom filter over
     them can: each key sets three bits in one of ``words`` 64-bit words. A batch of 1 million keys
     lets about one other key in 8,500 through, and a batch of 20 million one in 17.
+
+    Given the timestamps ``batch_time`` and ``row_end``, it also drops most rows that ended by the
+    earliest time of their key in the batch. A row whose end is null has not ended.
     """
     key_hash = F.xxhash64(key)
     word = F.pmod(key_hash, words)
@@ -28,8 +36,12 @@ def sharing_keys_with(
         lambda left, right: left.bitwiseOR(right),
         [_bit(F.shiftrightunsigned(key_hash, offset) % 64) for offset in _BIT_NUMBER_OFFSETS],
     )
-    bloom = F.broadcast(batch.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    per_word = [F.bit_or(bits).alias("_bits")]
     is_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    if batch_time is not None and row_end is not None:
+        per_word.append(F.min(batch_time).alias("_earliest"))
+        is_match &= F.coalesce(row_end > F.col("_earliest"), F.lit(True))
+    bloom = F.broadcast(batch.groupBy(word.alias("_word")).agg(*per_word))
     return lambda rows: rows.join(bloom, is_match, "left_semi")
 
 

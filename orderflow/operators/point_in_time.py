@@ -78,6 +78,7 @@ def look_up_versions(lookups: DataFrame, history: DataFrame) -> DataFrame:
             questions.unionByName(boundaries, allowMissingColumns=True),
             ["order_id"],
             ["time", "lookup_id"],
+            probe=lookups.select("order_id").union(history.select("order_id")),
         )
         .scan(asked_before=sum_before(is_lookup), asked_in_all=overall(F.sum, is_lookup))
         .transform(_match_lookups)

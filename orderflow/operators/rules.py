@@ -5,7 +5,7 @@ import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import cache, reduce
+from functools import lru_cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,9 @@ REQUIRED_FIELDS = ("order_id", "customer_id", "item_name", "quantity", "unit_pri
 
 FUTURE_ORDER_DATE = "future_order_date"
 
+# The columns in which ``validate`` keeps ``order_date`` and ``created_time`` as timestamps.
 _ORDERED_AT = "_ordered_at"
+_CREATED_AT = "_created_at"
 _PAYLOAD_OPTIONS = {
     "ignoreNullFields": "true",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -58,7 +60,7 @@ def order_rules(now: Column, from_json: bool) -> list[Rule]:
         Rule("invalid_amount", _fails((price > 0) & (price < math.inf))),
         Rule(FUTURE_ORDER_DATE, is_future),
         Rule("invalid_order_date", ordered_at.isNull()),
-        Rule("missing_sequence", parse_iso("created_time").isNull()),
+        Rule("missing_sequence", F.col(_CREATED_AT).isNull()),
     ]
 
 
@@ -70,22 +72,31 @@ def first_broken(rules: Sequence[Rule]) -> Column:
 def validate(
     bronze: DataFrame, now: datetime | None = None, extra_rules: Sequence[Rule] = ()
 ) -> DataFrame:
-    """Add ``rejection_reason``, null for valid rows, and the parsed date as ``_ordered_at``.
+    """Add ``rejection_reason``, which is null for valid rows.
 
     Unless ``now`` is given, each row is judged as of its own landing time, so its verdict is the
     same whenever and however often it is computed. ``extra_rules`` are tried last.
     """
-    reason = _built_in_reason(now, from_json="_mistyped" in bronze.columns)
+    times, reason = _built_in_checks(now, from_json="_mistyped" in bronze.columns)
     if extra_rules:
         reason = F.coalesce(reason, first_broken(extra_rules))
-    dated = bronze.withColumn(_ORDERED_AT, computed_once(parse_iso("order_date")))
-    return dated.withColumn("rejection_reason", reason)
+    return bronze.withColumns(times).withColumn("rejection_reason", reason)
 
 
-@cache
-def _built_in_reason(now: datetime | None, from_json: bool) -> Column:
-    """Cached, because building the expression takes longer than running it on a small batch."""
-    return first_broken(order_rules(F.col("_ingest_ts") if now is None else moment(now), from_json))
+@lru_cache
+def _built_in_checks(now: datetime | None, from_json: bool) -> tuple[dict[str, Column], Column]:
+    """The parsed times and the reason. Building them takes longer than checking a small batch."""
+    times = {
+        _ORDERED_AT: computed_once(parse_iso("order_date")),
+        _CREATED_AT: computed_once(parse_iso("created_time")),
+    }
+    clock = F.col("_ingest_ts") if now is None else moment(now)
+    return times, first_broken(order_rules(clock, from_json))
+
+
+def without_extra_fields(validated: DataFrame) -> DataFrame:
+    """Just the order, its provenance and its verdict, which is all that ``staged`` needs."""
+    return validated.select(*ORDER_FIELDS, *PROVENANCE_FIELDS, _ORDERED_AT, "rejection_reason")
 
 
 def staged(validated: DataFrame) -> DataFrame:
@@ -106,7 +117,7 @@ def rejected(validated: DataFrame) -> DataFrame:
 
 def quarantined(validated: DataFrame) -> DataFrame:
     """The rejected rows as the quarantine keeps them, each whole record as JSON."""
-    record = F.struct(*validated.drop("rejection_reason", _ORDERED_AT).columns)
+    record = F.struct(*validated.drop("rejection_reason", _ORDERED_AT, _CREATED_AT).columns)
     return rejected(validated).select(
         "order_id",
         F.to_json(record, _PAYLOAD_OPTIONS).alias("raw_payload"),

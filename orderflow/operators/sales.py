@@ -84,7 +84,7 @@ def daily_leaderboards(current: DataFrame, size: int = LEADERBOARD_SIZE) -> Data
 def median_prices(current: DataFrame) -> DataFrame:
     """Each item's exact lower ``median_price`` and its ``order_count``, from counts per price."""
     prices = current.groupBy("item_name", "unit_price").agg(F.count("*").alias("orders"))
-    ranked = Timeline.split(prices, ["item_name"], ["unit_price"]).scan(
+    ranked = Timeline.split(materialize(prices), ["item_name"], ["unit_price"]).scan(
         cheaper=sum_before("orders"), order_count=overall(F.sum, "orders")
     )
     middle = F.ceil(F.col("order_count") / 2)

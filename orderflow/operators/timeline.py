@@ -137,7 +137,10 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows by key in sequence, held as an ordinary and a hot part. Keys must not be null."""
+    """Rows by key in sequence, held as an ordinary and a hot part.
+
+    By the time rows are scanned, neither their keys nor their ``slice_by`` may be null.
+    """
 
     keys: Sequence[str]
     sequence: Sequence[str]
@@ -166,7 +169,7 @@ class Timeline:
             return cls(keys, sequence, slice_by, rows, None)
         # Spark infers these null checks for one side of the slice join only. Stated here, they keep
         # both sides alike, so that the hot rows are read and shuffled once for both.
-        not_null = [F.col(key).isNotNull() for key in keys]
+        not_null = [F.isnotnull(value) for value in (*keys, slice_by) if value is not None]
         is_hot = reduce(operator.and_, not_null, F.xxhash64(*keys).isin(hot_keys))
         return cls(keys, sequence, slice_by, rows.where(~is_hot), rows.where(is_hot))
 

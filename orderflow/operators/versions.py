@@ -24,9 +24,14 @@ def order_timeline(rows: DataFrame, time: str, probe: DataFrame | None = None) -
     return Timeline.split(rows, ["order_id"], [time], slice_by=iso_hour(time), probe=probe)
 
 
+def valid_submissions(bronze: DataFrame) -> Timeline:
+    """The valid landed rows, with their copies and rivals."""
+    return order_timeline(bronze, "created_time").transform(valid_orders)
+
+
 def order_versions(bronze: DataFrame) -> Timeline:
     """The versions among landed rows."""
-    return order_timeline(bronze, "created_time").transform(valid_orders).keep_first(*PRECEDENCE)
+    return valid_submissions(bronze).keep_first(*PRECEDENCE)
 
 
 def mark_events(versions: Timeline, **measures: Measure) -> Timeline:

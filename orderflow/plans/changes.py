@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderflow import schemas
 from orderflow.operators import changes
-from orderflow.operators.rules import valid_orders
 from orderflow.operators.versions import order_versions
 from orderflow.plans.common import output_by_run, read_events, replay_staged, stored
 from orderflow.plans.period import RUN_STARTS
@@ -110,7 +109,7 @@ def out_of_order_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contested_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Versions that were sent with conflicting values, of which the history keeps just one set."""
-    return changes.contested_versions(valid_orders(read_bronze(spark, data_dir)))
+    return changes.contested_versions(read_bronze(spark, data_dir))
 
 
 def _stream_events(spark: SparkSession, data_dir: str, run_starts: Sequence[datetime]) -> Warehouse:

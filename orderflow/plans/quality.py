@@ -18,9 +18,8 @@ from orderflow.sources.replay import replay
 from orderflow.sources.scratch import materialize, work_folder
 from orderflow.sources.tables import SEED_BATCH, AppendTable, SnapshotTable, StreamSource
 from orderflow.sources.warehouse import Warehouse
-from orderflow.streaming.flow import append_rows
 from orderflow.streaming.history import merge_batch
-from orderflow.streaming.routing import record_expectations, route_orders
+from orderflow.streaming.routing import quarantine_invalid, record_expectations, stage_valid
 from orderflow.streaming.run_log import RunLog
 from orderflow.streaming.windows import upsert_rolling_rejections
 
@@ -31,14 +30,18 @@ def validate_and_route_stream(
     """Route each landed order to quarantine or staged; returns both as landed, with the reason."""
     tables = Warehouse.at(spark, root)
     log = RunLog(tables.root / "run_log", "routing")
+    bronze = _bronze_stream(spark, data_dir)
+
+    def stage() -> None:
+        checkpoint = tables.checkpoint("staged")
+        stage_valid(bronze, checkpoint, tables.staged, report=log.checked).awaitTermination()
+
+    def quarantine() -> None:
+        checkpoint = tables.checkpoint("quarantine")
+        quarantine_invalid(bronze, checkpoint, tables.quarantine).awaitTermination()
+
     with log.run():
-        route_orders(
-            _bronze_stream(spark, data_dir),
-            tables.checkpoint("routing"),
-            tables.quarantine,
-            tables.staged,
-            log.checked,
-        ).awaitTermination()
+        run_concurrently(spark, stage, quarantine)
     return rules.restore_staged(tables.staged.read()).unionByName(
         rules.restore_quarantined(tables.quarantine.read())
     )
@@ -49,16 +52,18 @@ def quarantine_rejected_orders(
 ) -> DataFrame:
     """Keep every rejected order with its reason, its provenance and the whole record as JSON."""
     tables = Warehouse.at(spark, root)
-    rejects = _bronze_stream(spark, data_dir).transform(rules.validate).transform(rules.quarantined)
-    append_rows(rejects, tables.checkpoint("quarantine"), tables.quarantine).awaitTermination()
+    quarantine_invalid(
+        _bronze_stream(spark, data_dir), tables.checkpoint("quarantine"), tables.quarantine
+    ).awaitTermination()
     return tables.quarantine.read()
 
 
 def stage_valid_orders(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Pass the valid orders on to the staged table, with ``order_date`` as a timestamp."""
     tables = Warehouse.at(spark, root)
-    valid = _bronze_stream(spark, data_dir).transform(rules.valid_orders)
-    append_rows(valid, tables.checkpoint("staged"), tables.staged).awaitTermination()
+    stage_valid(
+        _bronze_stream(spark, data_dir), tables.checkpoint("staged"), tables.staged
+    ).awaitTermination()
     return tables.staged.read()
 
 
@@ -116,8 +121,8 @@ def rejections_sliding_stream(
     """Keep rolling 24-hour rejection counts per reason on the stream, moving on every hour."""
     folder = work_folder(spark, "rejections")
     windows = SnapshotTable(folder / "windows", schemas.REJECTION_WINDOWS)
-    for _, bronze in replay(read_bronze(spark, data_dir), "_ingest_ts", run_starts):
-        rejected = bronze.transform(rules.validate).transform(rules.rejected)
+    rejects = rules.rejected(_validated(spark, data_dir)).select("rejection_reason", "rejected_at")
+    for _, rejected in replay(rejects, "rejected_at", run_starts):
         upsert_rolling_rejections(rejected, folder / "checkpoint", windows).awaitTermination()
     return windows.read()
 

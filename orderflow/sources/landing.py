@@ -2,11 +2,12 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderflow.functions.times import from_instant
+from orderflow.functions.times import from_instant, moment
 from orderflow.sources.splits import spread
 from orderflow.sources.tables import StreamSource
 
@@ -25,18 +26,20 @@ class InboundFeed:
 
 
 def landing_folder(
-    spark: SparkSession, path: str, max_files_per_batch: int | None = None
+    spark: SparkSession, path: str, now: datetime | None, max_files_per_batch: int | None = None
 ) -> InboundFeed:
     """The files that producers drop anywhere below ``path``, each read once.
 
-    A file's modification time is its landing time. Large files are split over many tasks.
+    They count as landed at ``now``. Without it, as suits a backfill, each file's modification time
+    is its landing time. Large files are split over many tasks.
     """
+    landed_at = moment(now) if now else from_instant("_metadata.file_modification_time")
     reader = spark.readStream.options(recursiveFileLookup=True, lineSep="\n", maxFileAge=_ANY_AGE)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     rows = reader.text(path).select(
         F.col("_metadata.file_path").alias("file_path"),
-        from_instant("_metadata.file_modification_time").alias("landed_at"),
+        landed_at.alias("landed_at"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("line"),
     )

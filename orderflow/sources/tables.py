@@ -113,6 +113,12 @@ class Table:
         """The rows of one stored batch."""
         return self._scan([batch_id]).drop(BATCH)
 
+    def stream(self) -> StreamSource:
+        """A stream that delivers the rows of each batch once."""
+        identity = self.identity()
+        reader = self.location.spark.readStream.schema(self._schema_with_batch())
+        return StreamSource(reader.parquet(self.location.uri).select(*self.schema.names), identity)
+
     def _scan(self, batch_ids: Sequence[int]) -> DataFrame:
         """The rows of the given batches, each with its batch number."""
         spark, schema = self.location.spark, self._schema_with_batch()
@@ -133,12 +139,6 @@ class AppendTable(Table):
         """All rows stored so far, or those from a given batch on."""
         return self._scan([n for n in self.batch_ids() if n >= since]).drop(BATCH)
 
-    def stream(self) -> StreamSource:
-        """The table as a stream that delivers each batch once."""
-        identity = self.identity()
-        reader = self.location.spark.readStream.schema(self._schema_with_batch())
-        return StreamSource(reader.parquet(self.location.uri).select(*self.schema.names), identity)
-
 
 class SnapshotTable(Table):
     """A table in which every batch replaces the one before."""
@@ -174,7 +174,7 @@ class ChangeTable(Table):
 
     Each change has a ``change_type``, and may have ``notes``: further columns, by name and type,
     that describe the change and not the row. An update is a pair of changes, the old and the new
-    image. So a merge writes only what it changes, and the table is its own change feed.
+    image. So a merge writes only what it changes, and ``stream`` is the table's change feed.
     """
 
     def __init__(
@@ -223,6 +223,10 @@ class ChangeTable(Table):
         counts = changes.groupBy(*groups).agg(F.sum(row_count_change()).alias("count"))
         return counts.where(F.col("count") > 0)
 
+    def stream_inserts(self) -> StreamSource:
+        """A stream of the rows that are new, without the updates to older ones."""
+        return self.stream().transform(lambda rows: rows.where(F.col("change_type") == INSERT))
+
     def seed(self, rows: DataFrame) -> bool:
         """Give a new table the rows it starts with."""
         return self.write(self._as_inserts(rows), SEED_BATCH)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from orderflow.functions.times import parse_iso
 from orderflow.operators.changes import chain_events
 from orderflow.operators.history import merge_changes, merge_versions
 from orderflow.operators.key_filter import sharing_keys_with
@@ -16,12 +17,16 @@ from orderflow.streaming.flow import append_rows, start_flow
 def merge_batch(history: ChangeTable, staged: DataFrame, batch_id: int) -> None:
     """Merge staged rows into the history as one batch, unless that batch is already stored.
 
-    The history is scanned once and not shuffled. Only the orders in the batch are linked anew,
-    and only the rows that change are written.
+    The history is scanned once and not shuffled. Only the batch's orders are linked anew, from
+    their earliest new version on, and only rows that change are written. This relies on sound
+    intervals, so pass an imported history through ``mend_intervals`` before seeding the table.
     """
     if history.has_batch(batch_id):
         return
-    touched = history.read(before=batch_id, only=sharing_keys_with(staged, "order_id"))
+    in_reach = sharing_keys_with(
+        staged, "order_id", batch_time=parse_iso("created_time"), row_end=parse_iso("end_at")
+    )
+    touched = history.read(before=batch_id, only=in_reach)
     with persisted(touched):
         history.write(merge_changes(merge_versions(touched, staged)), batch_id)
 

@@ -1,4 +1,8 @@
-"""Bronze to quarantine and staged, and the quality counts taken on the way."""
+"""Bronze to quarantine and staged, and the quality counts taken on the way.
+
+A row's verdict depends only on the row itself and its landing time. So although the two tables are
+filled by separate flows, each reading just the columns it needs, every row reaches exactly one.
+"""
 
 from collections.abc import Callable, Sequence
 
@@ -15,38 +19,43 @@ from orderflow.operators.expectations import (
 from orderflow.session import run_concurrently
 from orderflow.sources.location import Location
 from orderflow.sources.tables import AppendTable, StreamSource
-from orderflow.streaming.flow import start_flow
+from orderflow.streaming.flow import append_rows, start_flow
 
 
-def route_orders(
+def quarantine_invalid(
     bronze: StreamSource,
     checkpoint: Location,
     quarantine: AppendTable,
-    staged: AppendTable,
-    report: Callable[[str, ExpectationCounts], None],
     extra_rules: Sequence[rules.Rule] = (),
 ) -> StreamingQuery:
-    """Append each bronze row to exactly one of the two tables.
+    """Append the rows that break a rule to ``quarantine``."""
+    validated = bronze.transform(lambda rows: rules.validate(rows, extra_rules=extra_rules))
+    return append_rows(validated.transform(rules.quarantined), checkpoint, quarantine)
 
-    The expectations are counted over all rows while the staged ones are written, and handed to
-    ``report`` with that table's name.
-    """
 
-    def validate(rows: DataFrame) -> DataFrame:
-        return rules.validate(rows, extra_rules=extra_rules)
-
-    def route(batch: DataFrame, batch_id: int) -> None:
-        def accept() -> None:
-            observed, counts = observe_expectations(batch)
-            if staged.write(rules.staged(validate(observed)), batch_id):
-                report(staged.name, counts())
+def stage_valid(
+    bronze: StreamSource,
+    checkpoint: Location,
+    staged: AppendTable,
+    extra_rules: Sequence[rules.Rule] = (),
+    report: Callable[[str, ExpectationCounts], None] | None = None,
+) -> StreamingQuery:
+    """Append the rows that break no rule to ``staged``.
 
-        def reject() -> None:
-            quarantine.write(rules.quarantined(validate(batch)), batch_id)
+    ``report`` is given that table's name and each batch's expectation counts, which are taken over
+    all rows, valid or not, in the same pass.
+    """
+    validated = bronze.transform(lambda rows: rules.validate(rows, extra_rules=extra_rules))
+    if not report:
+        return append_rows(validated.transform(rules.staged), checkpoint, staged)
 
-        run_concurrently(batch.sparkSession, accept, reject)
+    def stage(batch: DataFrame, batch_id: int) -> None:
+        observed, counts = observe_expectations(batch)
+        if staged.write(rules.staged(observed), batch_id):
+            report(staged.name, counts())
 
-    return start_flow(bronze, checkpoint, [quarantine, staged], route)
+    # Spark does not prune the columns of a batch, so the wide ones are dropped beforehand.
+    return start_flow(validated.transform(rules.without_extra_fields), checkpoint, [staged], stage)
 
 
 def record_expectations(

@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -81,7 +82,19 @@ def test_key_filter_loses_no_key_and_lets_others_through_at_the_stated_rate(
     table = spark.range(-10_000, 1_000_000).withColumn("key", F.col("id").cast("string"))
     is_wanted = F.col("id") < 0
     words = round(FILTER_WORDS * 10_000 / batch_size)
-    kept = table.transform(sharing_keys_with(table.where(is_wanted), "key", words))
+    kept = table.transform(sharing_keys_with(table.where(is_wanted), "key", words=words))
     wanted, strays = kept.agg(F.count_if(is_wanted), F.count_if(~is_wanted)).first()
     assert wanted == 10_000
     assert strays / 1_000_000 == pytest.approx(stray_rate, rel=0.2)
+
+
+def test_key_filter_drops_rows_that_ended_by_their_keys_earliest_time(spark):
+    def timed(*pairs):
+        rows = [{"key": key, "time": day and datetime(2025, 3, day)} for key, day in pairs]
+        return frame(spark, rows, "key string, time timestamp_ntz")
+
+    time = F.col("time")
+    batch = timed(("a", 5), ("a", 9), ("b", 1))
+    keep = sharing_keys_with(batch, "key", batch_time=time, row_end=time)
+    kept = keep(timed(("a", 4), ("a", 5), ("a", 6), ("a", None), ("b", 4), ("c", None)))
+    assert values(kept, "key", F.day("time")) == [("a", 6), ("a", None), ("b", 4)]

@@ -16,7 +16,7 @@ from orderflow.streaming.dedup import deduplicate_values
 from orderflow.streaming.flow import StaleProgressError, append_rows
 from orderflow.streaming.history import append_chain_events, maintain_history, merge_batch
 from orderflow.streaming.latest import detect_changes, maintain_latest, maintain_leaderboard
-from orderflow.streaming.routing import record_expectations, route_orders
+from orderflow.streaming.routing import quarantine_invalid, record_expectations, stage_valid
 from tests.support import at, failing_writes, forget_last_commit, frame, landed, staged, values
 
 
@@ -57,14 +57,16 @@ def hours(trend):
     return values(trend.read(), F.hour("hour"), "order_count")
 
 
-@pytest.mark.parametrize("failing", ["staged", "quarantine"])
-def test_every_row_is_routed_once_although_one_table_fails(folder, tables, failing):
+def test_every_row_is_routed_once_despite_failures_and_replays(folder, tables):
     reports = []
-    targets = (tables.quarantine, tables.staged)
-    feed = Feed(folder, schemas.LANDED_ORDERS, route_orders, *targets, lambda *r: reports.append(r))
-    with failing_writes(failing), pytest.raises(StreamingQueryException):
-        feed.run(landed(), landed(), landed(quantity=0))
-    feed.run_and_replay(landed(quantity=7), landed(quantity=None))
+    for flow, table, *options in (
+        (quarantine_invalid, tables.quarantine),
+        (stage_valid, tables.staged, [], lambda *report: reports.append(report)),
+    ):
+        feed = Feed(folder / flow.__name__, schemas.LANDED_ORDERS, flow, table, *options)
+        with failing_writes(table.name), pytest.raises(StreamingQueryException):
+            feed.run(landed(), landed(), landed(quantity=0))
+        feed.run_and_replay(landed(quantity=7), landed(quantity=None))
 
     assert values(tables.staged.read(), "quantity") == [(2,), (2,), (7,)]
     assert values(tables.quarantine.read(), "rejection_reason") == [
@@ -143,18 +145,16 @@ def test_the_history_is_the_same_in_every_order_of_arrival(strained_spark, tmp_p
     assert values(history.read_batch(4)) == []
 
 
-def test_streamed_versions_are_compared_with_the_stored_row_that_ends_at_them(spark, folder):
-    def version(start, end, quantity):
-        times = {"start_at": staged(start)["created_time"], "end_at": staged(end)["created_time"]}
-        return staged(quantity=quantity) | times
-
-    rows = [version(0, 1, 2), version(1, 2, 2), version(2, 3, 5), version(3, 4, 2)]
-    history = frame(spark, rows, schemas.HISTORY)
-    events = AppendTable(folder / "events", schemas.CHAIN_EVENTS)
-    feed = Feed(folder, schemas.HISTORY, append_chain_events, history, events)
-    feed.run_and_replay(*rows[:1])
-    feed.run(*rows[1:])
-    assert minutes(events.read(), "start_at", "quantity") == [(0, 2), (2, 5), (3, 2)]
+def test_the_change_feed_joined_to_the_history_gives_the_change_events(spark, folder, tables):
+    history, events = tables.history, AppendTable(folder / "chained", schemas.CHAIN_EVENTS)
+    batches = [[staged(0), staged(1)], [staged(2), staged(3, quantity=5)], [staged(4)]]
+    for batch_id, rows in enumerate(batches):
+        merge_batch(history, frame(spark, rows, schemas.STAGED), batch_id)
+        append_chain_events(
+            history.stream_inserts(), folder / "checkpoint", history.read(), events
+        ).awaitTermination()
+        forget_last_commit(folder / "checkpoint")
+    assert minutes(events.read(), "start_at", "quantity") == [(0, 2), (3, 5), (4, 2)]
 
 
 def test_an_older_submission_never_overwrites_a_newer_one(folder, tables):

@@ -31,7 +31,7 @@ def land(spark, folder, inbound):
 
     def run(**options):
         bronze = BronzeTable(folder / "bronze", **options)
-        ingest_files(landing_folder(spark, str(inbound)), bronze).awaitTermination()
+        ingest_files(landing_folder(spark, str(inbound), None), bronze).awaitTermination()
         return bronze
 
     return run

@@ -80,7 +80,8 @@ class Shop:
 
     def run(self, files=()):
         self.send(files)
-        self.job.run(landing_folder(self._spark, self.inbound), NOW + timedelta(minutes=1))
+        clock = NOW + timedelta(minutes=1)
+        self.job.run(landing_folder(self._spark, self.inbound, clock), clock)
         return self.document
 
 
@@ -169,6 +170,12 @@ def test_tables_can_be_queried_by_name(spark, shop, documents, tmp_path):
     assert versions == [(2, False), (2, False), (5, False), (7, False), (2, True)]
 
 
+def test_status_counts_the_rows_of_each_table(shop, documents, capsys):
+    cli.main(["status", "--root", shop.root])
+    shown = capsys.readouterr().out.replace(" ", "").splitlines()
+    assert {"|bronze|19|", "|quarantine|4|", "|history|15|", "|events|14|"} <= set(shown)
+
+
 def test_a_run_that_fails_in_any_layer_is_finished_by_the_next(spark, tmp_path, documents):
     shop = Shop(spark, tmp_path)
     shop.send(FIRST_ORDERS)
@@ -208,8 +215,8 @@ def test_a_full_refresh_recovers_from_a_replaced_bronze_table(spark, tmp_path):
 def test_the_command_line_works_off_a_backlog_in_batches(spark, tmp_path):
     shop = Shop(spark, tmp_path)
     shop.send(FIRST_ORDERS)
-    places = ["--inbound", shop.inbound, "--root", shop.root]
-    cli.main(["run", *places, "--max-files-per-batch", "3", "--now", "2026-07-27T02:00:00+02:00"])
+    options = ["--max-files-per-batch=3", "--use-file-times", "--now=2026-07-27T02:00:00+02:00"]
+    cli.main(["run", "--inbound", shop.inbound, "--root", shop.root, *options])
 
     assert shop.job.bronze.batch_ids() == [0, 1]
     assert shop.document["generated_at"] == "2026-07-27T00:00:00Z"

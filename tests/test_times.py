@@ -1,11 +1,12 @@
 """Time arithmetic is exact, and the same in a session zone that has summer time."""
 
+import itertools
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
 from orderflow.functions import times
-from tests.support import at, frame, values
+from tests.support import at, frame
 
 # The first two do not exist, or exist twice, on New York's clocks.
 MOMENTS = [
@@ -20,10 +21,10 @@ MOMENTS = [
 def test_column_functions_agree_with_python(strained_spark):
     rows = frame(strained_spark, [{"time": time} for time in MOMENTS], "time timestamp_ntz")
     start = at("2025-03-09")
-    computed = rows.select(
+    computed = rows.withColumn("text", times.format_iso("time")).select(
         "time",
-        times.format_iso("time").alias("text"),
-        times.parse_iso(times.format_iso("time")).alias("second"),
+        "text",
+        times.parse_iso("text").alias("second"),
         times.hour_start("time").alias("hour"),
         times.micros_between(times.moment(start), "time").alias("micros"),
         times.from_event_time(times.to_event_time("time")).alias("restored"),
@@ -43,22 +44,26 @@ def test_column_functions_agree_with_python(strained_spark):
     ]
 
 
-def test_only_the_exact_layout_is_a_time(spark):
-    # Made-up near misses, most of which a plain cast would accept.
-    texts = [
-        "2025-03-01",
-        "2025-03-01T10:00:00",
-        "2025-03-01T10:00:00z",
-        "2025-03-01T10:00:00.0Z",
-        "2025-03-01T10:00:00Z\n",
-        " 2025-03-01T10:00:00Z",
-        "2025-03-01T24:00:00Z",
-        "2025-03-01T10:00:60Z",
-        "2025-04-31T10:00:00Z",
-        "٢٠٢٥-03-01T10:00:00Z",
-    ]
+def read_with_python(text):
+    try:
+        time = datetime.strptime(text, "%Y-%m-%dT%H:%M:%SZ")
+    except ValueError:
+        return None
+    return time if times.iso_text(time) == text else None
+
+
+def test_only_real_times_in_the_exact_layout_are_read(spark):
+    """Made-up near misses: up to three neighbouring characters of a time are overwritten."""
+    time = "2024-02-29T23:59:09Z"
+    signs = ["", *"0169 \t\n\x00+-:.TZz٢"]
+    patches = {"".join(chosen) for chosen in itertools.product(signs, repeat=3)}
+    texts = {time[:n] + patch + time[n + len(patch) :] for n in range(21) for patch in patches}
+    texts |= {time[:n] + time[n + 1 :] for n in range(20)} | {"0000" + time[4:], time[:10], ""}
+
     rows = frame(spark, [{"text": text} for text in texts], "text string")
-    assert values(rows.where(times.parse_iso("text").isNotNull())) == []
+    parsed = rows.select("text", times.parse_iso("text").alias("time")).dropna().toArrow()
+    expected = {text: read_with_python(text) for text in texts if read_with_python(text)}
+    assert dict(zip(*parsed.to_pydict().values())) == expected
 
 
 def test_a_clock_with_a_zone_is_converted_to_utc():
