@@ -5,13 +5,19 @@ from contextlib import AbstractContextManager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderflow.operators import summary, trends
 from orderflow.operators.history import is_current
 from orderflow.operators.rules import Rule
 from orderflow.operators.snapshot import snapshot_document, snapshot_row
+from orderflow.operators.summary import (
+    event_figures,
+    history_figures,
+    leaderboard,
+    rejection_figures,
+    summarize,
+)
+from orderflow.operators.trends import recent_hours
 from orderflow.session import run_concurrently
 from orderflow.sources.bronze import BronzeTable
 from orderflow.sources.landing import InboundFeed
@@ -34,8 +40,11 @@ LINEAGE = {
     "hourly": ["events"],
     "daily": ["events"],
     "hourly_24h": ["hourly"],
-    "summary": ["events", "quarantine", "history"],
-    "top_items": ["history"],
+    "event_totals": ["events"],
+    "rejection_totals": ["quarantine"],
+    "history_totals": ["history"],
+    "summary": ["event_totals", "rejection_totals", "history_totals"],
+    "top_items": ["history_totals"],
     "snapshot": ["summary", "top_items", "hourly_24h", "daily"],
 }
 
@@ -104,12 +113,9 @@ class OrdersJob:
 
     def superseded(self) -> list[Location]:
         """The folders that no later run needs, for a retention job to remove."""
-        in_use, tables = self._generation_in_use(), self.tables
+        in_use = self._generation_in_use()
         former = [n for n in self._root.numbered_children("generation") if n < in_use]
-        replacing = (tables.history, tables.hourly_24h, tables.summary, tables.top_items)
-        return [self._generation(number).root for number in former] + [
-            folder for table in replacing for folder in table.superseded()
-        ]
+        return [self._generation(number).root for number in former] + self.tables.superseded()
 
     def _update(self, tables: Warehouse, now: datetime) -> None:
         bronze = self.bronze.stream()
@@ -150,8 +156,7 @@ class OrdersJob:
                 self._spark,
                 lambda: self._finish_hourly_trend(hourly, tables, now),
                 lambda: self._finish_trend("daily", daily),
-                lambda: self._refresh_summary(tables, now),
-                lambda: self._refresh_top_items(tables),
+                lambda: self._refresh_headlines(tables, now),
             )
         finally:
             hourly.stop()
@@ -165,22 +170,23 @@ class OrdersJob:
     def _finish_hourly_trend(self, query: StreamingQuery, tables: Warehouse, now: datetime) -> None:
         self._finish_trend("hourly", query)
         with self._flow("hourly_24h"):
-            tables.hourly_24h.write(trends.recent_hours(tables.hourly.read(), now))
-
-    def _refresh_summary(self, tables: Warehouse, now: datetime) -> None:
-        with self._flow("summary"):
-            events, rejected = tables.events.read(), tables.quarantine.read()
-            versions = tables.history.count_by(is_current().alias("is_current"))
-            tables.summary.write(summary.summarize(events, rejected, versions, now))
-
-    def _refresh_top_items(self, tables: Warehouse) -> None:
-        with self._flow("top_items"):
-            counts = (
-                tables.history.count_by("item_name", is_current().alias("is_current"))
-                .where("is_current")
-                .select("item_name", F.col("count").alias("order_count"))
+            tables.hourly_24h.write(recent_hours(tables.hourly.read(), now))
+
+    def _refresh_headlines(self, tables: Warehouse, now: datetime) -> None:
+        with self._flow("event_totals", "rejection_totals", "history_totals"):
+            events, rejections, versions = run_concurrently(
+                self._spark,
+                lambda: tables.event_totals.catch_up(tables.events, event_figures),
+                lambda: tables.rejection_totals.catch_up(tables.quarantine, rejection_figures),
+                lambda: tables.history_totals.catch_up(tables.history, history_figures),
+            )
+        with self._flow("summary", "top_items"):
+            current = versions.where("is_current").withColumnRenamed("versions", "order_count")
+            run_concurrently(
+                self._spark,
+                lambda: tables.summary.write(summarize(now, events, rejections, versions)),
+                lambda: tables.top_items.write(leaderboard(current)),
             )
-            tables.top_items.write(summary.leaderboard(counts))
 
     def _flow(self, *datasets: str) -> AbstractContextManager[None]:
         return self.log.flow({dataset: LINEAGE[dataset] for dataset in datasets})

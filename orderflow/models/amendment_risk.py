@@ -55,16 +55,20 @@ def score_new_orders(versions: Timeline, cutoff: datetime) -> DataFrame:
     hasher = FeatureHasher(
         inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES
     )
-    model = _fit(hasher.transform(orders.where(is_settled)), settled_count)
+    # Alike orders are one weighted example, so each pass of the solver reads far fewer rows.
+    examples = orders.where(is_settled).groupBy(*features, "amended").count()
+    model = _fit(hasher.transform(examples), settled_count)
     risk = vector_to_array(F.col("probability"))[1]
     return model.transform(hasher.transform(new_orders)).select(
         "order_id", "amended", risk.alias("risk")
     )
 
 
-def _fit(examples: DataFrame, example_count: int) -> LogisticRegressionModel:
+def _fit(examples: DataFrame, order_count: int) -> LogisticRegressionModel:
     # The penalty is worth a fixed number of orders, so rare items stay close to the mean.
-    learner = LogisticRegression(regParam=10 / example_count, standardization=False, maxIter=20)
+    learner = LogisticRegression(
+        weightCol="count", regParam=10 / order_count, standardization=False, maxIter=20
+    )
     model = learner.fit(examples.withColumn("label", F.col("amended").cast("int")))
     # A freshly fitted model drags its session into every scoring task, which fails once that
     # session has observed metrics. A saved and reloaded model is just its coefficients.

@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions.measures import amount, order_values
+from orderflow.functions.row_changes import changes_between
 from orderflow.functions.times import format_iso, seconds_between
 from orderflow.operators.timeline import Timeline, count_before, min_after, overall, previous
 from orderflow.operators.versions import PRECEDENCE, mark_events, order_timeline, valid_submissions
-from orderflow.schemas import INSERT, ORDER_FIELDS, POSTIMAGE, PREIMAGE, VALUE_FIELDS
+from orderflow.schemas import ORDER_FIELDS, VALUE_FIELDS
 
 
 def chain_events(versions: DataFrame, history: DataFrame) -> DataFrame:
@@ -170,15 +171,9 @@ def upsert_changes(stored: DataFrame, arriving: DataFrame) -> DataFrame:
     def side(rows: DataFrame, name: str) -> DataFrame:
         return rows.select("order_id", F.struct(*columns).alias(name))
 
-    def image(change_type: str, name: str) -> Column:
-        return F.col(name).withField("change_type", F.lit(change_type))
-
-    images = F.when(F.col("old").isNull(), F.array(image(INSERT, "new"))).when(
-        F.col("new.created_time") > F.col("old.created_time"),
-        F.array(image(PREIMAGE, "old"), image(POSTIMAGE, "new")),
-    )
     return (
         side(arriving, "new")
         .join(side(stored, "old"), "order_id", "left")
-        .select("order_id", F.inline(images))
+        .where(F.col("old").isNull() | (F.col("new.created_time") > F.col("old.created_time")))
+        .select("order_id", changes_between(F.col("old"), F.col("new")))
     )

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderflow.functions.row_changes import INSERT, changes_between
 from orderflow.operators.timeline import Timeline, count_before, following, overall, previous
 from orderflow.operators.versions import PRECEDENCE, mark_events, order_timeline
-from orderflow.schemas import INSERT, POSTIMAGE, PREIMAGE, PROVENANCE_FIELDS, VALUE_FIELDS
+from orderflow.schemas import PROVENANCE_FIELDS, VALUE_FIELDS
 
 VERSION_COLUMNS = ("order_id", "start_at", "end_at", *VALUE_FIELDS)
 
@@ -87,17 +88,9 @@ def merge_versions(
 
 def merge_changes(merged: DataFrame) -> DataFrame:
     """What a merge did, row by row: inserts, and both images of rows whose end time moved."""
-
-    def image(change_type: str, end_at: str) -> Column:
-        return F.struct(F.lit(change_type).alias("change_type"), F.col(end_at).alias("end_at"))
-
-    end_moved = ~F.col("end_at").eqNullSafe(F.col("stored_end_at"))
-    images = F.when(F.col("is_new"), F.array(image(INSERT, "end_at"))).when(
-        end_moved, F.array(image(PREIMAGE, "stored_end_at"), image(POSTIMAGE, "end_at"))
-    )
-    return merged.select(
-        *merged.drop("end_at", "stored_end_at", "is_new").columns, F.inline(images)
-    )
+    old = F.when(~F.col("is_new"), F.struct(F.col("stored_end_at").alias("end_at")))
+    unchanging = merged.drop("end_at", "stored_end_at", "is_new").columns
+    return merged.select(*unchanging, changes_between(old, F.struct("end_at")))
 
 
 def merge_outcomes(staged: DataFrame, changes: DataFrame) -> DataFrame:

@@ -1,11 +1,16 @@
-"""The dashboard's headline figures."""
+"""The dashboard's headline numbers.
+
+They are sums of *figures*: rows that say what events, rejections or versions contribute. Figures
+may be added up in advance by their other columns without changing any result.
+"""
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions.measures import amount, published_rejection_rate, sum_or_zero
+from orderflow.functions.row_changes import row_count_change
 from orderflow.functions.times import moment
 from orderflow.operators.combine import stack
 from orderflow.operators.history import is_current
@@ -18,45 +23,54 @@ LEADERBOARD_SIZE = 5
 _PERIODS = ("cumulative", "rolling_24h")
 
 
-def summarize(
-    events: DataFrame, rejected: DataFrame, versions: DataFrame, now: datetime
-) -> DataFrame:
-    """The one-row summary. ``versions`` has the history's row ``count`` by ``is_current``.
+def event_figures(events: DataFrame) -> DataFrame:
+    """What change events contribute."""
+    return events.select("event_ts", F.lit(1).alias("events"), amount().alias("amount"))
 
-    Order counts and amounts are about events, so an amended order counts again. The rolling
-    figures go by when a row was processed, not by its order date.
-    """
-    return _totals(
-        now,
-        events.select("event_ts", amount().alias("amount")),
-        rejected.select("rejected_at"),
-        versions.select("is_current", "count"),
+
+def rejection_figures(rejected: DataFrame) -> DataFrame:
+    """What rejected rows contribute."""
+    return rejected.select("rejected_at", F.lit(1).alias("rejections"))
+
+
+def history_figures(changes: DataFrame) -> DataFrame:
+    """What row-level changes to the history contribute."""
+    return changes.select(
+        "item_name", is_current().alias("is_current"), row_count_change().alias("versions")
     )
 
 
-def summarize_versions(marked: DataFrame, rejected: DataFrame, now: datetime) -> DataFrame:
-    """``summarize`` for versions that carry both ``is_event`` and ``end_at``, in a single pass."""
-    is_event = F.col("is_event")
-    versions = marked.select(
-        F.when(is_event, F.col("_ingest_ts")).alias("event_ts"),
-        F.when(is_event, amount()).alias("amount"),
+def version_figures(marked: DataFrame) -> DataFrame:
+    """Event and history figures in one pass over versions with ``is_event`` and ``end_at``."""
+    return marked.select(
+        F.col("_ingest_ts").alias("event_ts"),
+        F.col("is_event").cast("int").alias("events"),
+        F.when(F.col("is_event"), amount()).alias("amount"),
         is_current().alias("is_current"),
-        F.lit(1).alias("count"),
+        F.lit(1).alias("versions"),
     )
-    return _totals(now, versions, rejected.select("rejected_at"))
 
 
-def _totals(now: datetime, *facts: DataFrame) -> DataFrame:
+def summarize(now: datetime, *figures: DataFrame) -> DataFrame:
+    """The one-row summary.
+
+    Order counts and amounts are about events, so an amended order counts again. The rolling
+    counts go by when a row was landed, not by its order date.
+    """
+
+    def total(name: str, condition: Column) -> Column:
+        return sum_or_zero(F.when(condition, F.col(name)))
+
     since = moment(now - ROLLING_SPAN)
-    return stack(*facts).agg(
-        F.count("event_ts").alias("order_count_cumulative"),
-        F.count_if(F.col("event_ts") >= since).alias("order_count_rolling_24h"),
+    return stack(*figures).agg(
+        sum_or_zero("events").alias("order_count_cumulative"),
+        total("events", F.col("event_ts") >= since).alias("order_count_rolling_24h"),
         F.sum("amount").alias("total_amount_cumulative"),
-        F.avg("amount").alias("avg_order_value_cumulative"),
-        F.count("rejected_at").alias("rejection_count_cumulative"),
-        F.count_if(F.col("rejected_at") >= since).alias("rejection_count_rolling_24h"),
-        sum_or_zero(F.when(F.col("is_current"), F.col("count"))).alias("active_silver_rows"),
-        sum_or_zero(F.when(~F.col("is_current"), F.col("count"))).alias("superseded_silver_rows"),
+        F.try_divide(F.sum("amount"), F.sum("events")).alias("avg_order_value_cumulative"),
+        sum_or_zero("rejections").alias("rejection_count_cumulative"),
+        total("rejections", F.col("rejected_at") >= since).alias("rejection_count_rolling_24h"),
+        total("versions", F.col("is_current")).alias("active_silver_rows"),
+        total("versions", ~F.col("is_current")).alias("superseded_silver_rows"),
         moment(now).alias("computed_at"),
     )
 
@@ -74,11 +88,11 @@ def with_rejection_rates(summary: DataFrame) -> DataFrame:
 
 def rejection_rates(summary: DataFrame) -> DataFrame:
     """The all-time and the rolling rejection rate, one row each, with the counts behind them."""
-    figures = ("order_count", "rejection_count", "rejection_rate")
+    columns = ("order_count", "rejection_count", "rejection_rate")
     periods = [
         F.struct(
             F.lit(period).alias("period"),
-            *[F.col(f"{figure}_{period}").alias(figure) for figure in figures],
+            *[F.col(f"{name}_{period}").alias(name) for name in columns],
         )
         for period in _PERIODS
     ]
@@ -98,5 +112,6 @@ def count_units(current: DataFrame) -> DataFrame:
 def leaderboard(
     per_item: DataFrame, measure: str = "order_count", size: int = LEADERBOARD_SIZE
 ) -> DataFrame:
-    """The items with the greatest ``measure``; ties go by name."""
-    return first_ranked(per_item, size, "item_rank", F.desc(measure), "item_name")
+    """The items with the greatest ``measure``, if it is positive; ties go by name."""
+    ordered = per_item.where(F.col(measure) > 0)
+    return first_ranked(ordered, size, "item_rank", F.desc(measure), "item_name")

@@ -21,12 +21,12 @@ from pyspark.sql import functions as F
 from orderflow.operators.ranking import first_per
 from orderflow.sources.scratch import materialize
 
-#: Session setting: about how many rows make a key hot.
+#: Session setting: about how many rows a key needs, at the least, to be hot.
 HOT_KEY_ROWS = "spark.orderflow.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 40_000
 
-# Any key beyond the heaviest 10,000 holds under 0.01% of the rows and goes the ordinary way.
-_MAX_HOT_KEYS = 10_000
+# A hot key also holds a quarter of a task's fair share of the rows, so there are only so many.
+_HOT_KEYS_PER_TASK = 4
 _SIGHTINGS_OF_A_HOT_KEY = 50
 # Slices are hashed to tasks, which evens out only if there are several for each.
 _SLICES_PER_TASK = 4
@@ -120,19 +120,21 @@ def overall(aggregate: Callable[[Column | str], Column], value: Column | str) ->
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The ``xxhash64`` of each key that holds many rows, estimated from a thin sample of keys."""
-    threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
-    sightings = min(threshold, _SIGHTINGS_OF_A_HOT_KEY)
-    heaviest = (
+    """The ``xxhash64`` of each key that would hold up its task, judged from a thin sample."""
+    min_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
+    min_sightings = min(min_rows, _SIGHTINGS_OF_A_HOT_KEY)
+    most_hot_keys = _HOT_KEYS_PER_TASK * _shuffle_tasks(rows)
+    # The rollup adds the size of the whole sample, under a null hash.
+    sightings = dict(
         rows.select(*keys)
-        .sample(sightings / threshold, seed=0)
-        .groupBy(F.xxhash64(*keys).alias("key_hash"))
+        .sample(min_sightings / min_rows, seed=0)
+        .rollup(F.xxhash64(*keys))
         .count()
-        .where(F.col("count") >= sightings)
-        .orderBy(F.desc("count"), "key_hash")
-        .limit(_MAX_HOT_KEYS)
+        .orderBy(F.desc("count"))
+        .take(most_hot_keys + 1)
     )
-    return [row.key_hash for row in heaviest.collect()]
+    needed = max(min_sightings, sightings.pop(None, 0) / most_hot_keys)
+    return sorted(key_hash for key_hash, count in sightings.items() if count >= needed)
 
 
 @dataclass(frozen=True)
@@ -228,8 +230,8 @@ class Timeline:
     def _with_slice(self, rows: DataFrame) -> DataFrame:
         if self.slice_by is not None:
             return rows.withColumn(_SLICE, self.slice_by)
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        ranges = rows.repartitionByRange(_SLICES_PER_TASK * tasks, *self.keys, *self.sequence)
+        slice_count = _SLICES_PER_TASK * _shuffle_tasks(rows)
+        ranges = rows.repartitionByRange(slice_count, *self.keys, *self.sequence)
         # Range boundaries differ from one evaluation to the next, so the slices are stored.
         return materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
 
@@ -248,3 +250,7 @@ class Timeline:
 
 def _with_measures(rows: DataFrame, ordering: _Ordering, measures: dict[str, Measure]) -> DataFrame:
     return rows.withColumns({name: m.window(m.value, ordering) for name, m in measures.items()})
+
+
+def _shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -7,12 +7,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.functions.measures import amount, rejection_share, share_or_zero, sum_or_zero
+from orderflow.functions.row_changes import changes_between, is_withdrawal
 from orderflow.functions.times import DAY, HOUR, day_of, hour_start, moment
 from orderflow.operators.timeline import Timeline, max_before
 from orderflow.operators.versions import mark_events
-from orderflow.schemas import DELETE, INSERT, POSTIMAGE, PREIMAGE
 from orderflow.sources.scratch import materialize
-from orderflow.sources.tables import is_withdrawal
 
 #: How far behind the newest order date the trends still wait for events.
 WATERMARK_DELAY = timedelta(hours=2)
@@ -83,20 +82,11 @@ def exact_trends(versions: Timeline) -> DataFrame:
 
 def restatements(stored: DataFrame, recomputed: DataFrame, grain: str) -> DataFrame:
     """The row-level changes that turn a stored trend into the recomputed one."""
-    old, new = F.col("old"), F.col("new")
-
-    def image(change_type: str, count: Column) -> Column:
-        return F.struct(F.lit(change_type).alias("change_type"), count.alias("order_count"))
-
-    images = (
-        F.when(old.isNull(), F.array(image(INSERT, new)))
-        .when(new.isNull(), F.array(image(DELETE, old)))
-        .when(old != new, F.array(image(PREIMAGE, old), image(POSTIMAGE, new)))
-    )
+    count = F.struct("order_count")
     return (
-        stored.withColumnRenamed("order_count", "old")
-        .join(recomputed.withColumnRenamed("order_count", "new"), grain, "full")
-        .select(grain, F.inline(images))
+        stored.select(grain, count.alias("old"))
+        .join(recomputed.select(grain, count.alias("new")), grain, "full")
+        .select(grain, changes_between(F.col("old"), F.col("new")))
     )
 
 

@@ -19,7 +19,7 @@ from orderflow.plans.period import PERIOD_END, RUN_STARTS
 from orderflow.session import run_concurrently
 from orderflow.sources.archive import read_bronze
 from orderflow.sources.scratch import materialize
-from orderflow.sources.tables import SnapshotTable
+from orderflow.sources.tables import SnapshotTable, TotalsTable
 from orderflow.sources.warehouse import Warehouse
 from orderflow.streaming.latest import maintain_leaderboard
 
@@ -54,7 +54,7 @@ def top_items_stream(
 ) -> DataFrame:
     """Keep the top five right as the stream amends orders; returns the list after each run."""
     tables = Warehouse.at(spark)
-    item_counts = SnapshotTable(tables.root / "item_counts", schemas.ITEM_COUNTS)
+    item_counts = TotalsTable(tables.root / "item_counts", schemas.ITEM_COUNTS, keys=["item_name"])
     lists = []
     for run_no, staged in replay_staged(spark, data_dir, run_starts):
         maintain_leaderboard(
@@ -93,7 +93,8 @@ def _marked_versions(bronze: DataFrame) -> DataFrame:
 
 
 def _summary(versions: DataFrame, bronze: DataFrame, now: datetime) -> DataFrame:
-    return summary.summarize_versions(versions, rules.rejected(rules.validate(bronze)), now)
+    rejections = summary.rejection_figures(rules.rejected(rules.validate(bronze)))
+    return summary.summarize(now, summary.version_figures(versions), rejections)
 
 
 def _top_items(current: DataFrame) -> DataFrame:

@@ -81,7 +81,7 @@ def future_order_replay(
     released = materialize(rules.release_due_orders(tables.quarantine.read(), now))
     batch_id = tables.history.next_batch_id()
     merge_batch(tables.history, released, batch_id)
-    return merge_outcomes(released, tables.history.read_batch(batch_id))
+    return merge_outcomes(released, tables.history.read_batches(batch_id))
 
 
 def expectation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

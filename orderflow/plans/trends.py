@@ -81,7 +81,7 @@ def daily_trend_backfill(
     recomputed = trends.trend(read_events(spark, data_dir), "day")
     batch_id = daily.next_batch_id()
     daily.write(trends.restatements(daily.read(), recomputed, "day"), batch_id)
-    return trends.restated_counts(daily.read_batch(batch_id), "day")
+    return trends.restated_counts(daily.read_batches(batch_id), "day")
 
 
 def late_event_losses(spark: SparkSession, data_dir: str) -> DataFrame:

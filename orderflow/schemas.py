@@ -21,12 +21,6 @@ VALUE_FIELDS = ("customer_id", "item_name", "quantity", "unit_price", "order_dat
 #: Where a record came from and when it was landed.
 PROVENANCE_FIELDS = ("_source_file", "_ingest_ts")
 
-#: The values of ``change_type`` in a feed of row-level changes.
-INSERT = "insert"
-PREIMAGE = "update_preimage"
-POSTIMAGE = "update_postimage"
-DELETE = "delete"
-
 _RECORD = ", ".join(f"{name} {data_type}" for name, data_type in ORDER_FIELDS.items())
 _PROVENANCE = "_source_file string, _ingest_ts timestamp_ntz"
 _VALUES = """
@@ -56,6 +50,9 @@ CHAIN_EVENTS = f"order_id string, start_at string, prior_start_at string, {_VALU
 ORDER_CHANGES = f"order_id string, created_time string, change_kind string, {_VALUES}"
 LOOKUPS = "lookup_id bigint, order_id string, lookup_time string"
 
+EVENT_TOTALS = "event_ts timestamp_ntz, events bigint, amount double"
+REJECTION_TOTALS = "rejected_at timestamp_ntz, rejections bigint"
+HISTORY_TOTALS = "item_name string, is_current boolean, versions bigint"
 HOURLY_TREND = "hour timestamp_ntz, order_count bigint"
 DAILY_TREND = "day date, order_count bigint"
 ITEM_COUNTS = "item_name string, order_count bigint"

@@ -14,11 +14,11 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from orderflow.schemas import DELETE, INSERT, PREIMAGE
+from orderflow.functions.row_changes import INSERT, is_withdrawal
 from orderflow.sources.location import Location
 
 BATCH = "batch"
@@ -109,9 +109,9 @@ class Table:
             self._on_write(self.name, observation.get["rows"])
         return True
 
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows of one stored batch."""
-        return self._scan([batch_id]).drop(BATCH)
+    def read_batches(self, *batch_ids: int) -> DataFrame:
+        """The rows of the given stored batches."""
+        return self._scan(batch_ids).drop(BATCH)
 
     def stream(self) -> StreamSource:
         """A stream that delivers the rows of each batch once."""
@@ -137,7 +137,7 @@ class AppendTable(Table):
 
     def read(self, since: int = SEED_BATCH) -> DataFrame:
         """All rows stored so far, or those from a given batch on."""
-        return self._scan([n for n in self.batch_ids() if n >= since]).drop(BATCH)
+        return self.read_batches(*[n for n in self.batch_ids() if n >= since])
 
 
 class SnapshotTable(Table):
@@ -145,7 +145,7 @@ class SnapshotTable(Table):
 
     def read(self, before: int | None = None) -> DataFrame:
         """The newest content, or the content just before a given batch."""
-        return self._scan(self.batch_ids(before)[-1:]).drop(BATCH)
+        return self.read_batches(*self.batch_ids(before)[-1:])
 
     def refresh(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's content, and read them as stored."""
@@ -169,6 +169,31 @@ class SnapshotTable(Table):
         return [self.batch_folder(batch_id) for batch_id in self.batch_ids()[:-2]]
 
 
+class TotalsTable(SnapshotTable):
+    """Sums per ``keys`` over a growing table, stored under the number of its last batch so far."""
+
+    def __init__(
+        self,
+        location: Location,
+        schema: str,
+        on_write: WriteListener | None = None,
+        *,
+        keys: Sequence[str],
+    ):
+        super().__init__(location, schema, on_write)
+        self._keys = keys
+
+    def catch_up(self, source: Table, to_figures: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Add the figures of the batches of ``source`` not yet covered, and read the totals."""
+        covered = self.batch_ids()
+        new = [n for n in source.batch_ids() if not covered or n > covered[-1]]
+        if new:
+            figures = to_figures(source.read_batches(*new)).unionByName(self.read())
+            sums = [F.sum(name).alias(name) for name in figures.columns if name not in self._keys]
+            self.write(figures.groupBy(*self._keys).agg(*sums), new[-1])
+        return self.read()
+
+
 class ChangeTable(Table):
     """A large keyed table that is updated by appending its row-level changes.
 
@@ -206,23 +231,21 @@ class ChangeTable(Table):
         ``only`` filters them before anything is shuffled. Any test on a row's own columns will do,
         because a withdrawal repeats the row that it withdraws.
         """
-        changes, batch_count = self._changes_since_compaction(before)
-        if only and batch_count:
+        base = self._compacted.batch_ids(before)[-1:]
+        batch_ids = [n for n in self.batch_ids(before) if not base or n > base[0]]
+        changes = self._scan(batch_ids)
+        if base:
+            changes = changes.unionByName(self._as_inserts(self._compacted._scan(base)))
+        if only and (base or batch_ids):
             changes = only(changes)
         rows = changes.where(~is_withdrawal())
-        if batch_count > 1:
+        if len(base + batch_ids) > 1:
             withdrawn = changes.where(is_withdrawal()).alias("gone")
             same_row = [F.col(f"kept.{key}") == F.col(f"gone.{key}") for key in self._keys]
             later = F.col(f"gone.{BATCH}") > F.col(f"kept.{BATCH}")
             rows = rows.alias("kept").join(withdrawn, [*same_row, later], "left_anti")
         return rows.drop(BATCH, *self._change_columns)
 
-    def count_by(self, *groups: Column | str) -> DataFrame:
-        """``read().groupBy(*groups).count()``, but from a single scan and without a join."""
-        changes, _ = self._changes_since_compaction(None)
-        counts = changes.groupBy(*groups).agg(F.sum(row_count_change()).alias("count"))
-        return counts.where(F.col("count") > 0)
-
     def stream_inserts(self) -> StreamSource:
         """A stream of the rows that are new, without the updates to older ones."""
         return self.stream().transform(lambda rows: rows.where(F.col("change_type") == INSERT))
@@ -244,25 +267,6 @@ class ChangeTable(Table):
         """Older bases. The changes themselves are the feed, and are never superseded."""
         return self._compacted.superseded()
 
-    def _changes_since_compaction(self, before: int | None) -> tuple[DataFrame, int]:
-        """The newest base as inserts and the changes after it, and how many batches that is."""
-        base = self._compacted.batch_ids(before)[-1:]
-        batch_ids = [n for n in self.batch_ids(before) if not base or n > base[0]]
-        changes = self._scan(batch_ids)
-        if base:
-            changes = changes.unionByName(self._as_inserts(self._compacted._scan(base)))
-        return changes, len(base + batch_ids)
-
     def _as_inserts(self, rows: DataFrame) -> DataFrame:
         blank = {name: F.lit(None).cast(kind) for name, kind in self._change_columns.items()}
         return rows.withColumns({**blank, "change_type": F.lit(INSERT)})
-
-
-def is_withdrawal() -> Column:
-    """Whether a change takes a row away."""
-    return F.col("change_type").isin(PREIMAGE, DELETE)
-
-
-def row_count_change() -> Column:
-    """What a change does to the number of rows: -1 or 1."""
-    return F.when(is_withdrawal(), -1).otherwise(1)

@@ -7,7 +7,13 @@ from pyspark.sql import SparkSession
 from orderflow import schemas
 from orderflow.sources.location import Location
 from orderflow.sources.scratch import work_folder
-from orderflow.sources.tables import AppendTable, ChangeTable, SnapshotTable, WriteListener
+from orderflow.sources.tables import (
+    AppendTable,
+    ChangeTable,
+    SnapshotTable,
+    TotalsTable,
+    WriteListener,
+)
 
 
 class Warehouse:
@@ -30,6 +36,18 @@ class Warehouse:
             root / "latest", schemas.LATEST_ORDERS, on_write, keys=["order_id"]
         )
         self.events = AppendTable(root / "events", schemas.EVENTS, on_write)
+        self.event_totals = TotalsTable(
+            root / "event_totals", schemas.EVENT_TOTALS, on_write, keys=["event_ts"]
+        )
+        self.rejection_totals = TotalsTable(
+            root / "rejection_totals", schemas.REJECTION_TOTALS, on_write, keys=["rejected_at"]
+        )
+        self.history_totals = TotalsTable(
+            root / "history_totals",
+            schemas.HISTORY_TOTALS,
+            on_write,
+            keys=["item_name", "is_current"],
+        )
         self.hourly = AppendTable(root / "hourly", schemas.HOURLY_TREND, on_write)
         self.daily = AppendTable(root / "daily", schemas.DAILY_TREND, on_write)
         self.hourly_24h = SnapshotTable(root / "hourly_24h", schemas.HOURLY_TREND, on_write)
@@ -44,3 +62,8 @@ class Warehouse:
     def checkpoint(self, flow: str) -> Location:
         """Where a flow keeps its progress."""
         return self.root / "_checkpoints" / flow
+
+    def superseded(self) -> list[Location]:
+        """The folders of all tables that neither readers nor a replay need."""
+        replacing = (t for t in vars(self).values() if isinstance(t, SnapshotTable | ChangeTable))
+        return [folder for table in replacing for folder in table.superseded()]

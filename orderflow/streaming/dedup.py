@@ -40,7 +40,7 @@ def deduplicate_values(
         known = remembered.read(before=batch_id)
         on_time = inside_watermark(batch, known).distinct()
         output.write(on_time.join(known, _COLUMNS, "left_anti"), batch_id)
-        seen = known.unionByName(output.read_batch(batch_id))
+        seen = known.unionByName(output.read_batches(batch_id))
         remembered.write(inside_watermark(seen, seen), batch_id)
 
     values = staged.transform(lambda rows: rows.select(*_COLUMNS))

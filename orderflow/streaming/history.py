@@ -47,7 +47,7 @@ def maintain_history(
         merge_batch(history, batch, batch_id)
         if events:
             # Read from what was stored: merging a replayed batch again would find nothing new.
-            events.write(events_among(history.read_batch(batch_id), "start_at"), batch_id)
+            events.write(events_among(history.read_batches(batch_id), "start_at"), batch_id)
 
     return start_flow(staged, checkpoint, [history, events] if events else [history], merge)
 

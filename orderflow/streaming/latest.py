@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from orderflow.functions.row_changes import row_count_change
 from orderflow.operators.changes import changes_since, upsert_changes
 from orderflow.operators.key_filter import sharing_keys_with
 from orderflow.operators.summary import leaderboard
@@ -20,7 +21,7 @@ from orderflow.sources.tables import (
     ChangeTable,
     SnapshotTable,
     StreamSource,
-    row_count_change,
+    TotalsTable,
 )
 from orderflow.streaming.flow import start_flow
 
@@ -33,7 +34,7 @@ def maintain_latest(
     def upsert(batch: DataFrame, batch_id: int) -> None:
         _upsert(latest, _known(latest, batch, batch_id), batch, batch_id)
 
-    return start_flow(staged, checkpoint, [latest], upsert)
+    return start_flow(_narrowed(staged), checkpoint, [latest], upsert)
 
 
 def detect_changes(
@@ -49,32 +50,31 @@ def detect_changes(
                 lambda: _upsert(latest, known, batch, batch_id),
             )
 
-    return start_flow(staged, checkpoint, [latest, changes], detect)
+    return start_flow(_narrowed(staged), checkpoint, [latest, changes], detect)
 
 
 def maintain_leaderboard(
     staged: StreamSource,
     checkpoint: Location,
     latest: ChangeTable,
-    item_counts: SnapshotTable,
+    item_counts: TotalsTable,
     top_items: SnapshotTable,
 ) -> StreamingQuery:
     """Keep orders per item, and the leaderboard, right as amendments move orders between items."""
 
+    def moves(changes: DataFrame) -> DataFrame:
+        return changes.select("item_name", row_count_change().alias("order_count"))
+
     def recount(batch: DataFrame, batch_id: int) -> None:
         _upsert(latest, _known(latest, batch, batch_id), batch, batch_id)
-        counts = (
-            latest.read_batch(batch_id)
-            .select("item_name", row_count_change().alias("order_count"))
-            .unionByName(item_counts.read(before=batch_id))
-            .groupBy("item_name")
-            .agg(F.sum("order_count").alias("order_count"))
-            .where(F.col("order_count") > 0)
-        )
-        item_counts.write(counts, batch_id)
-        top_items.write(leaderboard(item_counts.read_batch(batch_id)), batch_id)
-
-    return start_flow(staged, checkpoint, [latest, item_counts, top_items], recount)
+        top_items.write(leaderboard(item_counts.catch_up(latest, moves)), batch_id)
+
+    return start_flow(_narrowed(staged), checkpoint, [latest, item_counts, top_items], recount)
+
+
+def _narrowed(staged: StreamSource) -> StreamSource:
+    """Without the widest column, which these flows do not need and Spark would read anyway."""
+    return staged.transform(lambda rows: rows.drop("_source_file"))
 
 
 def _known(latest: ChangeTable, batch: DataFrame, batch_id: int) -> DataFrame:

@@ -29,8 +29,13 @@ def quarantine_invalid(
     extra_rules: Sequence[rules.Rule] = (),
 ) -> StreamingQuery:
     """Append the rows that break a rule to ``quarantine``."""
+
+    def store(rejects: DataFrame, batch_id: int) -> None:
+        # Otherwise every task would write a tiny file for every reason. A large reason is split.
+        quarantine.write(rejects.hint("rebalance", "rejection_reason"), batch_id)
+
     validated = bronze.transform(lambda rows: rules.validate(rows, extra_rules=extra_rules))
-    return append_rows(validated.transform(rules.quarantined), checkpoint, quarantine)
+    return start_flow(validated.transform(rules.quarantined), checkpoint, [quarantine], store)
 
 
 def stage_valid(

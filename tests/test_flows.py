@@ -10,7 +10,7 @@ from orderflow import schemas
 from orderflow.functions.times import to_event_time
 from orderflow.operators.history import integrity_faults
 from orderflow.sources.location import Location
-from orderflow.sources.tables import AppendTable, ChangeTable, SnapshotTable
+from orderflow.sources.tables import AppendTable, ChangeTable, SnapshotTable, TotalsTable
 from orderflow.streaming import windows
 from orderflow.streaming.dedup import deduplicate_values
 from orderflow.streaming.flow import StaleProgressError, append_rows
@@ -101,7 +101,7 @@ def test_resends_are_silent_reverts_count_and_late_versions_take_their_place(fol
         (40, None, 2),
     ]
     assert minutes(tables.events.read(), "created_time") == [(10,), (15,), (30,), (40,)]
-    assert minutes(tables.history.read_batch(1), "start_at", "change_type", "end_at") == [
+    assert minutes(tables.history.read_batches(1), "start_at", "change_type", "end_at") == [
         (10, "update_postimage", 15),
         (10, "update_preimage", 20),
         (15, "insert", 20),
@@ -142,7 +142,7 @@ def test_the_history_is_the_same_in_every_order_of_arrival(strained_spark, tmp_p
     expected = [(row["order_id"], row["created_time"], row["quantity"]) for _, row in versions]
     assert values(history.read(), "order_id", "start_at", "quantity") == sorted(expected)
     assert values(integrity_faults(history.read())) == []
-    assert values(history.read_batch(4)) == []
+    assert values(history.read_batches(4)) == []
 
 
 def test_the_change_feed_joined_to_the_history_gives_the_change_events(spark, folder, tables):
@@ -180,7 +180,7 @@ def test_changes_are_detected_from_the_latest_values_alone(folder, tables):
 
 
 def test_an_amendment_moves_an_order_on_the_leaderboard(folder, tables):
-    counts = SnapshotTable(folder / "counts", schemas.ITEM_COUNTS)
+    counts = TotalsTable(folder / "counts", schemas.ITEM_COUNTS, keys=["item_name"])
     targets = (tables.latest, counts, tables.top_items)
     feed = Feed(folder, schemas.STAGED, maintain_leaderboard, *targets)
     feed.run_and_replay(staged(0), staged(0, order_id="B", item_name="Lamp"))

@@ -156,7 +156,7 @@ def test_the_monitoring_reports_can_read_the_jobs_own_log(shop, documents):
         "valid_amount": 2,
         "valid_order_date": 1,
     }
-    assert ("shop.inbound", "shop.snapshot", 4) in values(event_log.downstream_datasets(log))
+    assert ("shop.inbound", "shop.snapshot", 5) in values(event_log.downstream_datasets(log))
     # The amendments keep an order date whose hour and day are long closed.
     assert values(log.where("severity = 'WARN'"), "run_id", "dataset") == [
         (run_id, dataset) for run_id in (2, 3) for dataset in ("shop.daily", "shop.hourly")

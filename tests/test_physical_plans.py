@@ -89,4 +89,3 @@ def test_a_stored_history_is_narrowed_down_before_it_is_shuffled(strained_spark,
     below_each_shuffle = re.split(r"Exchange hashpartitioning\(order_id", touched)[1:]
     assert len(below_each_shuffle) == 2
     assert all(re.search("BroadcastHashJoin .* LeftSemi", part) for part in below_each_shuffle)
-    assert "Join" not in plan_of(history.count_by("item_name"))

@@ -1,7 +1,6 @@
 """Batches are stored once and whole, and working files go where the cluster says."""
 
 import random
-from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,9 +8,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from orderflow.schemas import DELETE, INSERT, POSTIMAGE, PREIMAGE
+from orderflow.functions.row_changes import DELETE, INSERT, POSTIMAGE, PREIMAGE
 from orderflow.sources.scratch import materialize, work_folder
-from orderflow.sources.tables import AppendTable, ChangeTable, SnapshotTable
+from orderflow.sources.tables import AppendTable, ChangeTable, SnapshotTable, TotalsTable
 from tests.support import frame, values
 
 SCHEMA = "key bigint, colour string"
@@ -52,6 +51,25 @@ def test_a_refresh_does_not_disturb_a_reader(spark, folder):
     assert table.superseded() == [table.batch_folder(0)]
 
 
+def test_totals_read_each_batch_of_their_source_once(spark, folder):
+    source = AppendTable(folder / "source", SCHEMA)
+    totals = TotalsTable(folder / "totals", "colour string, rows bigint", keys=["colour"])
+    keys_read = []
+
+    def figures(rows):
+        keys_read.extend(key for key, _ in values(rows))
+        return rows.select("colour", F.lit(1).alias("rows"))
+
+    assert values(totals.catch_up(source, figures)) == []
+    source.write(colours(spark, {1: "red"}))
+    assert values(totals.catch_up(source, figures)) == [("red", 1)]
+    source.write(colours(spark, {2: "red"}))
+    source.write(colours(spark, {3: "blue"}))
+    for _ in range(2):
+        assert values(totals.catch_up(source, figures)) == [("blue", 1), ("red", 2)]
+    assert keys_read == [1, 2, 3]
+
+
 def test_change_table_follows_a_dictionary_through_compactions(spark, folder):
     rng = random.Random(11)
     table = ChangeTable(folder, SCHEMA, keys=["key"], compact_after=3)
@@ -75,7 +93,6 @@ def test_change_table_follows_a_dictionary_through_compactions(spark, folder):
     reds = table.read(only=lambda rows: rows.where("colour = 'red'"))
     assert values(reds) == sorted(row for row in states[-1].items() if row[1] == "red")
     assert values(table.read()) == sorted(states[-1].items())
-    assert dict(values(table.count_by("colour"))) == Counter(states[-1].values())
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
     assert len(table.superseded()) == 1
 

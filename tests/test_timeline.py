@@ -94,3 +94,12 @@ def test_a_key_with_a_third_of_the_rows_is_shared_among_tasks(spark, slicing):
     tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("earlier")).collect()
     assert max(last_number for _, _, last_number in tasks) == 99_999
     assert max(row_count for _, row_count, _ in tasks) < 30_000
+
+
+def test_a_key_is_hot_only_if_it_is_large_beside_a_tasks_share(strained_spark):
+    def hot_keys(other_rows):
+        key = F.greatest(F.col("id"), F.lit(0)).alias("key")
+        return timeline.find_hot_keys(strained_spark.range(-100, other_rows).select(key), ["key"])
+
+    assert len(hot_keys(other_rows=500)) == 1
+    assert hot_keys(other_rows=5_000) == []
