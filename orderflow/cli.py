@@ -7,9 +7,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderflow.functions.times import utc_now
+from orderflow.functions.times import HOUR, utc_now
 from orderflow.job import OrdersJob
 from orderflow.operators.quality import count_rows
+from orderflow.operators.trends import WATERMARK_DELAY
 from orderflow.plans.catalog import PLANS
 from orderflow.session import build_session
 from orderflow.sources.landing import landing_folder
@@ -72,7 +73,8 @@ def _session() -> SparkSession:
 
 
 def _job(options: argparse.Namespace) -> OrdersJob:
-    return OrdersJob(_session(), options.root, options.deployment)
+    delay = options.watermark_hours * HOUR
+    return OrdersJob(_session(), options.root, options.deployment, watermark_delay=delay)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -81,6 +83,12 @@ def _parser() -> argparse.ArgumentParser:
     job = argparse.ArgumentParser(add_help=False, parents=[root])
     job.add_argument("--deployment", default="orders", help="name under which runs are logged")
     job.add_argument("--now", type=datetime.fromisoformat, help="ISO time; default: the clock")
+    job.add_argument(
+        "--watermark-hours",
+        type=float,
+        default=WATERMARK_DELAY / HOUR,
+        help="how long the trends wait for late events; default: %(default)s",
+    )
     query = argparse.ArgumentParser(add_help=False)
     query.add_argument("--output", help="new Parquet folder; default: show the first rows")
 

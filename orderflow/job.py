@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -17,12 +17,12 @@ from orderflow.operators.summary import (
     rejection_figures,
     summarize,
 )
-from orderflow.operators.trends import recent_hours
+from orderflow.operators.trends import WATERMARK_DELAY, recent_hours
 from orderflow.session import run_concurrently
 from orderflow.sources.bronze import BronzeTable
 from orderflow.sources.landing import InboundFeed
 from orderflow.sources.location import Location
-from orderflow.sources.tables import StreamSource
+from orderflow.sources.tables import AppendTable, StreamSource
 from orderflow.sources.warehouse import Warehouse
 from orderflow.streaming.history import maintain_history
 from orderflow.streaming.ingest import ingest_files
@@ -53,8 +53,10 @@ class OrdersJob:
     """All layers of one deployment, kept under ``root``. Run one job at a time per root.
 
     Each layer reads the stored output of the one before and saves its own progress, so a run that
-    fails anywhere is finished by the next one without losing or doubling a row. Orders that pass
-    the built-in rules must also pass ``extra_rules``.
+    fails anywhere is finished by the next one without losing or doubling a row.
+
+    Orders that pass the built-in rules must also pass ``extra_rules``. The trends wait for events
+    until the newest order date is ``watermark_delay`` past the end of their period.
     """
 
     def __init__(
@@ -62,10 +64,13 @@ class OrdersJob:
         spark: SparkSession,
         root: str,
         deployment: str = "orders",
+        *,
         extra_rules: Sequence[Rule] = (),
+        watermark_delay: timedelta = WATERMARK_DELAY,
     ):
         self._spark = spark
         self._extra_rules = extra_rules
+        self._watermark_delay = watermark_delay
         self._root = Location(spark, root)
         self._current_generation = self._root / "_current_generation"
         self.log = RunLog(self._root / "run_log", deployment)
@@ -100,7 +105,7 @@ class OrdersJob:
             self._current_generation.write_text(str(generation))
 
     def datasets(self) -> dict[str, DataFrame]:
-        """Everything that the job keeps, by name, as it stands now."""
+        """The tables meant for reading, and the run log, by name and as they stand now."""
         tables = self.tables
         silver = (tables.quarantine, tables.staged, tables.events)
         gold = (tables.hourly, tables.daily, tables.hourly_24h, tables.summary, tables.top_items)
@@ -149,9 +154,15 @@ class OrdersJob:
 
     def _update_gold(self, tables: Warehouse, now: datetime) -> None:
         events = tables.events.stream()
-        hourly = append_closed_periods(events, tables.checkpoint("hourly"), tables.hourly, "hour")
+
+        def start(trend: AppendTable, grain: str) -> StreamingQuery:
+            checkpoint = tables.checkpoint(trend.name)
+            return append_closed_periods(events, checkpoint, trend, grain, self._watermark_delay)
+
+        # Starting a trend briefly changes the session's settings, so nothing else runs meanwhile.
+        hourly = start(tables.hourly, "hour")
         try:
-            daily = append_closed_periods(events, tables.checkpoint("daily"), tables.daily, "day")
+            daily = start(tables.daily, "day")
             run_concurrently(
                 self._spark,
                 lambda: self._finish_hourly_trend(hourly, tables, now),

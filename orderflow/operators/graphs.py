@@ -18,13 +18,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``component`` is some member of the node's component. This is randomised contraction (Bögeholz,
     Brand and Todor, 2020): each node merges into the neighbour with the least hash, and the
-    shrunken graph is treated likewise under another hash until no edge is left.
+    shrunken graph is treated likewise until no edge is left. Each hash serves for two passes: in
+    the first a hub takes on its least neighbour's name, and in the second it absorbs the others.
     """
     edges, edge_count = _stored_edges(edges)
     components = edges.select(F.col("a").alias("node"), F.col("b").alias("component")).limit(0)
     merges = []
     while edge_count:
-        merges.append(materialize(_least_neighbours(edges, salt=len(merges))))
+        merges.append(materialize(_least_neighbours(edges, salt=len(merges) // 2)))
         edges, edge_count = _stored_edges(_contract(edges, merges[-1]))
 
     for merge in reversed(merges):

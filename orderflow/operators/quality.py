@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.functions.measures import producer_folder, sum_or_zero
-from orderflow.functions.times import day_of, hour_start, seconds_between
+from orderflow.functions.times import day_of, seconds_between
 from orderflow.operators.combine import stack
+from orderflow.operators.rules import validate
 from orderflow.operators.timeline import Timeline, min_after, overall, previous
 from orderflow.schemas import ORDER_FIELDS
 
@@ -74,18 +75,13 @@ def rejection_spikes(
     ).withColumn("is_spike", is_spike.eqNullSafe(True))
 
 
-def rejection_recovery(validated: DataFrame) -> DataFrame:
+def rejection_recovery(bronze: DataFrame) -> DataFrame:
     """Per reason, how often and how soon a valid row of the same order landed afterwards."""
     valid_at = F.when(F.col("rejection_reason").isNull(), F.col("_ingest_ts"))
     # A null reason sorts first, so a valid row of the same load does not count as coming later.
     arrivals = (
-        Timeline.split(
-            validated,
-            ["order_id"],
-            ["_ingest_ts", "rejection_reason"],
-            slice_by=hour_start("_ingest_ts"),
-        )
-        .transform(lambda rows: rows.where(F.col("order_id") != ""))
+        Timeline.split(bronze, ["order_id"], ["_ingest_ts", "rejection_reason"])
+        .transform(lambda rows: validate(rows.where(F.col("order_id") != "")))
         .collapse(F.count("*").alias("rows"))
         .scan(recovered_at=min_after(valid_at), last_valid_at=overall(F.max, valid_at))
     )
@@ -111,7 +107,7 @@ def find_outages(bronze: DataFrame, min_length: timedelta) -> DataFrame:
     )
     minutes = seconds_between("last_load_at", "resumed_at") / 60
     return (
-        Timeline.single(loads, ["resumed_at"], slice_by=hour_start("resumed_at"))
+        Timeline.single(loads, ["resumed_at"])
         .scan(last_load_at=previous("resumed_at"))
         .rows.where(F.col("resumed_at") - F.col("last_load_at") >= F.lit(min_length))
         .select("last_load_at", "resumed_at", minutes.alias("minutes"), "backlog_rows")

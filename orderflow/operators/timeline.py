@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from orderflow.operators.ranking import first_per
-from orderflow.sources.scratch import materialize
+from orderflow.sources.scratch import materialize, materialize_measured
 
 #: Session setting: about how many rows a key needs, at the least, to be hot.
 HOT_KEY_ROWS = "spark.orderflow.hotKeyRows"
@@ -121,7 +121,7 @@ def overall(aggregate: Callable[[Column | str], Column], value: Column | str) ->
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """The ``xxhash64`` of each key that would hold up its task, judged from a thin sample."""
-    min_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
+    min_rows = _min_hot_rows(rows)
     min_sightings = min(min_rows, _SIGHTINGS_OF_A_HOT_KEY)
     most_hot_keys = _HOT_KEYS_PER_TASK * _shuffle_tasks(rows)
     # The rollup adds the size of the whole sample, under a null hash.
@@ -162,8 +162,9 @@ class Timeline:
     ) -> Timeline:
         """Find the hot keys, with one small job, and set their rows apart.
 
-        ``slice_by`` is a coarse form of the sequence that sorts the same way, such as the hour of
-        a time. Without it, slices of even size are found by range partitioning. ``probe`` is a
+        ``slice_by`` is a coarse form of the sequence that sorts the same way, and under which
+        only so many rows of a key can fall, such as the hour of a time in whole seconds. Without
+        it, slices of even size are found by range partitioning, which costs more. ``probe`` is a
         frame with the same keys that is cheaper to read than ``rows``.
         """
         hot_keys = find_hot_keys(rows if probe is None else probe, keys)
@@ -176,11 +177,11 @@ class Timeline:
         return cls(keys, sequence, slice_by, rows.where(~is_hot), rows.where(is_hot))
 
     @classmethod
-    def single(
-        cls, rows: DataFrame, sequence: Sequence[str], *, slice_by: Column | None = None
-    ) -> Timeline:
-        """All rows in one sequence, which is one hot key."""
-        return cls((), sequence, slice_by, None, rows)
+    def single(cls, rows: DataFrame, sequence: Sequence[str]) -> Timeline:
+        """All rows in one sequence. They are stored and counted, and are hot if they are many."""
+        rows, row_count = materialize_measured(rows, F.count("*"))
+        ordinary, hot = (rows, None) if row_count < _min_hot_rows(rows) else (None, rows)
+        return cls((), sequence, None, ordinary, hot)
 
     @property
     def rows(self) -> DataFrame:
@@ -252,5 +253,9 @@ def _with_measures(rows: DataFrame, ordering: _Ordering, measures: dict[str, Mea
     return rows.withColumns({name: m.window(m.value, ordering) for name, m in measures.items()})
 
 
+def _min_hot_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
+
+
 def _shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

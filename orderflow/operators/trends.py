@@ -11,7 +11,6 @@ from orderflow.functions.row_changes import changes_between, is_withdrawal
 from orderflow.functions.times import DAY, HOUR, day_of, hour_start, moment
 from orderflow.operators.timeline import Timeline, max_before
 from orderflow.operators.versions import mark_events
-from orderflow.sources.scratch import materialize
 
 #: How far behind the newest order date the trends still wait for events.
 WATERMARK_DELAY = timedelta(hours=2)
@@ -165,10 +164,7 @@ def _loads_with_marks(events: DataFrame) -> DataFrame:
         F.sum(amount()).alias("amount"),
         F.max("order_date").alias("newest"),
     )
-    timeline = Timeline.single(
-        materialize(loads), ["event_ts", "hour"], slice_by=hour_start("event_ts")
-    )
-    return timeline.scan(mark=max_before("newest")).rows
+    return Timeline.single(loads, ["event_ts", "hour"]).scan(mark=max_before("newest")).rows
 
 
 def _lost(measure: str, grain: str, delay: timedelta) -> Column:

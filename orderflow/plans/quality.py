@@ -129,7 +129,7 @@ def rejections_sliding_stream(
 
 def rejection_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reason, how often and how soon a rejected order is followed by a valid submission."""
-    return quality.rejection_recovery(_validated(spark, data_dir))
+    return quality.rejection_recovery(read_bronze(spark, data_dir))
 
 
 def source_rejection_spikes(spark: SparkSession, data_dir: str) -> DataFrame:

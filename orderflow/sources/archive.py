@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderflow import schemas
+from orderflow.sources.location import Location
 from orderflow.sources.tables import StreamSource
 
 ARCHIVE_TABLES = {
@@ -28,5 +29,5 @@ def read_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> StreamSource:
     """One archived table as a stream, read where it lies."""
     # The file source accepts a single file only as a glob, hence the braces.
-    pattern = f"{data_dir}/{{{name}.parquet}}"
-    return StreamSource(spark.readStream.schema(ARCHIVE_TABLES[name]).parquet(pattern), pattern)
+    rows = spark.readStream.schema(ARCHIVE_TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return StreamSource(rows, Location(spark, f"{data_dir}/{name}.parquet").identity())

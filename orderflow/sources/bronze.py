@@ -17,7 +17,7 @@ from orderflow.sources.tables import BATCH, AppendTable, WriteListener
 MAX_ADDED_COLUMNS = 500
 
 _PLAIN_NAME = re.compile(r"[a-z][a-z0-9]*(_[a-z0-9]+)*")
-_TAKEN_NAMES = {BATCH, "line_no", "is_malformed", "rejection_reason", "rejected_at"}
+_TAKEN_NAMES = {BATCH, "line_no", "is_malformed", "rejection_reason", "rejected_at", "run_no"}
 
 
 def column_for(field_name: str) -> str:

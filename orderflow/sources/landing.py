@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderflow.functions.times import from_instant, moment
+from orderflow.sources.location import Location
 from orderflow.sources.splits import spread
 from orderflow.sources.tables import StreamSource
 
@@ -43,7 +44,7 @@ def landing_folder(
         F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("line"),
     )
-    return InboundFeed(StreamSource(rows, path), _number_lines)
+    return InboundFeed(StreamSource(rows, Location(spark, path).identity()), _number_lines)
 
 
 def file_table(source: StreamSource) -> InboundFeed:

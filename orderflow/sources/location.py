@@ -34,6 +34,12 @@ class Location:
         """Whether a file or folder is there."""
         return self._fs.exists(self._path)
 
+    def identity(self) -> str:
+        """The path in its one full spelling, and for a file also its size and modification time."""
+        status = self._fs.getFileStatus(self._path)
+        version = f" {status.getLen()} {status.getModificationTime()}" if status.isFile() else ""
+        return status.getPath().toString() + version
+
     def make_folder(self) -> None:
         """Create the folder and its parents where they are missing."""
         self._fs.mkdirs(self._path)

@@ -18,6 +18,9 @@ _FLOW_SETTINGS = {"spark.sql.artifact.isolation.enabled": "false"}
 class StaleProgressError(RuntimeError):
     """A checkpoint and the tables around it no longer belong together."""
 
+    def __init__(self, problem: str):
+        super().__init__(f"{problem}; start over with a full refresh or under a new root")
+
 
 def start_flow(
     source: StreamSource,
@@ -55,13 +58,8 @@ def _verify_progress(source: StreamSource, checkpoint: Location, targets: Sequen
         saved = json.loads(record.read_text())
         replaced = [name for name, identity in identities.items() if saved.get(name) != identity]
         if replaced:
-            raise StaleProgressError(
-                f"{checkpoint.uri} was saved for an earlier {' and '.join(replaced)}; "
-                "a full refresh is needed"
-            )
+            raise StaleProgressError(f"{checkpoint.uri} is for another {' and '.join(replaced)}")
     elif any(batch_id != SEED_BATCH for table in targets for batch_id in table.batch_ids()):
-        raise StaleProgressError(
-            f"{checkpoint.uri} is gone but its tables have rows; a full refresh is needed"
-        )
+        raise StaleProgressError(f"{checkpoint.uri} is gone but its tables have rows")
     else:
         record.write_text(json.dumps(identities))

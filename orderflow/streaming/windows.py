@@ -23,17 +23,26 @@ _CORES_PER_STATE_PARTITION = 8
 
 
 def append_closed_periods(
-    events: StreamSource, checkpoint: Location, trend: AppendTable, grain: str
+    events: StreamSource,
+    checkpoint: Location,
+    trend: AppendTable,
+    grain: str,
+    delay: timedelta = WATERMARK_DELAY,
 ) -> StreamingQuery:
     """Append each hour's or day's event count once, when the watermark passes its end."""
-    return _start(events.transform(lambda rows: _period_counts(rows, grain)), checkpoint, trend)
+    counts = events.transform(lambda rows: _period_counts(rows, grain, delay))
+    return _start(counts, checkpoint, trend)
 
 
 def upsert_periods(
-    events: StreamSource, checkpoint: Location, trend: SnapshotTable, grain: str
+    events: StreamSource,
+    checkpoint: Location,
+    trend: SnapshotTable,
+    grain: str,
+    delay: timedelta = WATERMARK_DELAY,
 ) -> StreamingQuery:
     """Keep the counts of open periods in the trend too, so it is current after every run."""
-    counts = events.transform(lambda rows: _period_counts(rows, grain))
+    counts = events.transform(lambda rows: _period_counts(rows, grain, delay))
     return _start(counts, checkpoint, trend, upsert_by=[grain])
 
 
@@ -92,18 +101,18 @@ def open_bursts(checkpoint: Location, bursts: AppendTable) -> DataFrame:
     )
 
 
-def _period_counts(events: DataFrame, grain: str) -> DataFrame:
+def _period_counts(events: DataFrame, grain: str, delay: timedelta) -> DataFrame:
     return (
-        _watermarked(events, "order_date")
+        _watermarked(events, "order_date", delay)
         .groupBy(F.window("event_time", _interval(GRAINS[grain])))
         .agg(F.count("*").alias("order_count"))
         .select(period_of(from_event_time("window.start"), grain), "order_count")
     )
 
 
-def _watermarked(rows: DataFrame, time: str) -> DataFrame:
+def _watermarked(rows: DataFrame, time: str, delay: timedelta = WATERMARK_DELAY) -> DataFrame:
     timed = rows.withColumn("event_time", to_event_time(time))
-    return timed.withWatermark("event_time", _interval(WATERMARK_DELAY))
+    return timed.withWatermark("event_time", _interval(delay))
 
 
 def _interval(span: timedelta) -> str:

@@ -13,9 +13,20 @@ from orderflow.plans.ingest import bronze_ingest_stream
 from orderflow.session import session_settings
 from orderflow.sources.bronze import BronzeTable, column_for
 from orderflow.sources.landing import landing_folder
+from orderflow.sources.location import Location
 from orderflow.sources.splits import spread
+from orderflow.streaming.flow import StaleProgressError
 from orderflow.streaming.ingest import ingest_files
-from tests.support import at, drop_file, forget_last_commit, frame, line, lines_frame, values
+from tests.support import (
+    at,
+    drop_file,
+    forget_last_commit,
+    frame,
+    line,
+    lines_frame,
+    values,
+    write_archive,
+)
 
 PYTHON_TYPES = {"string": (str,), "bigint": (int,), "double": (int, float)}
 
@@ -144,6 +155,25 @@ def test_an_archived_table_may_be_a_folder_that_gains_files(spark, tmp_path):
     assert values(archive_and_land("2.json"), "_source_file") == [("1.json",), ("2.json",)]
 
 
+def test_an_archived_file_that_was_replaced_is_noticed(spark, tmp_path):
+    def archive_and_land(content):
+        file = {"file_path": "1.json", "landed_at": at("2025-03-02"), "content": content}
+        archive = write_archive(tmp_path, inbound_files=[file])
+        bronze_ingest_stream(spark, archive, root=f"{tmp_path}/tables")
+
+    archive_and_land(line())
+    with pytest.raises(StaleProgressError, match="another source"):
+        archive_and_land(line(order_id="a longer id"))
+
+
+def test_the_landing_folder_may_be_spelled_in_any_way(spark, tmp_path):
+    inbound = drop_file(tmp_path / "in bound" / "1.json", [line()]).parent
+    bronze = BronzeTable(Location(spark, f"file://{tmp_path}/the bronze"))
+    for spelling in (str(inbound), f"file://{inbound}/"):
+        ingest_files(landing_folder(spark, spelling, at("2025-04-01")), bronze).awaitTermination()
+    assert values(bronze.read(), "order_id", "_ingest_ts") == [("A", at("2025-04-01"))]
+
+
 def test_only_input_with_few_splits_is_shuffled_for_parsing(spark):
     cores = spark.sparkContext.defaultParallelism
     few, many = (spark.range(1_000, numPartitions=splits) for splits in (1, 3 * cores))

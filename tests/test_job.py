@@ -216,12 +216,14 @@ def test_the_command_line_works_off_a_backlog_in_batches(spark, tmp_path):
     shop = Shop(spark, tmp_path)
     shop.send(FIRST_ORDERS)
     options = ["--max-files-per-batch=3", "--use-file-times", "--now=2026-07-27T02:00:00+02:00"]
-    cli.main(["run", "--inbound", shop.inbound, "--root", shop.root, *options])
+    places = [f"--inbound={shop.inbound}", f"--root={shop.root}"]
+    cli.main(["run", *places, *options, "--watermark-hours=48"])
 
     assert shop.job.bronze.batch_ids() == [0, 1]
     assert shop.document["generated_at"] == "2026-07-27T00:00:00Z"
     assert shop.document["summary"]["order_count_cumulative"] == 5
     assert shop.document["summary"]["order_count_rolling_24h"] == 0
+    assert shop.document["daily_volume_all_time"] == [{"date": "2026-07-22", "count": 1}]
 
 
 def test_the_command_line_lists_and_computes_reports(spark, awkward_dir, capsys):

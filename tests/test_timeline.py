@@ -70,6 +70,16 @@ def test_measures_equal_a_loop(strained_spark, slicing, within):
     assert scanned.toArrow().sort_by("place").to_pylist() == by_looping(rows, "key", *within)
 
 
+@pytest.mark.parametrize("row_count", [11, 300])
+def test_a_single_sequence_is_sliced_only_if_it_is_long(strained_spark, row_count):
+    rows = random_rows()[:row_count]
+    single = Timeline.single(frame(strained_spark, rows, SCHEMA), ["place"])
+    scanned = single.scan(sum_before=timeline.sum_before("value")).rows
+    expected = [(row["place"], row["sum_before"]) for row in by_looping(rows)]
+    assert (single.hot is not None) == (row_count == 300)
+    assert values(scanned, "place", "sum_before") == expected
+
+
 def test_rivals_for_one_place_are_settled_by_precedence(strained_spark):
     rows = [row | {"place": row["place"] % 3} for row in random_rows()]
     split = Timeline.split(frame(strained_spark, rows * 2, SCHEMA), ["key"], ["place"])
