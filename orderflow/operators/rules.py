@@ -77,14 +77,14 @@ def validate(
     Unless ``now`` is given, each row is judged as of its own landing time, so its verdict is the
     same whenever and however often it is computed. ``extra_rules`` are tried last.
     """
-    times, reason = _built_in_checks(now, from_json="_mistyped" in bronze.columns)
+    times, reason = _validation_columns(now, from_json="_mistyped" in bronze.columns)
     if extra_rules:
         reason = F.coalesce(reason, first_broken(extra_rules))
     return bronze.withColumns(times).withColumn("rejection_reason", reason)
 
 
 @lru_cache
-def _built_in_checks(now: datetime | None, from_json: bool) -> tuple[dict[str, Column], Column]:
+def _validation_columns(now: datetime | None, from_json: bool) -> tuple[dict[str, Column], Column]:
     """The parsed times and the reason. Building them takes longer than checking a small batch."""
     times = {
         _ORDERED_AT: computed_once(parse_iso("order_date")),

@@ -27,6 +27,7 @@ DEFAULT_HOT_KEY_ROWS = 40_000
 
 # A hot key also holds a quarter of a task's fair share of the rows, so there are only so many.
 _HOT_KEYS_PER_TASK = 4
+# Keys are sampled just densely enough to meet the smallest hot key this often.
 _SIGHTINGS_OF_A_HOT_KEY = 50
 # Slices are hashed to tasks, which evens out only if there are several for each.
 _SLICES_PER_TASK = 4

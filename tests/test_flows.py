@@ -83,8 +83,8 @@ def test_expectations_count_a_replayed_batch_once(folder):
     feed.run_and_replay(landed(), landed(quantity=0))
     feed.run(landed(quantity=-1))
 
-    quantity_checks = metrics.read().where("expectation = 'valid_quantity'")
-    assert values(quantity_checks, "passed_records", "failed_records") == [(0, 1), (1, 1)]
+    on_quantity = metrics.read().where("expectation = 'valid_quantity'")
+    assert values(on_quantity, "passed_records", "failed_records") == [(0, 1), (1, 1)]
     assert values(output.read(), "quantity") == [(-1,), (0,), (2,)]
 
 
