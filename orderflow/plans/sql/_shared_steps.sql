@@ -47,7 +47,8 @@ rejected AS (SELECT * FROM validated WHERE rejection_reason IS NOT NULL),
 staged AS (
     SELECT * REPLACE (ordered_at AS order_date),
         quantity * unit_price AS amount,
-        {'c': customer_id, 'i': item_name, 'q': quantity, 'p': unit_price, 'd': order_date} AS fields
+        {'c': customer_id, 'i': item_name, 'q': quantity, 'p': unit_price, 'd': order_date}
+            AS fields
     FROM validated
     WHERE rejection_reason IS NULL
 ),
@@ -190,8 +191,9 @@ readable_snapshots AS (
     FROM (
         SELECT *, doc ->> 'generated_at' AS written
         FROM (
-            SELECT *, if(json_valid(document) AND regexp_matches(document, '^\s*\{'), document, NULL)
-                AS doc
+            SELECT *,
+                CASE WHEN json_valid(document) AND regexp_matches(document, '^\s*\{')
+                     THEN document END AS doc
             FROM published_snapshots
         )
         WHERE doc IS NOT NULL

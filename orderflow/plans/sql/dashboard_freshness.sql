@@ -2,7 +2,8 @@ WITH latest AS (
     SELECT *, date_diff('second', generated_at, TIMESTAMP '2025-04-01') / 60 AS age_minutes
     FROM readable_snapshots
     WHERE published_at <= TIMESTAMP '2025-04-01'
-    QUALIFY row_number() OVER (PARTITION BY deployment ORDER BY published_at DESC, snapshot_id DESC) = 1
+    QUALIFY
+        row_number() OVER (PARTITION BY deployment ORDER BY published_at DESC, snapshot_id DESC) = 1
 )
 SELECT deployment, snapshot_id, generated_at, age_minutes,
     CASE WHEN generated_at IS NULL THEN 'No data yet'

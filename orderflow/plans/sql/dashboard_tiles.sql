@@ -13,7 +13,8 @@ SELECT snapshot_id, unnest([1, 2, 3, 4, 5, 6]) AS position,
     unnest([
         coalesce(doc ->> '$.summary.order_count_cumulative', '0'),
         coalesce(doc ->> '$.summary.order_count_rolling_24h', '0'),
-        '$' || format('{:,}', trunc(total)::BIGINT) || rtrim(rtrim(right(total::VARCHAR, 4), '0'), '.'),
+        '$' || format('{:,}', trunc(total)::BIGINT)
+            || rtrim(rtrim(right(total::VARCHAR, 4), '0'), '.'),
         '$' || average,
         coalesce(doc ->> '$.top_items[0].item_name', '—') || ' (' || coalesce(
             doc ->> '$.top_items[0].order_count', doc ->> '$.top_items[0].total_quantity', '0'

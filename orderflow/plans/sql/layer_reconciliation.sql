@@ -1,5 +1,6 @@
 WITH landed AS (
-    SELECT _ingest_ts::DATE AS day, count(*) AS landed_rows, count(rejection_reason) AS rejected_rows
+    SELECT _ingest_ts::DATE AS day, count(*) AS landed_rows,
+        count(rejection_reason) AS rejected_rows
     FROM validated
     GROUP BY ALL
 )

@@ -1,5 +1,6 @@
 WITH items AS (
-    SELECT item_name, count(*) AS n FROM current_versions GROUP BY ALL ORDER BY n DESC, item_name LIMIT 5
+    SELECT item_name, count(*) AS n FROM current_versions
+    GROUP BY ALL ORDER BY n DESC, item_name LIMIT 5
 ),
 hours AS (
     SELECT strftime(hour, '%Y-%m-%dT%H:%M:%SZ') AS label, count(*) AS n FROM marked_events

@@ -16,7 +16,8 @@ inputs AS (
 SELECT o.deployment, o.run_id, o.dataset, sum(fed.written)::BIGINT AS input_rows
 FROM outputs o
 JOIN inputs i USING (deployment, run_id, dataset)
-JOIN outputs fed ON fed.deployment = o.deployment AND fed.run_id = o.run_id AND fed.dataset = i.input
+JOIN outputs fed
+    ON fed.deployment = o.deployment AND fed.run_id = o.run_id AND fed.dataset = i.input
 WHERE o.written = 0
 GROUP BY o.deployment, o.run_id, o.dataset
 HAVING input_rows > 0

@@ -8,7 +8,8 @@ WITH figures AS (
 )
 SELECT *, least(untrended_events, silent_versions, order_count_change) < 0 AS is_suspect
 FROM (
-    SELECT snapshot_id, deployment, order_count, (order_count - trended)::BIGINT AS untrended_events,
+    SELECT snapshot_id, deployment, order_count,
+        (order_count - trended)::BIGINT AS untrended_events,
         version_count - order_count AS silent_versions,
         order_count - lag(order_count)
             OVER (PARTITION BY deployment ORDER BY published_at, snapshot_id) AS order_count_change

@@ -1,4 +1,6 @@
-WITH newest AS (SELECT order_id, run_no, max(created_time) AS created_time FROM versions GROUP BY ALL),
+WITH newest AS (
+    SELECT order_id, run_no, max(created_time) AS created_time FROM versions GROUP BY ALL
+),
 fresh AS (
     SELECT * FROM versions v
     WHERE NOT EXISTS (
