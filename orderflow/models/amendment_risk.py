@@ -12,7 +12,7 @@ from orderflow.functions.measures import producer_folder
 from orderflow.functions.times import moment, parse_iso, seconds_between
 from orderflow.operators.timeline import Timeline, overall
 from orderflow.operators.versions import mark_events
-from orderflow.sources.scratch import materialize_measured, work_folder
+from orderflow.sources.scratch import materialize, materialize_measured, work_folder
 
 #: An order counts as amended if its values change within this long of its first version.
 AMENDMENT_HORIZON = timedelta(hours=72)
@@ -56,7 +56,7 @@ def score_new_orders(versions: Timeline, cutoff: datetime) -> DataFrame:
         inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES
     )
     # Alike orders are one weighted example, so each pass of the solver reads far fewer rows.
-    examples = orders.where(is_settled).groupBy(*features, "amended").count()
+    examples = materialize(orders.where(is_settled).groupBy(*features, "amended").count())
     model = _fit(hasher.transform(examples), settled_count)
     risk = vector_to_array(F.col("probability"))[1]
     return model.transform(hasher.transform(new_orders)).select(

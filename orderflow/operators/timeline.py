@@ -25,8 +25,6 @@ from orderflow.sources.scratch import materialize, materialize_measured
 HOT_KEY_ROWS = "spark.orderflow.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 40_000
 
-# A hot key also holds a quarter of a task's fair share of the rows, so there are only so many.
-_HOT_KEYS_PER_TASK = 4
 # Keys are sampled just densely enough to meet the smallest hot key this often.
 _SIGHTINGS_OF_A_HOT_KEY = 50
 # Slices are hashed to tasks, which evens out only if there are several for each.
@@ -121,10 +119,13 @@ def overall(aggregate: Callable[[Column | str], Column], value: Column | str) ->
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The ``xxhash64`` of each key that would hold up its task, judged from a thin sample."""
+    """The ``xxhash64`` of each key that would hold up its task, judged from a thin sample.
+
+    Such a key has more than a task's fair share of the rows, so there are fewer of them than tasks.
+    """
     min_rows = _min_hot_rows(rows)
     min_sightings = min(min_rows, _SIGHTINGS_OF_A_HOT_KEY)
-    most_hot_keys = _HOT_KEYS_PER_TASK * _shuffle_tasks(rows)
+    tasks = _shuffle_tasks(rows)
     # The rollup adds the size of the whole sample, under a null hash.
     sightings = dict(
         rows.select(*keys)
@@ -132,9 +133,9 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
         .rollup(F.xxhash64(*keys))
         .count()
         .orderBy(F.desc("count"))
-        .take(most_hot_keys + 1)
+        .take(tasks + 1)
     )
-    needed = max(min_sightings, sightings.pop(None, 0) / most_hot_keys)
+    needed = max(min_sightings, sightings.pop(None, 0) / tasks)
     return sorted(key_hash for key_hash, count in sightings.items() if count >= needed)
 
 

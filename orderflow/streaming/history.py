@@ -1,5 +1,7 @@
 """Staged orders to the type 2 history and its change events."""
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,7 +29,8 @@ def merge_batch(history: ChangeTable, staged: DataFrame, batch_id: int) -> None:
         staged, "order_id", batch_time=parse_iso("created_time"), row_end=parse_iso("end_at")
     )
     touched = history.read(before=batch_id, only=in_reach)
-    with persisted(touched):
+    # The first batch, usually the largest, is planned best if Spark can see that nothing is stored.
+    with persisted(touched) if history.batch_ids(before=batch_id) else nullcontext():
         history.write(merge_changes(merge_versions(touched, staged)), batch_id)
 
 

@@ -137,7 +137,9 @@ def _stored_time(rng):
 
 
 def _history(rng):
-    versions = sorted({(rng.choice(ORDERS), iso_text(_stored_time(rng))) for _ in range(220)})
+    starts = {(rng.choice(ORDERS), _stored_time(rng)) for _ in range(220)}
+    starts |= {("hot", _stored_time(rng) + timedelta(minutes=7 * n)) for n in range(60)}
+    versions = sorted((order_id, iso_text(start)) for order_id, start in starts)
     rows = []
     for (order_id, start_at), (next_id, next_start) in zip(versions, [*versions[1:], ("", "")]):
         sound_end = next_start if next_id == order_id else None

@@ -36,11 +36,11 @@ def spark(tmp_path_factory):
 def strained_spark(spark):
     """A session that makes small inputs behave like large ones, in a zone with summer time.
 
-    A handful of rows make a key hot, partitions are not merged, and Spark picks no broadcast join.
+    A dozen rows can make a key hot, partitions are not merged, and Spark picks no broadcast join.
     """
     session = spark.newSession()
     session.conf.set(HOT_KEY_ROWS, "12")
-    session.conf.set("spark.sql.shuffle.partitions", "3")
+    session.conf.set("spark.sql.shuffle.partitions", "5")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.session.timeZone", "America/New_York")

@@ -66,6 +66,21 @@ def test_nothing_is_paired_with_everything(strained_spark, awkward_dir, name):
     assert not re.search("Cartesian|NestedLoop|Broadcast", text)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "field_change_log",
+        "rejection_recovery",
+        "history_integrity_audit",
+        "point_in_time_lookups",
+        "redelivered_files",
+        "snapshot_consistency_audit",
+    ],
+)
+def test_a_hot_key_is_windowed_in_slices(strained_spark, awkward_dir, name):
+    assert re.search(r"Window .*_slice", plan_of(PLANS[name](strained_spark, awkward_dir)))
+
+
 def test_each_task_sends_on_one_row_per_order_and_five_items(plan):
     text = plan("top_items_by_quantity")
     assert re.search(r"WindowGroupLimit .* 1, Partial", text)

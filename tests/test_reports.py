@@ -67,6 +67,13 @@ def test_gross_revenue_counts_an_amended_order_again(spark):
     ]
 
 
+def test_the_median_of_an_item_with_very_many_prices_is_exact(strained_spark):
+    prices = {"Kettle": [*range(1, 101), *[7] * 20], "Lamp": [3, 8]}
+    rows = [staged(item_name=item, unit_price=price) for item in prices for price in prices[item]]
+    medians = sales.median_prices(frame(strained_spark, rows, schemas.STAGED))
+    assert values(medians) == [("Kettle", 40.0, 120), ("Lamp", 3.0, 2)]
+
+
 def test_a_lookup_gets_the_latest_start_in_force_even_in_a_faulty_history(spark):
     stored = stored_history(spark, (2, 9), (4, 6), (5, 5), (12, None))
     expected = {1: None, 2: 2, 4: 4, 5: 4, 6: 2, 9: None, 12: 12, 31: 12}

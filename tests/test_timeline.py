@@ -15,7 +15,7 @@ SLICINGS = {"by_expression": lambda: F.floor(F.col("place") / 25), "by_range": l
 
 def random_rows():
     rng = random.Random(7)
-    keys = ["hot"] * 30 + ["warm"] * 15 + [f"k{n}" for n in range(45)]
+    keys = ["hot"] * 35 + ["warm"] * 27 + [f"k{n}" for n in range(38)]
     return [
         {
             "key": rng.choice(keys),
@@ -106,10 +106,10 @@ def test_a_key_with_a_third_of_the_rows_is_shared_among_tasks(spark, slicing):
     assert max(row_count for _, row_count, _ in tasks) < 30_000
 
 
-def test_a_key_is_hot_only_if_it_is_large_beside_a_tasks_share(strained_spark):
+def test_a_key_is_hot_only_if_it_exceeds_a_tasks_share(strained_spark):
     def hot_keys(other_rows):
         key = F.greatest(F.col("id"), F.lit(0)).alias("key")
         return timeline.find_hot_keys(strained_spark.range(-100, other_rows).select(key), ["key"])
 
-    assert len(hot_keys(other_rows=500)) == 1
+    assert len(hot_keys(other_rows=200)) == 1
     assert hot_keys(other_rows=5_000) == []
