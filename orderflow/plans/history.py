@@ -117,6 +117,7 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _merged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A whole period's orders rival the history in size, so both share one shuffle, unfiltered."""
     archived, bronze = _history(spark, data_dir), read_bronze(spark, data_dir)
     return history.merge_versions(
         archived.drop("_source_file"),
