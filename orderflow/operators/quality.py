@@ -23,6 +23,7 @@ def rejections_by_reason(rejected: DataFrame) -> DataFrame:
         F.min("rejected_at").alias("first_rejected_at"),
         F.max("rejected_at").alias("last_rejected_at"),
     )
+    # This window sees one row per rule.
     all_reasons = F.sum("rejection_count").over(Window.partitionBy())
     return per_reason.select(
         "rejection_reason",

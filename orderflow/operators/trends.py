@@ -37,6 +37,7 @@ def closed_trend(events: DataFrame, grain: str, delay: timedelta = WATERMARK_DEL
     periods = events.groupBy(period_of("order_date", grain)).agg(
         F.count("*").alias("order_count"), F.max("order_date").alias("newest")
     )
+    # This window sees one row per period, whatever the volume.
     return (
         periods.withColumn("newest", F.max("newest").over(Window.partitionBy()))
         .where(_period_end(grain) <= F.col("newest") - F.lit(delay))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.times import from_instant, moment
 from orderflow.sources.location import Location
+from orderflow.sources.scratch import materialize
 from orderflow.sources.splits import spread
 from orderflow.sources.tables import StreamSource
 
@@ -64,19 +65,24 @@ def split_lines(files: DataFrame) -> DataFrame:
 
 
 def _number_lines(lines: DataFrame) -> DataFrame:
-    """Number the lines of files that were read block by block, never gathering a whole file."""
+    """Number the lines of files that were read block by block, without sorting or gathering them.
+
+    A batch gives its lines the same consecutive ids each time it is read. A first pass finds, per
+    block, the difference between id and line number. That is stored, so that Spark knows its size
+    and can broadcast it instead of shuffling the lines.
+    """
     block = ["file_path", "block"]
-    through_block = Window.partitionBy("file_path").orderBy("block")
-    blocks = (
+    lines = lines.withColumn("line_id", F.monotonically_increasing_id())
+    last_line_no = F.sum("line_count").over(Window.partitionBy("file_path").orderBy("block"))
+    offsets = materialize(
         lines.groupBy(*block)
-        .count()
-        .withColumn("lines_before", F.sum("count").over(through_block) - F.col("count"))
+        .agg(F.count("*").alias("line_count"), F.max("line_id").alias("last_line_id"))
+        .select(*block, (last_line_no - F.col("last_line_id")).alias("offset"))
     )
-    place_in_block = F.row_number().over(Window.partitionBy(*block).orderBy("read_order"))
-    line_no = (F.col("lines_before") + place_in_block).cast("int")
-    return _without_blanks(
-        lines.withColumn("read_order", F.monotonically_increasing_id())
-        .join(blocks, block)
+    line_no = (F.col("line_id") + F.col("offset")).cast("int")
+    return (
+        _without_blanks(lines)
+        .join(offsets, block, "left")
         .select("file_path", "landed_at", line_no.alias("line_no"), "line")
     )
 

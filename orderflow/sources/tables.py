@@ -26,8 +26,8 @@ BATCH = "batch"
 #: The batch of rows that a table starts with, ahead of a stream's batch 0.
 SEED_BATCH = -1
 
-#: Told the table's name and the number of rows after each write.
-WriteListener = Callable[[str, int], None]
+#: Told the table's name, the batch's number and its number of rows after each write.
+WriteListener = Callable[[str, int, int], None]
 
 
 @dataclass(frozen=True)
@@ -106,7 +106,7 @@ class Table:
         rows.write.partitionBy(*self._partition_by).parquet(pending.uri)
         pending.move_to(self.batch_folder(batch_id))
         if self._on_write:
-            self._on_write(self.name, observation.get["rows"])
+            self._on_write(self.name, batch_id, observation.get["rows"])
         return True
 
     def read_batches(self, *batch_ids: int) -> DataFrame:

@@ -17,7 +17,7 @@ from orderflow.sources.tables import (
 
 
 class Warehouse:
-    """The silver and gold tables of the orders job. Nothing exists until it is written."""
+    """The silver and gold tables that the flows keep. Nothing exists until it is written."""
 
     def __init__(self, root: Location, on_write: WriteListener | None = None):
         self.root = root

@@ -58,9 +58,10 @@ class RunLog:
         with self._states(FLOW_PROGRESS, list(inputs)):
             yield
 
-    def wrote(self, dataset: str, rows: int) -> None:
+    def wrote(self, dataset: str, batch_id: int, rows: int) -> None:
         """Log the size of a stored batch."""
-        self._record(FLOW_PROGRESS, dataset, f"wrote {rows} rows", state=RUNNING, output_rows=rows)
+        message = f"wrote {rows} rows as batch {batch_id}"
+        self._record(FLOW_PROGRESS, dataset, message, state=RUNNING, output_rows=rows)
 
     def checked(self, dataset: str, counts: ExpectationCounts) -> None:
         """Log a batch's expectation counts."""

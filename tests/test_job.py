@@ -149,6 +149,9 @@ def test_the_monitoring_reports_can_read_the_jobs_own_log(shop, documents):
     runs = values(event_log.summarize_runs(log), "run_id", "state", "flows_completed")
     assert runs == [(run_id, "COMPLETED", len(LINEAGE)) for run_id in (1, 2, 3, 4)]
 
+    written = log.where("dataset = 'shop.bronze' AND details.output_rows IS NOT NULL")
+    assert values(written, "run_id", "details.output_rows") == [(1, 5), (2, 13), (3, 1)]
+
     checks = event_log.expectation_rates(log).groupBy("expectation").sum("failed_records")
     assert dict(values(checks)) == {
         "valid_required_fields": 1,

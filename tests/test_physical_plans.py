@@ -11,10 +11,12 @@ from orderflow.operators.key_filter import sharing_keys_with
 from orderflow.operators.versions import change_events
 from orderflow.plans.catalog import PLANS
 from orderflow.sources.archive import read_bronze
+from orderflow.sources.landing import landing_folder
 from orderflow.sources.location import Location
 from orderflow.sources.warehouse import Warehouse
+from orderflow.streaming.flow import start_flow
 from orderflow.streaming.history import merge_batch
-from tests.support import frame, staged
+from tests.support import drop_file, frame, line, staged
 
 
 def plan_of(rows, mode="simple"):
@@ -104,3 +106,13 @@ def test_a_stored_history_is_narrowed_down_before_it_is_shuffled(strained_spark,
     below_each_shuffle = re.split(r"Exchange hashpartitioning\(order_id", touched)[1:]
     assert len(below_each_shuffle) == 2
     assert all(re.search("BroadcastHashJoin .* LeftSemi", part) for part in below_each_shuffle)
+
+
+def test_landed_lines_are_numbered_without_being_shuffled(spark, tmp_path):
+    inbound = drop_file(tmp_path / "inbound" / "1.json", [line()] * 3).parent
+    feed, plans = landing_folder(spark, str(inbound), None), []
+    checkpoint = Location(spark, f"{tmp_path}/checkpoint")
+    start_flow(
+        feed.source, checkpoint, [], lambda batch, _: plans.append(plan_of(feed.to_lines(batch)))
+    ).awaitTermination()
+    assert [shuffles(plan) for plan in plans] == [0]

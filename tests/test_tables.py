@@ -26,7 +26,7 @@ def test_a_batch_is_written_only_once(spark, folder):
     assert table.write(colours(spark, {1: "red", 2: "red"}), 0)
     assert not table.write(colours(spark, {3: "blue"}), 0)
     assert values(table.read()) == [(1, "red"), (2, "red")]
-    assert reports == [("paint", 2)]
+    assert reports == [("paint", 0, 2)]
 
 
 def test_a_failed_write_leaves_nothing_to_see(spark, folder):
