@@ -11,7 +11,7 @@ from orderflow.functions.measures import sum_or_zero
 from orderflow.functions.times import day_of, seconds_between
 from orderflow.operators.combine import join_per_key, stack
 from orderflow.operators.graphs import shortest_paths
-from orderflow.operators.ranking import first_ranked
+from orderflow.operators.ranking import first_distinct
 from orderflow.sources.scratch import materialize
 
 #: Kinds of event.
@@ -30,11 +30,10 @@ _RUN = ["deployment", "run_id"]
 def newest_flow_progress(log: DataFrame, count: int = 20) -> DataFrame:
     """The newest flow-progress entries. Messages can be long, so only the winners' are fetched."""
     progress = log.where(_is(FLOW_PROGRESS))
-    newest = first_ranked(
-        _once(progress, "logged_at"), count, "position", F.desc("logged_at"), F.desc("event_id")
-    )
+    when = ["logged_at", "event_id"]
+    newest = first_distinct(progress.select(*when), count, "position", *map(F.desc, when))
     return (
-        progress.join(F.broadcast(newest), ["event_id", "logged_at"])
+        progress.join(F.broadcast(newest), when)
         .select("position", "event_id", "event_type", "message", "logged_at")
         .distinct()
         .orderBy("position")

@@ -15,6 +15,17 @@ def first_ranked(rows: DataFrame, k: int, rank: str, *order: Column | str) -> Da
     return rows.orderBy(*order).limit(k).select(place.alias(rank), "*")
 
 
+def first_distinct(rows: DataFrame, k: int, rank: str, *order: Column | str) -> DataFrame:
+    """``first_ranked`` among the distinct rows, where only copies tie in ``order``.
+
+    Copies are removed from each task's best ``k`` rows, so the others are never shuffled.
+    """
+    place = F.dense_rank().over(Window.partitionBy("_task").orderBy(*order))
+    placed = rows.withColumn("_task", F.spark_partition_id()).withColumn("_place", place)
+    candidates = placed.where(F.col("_place") <= k).drop("_task", "_place")
+    return first_ranked(candidates.distinct(), k, rank, *order)
+
+
 def first_per(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
     """Each key's first row in ``order``.
 

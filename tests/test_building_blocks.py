@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from orderflow.operators.graphs import connected_components, shortest_paths
 from orderflow.operators.key_filter import FILTER_WORDS, sharing_keys_with
 from orderflow.operators.ranges import fold_ranges
+from orderflow.operators.ranking import first_distinct
 from tests.support import frame, values
 
 
@@ -98,3 +99,8 @@ def test_key_filter_drops_rows_that_ended_by_their_keys_earliest_time(spark):
     keep = sharing_keys_with(batch, "key", batch_time=time, row_end=time)
     kept = keep(timed(("a", 4), ("a", 5), ("a", 6), ("a", None), ("b", 4), ("c", None)))
     assert values(kept, "key", F.day("time")) == [("a", 6), ("a", None), ("b", 4)]
+
+
+def test_copies_in_many_tasks_do_not_crowd_other_rows_out_of_a_ranking(spark):
+    rows = spark.range(900, numPartitions=7).select(F.least(F.col("id"), F.lit(600)).alias("n"))
+    assert values(first_distinct(rows, 3, "place", F.desc("n"))) == [(1, 600), (2, 599), (3, 598)]

@@ -89,6 +89,10 @@ def test_each_task_sends_on_one_row_per_order_and_five_items(plan):
     assert "TakeOrderedAndProject(limit=5" in text
 
 
+def test_each_task_sends_on_only_its_newest_log_entries(plan):
+    assert re.search(r"WindowGroupLimit .* 20, Partial", plan("recent_flow_progress"))
+
+
 def test_filters_and_nested_columns_reach_the_scan(plan):
     assert "LessThanOrEqual(start_at,2025-02-15" in plan("order_book_as_of", "formatted")
     scan = plan("logged_expectation_rates", "formatted")
