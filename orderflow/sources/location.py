@@ -62,6 +62,10 @@ class Location:
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"could not rename {self.uri} to {target.uri}")
 
+    def remove(self) -> None:
+        """Delete the folder with all in it. Only for working folders that this run has made."""
+        self._fs.delete(self._path, True)
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._path)

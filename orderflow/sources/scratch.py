@@ -7,12 +7,15 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from orderflow.sources.location import Location
 
+_FOLDERS_IN_SCOPE: ContextVar[list[Location]] = ContextVar("folders_in_scope")
+
 
 def work_folder(spark: SparkSession, purpose: str) -> Location:
     """A new folder under the cluster's shared ``spark.checkpoint.dir``.
@@ -21,19 +24,36 @@ def work_folder(spark: SparkSession, purpose: str) -> Location:
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = _single_machine_root()
     return Location(spark, root) / f"orderflow-{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a working folder and read them back, cutting their lineage."""
+    """Compute ``rows`` once into a working folder and read them back, cutting their lineage.
+
+    The folder lasts as long as the innermost ``scratch_scope``, and for good outside of any.
+    """
     folder = work_folder(rows.sparkSession, "step")
+    _FOLDERS_IN_SCOPE.get([]).append(folder)
     rows.write.parquet(folder.uri)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free, when the block ends, the folders that ``materialize`` made within it."""
+    made: list[Location] = []
+    outer = _FOLDERS_IN_SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _FOLDERS_IN_SCOPE.reset(outer)
+        for folder in made:
+            folder.remove()
+
+
 def materialize_measured(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
     """``materialize``, also returning one aggregate of the rows at no extra pass."""
     observation = Observation()
