@@ -8,7 +8,7 @@ the operators in ``orderflow.llm`` describe.
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.llm import queries
@@ -20,11 +20,12 @@ from orderflow.sources.scratch import materialize
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that do not score as toxic. Null and empty texts and repeated rows stay."""
-    return _kept(
-        docs,
-        lambda rows: queries.with_toxicity(spark, rows, sf_dir),
-        F.col("toxicity") < queries.TOXIC_FROM,
-    )
+
+    def clean(rows: DataFrame) -> DataFrame:
+        scored = queries.with_toxicity(spark, rows, sf_dir)
+        return scored.where(F.col("toxicity") < queries.TOXIC_FROM)
+
+    return _with_same_columns(docs, clean)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,17 +38,22 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A document goes only if all of it was cut. Null and empty texts and repeated rows stay.
     """
-    cut = remove_repeated_spans(docs.select("doc_id", "text", _row_without_text()))
-    is_intact = F.col("removed_words") == 0
-    length = F.when(is_intact, F.col("row.n_chars")).otherwise(F.length("text"))
-    row = F.col("row").withField("text", F.col("text")).withField("n_chars", length)
-    return cut.where(is_intact | (F.col("text") != "")).select(row.alias("row")).select("row.*")
+
+    def shortened(rows: DataFrame) -> DataFrame:
+        is_intact = F.col("removed_words") == 0
+        length = F.when(is_intact, F.col("n_chars")).otherwise(F.length("text"))
+        kept = remove_repeated_spans(rows).where(is_intact | (F.col("text") != ""))
+        return kept.withColumn("n_chars", length) if "n_chars" in rows.columns else kept
+
+    return _with_same_columns(docs, shortened)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that hold no benchmark item. Null and empty texts and repeated rows stay."""
     benchmark = queries.read_table(spark, sf_dir, "benchmark")
-    return _kept(docs, lambda rows: find_benchmark_items(rows, benchmark), F.size(MATCHES) == 0)
+    return _with_same_columns(
+        docs, lambda rows: find_benchmark_items(rows, benchmark).where(F.size(MATCHES) == 0)
+    )
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,11 +81,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _row_without_text() -> Column:
-    """The other columns packed away, where an operator's results cannot clash with them."""
-    return F.struct("*").withField("text", F.lit("")).alias("row")
-
-
-def _kept(docs: DataFrame, annotate: Callable[[DataFrame], DataFrame], keep: Column) -> DataFrame:
-    kept = annotate(docs.select("doc_id", "text", _row_without_text())).where(keep)
-    return kept.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+def _with_same_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``step`` with the other columns renamed, so that its results cannot replace them."""
+    names = [
+        name if name in ("doc_id", "text", "n_chars") else f"column_{number}"
+        for number, name in enumerate(docs.columns)
+    ]
+    return step(docs.toDF(*names)).select(*names).toDF(*docs.columns)

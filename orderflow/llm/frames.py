@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable
 
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -37,6 +37,19 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def columns_of(rows: DataFrame) -> list[Column]:
+    """All columns by name, whatever characters the names have."""
+    return [F.col("`{}`".format(name.replace("`", "``"))) for name in rows.columns]
+
+
+def one_row_per(rows: DataFrame, key: str, text_column: str) -> DataFrame:
+    """One of the rows that share a document key, picked by a hash of their other columns."""
+    tie = F.xxhash64(F.struct(*columns_of(rows.drop(text_column))).cast("string"))
+    place = unused_name(rows, "_place")
+    placed = rows.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(tie)))
+    return placed.where(F.col(place) == 1).drop(place)
+
+
 def share(spark: SparkSession, model: object) -> Broadcast:
     """Broadcast a model together with the code of its classes, which plain pickling leaves out."""
     payload = cloudpickle.dumps(model)

@@ -20,7 +20,7 @@ from orderflow.llm.frames import per_text, with_fields
 from orderflow.llm.license_templates import Template, standard_templates
 
 #: Text is a candidate if it lies near one of these, in any case.
-CUES = r"licen[cs]|copyright|rights\s+reserved|public\s+domain|permission|commons|\bcc(?:0|.by)"
+CUES = r"licen[cs]|copyright|rights\W+reserved|public\W+domain|permission|commons|\bcc(?:0|.by)"
 
 #: Words that turn one license into another. The words of a license's identifier do so too.
 _DECISIVE_WORDS = frozenset(

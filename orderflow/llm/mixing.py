@@ -13,8 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderflow.llm.frames import document_key, text_of
-from orderflow.operators.ranking import first_per
+from orderflow.llm.frames import document_key, one_row_per, text_of, unused_name
 from orderflow.sources.scratch import materialize, materialize_measured
 
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -25,9 +24,11 @@ class Mix:
     """The outcome of ``mix_sources``, to be read per document or as the mixed corpus itself."""
 
     _rows: DataFrame
+    _key: Column
     _documents: DataFrame
     _schedule: DataFrame
     _id_column: str
+    _text_column: str
 
     def allocation(self) -> DataFrame:
         """Per document: its id, ``size``, ``source_size``, ``target``, ``taken`` and ``source``."""
@@ -47,13 +48,11 @@ class Mix:
         ``mix_pass`` numbers a document's uses from 1, and ``mix_offset`` counts the words before
         this one. They replace any columns of those names.
         """
-        rows = first_per(self._rows, ["key"], "tie")
-        added = {"mix_pass": "pass", "mix_offset": "offset"}
-        row = F.col("row")
-        for name, value in added.items():
-            row = row.withField(name, F.col(value))
-        taken = rows.join(self._schedule, "key").select(row.alias("row"))
-        return taken.select("row.*").orderBy("mix_offset")
+        key = unused_name(self._rows, "_key")
+        rows = self._rows.drop("mix_pass", "mix_offset").withColumn(key, self._key)
+        uses = self._schedule.select("key", "pass", "offset").toDF(key, "mix_pass", "mix_offset")
+        taken = one_row_per(rows, key, self._text_column).join(uses, key)
+        return taken.drop(key).orderBy("mix_offset")
 
 
 def mix_sources(
@@ -87,11 +86,7 @@ def mix_sources(
     targets, budget = _targets(sized, weights, budget_share, max_passes)
     documents = sized.join(targets, "queue")
     schedule = _schedule(documents, budget, max_passes, seed, range_rows=math.isqrt(count) + 1)
-
-    row = F.struct("*")
-    tie = F.xxhash64(row.withField(f"`{text_column}`", F.lit("")).cast("string"))
-    rows = docs.select(key, tie.alias("tie"), row.alias("row"))
-    return Mix(rows, documents, materialize(schedule), id_column)
+    return Mix(docs, key, documents, materialize(schedule), id_column, text_column)
 
 
 def _targets(

@@ -17,9 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from orderflow.llm.frames import document_key, per_text, unused_name
+from orderflow.llm.frames import document_key, one_row_per, per_text, unused_name
 from orderflow.operators.graphs import connected_components
-from orderflow.operators.ranking import first_per
 from orderflow.sources.scratch import materialize, materialize_measured
 
 HASH_SEED = 42
@@ -68,9 +67,8 @@ def drop_near_duplicates(
     members = _components(_fingerprinted(docs, shingle_words, id_column, text_column), max_distance)
     key = unused_name(docs, "_key")
     keepers = members.groupBy("component").agg(F.min("key").alias(key))
-    rows = docs.select(document_key(id_column, text_column).alias(key), F.struct("*").alias("row"))
-    rest = F.col("row").withField(f"`{text_column}`", F.lit("")).cast("string")
-    return first_per(rows, [key], F.xxhash64(rest)).join(keepers, key, "semi").select("row.*")
+    rows = one_row_per(docs.withColumn(key, document_key(id_column, text_column)), key, text_column)
+    return rows.join(keepers, key, "semi").drop(key)
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:

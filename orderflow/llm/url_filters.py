@@ -10,7 +10,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.llm.frames import text_of
+from orderflow.llm.frames import columns_of, text_of
 from orderflow.sources.scratch import materialize_measured
 
 VERDICTS = ("allow", "block")
@@ -51,9 +51,8 @@ def judge_urls(
         F.max(F.when(F.col("digest") == F.col("rule_digest"), precedence)).alias("winner")
     )
     verdicts = decided.select("host", "path", "winner.rule", "winner.verdict")
-    in_order = [F.col("`{}`".format(name.replace("`", "``"))) for name in located.columns]
     return located.join(verdicts, ["host", "path"], "left").select(
-        *in_order, "rule", F.coalesce("verdict", F.lit(default)).alias("verdict")
+        *columns_of(located), "rule", F.coalesce("verdict", F.lit(default)).alias("verdict")
     )
 
 
