@@ -2,16 +2,18 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderflow.functions.times import HOUR, utc_now
+from orderflow.functions.corrections import digits_as_integer, fill_from
+from orderflow.functions.times import HOUR
 from orderflow.job import OrdersJob
 from orderflow.operators.quality import count_rows
 from orderflow.operators.trends import WATERMARK_DELAY
 from orderflow.plans.catalog import PLANS
+from orderflow.reports import REPORTS
 from orderflow.session import build_session
 from orderflow.sources.landing import landing_folder
 
@@ -23,14 +25,32 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _run(options: argparse.Namespace) -> None:
-    now = options.now or utc_now()
-    landed_at = None if options.use_file_times else now
-    inbound = landing_folder(_session(), options.inbound, landed_at, options.max_files_per_batch)
-    _job(options).run(inbound, now)
+    inbound = landing_folder(
+        _session(),
+        options.inbound,
+        options.now,
+        use_file_times=options.use_file_times,
+        max_files_per_batch=options.max_files_per_batch,
+    )
+    _job(options).run(inbound, options.now)
 
 
 def _full_refresh(options: argparse.Namespace) -> None:
-    _job(options).full_refresh(options.now or utc_now())
+    _job(options).full_refresh(options.now)
+
+
+def _release(options: argparse.Namespace) -> None:
+    _job(options).release_due_orders(options.now)
+
+
+def _reload(options: argparse.Namespace) -> None:
+    fills = [fill_from(member, misnamed) for member, misnamed in options.fill]
+    _job(options).reload_quarantine([*fills, *map(digits_as_integer, options.integer)], options.now)
+
+
+def _inspect(options: argparse.Namespace) -> None:
+    report = REPORTS[options.name]
+    _deliver(report(_session(), options.root, **_given(options, report, "instant")), options.output)
 
 
 def _sql(options: argparse.Namespace) -> None:
@@ -55,12 +75,23 @@ def _list(_: argparse.Namespace) -> None:
 
 def _report(options: argparse.Namespace) -> None:
     plan = PLANS[options.name]
-    given = {name: value for name in ("now", "root") if (value := getattr(options, name))}
-    if unwanted := sorted(given.keys() - inspect.signature(plan).parameters.keys()):
-        raise SystemExit(f"{options.name} takes no --{unwanted[0]}")
+    given = _given(options, plan, "now", "root")
     _deliver(plan(_session(), options.data_dir, **given), options.output)
 
 
+def _given(options: argparse.Namespace, function: Callable, *names: str) -> dict[str, object]:
+    """Those of the named options that were given, all of which ``function`` must take."""
+    given = {name: value for name in names if (value := getattr(options, name))}
+    if unwanted := sorted(given.keys() - inspect.signature(function).parameters.keys()):
+        raise SystemExit(f"{options.name} takes no --{unwanted[0]}")
+    return given
+
+
+def _assignment(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
@@ -73,8 +104,13 @@ def _session() -> SparkSession:
 
 
 def _job(options: argparse.Namespace) -> OrdersJob:
-    delay = options.watermark_hours * HOUR
-    return OrdersJob(_session(), options.root, options.deployment, watermark_delay=delay)
+    return OrdersJob(
+        _session(),
+        options.root,
+        options.deployment,
+        expectations=dict(options.expect),
+        watermark_delay=options.watermark_hours * HOUR,
+    )
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -89,6 +125,8 @@ def _parser() -> argparse.ArgumentParser:
         default=WATERMARK_DELAY / HOUR,
         help="how long the trends wait for late events; default: %(default)s",
     )
+    pairs = {"type": _assignment, "action": "append", "default": []}
+    job.add_argument("--expect", metavar="NAME=SQL", help="count a condition in the log", **pairs)
     query = argparse.ArgumentParser(add_help=False)
     query.add_argument("--output", help="new Parquet folder; default: show the first rows")
 
@@ -106,6 +144,21 @@ def _parser() -> argparse.ArgumentParser:
     refresh = commands.add_parser("full-refresh", parents=[job], help="rebuild all from bronze")
     refresh.set_defaults(action=_full_refresh)
 
+    release = commands.add_parser("release", parents=[job], help="load orders whose date has come")
+    release.set_defaults(action=_release)
+
+    reload = commands.add_parser("reload", parents=[job], help="correct and load rejected records")
+    reload.add_argument("--fill", metavar="MEMBER=MISNAMED", help="use a misnamed member", **pairs)
+    reload.add_argument(
+        "--integer", metavar="MEMBER", action="append", default=[], help="accept quoted digits"
+    )
+    reload.set_defaults(action=_reload)
+
+    live = commands.add_parser("inspect", parents=[root, query], help="report on the job's tables")
+    live.add_argument("name", choices=list(REPORTS))
+    live.add_argument("--instant", type=datetime.fromisoformat, help="ISO time of the order book")
+    live.set_defaults(action=_inspect)
+
     sql = commands.add_parser("sql", parents=[root, query], help="query the job's tables")
     sql.add_argument("statement", help="Spark SQL over bronze, quarantine, history, run_log, ...")
     sql.set_defaults(action=_sql)

@@ -1,7 +1,8 @@
-"""Control over when Spark evaluates an expression."""
+"""When Spark evaluates an expression, and what it can do with the result."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 
 def computed_once(value: Column) -> Column:
@@ -11,3 +12,12 @@ def computed_once(value: Column) -> Column:
     cannot do so with a generator, so a costly expression is passed through a one-row one.
     """
     return F.explode(F.array(value))
+
+
+def is_sortable(data_type: DataType) -> bool:
+    """Whether Spark can compare and sort values of a type. It cannot with maps and variants."""
+    if isinstance(data_type, StructType):
+        return all(is_sortable(field.dataType) for field in data_type)
+    if isinstance(data_type, ArrayType):
+        return is_sortable(data_type.elementType)
+    return not isinstance(data_type, MapType | VariantType)

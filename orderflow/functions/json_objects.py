@@ -18,10 +18,9 @@ def with_json_object(rows: DataFrame, text: str, name: str, data_type: str = MEM
     Spark's parser stops after the first value and ignores what follows. The text is therefore
     parsed as ``[text, hash]``: the hash is the second element only if nothing trails the object.
 
-    Sets ``spark.sql.variant.allowDuplicateKeys`` in the session, so that an object that repeats a
-    name keeps the last value instead of counting as broken.
+    An object that repeats a name keeps the last value in flows and in sessions from
+    ``build_session``. In a session without ``JSON_SETTINGS`` it counts as broken.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = F.xxhash64(text)
     wrapped = F.try_parse_json(
         F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))

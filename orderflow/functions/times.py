@@ -72,6 +72,12 @@ def day_of(time: Column | str) -> Column:
     return _column(time).cast("date")
 
 
+def month_of(time: Column | str) -> Column:
+    """The month of a time as ``YYYY-MM``, kept within the years 1 to 9999 so that it sorts."""
+    first, last = F.to_date(F.lit("0001-01-01")), F.to_date(F.lit("9999-12-31"))
+    return F.least(F.greatest(day_of(time), first), last).cast("string").substr(1, 7)
+
+
 def hour_start(time: Column | str) -> Column:
     """The start of the hour in which a time falls."""
     return day_of(time).cast("timestamp_ntz") + F.hour(time) * F.lit(HOUR)

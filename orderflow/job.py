@@ -4,11 +4,15 @@ from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from orderflow.functions.corrections import Correction
+from orderflow.functions.times import as_utc, moment, utc_now
+from orderflow.operators import recovery, rules
+from orderflow.operators.expectations import Expectations
 from orderflow.operators.history import is_current
-from orderflow.operators.rules import Rule
 from orderflow.operators.snapshot import snapshot_document, snapshot_row
 from orderflow.operators.summary import (
     event_figures,
@@ -17,13 +21,17 @@ from orderflow.operators.summary import (
     rejection_figures,
     summarize,
 )
-from orderflow.operators.trends import WATERMARK_DELAY, recent_hours
+from orderflow.operators.trends import ROLLING_SPAN, WATERMARK_DELAY, recent_hours
+from orderflow.operators.versions import OPEN_PART
 from orderflow.session import run_concurrently
 from orderflow.sources.bronze import BronzeTable
+from orderflow.sources.change_table import PART
 from orderflow.sources.landing import InboundFeed
 from orderflow.sources.location import Location
-from orderflow.sources.tables import AppendTable, StreamSource
+from orderflow.sources.streams import StreamSource
+from orderflow.sources.tables import AppendTable
 from orderflow.sources.warehouse import Warehouse
+from orderflow.streaming.flow import append_rows
 from orderflow.streaming.history import maintain_history
 from orderflow.streaming.ingest import ingest_files
 from orderflow.streaming.routing import quarantine_invalid, stage_valid
@@ -55,8 +63,12 @@ class OrdersJob:
     Each layer reads the stored output of the one before and saves its own progress, so a run that
     fails anywhere is finished by the next one without losing or doubling a row.
 
-    Orders that pass the built-in rules must also pass ``extra_rules``. The trends wait for events
-    until the newest order date is ``watermark_delay`` past the end of their period.
+    Orders that pass the built-in rules must also pass ``extra_rules``. ``expectations`` are counted
+    in the log beside the standard ones, and reject nothing. The trends wait for events until the
+    newest order date is ``watermark_delay`` past the end of their period. With ``keep_raw_lines``,
+    bronze and the quarantine have the text of every line, and not just of the irregular ones.
+
+    Wherever ``now`` is left out, the clock is read at the moment it is needed.
     """
 
     def __init__(
@@ -65,12 +77,16 @@ class OrdersJob:
         root: str,
         deployment: str = "orders",
         *,
-        extra_rules: Sequence[Rule] = (),
+        extra_rules: Sequence[rules.Rule] = (),
+        expectations: Expectations | None = None,
         watermark_delay: timedelta = WATERMARK_DELAY,
+        keep_raw_lines: bool = False,
     ):
         self._spark = spark
         self._extra_rules = extra_rules
+        self._expectations = expectations
         self._watermark_delay = watermark_delay
+        self._keep_raw_lines = keep_raw_lines
         self._root = Location(spark, root)
         self._current_generation = self._root / "_current_generation"
         self.log = RunLog(self._root / "run_log", deployment)
@@ -82,28 +98,59 @@ class OrdersJob:
         """The silver and gold tables that are in use."""
         return self._generation(self._generation_in_use())
 
-    def run(self, inbound: InboundFeed | None, now: datetime) -> None:
-        """Take the files that are new, bring every layer up to date as of ``now``, and stop.
+    def run(self, inbound: InboundFeed | StreamSource | None, now: datetime | None = None) -> None:
+        """Take what is new, bring every layer up to date as of ``now``, and stop.
 
-        Without ``inbound``, the run starts from a bronze table that something else fills.
+        ``inbound`` is a feed of files, or a stream of records that are already typed. Without it,
+        the run starts from a bronze table that something else fills.
         """
         with self.log.run():
             if inbound:
                 with self._flow("bronze"):
-                    ingest_files(inbound, self.bronze).awaitTermination()
+                    self._start_landing(inbound).awaitTermination()
             self._update(self.tables, now)
 
-    def full_refresh(self, now: datetime) -> None:
+    def full_refresh(self, now: datetime | None = None) -> None:
         """Rebuild everything downstream of bronze.
 
         Tables and checkpoints start over together in a new generation folder. Readers keep the
         former generation until the new one is complete, and the former one is left in place.
+        Every record is judged as it landed, so releases and reloads have to be repeated afterwards.
         """
         generation = max(self._root.numbered_children("generation"), default=0) + 1
         with self.log.run():
             self._update(self._generation(generation), now)
             self._current_generation.write_text(str(generation))
 
+    def release_due_orders(self, now: datetime | None = None) -> None:
+        """Load the quarantined orders whose only fault was a date that has since come.
+
+        They go through staged to every later layer. An order is released only once.
+        """
+        now = now or utc_now()
+        early = self.open_quarantine().where(F.col("rejection_reason") == rules.FUTURE_ORDER_DATE)
+        self._recover(recovery.reread(early), judged_at=now, now=now)
+
+    def reload_quarantine(
+        self, corrections: Sequence[Correction], now: datetime | None = None
+    ) -> None:
+        """Load the quarantined records that pass once corrected, each as of its own landing time.
+
+        The others stay in the quarantine. A record is loaded only once, and a version that the
+        history already has keeps its values.
+        """
+        objects = self.open_quarantine().where(F.col("rejection_reason") != rules.MALFORMED_JSON)
+        self._recover(recovery.reread(objects, corrections), judged_at=None, now=now)
+
+    def open_quarantine(self) -> DataFrame:
+        """The quarantined records that have been neither released nor reloaded."""
+        tables = self.tables
+        return recovery.outstanding(tables.quarantine.read(), tables.staged.inserted())
+
+    def current_orders(self) -> DataFrame:
+        """Each order's open version, added fields included. No closed version is read."""
+        return self.tables.history.read(only=lambda rows: rows.where(F.col(PART) == OPEN_PART))
+
     def datasets(self) -> dict[str, DataFrame]:
         """The tables meant for reading, and the run log, by name and as they stand now."""
         tables = self.tables
@@ -112,6 +159,8 @@ class OrdersJob:
         return {
             **{table.name: table.read() for table in (self.bronze, *silver, *gold)},
             "history": tables.history.read().withColumn("is_current", is_current()),
+            "current_orders": self.current_orders(),
+            "open_quarantine": self.open_quarantine(),
             "history_changes": tables.history.changes(),
             "run_log": self.log.read(),
         }
@@ -122,14 +171,27 @@ class OrdersJob:
         former = [n for n in self._root.numbered_children("generation") if n < in_use]
         return [self._generation(number).root for number in former] + self.tables.superseded()
 
-    def _update(self, tables: Warehouse, now: datetime) -> None:
+    def _start_landing(self, inbound: InboundFeed | StreamSource) -> StreamingQuery:
+        if isinstance(inbound, StreamSource):
+            return append_rows(inbound, self.bronze.checkpoint, self.bronze)
+        return ingest_files(inbound, self.bronze, self._keep_raw_lines)
+
+    def _recover(self, records: DataFrame, judged_at: datetime | None, now: datetime | None) -> None:
+        tables = self.tables
+        judged = rules.validate(self.bronze.with_added_columns(records), judged_at, self._extra_rules)
+        with self.log.run():
+            with self.log.flow({"staged": ["bronze", "quarantine"]}):
+                tables.staged.insert(rules.staged(judged))
+            self._update(tables, now)
+
+    def _update(self, tables: Warehouse, now: datetime | None) -> None:
         bronze = self.bronze.stream()
         run_concurrently(
             self._spark,
             lambda: self._update_quarantine(bronze, tables),
             lambda: self._update_history(bronze, tables),
         )
-        self._update_gold(tables, now)
+        self._update_gold(tables, as_utc(now or utc_now()))
         with self._flow("snapshot"):
             gold = (tables.summary, tables.top_items, tables.hourly_24h, tables.daily)
             row = snapshot_row(*[table.read() for table in gold])
@@ -143,9 +205,13 @@ class OrdersJob:
 
     def _update_history(self, bronze: StreamSource, tables: Warehouse) -> None:
         with self._flow("staged"):
-            checkpoint = tables.checkpoint("staged")
             stage_valid(
-                bronze, checkpoint, tables.staged, self._extra_rules, self.log.checked
+                bronze,
+                tables.checkpoint("staged"),
+                tables.staged,
+                self._extra_rules,
+                self.log.checked,
+                self._expectations,
             ).awaitTermination()
         with self._flow("history", "events"):
             maintain_history(
@@ -155,42 +221,51 @@ class OrdersJob:
     def _update_gold(self, tables: Warehouse, now: datetime) -> None:
         events = tables.events.stream()
 
-        def start(trend: AppendTable, grain: str) -> StreamingQuery:
-            checkpoint = tables.checkpoint(trend.name)
-            return append_closed_periods(events, checkpoint, trend, grain, self._watermark_delay)
-
-        # Starting a trend briefly changes the session's settings, so nothing else runs meanwhile.
-        hourly = start(tables.hourly, "hour")
-        try:
-            daily = start(tables.daily, "day")
-            run_concurrently(
-                self._spark,
-                lambda: self._finish_hourly_trend(hourly, tables, now),
-                lambda: self._finish_trend("daily", daily),
-                lambda: self._refresh_headlines(tables, now),
-            )
-        finally:
-            hourly.stop()
+        def update_trend(trend: AppendTable, grain: str) -> None:
+            with self._flow(trend.name):
+                checkpoint, delay = tables.checkpoint(trend.name), self._watermark_delay
+                query = append_closed_periods(events, checkpoint, trend, grain, delay)
+                query.awaitTermination()
+                if late := periods_with_late_events(query):
+                    message = f"closed periods whose late events were dropped: {late}"
+                    self.log.warn(trend.name, message)
 
-    def _finish_trend(self, dataset: str, query: StreamingQuery) -> None:
-        with self._flow(dataset):
-            query.awaitTermination()
-            if late := periods_with_late_events(query):
-                self.log.warn(dataset, f"closed periods whose late events were dropped: {late}")
+        def update_hourly_trends() -> None:
+            update_trend(tables.hourly, "hour")
+            with self._flow("hourly_24h"):
+                tables.hourly_24h.write(recent_hours(tables.hourly.read(), now))
 
-    def _finish_hourly_trend(self, query: StreamingQuery, tables: Warehouse, now: datetime) -> None:
-        self._finish_trend("hourly", query)
-        with self._flow("hourly_24h"):
-            tables.hourly_24h.write(recent_hours(tables.hourly.read(), now))
+        run_concurrently(
+            self._spark,
+            update_hourly_trends,
+            lambda: update_trend(tables.daily, "day"),
+            lambda: self._refresh_headlines(tables, now),
+        )
 
     def _refresh_headlines(self, tables: Warehouse, now: datetime) -> None:
+        """The totals keep landing times for the rolling span only; older ones share a null time."""
+
+        def if_recent(time: str) -> dict[str, Column]:
+            return {time: F.when(F.col(time) >= moment(now - ROLLING_SPAN), F.col(time))}
+
+        latest_clock = tables.root / "_latest_clock"
+        has_gone_back = latest_clock.exists() and now.isoformat() < latest_clock.read_text()
+        if not has_gone_back:
+            latest_clock.write_text(now.isoformat())
         with self._flow("event_totals", "rejection_totals", "history_totals"):
             events, rejections, versions = run_concurrently(
                 self._spark,
-                lambda: tables.event_totals.catch_up(tables.events, event_figures),
-                lambda: tables.rejection_totals.catch_up(tables.quarantine, rejection_figures),
+                lambda: tables.event_totals.catch_up(
+                    tables.events, event_figures, **if_recent("event_ts")
+                ),
+                lambda: tables.rejection_totals.catch_up(
+                    tables.quarantine, rejection_figures, **if_recent("rejected_at")
+                ),
                 lambda: tables.history_totals.catch_up(tables.history, history_figures),
             )
+        if has_gone_back:
+            events = event_figures(tables.events.read())
+            rejections = rejection_figures(tables.quarantine.read())
         with self._flow("summary", "top_items"):
             current = versions.where("is_current").withColumnRenamed("versions", "order_count")
             run_concurrently(
@@ -207,4 +282,5 @@ class OrdersJob:
         return int(pointer.read_text()) if pointer.exists() else 0
 
     def _generation(self, number: int) -> Warehouse:
-        return Warehouse(self._root / f"generation={number}", self.log.wrote)
+        folder = self._root / f"generation={number}"
+        return Warehouse(folder, self.log.wrote, self.bronze.added_columns)

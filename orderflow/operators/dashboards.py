@@ -19,13 +19,13 @@ STALE, STALE_LIMIT = "Stale", timedelta(minutes=120)
 UNKNOWN = "Unknown"
 NO_DATA = "No data yet"
 
-# Decimals are read at the precision shown, so they are rounded once, from the digits as written.
+# Amounts and rates are read as text, so they are rounded once, from the digits as written.
 _DOCUMENT_MEMBERS = {
     "generated_at": "string",
     "summary": """struct<
         order_count_cumulative: bigint, order_count_rolling_24h: bigint,
-        total_amount_cumulative: decimal(38, 3), avg_order_value_cumulative: decimal(38, 2),
-        rejection_rate_cumulative: decimal(30, 3)>""",
+        total_amount_cumulative: string, avg_order_value_cumulative: string,
+        rejection_rate_cumulative: string>""",
     "top_items": "array<struct<item_name: string, order_count: bigint, total_quantity: bigint>>",
     "hourly_volume_24h": "array<struct<hour: string, count: bigint>>",
     "daily_volume_all_time": "array<struct<date: string, count: bigint>>",
@@ -39,19 +39,21 @@ def tiles(snapshots: DataFrame) -> DataFrame:
     def figure(name: str) -> Column:
         return F.coalesce(F.col("doc.summary")[name], F.lit(0))
 
+    def decimal(name: str, places: int) -> Column:
+        return _with_places(F.col("doc.summary")[name], places)
+
     def text(*parts: Column | str) -> Column:
         return F.concat(*[F.lit(part).cast("string") for part in parts])
 
     leader = F.get("doc.top_items", 0)
     leader_name = F.coalesce(leader["item_name"], F.lit("\N{EM DASH}"))
-    percent = (figure("rejection_rate_cumulative") * 100).cast("decimal(38, 1)")
     values = {
         "Total Orders": text(figure("order_count_cumulative")),
         "Orders (24h)": text(figure("order_count_rolling_24h")),
-        "Total Amount": text("$", _with_commas(figure("total_amount_cumulative"))),
-        "Avg Order Value": text("$", figure("avg_order_value_cumulative")),
+        "Total Amount": text("$", _with_commas(decimal("total_amount_cumulative", 3))),
+        "Avg Order Value": text("$", decimal("avg_order_value_cumulative", 2)),
         "Most Popular Item": text(leader_name, " (", F.coalesce(_score(leader), F.lit(0)), ")"),
-        "Rejection Rate": text(percent, "%"),
+        "Rejection Rate": text(_times_100(decimal("rejection_rate_cumulative", 3)), "%"),
     }
     rows = [
         _point(F.lit(position), F.lit(label), value)
@@ -209,5 +211,25 @@ def _score(item: Column) -> Column:
     return F.coalesce(item["order_count"], item["total_quantity"])
 
 
+def _with_places(written: Column, places: int) -> Column:
+    """A number's text with so many decimals, however large it is. Anything else counts as 0."""
+    zeros = F.lit("." + "0" * places)
+    # A number that overflows a decimal has fewer places than are asked for, so it is only padded.
+    whole = F.concat(written, zeros)
+    fractional = F.regexp_extract(F.concat(written, F.lit("00")), rf"^-?\d+\.\d{{{places}}}", 0)
+    as_double = written.try_cast("double")
+    return F.coalesce(
+        written.try_cast(f"decimal(38, {places})").cast("string"),
+        F.when(written.rlike(r"^-?\d+$"), whole).when(written.rlike(r"^-?\d+\.\d+$"), fractional),
+        F.when(as_double.isNotNull(), F.format_string(f"%.{places}f", as_double)),
+        F.concat(F.lit("0"), zeros),
+    )
+
+
 def _with_commas(number: Column) -> Column:
-    return F.call_function("format_number", number, F.lit("#,##0.###"))
+    """Text with a decimal point, with its thousands set off and trailing zeros dropped."""
+    return F.regexp_replace(F.regexp_replace(number, r"\B(?=(\d{3})+\.)", ","), r"\.?0+$", "")
+
+
+def _times_100(number: Column) -> Column:
+    return F.regexp_replace(F.regexp_replace(number, r"\.(\d\d)", "$1."), r"^(-?)0+(?=\d)", "$1")

@@ -4,7 +4,7 @@ Unlike a rule, an expectation is judged on every row whatever the others say, an
 when the answer is unknown, as with a SQL check constraint.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -15,51 +15,61 @@ from orderflow.functions.times import parse_iso
 #: A list of ``{"name", "passed", "failed"}``, one entry per expectation.
 ExpectationCounts = list[dict[str, str | int]]
 
+#: Conditions on a bronze row, as columns or SQL, by name.
+Expectations = Mapping[str, Column | str]
 
-def failures() -> dict[str, Column]:
-    """Each expectation's name and the condition under which a bronze row fails it."""
+
+def standard_expectations() -> dict[str, Column]:
+    """The four expectations that every job counts."""
     texts = [F.nullif(name, F.lit("")) for name in ("order_id", "customer_id", "item_name")]
     others = [F.col(name) for name in ("quantity", "unit_price", "order_date")]
     return {
-        "valid_required_fields": F.greatest(*[value.isNull() for value in texts + others]),
-        "valid_quantity": F.col("quantity") <= 0,
-        "valid_amount": amount() <= 0,
-        "valid_order_date": parse_iso("order_date") > F.col("_ingest_ts"),
+        "valid_required_fields": F.least(*[value.isNotNull() for value in texts + others]),
+        "valid_quantity": F.col("quantity") > 0,
+        "valid_amount": amount() > 0,
+        "valid_order_date": parse_iso("order_date") <= F.col("_ingest_ts"),
     }
 
 
-def count_expectations(bronze: DataFrame, *by: str) -> DataFrame:
+def with_standard(own: Expectations | None) -> Expectations:
+    """The standard expectations, followed by the caller's own."""
+    standard = standard_expectations()
+    if taken := sorted(standard.keys() & (own or {}).keys()):
+        raise ValueError(f"{taken[0]} is the name of a standard expectation")
+    return {**standard, **(own or {})}
+
+
+def count_expectations(
+    bronze: DataFrame, *by: str, expectations: Expectations | None = None
+) -> DataFrame:
     """``passed_records`` and ``failed_records`` per ``expectation`` and group, in one pass."""
-    totals = bronze.groupBy(*by).agg(*_counters())
-    return totals.unpivot([*by, "rows"], list(failures()), "expectation", "failed_records").select(
-        *by,
-        "expectation",
-        (F.col("rows") - F.col("failed_records")).alias("passed_records"),
-        "failed_records",
-    )
+    expectations = standard_expectations() if expectations is None else expectations
+    totals = bronze.groupBy(*by).agg(_counts(expectations).alias("counts"))
+    names = ["expectation", "passed_records", "failed_records"]
+    return totals.select(*by, F.inline("counts").alias(*names))
 
 
-def observe_expectations(bronze: DataFrame) -> tuple[DataFrame, Callable[[], ExpectationCounts]]:
+def observe_expectations(
+    bronze: DataFrame, expectations: Expectations
+) -> tuple[DataFrame, Callable[[], ExpectationCounts]]:
     """The same rows, and a function that gives their counts once an action has run over them."""
     observation = Observation()
-
-    def counts() -> ExpectationCounts:
-        failed = dict(observation.get)
-        rows = failed.pop("rows")
-        return [{"name": name, "passed": rows - n, "failed": n} for name, n in failed.items()]
-
-    return bronze.observe(observation, *_counters()), counts
+    observed = bronze.observe(observation, _counts(expectations).alias("counts"))
+    return observed, lambda: [count.asDict() for count in observation.get["counts"]]
 
 
 def compare_with_rules(validated: DataFrame) -> DataFrame:
     """Rows per pair of rule outcome and set of failed expectations."""
-    failed_names = [F.when(fails, name) for name, fails in sorted(failures().items())]
+    failed_names = [F.when(~holds, name) for name, holds in sorted(standard_expectations().items())]
     return validated.groupBy(
         F.coalesce("rejection_reason", F.lit("valid")).alias("outcome"),
         F.concat_ws(",", *failed_names).alias("failed_expectations"),
     ).agg(F.count("*").alias("row_count"))
 
 
-def _counters() -> list[Column]:
-    failed = [F.count_if(fails).alias(name) for name, fails in failures().items()]
-    return [F.count("*").alias("rows"), *failed]
+def _counts(expectations: Expectations) -> Column:
+    counts = []
+    for name, holds in expectations.items():
+        failed = F.count_if(~(F.expr(holds) if isinstance(holds, str) else holds))
+        counts.append(F.struct(F.lit(name), F.count("*") - failed, failed))
+    return F.array(*counts).cast("array<struct<name: string, passed: bigint, failed: bigint>>")

@@ -1,12 +1,15 @@
 """The type 2 history: one row per version, in force from ``start_at`` until ``end_at``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.functions.row_changes import INSERT, changes_between
+from orderflow.functions.evaluation import is_sortable
+from orderflow.functions.row_changes import changes_between
 from orderflow.operators.timeline import Timeline, count_before, following, overall, previous
-from orderflow.operators.versions import PRECEDENCE, mark_events, order_timeline
-from orderflow.schemas import PROVENANCE_FIELDS, VALUE_FIELDS
+from orderflow.operators.versions import ORDERS, Versioning, mark_events
+from orderflow.schemas import VALUE_FIELDS
 
 VERSION_COLUMNS = ("order_id", "start_at", "end_at", *VALUE_FIELDS)
 
@@ -17,73 +20,75 @@ def is_current() -> Column:
 
 
 def build_history(versions: Timeline) -> DataFrame:
-    """The whole history, with each version's number within its order and the current flag."""
-    return versions.scan(end_at=following("created_time"), earlier=count_before()).rows.select(
-        "order_id",
-        F.col("created_time").alias("start_at"),
+    """The whole history, with each version's number under its key and the current flag."""
+    (time,) = versions.sequence
+    return versions.scan(end_at=following(time), _earlier=count_before()).rows.select(
+        *versions.keys,
+        F.col(time).alias("start_at"),
         "end_at",
-        (F.col("earlier") + 1).alias("version_no"),
+        (F.col("_earlier") + 1).alias("version_no"),
         is_current().alias("is_current"),
-        *VALUE_FIELDS,
-        *PROVENANCE_FIELDS,
+        *versions.rows.drop(*versions.keys, time).columns,
     )
 
 
-def collapse_history(versions: Timeline) -> DataFrame:
+def collapse_history(versions: Timeline, tracked: Sequence[str] = VALUE_FIELDS) -> DataFrame:
     """The history with one row per stretch of equal values: a resend extends its row in place."""
+    (time,) = versions.sequence
     stretches = (
         mark_events(
             versions,
-            earlier=count_before(),
-            prior_time=previous("created_time"),
-            order_size=overall(F.sum, F.lit(1)),
-            final_time=overall(F.max, "created_time"),
+            tracked,
+            _earlier=count_before(),
+            _prior_time=previous(time),
+            _size=overall(F.sum, F.lit(1)),
+            _final_time=overall(F.max, time),
         )
         .transform(lambda rows: rows.where("is_event"))
-        .scan(next=following(F.struct("created_time", "prior_time", "earlier")))
+        .scan(_next=following(F.struct(time, "_prior_time", "_earlier")))
     )
     return stretches.rows.select(
-        "order_id",
-        F.col("created_time").alias("start_at"),
-        F.col("next.created_time").alias("end_at"),
-        F.coalesce("next.prior_time", "final_time").alias("last_created_time"),
-        (F.coalesce("next.earlier", "order_size") - F.col("earlier")).alias("version_count"),
-        *VALUE_FIELDS,
+        *versions.keys,
+        F.col(time).alias("start_at"),
+        F.col("_next")[time].alias("end_at"),
+        F.coalesce("_next._prior_time", "_final_time").alias(f"last_{time}"),
+        (F.coalesce("_next._earlier", "_size") - F.col("_earlier")).alias("version_count"),
+        *tracked,
     )
 
 
 def merge_versions(
-    history: DataFrame, staged: DataFrame, probe: DataFrame | None = None
+    history: DataFrame,
+    staged: DataFrame,
+    versioning: Versioning = ORDERS,
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """``history`` with the new versions among ``staged`` put in their places, however late.
 
     A version that is already stored is ignored, so merging the same rows again changes nothing.
-    Orders that gain a version have all their end times set anew; others stay as stored.
+    Keys that gain a version have all their end times set anew; others stay as stored.
 
-    Besides the history's columns, rows have ``is_new`` and ``stored_end_at``, and new ones have
+    Besides the columns of both, rows have ``is_new`` and ``stored_end_at``, and new ones have
     ``is_event``, judged against the merged history. ``probe`` is as for ``Timeline.split``.
     """
     stored = history.withColumnRenamed("end_at", "stored_end_at").withColumn("is_new", F.lit(False))
-    arriving = staged.withColumnRenamed("created_time", "start_at").withColumn(
-        "is_new", F.lit(True)
-    )
-    both = stored.unionByName(arriving, allowMissingColumns=True)
-    # With every column in the order, even a retried task picks the same one of two equal records.
-    precedence = ["is_new", *PRECEDENCE]
-    precedence += both.drop("order_id", "start_at", *precedence).columns
+    arriving = staged.withColumnRenamed(versioning.sequence, "start_at")
+    both = stored.unionByName(arriving.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
+    # With every sortable column in the order, such as an order's file and then its line, even a
+    # retried task picks the same one of two equal records.
+    precedence = ["is_new", *versioning.precedence]
+    rest = both.drop(*versioning.keys, "start_at", *precedence).schema
+    precedence += [field.name for field in rest if is_sortable(field.dataType)]
     merged = mark_events(
-        order_timeline(both, "start_at", probe).keep_first(*precedence),
-        next_start=following("start_at"),
-        order_grew=overall(F.max, "is_new"),
+        versioning.timeline(both, "start_at", probe).keep_first(*map(F.expr, precedence)),
+        versioning.tracked,
+        _next_start=following("start_at"),
+        _has_grown=overall(F.max, "is_new"),
     )
+    end_at = F.when(F.col("_has_grown"), F.col("_next_start")).otherwise(F.col("stored_end_at"))
     return merged.rows.withColumns(
-        {
-            "end_at": F.when(F.col("order_grew"), F.col("next_start")).otherwise(
-                F.col("stored_end_at")
-            ),
-            "is_event": F.when(F.col("is_new"), F.col("is_event")),
-        }
-    ).drop("prior_values", "next_start", "order_grew")
+        {"end_at": end_at, "is_event": F.when(F.col("is_new"), F.col("is_event"))}
+    ).drop("prior_values", "_next_start", "_has_grown")
 
 
 def merge_changes(merged: DataFrame) -> DataFrame:
@@ -93,27 +98,7 @@ def merge_changes(merged: DataFrame) -> DataFrame:
     return merged.select(*unchanging, changes_between(old, F.struct("end_at")))
 
 
-def merge_outcomes(staged: DataFrame, changes: DataFrame) -> DataFrame:
-    """Each version among ``staged`` with what the merge that made ``changes`` did with it.
-
-    The ``outcome`` is "duplicate" if it was stored already, else "current" or "superseded".
-    """
-    inserted = changes.where(F.col("change_type") == INSERT).select(
-        "order_id",
-        F.col("start_at").alias("created_time"),
-        F.when(is_current(), "current").otherwise("superseded").alias("outcome"),
-    )
-    version = ["order_id", "created_time"]
-    return (
-        staged.groupBy(*version)
-        .agg(F.min(F.struct(*PRECEDENCE)).alias("first"))
-        .join(inserted, version, "left")
-        .select(*version, *[f"first.{name}" for name in VALUE_FIELDS], "outcome")
-        .fillna({"outcome": "duplicate"})
-    )
-
-
-def integrity_faults(history: DataFrame) -> DataFrame:
+def integrity_faults(history: DataFrame, versioning: Versioning = ORDERS) -> DataFrame:
     """Rows whose ``end_at`` is not their successor's start, with the end that would mend each."""
     end_at, expected = F.col("end_at"), F.col("expected_end_at")
     fault = (
@@ -122,15 +107,16 @@ def integrity_faults(history: DataFrame) -> DataFrame:
         .when(end_at < expected, "gap")
         .otherwise("overlap")
     )
-    intervals = order_timeline(history.select("order_id", "start_at", "end_at"), "start_at")
+    intervals = history.select(*versioning.keys, "start_at", "end_at")
     return (
-        intervals.scan(expected_end_at=following("start_at"))
+        versioning.timeline(intervals, "start_at")
+        .scan(expected_end_at=following("start_at"))
         .rows.where(~end_at.eqNullSafe(expected))
         .withColumn("fault", fault)
     )
 
 
-def mend_intervals(history: DataFrame) -> DataFrame:
+def mend_intervals(history: DataFrame, versioning: Versioning = ORDERS) -> DataFrame:
     """The same rows, each ending where its successor starts, so that no fault is left."""
-    mended = order_timeline(history.drop("end_at"), "start_at").scan(end_at=following("start_at"))
-    return mended.rows.select(*history.columns)
+    starts = versioning.timeline(history.drop("end_at"), "start_at")
+    return starts.scan(end_at=following("start_at")).rows.select(*history.columns)

@@ -1,27 +1,69 @@
 """Narrowing a large table down to the keys of a batch, without shuffling the table."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 #: The filter has at most this many rows of three 8-byte values, however large the batch is.
 FILTER_WORDS = 2**21
 
+#: How many of a batch's rows are fetched to name their keys in a filter.
+NAMED_ROWS = 200
+
 # Where in a key's 64-bit hash its three bit numbers begin. The low bits choose the word.
 _BIT_NUMBER_OFFSETS = (40, 48, 56)
 
 
+@dataclass(frozen=True)
+class Reach:
+    """Which stored rows a batch can touch, in plain comparisons that Spark pushes down to Parquet.
+
+    ``named`` holds for the keys of the batch's earliest rows. Those of all its other rows start at
+    ``rest_from`` or later, which is None if there are no others.
+    """
+
+    earliest: Column
+    named: Column
+    rest_from: Column | None
+
+    @classmethod
+    def of(cls, batch: DataFrame, key: str, time: str, named_rows: int = NAMED_ROWS) -> "Reach":
+        """Look at the batch's first rows by ``time``, with one small job."""
+        key_type, time_type = (field.dataType for field in batch.select(key, time).schema)
+        # Times travel as text, since Python would move them into its own zone.
+        first = batch.orderBy(time).select(key, F.col(time).cast("string")).take(named_rows + 1)
+        times = [row[1] for row in first] or [None]
+        can_name = isinstance(key_type, StringType | IntegralType)
+        return cls(
+            F.lit(times[0]).cast(time_type),
+            F.col(key).isin(sorted({row[0] for row in first})) if can_name else F.lit(True),
+            F.lit(times[-1]).cast(time_type) if len(first) > named_rows else None,
+        )
+
+    def covers(self, row_end: Column) -> Column:
+        """Whether a stored row that ends then, or is open, may be touched.
+
+        So a small batch skips the row groups of other keys, and a few very late rows in a large one
+        do not make it read all that has ended since.
+        """
+        is_recent = row_end.isNull() | (row_end >= self.earliest)
+        if self.rest_from is None:
+            return self.named & is_recent
+        return (self.named & is_recent) | row_end.isNull() | (row_end >= self.rest_from)
+
+
 def sharing_keys_with(
     batch: DataFrame,
-    key: str,
-    *,
+    *keys: str,
     batch_time: Column | None = None,
     row_end: Column | None = None,
     words: int = FILTER_WORDS,
 ) -> Callable[[DataFrame], DataFrame]:
-    """A filter that keeps all rows whose ``key`` occurs in ``batch``, and those of a few others.
+    """A filter that keeps all rows whose ``keys`` occur in ``batch``, and those of a few others.
 
     The keys themselves grow with the batch and cannot be broadcast. A blocked Bloom filter over
     them can: each key sets three bits in one of ``words`` 64-bit words. A batch of 1 million keys
@@ -30,7 +72,7 @@ def sharing_keys_with(
     Given the timestamps ``batch_time`` and ``row_end``, it also drops most rows that ended by the
     earliest time of their key in the batch. A row whose end is null has not ended.
     """
-    key_hash = F.xxhash64(key)
+    key_hash = F.xxhash64(*keys)
     word = F.pmod(key_hash, words)
     bits = reduce(
         lambda left, right: left.bitwiseOR(right),

@@ -1,10 +1,13 @@
 """From raw JSON lines to typed bronze rows, and reports on the raw files."""
 
+import math
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderflow.functions.corrections import Correction
 from orderflow.functions.json_objects import JSON_KINDS, json_kind, with_json_object
 from orderflow.functions.times import seconds_between
 from orderflow.operators.timeline import Timeline, count_before, overall
@@ -15,25 +18,46 @@ from orderflow.sources.scratch import materialize
 _ACCEPTED_KINDS = {"string": ["string"], "bigint": ["integer"], "double": ["integer", "decimal"]}
 
 
-def parse_records(lines: DataFrame) -> DataFrame:
-    """One bronze row per line, with the ``line`` itself. Nothing is validated or dropped.
+def parse_records(
+    lines: DataFrame, corrections: Sequence[Correction] = (), keep: Sequence[str] = ()
+) -> DataFrame:
+    """One bronze row per line, with the ``line`` and the columns to ``keep``. Nothing is validated.
 
     Each value is typed on its own, so one producer's ``2.0`` cannot turn its neighbours'
     quantities into decimals. A field whose member has another JSON type is null and is listed in
     ``_mistyped``. Further members that have a value are in the map ``_other_fields``.
     ``_raw_line`` keeps the text of every line that the order fields do not describe in full.
+    ``corrections`` are applied, in order, to each object's members before they are typed.
     """
+    objects = with_json_object(lines, "line", "_members")
+    for correct in corrections:
+        objects = objects.withColumn("_members", correct(F.col("_members")))
     kinds, fields = _typing_columns()
     is_irregular = F.col("is_malformed") | (F.size("_mistyped") > 0) | F.col("_has_other_members")
     return (
-        with_json_object(lines, "line", "_members")
-        .withColumns(kinds)
-        .select(*fields)
+        objects.withColumns(kinds)
+        .select(*fields, *keep)
         .withColumn("_raw_line", F.when(is_irregular, F.col("line")))
         .drop("_has_other_members")
     )
 
 
+def new_field_names(lines: DataFrame, known: Sequence[str]) -> list[str]:
+    """The members that have a value somewhere and are neither order fields nor ``known``, sorted.
+
+    Lines are skimmed for their names, and only those with an unknown one are really parsed.
+    """
+    unknown = F.array_except(F.json_object_keys("line"), F.lit([*ORDER_FIELDS, *known]))
+    members = with_json_object(lines.where(F.size(unknown) > 0), "line", "members")
+    names = (
+        members.select(F.explode("members").alias("name", "value"))
+        .where(~F.col("name").isin(*ORDER_FIELDS, *known) & ~F.is_variant_null("value"))
+        .select("name")
+        .distinct()
+    )
+    return sorted(row.name for row in names.collect())
+
+
 @cache
 def _typing_columns() -> tuple[dict[str, Column], list[Column]]:
     """Each field's JSON kind, and the columns derived from them. Built once, used by each batch."""
@@ -44,7 +68,10 @@ def _typing_columns() -> tuple[dict[str, Column], list[Column]]:
         kind = F.col(f"_{name}_kind")
         fits = kind.isin(_ACCEPTED_KINDS[data_type])
         is_empty = (kind == "null") | (members[name].cast("string") == "")
-        values.append(F.when(fits, members[name].cast(data_type)).alias(name))
+        value = members[name].cast(data_type)
+        if data_type == "double":
+            value = _kept_positive(value, name)
+        values.append(F.when(fits, value).alias(name))
         mistyped.append(F.when(~fits & ~is_empty, name))
 
     has_others = F.size(members) > sum(F.col(kind).isNotNull().cast("int") for kind in kinds)
@@ -64,6 +91,14 @@ def _typing_columns() -> tuple[dict[str, Column], list[Column]]:
     ]
 
 
+def _kept_positive(number: Column, member: str) -> Column:
+    """A positive number too small for a double, such as ``1e-999``, as the least positive one."""
+    without_exponents = F.regexp_replace("line", r"(?<=\d)[eE]-\d+", "")
+    digits = F.get_json_object(without_exponents, f"$.{member}").try_cast("double")
+    is_rounded_off = (number == 0) & (digits > 0)
+    return F.when(is_rounded_off, math.ulp(0.0)).otherwise(number)
+
+
 def infer_schema(lines: DataFrame) -> DataFrame:
     """Per top-level member: its count of each JSON kind, the type that fits all, its first day."""
     members = with_json_object(lines, "line", "members").select(

@@ -9,6 +9,7 @@ from functools import lru_cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
 from orderflow.functions.evaluation import computed_once
 from orderflow.functions.times import format_iso, moment, parse_iso
@@ -17,6 +18,7 @@ from orderflow.schemas import LANDED_ORDERS, ORDER_FIELDS, PROVENANCE_FIELDS
 #: The fields that an order cannot do without.
 REQUIRED_FIELDS = ("order_id", "customer_id", "item_name", "quantity", "unit_price", "order_date")
 
+MALFORMED_JSON = "malformed_json"
 FUTURE_ORDER_DATE = "future_order_date"
 
 # The columns in which ``validate`` keeps ``order_date`` and ``created_time`` as timestamps.
@@ -40,7 +42,8 @@ def order_rules(now: Column, from_json: bool) -> list[Rule]:
     """The built-in rules in the order in which they are tried.
 
     Rows that came ``from_json`` know which members had the wrong type. For them a quantity of
-    ``"2"`` or ``2.0`` is an invalid quantity, where a typed table can only show a missing one.
+    ``"2"`` or ``2.0`` is an invalid quantity, where a typed table can only show a missing one. JSON
+    has no infinity either, so their price counts however large it is.
     """
 
     def is_missing(name: str) -> Column:
@@ -51,13 +54,14 @@ def order_rules(now: Column, from_json: bool) -> list[Rule]:
         return F.col(name).isNull()
 
     price, ordered_at = F.col("unit_price"), F.col(_ORDERED_AT)
+    is_number = (price < math.inf) | (F.isnotnull("_mistyped") if from_json else False)
     # Unreadable dates are compared as text, so a word such as "pending" counts as future too.
     is_future = F.coalesce(ordered_at > now, F.col("order_date") > format_iso(now))
     return [
-        *([Rule("malformed_json", F.col("is_malformed"))] if from_json else []),
+        *([Rule(MALFORMED_JSON, F.col("is_malformed"))] if from_json else []),
         Rule("missing_required_field", reduce(operator.or_, map(is_missing, REQUIRED_FIELDS))),
         Rule("invalid_quantity", _fails(F.col("quantity") > 0)),
-        Rule("invalid_amount", _fails((price > 0) & (price < math.inf))),
+        Rule("invalid_amount", _fails((price > 0) & is_number)),
         Rule(FUTURE_ORDER_DATE, is_future),
         Rule("invalid_order_date", ordered_at.isNull()),
         Rule("missing_sequence", F.col(_CREATED_AT).isNull()),
@@ -94,17 +98,17 @@ def _validation_columns(now: datetime | None, from_json: bool) -> tuple[dict[str
     return times, first_broken(order_rules(clock, from_json))
 
 
-def without_extra_fields(validated: DataFrame) -> DataFrame:
-    """Just the order, its provenance and its verdict, which is all that ``staged`` needs."""
-    return validated.select(*ORDER_FIELDS, *PROVENANCE_FIELDS, _ORDERED_AT, "rejection_reason")
-
-
 def staged(validated: DataFrame) -> DataFrame:
-    """The valid rows, with ``order_date`` as a timestamp."""
+    """The valid rows, with ``order_date`` as a timestamp, and any line number and added fields."""
+    carried = [
+        field.name
+        for field in validated.schema
+        if field.name in ("line_no", "_recovered_from") or isinstance(field.dataType, VariantType)
+    ]
     return (
         validated.where("rejection_reason IS NULL")
         .withColumn("order_date", F.col(_ORDERED_AT))
-        .select(*ORDER_FIELDS, *PROVENANCE_FIELDS)
+        .select(*ORDER_FIELDS, *PROVENANCE_FIELDS, *carried)
     )
 
 
@@ -140,17 +144,11 @@ def restore_quarantined(quarantine: DataFrame) -> DataFrame:
 
 def restore_staged(staged_rows: DataFrame) -> DataFrame:
     """Staged rows as they were landed, with a null reason."""
-    return staged_rows.withColumns(
+    return staged_rows.select(*ORDER_FIELDS, *PROVENANCE_FIELDS).withColumns(
         {"order_date": format_iso("order_date"), "rejection_reason": F.lit(None).cast("string")}
     )
 
 
-def release_due_orders(quarantine: DataFrame, now: datetime) -> DataFrame:
-    """As staged rows, the quarantined orders whose only fault was a date that has since come."""
-    early = restore_quarantined(quarantine.where(F.col("rejection_reason") == FUTURE_ORDER_DATE))
-    return staged(validate(early, now))
-
-
 def _fails(test: Column) -> Column:
     """True unless the test holds: a null fails."""
     return ~test.eqNullSafe(True)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from orderflow.operators.ranking import first_per
-from orderflow.sources.scratch import materialize, materialize_measured
+from orderflow.sources.scratch import materialize, materialize_measured, shared_folder
 
 #: Session setting: about how many rows a key needs, at the least, to be hot.
 HOT_KEY_ROWS = "spark.orderflow.hotKeyRows"
@@ -169,6 +169,9 @@ class Timeline:
         it, slices of even size are found by range partitioning, which costs more. ``probe`` is a
         frame with the same keys that is cheaper to read than ``rows``.
         """
+        if slice_by is None:
+            # Range slices are stored. Fail now if they could not be, not on the day a key gets hot.
+            shared_folder(rows.sparkSession)
         hot_keys = find_hot_keys(rows if probe is None else probe, keys)
         if not hot_keys:
             return cls(keys, sequence, slice_by, rows, None)
@@ -199,7 +202,7 @@ class Timeline:
         """Aggregate the rows that share a key and a place in the sequence."""
         return self._reduce(lambda rows: rows.groupBy(*self.keys, *self.sequence).agg(*aggregates))
 
-    def keep_first(self, *precedence: str) -> Timeline:
+    def keep_first(self, *precedence: Column | str) -> Timeline:
         """Of rows that share a key and a place in the sequence, keep the least by precedence."""
         return self._reduce(lambda rows: first_per(rows, [*self.keys, *self.sequence], *precedence))
 

@@ -5,11 +5,14 @@ Every record restates its whole order. A *version* is the one valid record that
 from the version right before it: a plain resend is none, a return to earlier values is one.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.functions.measures import amount, order_values
-from orderflow.functions.times import iso_hour
+from orderflow.functions.measures import amount
+from orderflow.functions.times import from_instant, iso_hour, month_of
 from orderflow.operators.ranking import first_per
 from orderflow.operators.rules import valid_orders
 from orderflow.operators.timeline import Measure, Timeline, previous
@@ -18,10 +21,50 @@ from orderflow.schemas import VALUE_FIELDS
 #: Among rival records for one version, the first to land wins; the values settle ties.
 PRECEDENCE = ("_ingest_ts", *VALUE_FIELDS)
 
+#: The ``sequence_type`` of ``YYYY-MM-DDTHH:MM:SSZ`` strings.
+ISO_TEXT = "iso_text"
+
+#: The partition of a history's open rows. Its name sorts after that of every period.
+OPEN_PART = "open"
+
+
+@dataclass(frozen=True)
+class Versioning:
+    """How the rows of a table make up versions. ``ORDERS`` is the instance for orders."""
+
+    keys: Sequence[str]
+    #: The column that puts a key's rows in order, and its Spark type or ``ISO_TEXT``.
+    sequence: str
+    sequence_type: str
+    #: Columns or SQL expressions. A version that alters any of them is a change.
+    tracked: Sequence[str]
+    #: Columns or SQL expressions. Of rival rows for one version, the least by these counts.
+    precedence: Sequence[str] = ()
+
+    def timeline(self, rows: DataFrame, time: str, probe: DataFrame | None = None) -> Timeline:
+        """Rows by key and ``time``. An hour's slice of ISO times has 3,600 versions at most."""
+        slice_by = iso_hour(time) if self.sequence_type == ISO_TEXT else None
+        return Timeline.split(rows, self.keys, [time], slice_by=slice_by, probe=probe)
+
+    def period_of(self, time: Column) -> Column:
+        """The month of a place in the sequence, or "closed" if the sequence is not a time."""
+        if self.sequence_type == ISO_TEXT:
+            return time.substr(1, 7)
+        if self.sequence_type in ("date", "timestamp", "timestamp_ntz"):
+            return month_of(from_instant(time) if self.sequence_type == "timestamp" else time)
+        return F.lit("closed")
+
+    def partition(self) -> Column:
+        """Where a history row is stored: in the period of its end, or with the open rows."""
+        return F.when(F.isnull("end_at"), OPEN_PART).otherwise(self.period_of(F.col("end_at")))
+
+
+ORDERS = Versioning(["order_id"], "created_time", ISO_TEXT, VALUE_FIELDS, PRECEDENCE)
+
 
 def order_timeline(rows: DataFrame, time: str, probe: DataFrame | None = None) -> Timeline:
-    """Rows by order and ISO ``time``. An hour's slice of a hot order has 3,600 versions at most."""
-    return Timeline.split(rows, ["order_id"], [time], slice_by=iso_hour(time), probe=probe)
+    """Rows by order and ISO ``time``."""
+    return ORDERS.timeline(rows, time, probe)
 
 
 def valid_submissions(bronze: DataFrame) -> Timeline:
@@ -34,10 +77,13 @@ def order_versions(bronze: DataFrame) -> Timeline:
     return valid_submissions(bronze).keep_first(*PRECEDENCE)
 
 
-def mark_events(versions: Timeline, **measures: Measure) -> Timeline:
+def mark_events(
+    versions: Timeline, tracked: Sequence[str] = VALUE_FIELDS, **measures: Measure
+) -> Timeline:
     """Add ``prior_values`` and ``is_event``, and any further ``measures`` in the same scan."""
-    is_event = ~order_values().eqNullSafe(F.col("prior_values"))
-    return versions.scan(prior_values=previous(order_values()), **measures).transform(
+    values = F.struct(*map(F.expr, tracked or ["true"]))
+    is_event = ~values.eqNullSafe(F.col("prior_values"))
+    return versions.scan(prior_values=previous(values), **measures).transform(
         lambda rows: rows.withColumn("is_event", is_event)
     )
 

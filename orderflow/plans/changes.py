@@ -10,7 +10,7 @@ from orderflow.operators import changes
 from orderflow.operators.versions import order_versions
 from orderflow.plans.common import output_by_run, read_events, replay_staged, stored
 from orderflow.plans.period import RUN_STARTS
-from orderflow.sources.archive import read_bronze, read_table, stream_table
+from orderflow.sources.archive import read_bronze, read_table
 from orderflow.sources.scratch import work_folder
 from orderflow.sources.tables import AppendTable, SnapshotTable
 from orderflow.sources.warehouse import Warehouse
@@ -73,17 +73,16 @@ def version_chain_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def version_chain_events_stream(
-    spark: SparkSession, data_dir: str, *, root: str | None = None
+    spark: SparkSession, data_dir: str, *, run_starts: Sequence[datetime] = RUN_STARTS
 ) -> DataFrame:
-    """Append those events as the history gains rows, joining the stream to the stored table."""
-    tables = Warehouse.at(spark, root)
-    events = AppendTable(tables.root / "chain_events", schemas.CHAIN_EVENTS)
-    append_chain_events(
-        stream_table(spark, data_dir, "order_history"),
-        tables.checkpoint("chain_events"),
-        read_table(spark, data_dir, "order_history"),
-        events,
-    ).awaitTermination()
+    """Derive events from the inserts in a live history's change feed, joined to that history."""
+    tables = Warehouse.at(spark)
+    history, events = tables.history, AppendTable(tables.root / "chain_events", schemas.CHAIN_EVENTS)
+    for _, staged in replay_staged(spark, data_dir, run_starts):
+        maintain_history(staged, tables.checkpoint("history"), history).awaitTermination()
+        append_chain_events(
+            history.stream_inserts(), tables.checkpoint("chain_events"), history, events
+        ).awaitTermination()
     return events.read()
 
 

@@ -12,7 +12,8 @@ from orderflow.operators.rules import valid_orders
 from orderflow.operators.versions import change_events, latest_versions
 from orderflow.sources.archive import read_bronze
 from orderflow.sources.replay import replay
-from orderflow.sources.tables import AppendTable, SnapshotTable, StreamSource
+from orderflow.sources.streams import StreamSource
+from orderflow.sources.tables import AppendTable, SnapshotTable
 from orderflow.sources.warehouse import Warehouse
 
 

@@ -6,16 +6,20 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow import schemas
 from orderflow.operators import history, point_in_time, versions
 from orderflow.operators.rules import valid_orders
 from orderflow.plans.common import replay_staged, stored
 from orderflow.plans.period import RUN_STARTS
+from orderflow.schemas import VALUE_FIELDS
 from orderflow.sources.archive import read_bronze, read_table
-from orderflow.sources.tables import AppendTable
+from orderflow.sources.change_table import ChangeTable
+from orderflow.sources.replay import replay
+from orderflow.sources.scratch import work_folder
+from orderflow.sources.tables import BATCH, SEED_BATCH
 from orderflow.sources.warehouse import Warehouse
 from orderflow.streaming.history import maintain_history
 from orderflow.streaming.latest import maintain_latest
+from orderflow.streaming.type2 import Type2History
 
 #: The default instants at which the stored order book is read and compared.
 BOOK_OPENING = datetime(2025, 2, 1)
@@ -45,20 +49,46 @@ def scd2_history_stream(
     return tables.history.read().select(*history.VERSION_COLUMNS)
 
 
+def scd2_any_table_stream(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    keys: Sequence[str] = ("user_id",),
+    sequence: str = "ts",
+    tracked: Sequence[str] = ("event_type",),
+    runs: int = 3,
+) -> DataFrame:
+    """Keep a type 2 history of any table by its keys and sequence; here of each user's events."""
+    events, folder = read_table(spark, data_dir, "events"), work_folder(spark, "user-history")
+    versioned = Type2History(
+        folder / "history", events.schema, keys=keys, sequence=sequence, tracked=tracked
+    )
+    shares = F.lit([run / runs for run in range(runs)])
+    first_ids = events.select(F.percentile_approx("event_id", shares)).first()[0] or []
+    for _, source in replay(events, "event_id", first_ids[1:]):
+        versioned.maintain(source, folder / "checkpoint").awaitTermination()
+    return versioned.read()
+
+
 def scd2_merge_into_history(
     spark: SparkSession, data_dir: str, *, root: str | None = None
 ) -> DataFrame:
     """Merge the landed orders into the archived history and store the result as a new table."""
-    return stored(_merged(spark, data_dir).select(*history.VERSION_COLUMNS), root, "merged_history")
+    merged = _merged(_history(spark, data_dir), read_bronze(spark, data_dir))
+    return stored(merged.select(*history.VERSION_COLUMNS), root, "merged_history")
 
 
 def history_change_feed(
-    spark: SparkSession, data_dir: str, *, merge_no: int = 0, root: str | None = None
+    spark: SparkSession, data_dir: str, *, root: str | None = None
 ) -> DataFrame:
-    """Append the row-level changes of that merge to a feed, once per ``merge_no``."""
-    feed = AppendTable(Warehouse.at(spark, root).root / "history_feed", schemas.CHANGE_FEED)
-    feed.write(history.merge_changes(_merged(spark, data_dir)), merge_no)
-    return feed.read()
+    """Merge them into a stored copy of that history; returns the row-level changes of all merges."""
+    folder = Warehouse.at(spark, root).root / "history_with_feed"
+    archived = _history(spark, data_dir).drop("_source_file")
+    table = ChangeTable(folder, archived.schema.toDDL(), keys=["order_id", "start_at"])
+    table.seed(archived)
+    table.write(history.merge_changes(_merged(table.read(), read_bronze(spark, data_dir))))
+    feed = table.changes().where(F.col(BATCH) > SEED_BATCH)
+    return feed.select("order_id", "start_at", "change_type", "end_at", *VALUE_FIELDS)
 
 
 def current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,9 +146,8 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "order_history")
 
 
-def _merged(spark: SparkSession, data_dir: str) -> DataFrame:
+def _merged(archived: DataFrame, bronze: DataFrame) -> DataFrame:
     """A whole period's orders rival the history in size, so both share one shuffle, unfiltered."""
-    archived, bronze = _history(spark, data_dir), read_bronze(spark, data_dir)
     return history.merge_versions(
         archived.drop("_source_file"),
         valid_orders(bronze).drop("_source_file"),

@@ -18,15 +18,15 @@ from orderflow.sources.replay import replay
 from orderflow.sources.scratch import work_folder
 from orderflow.sources.tables import AppendTable, SnapshotTable
 from orderflow.sources.warehouse import Warehouse
+from orderflow.streaming.bursts import append_closed_bursts, open_bursts
 from orderflow.streaming.ingest import ingest_files
-from orderflow.streaming.windows import append_closed_bursts, open_bursts
 
 
 def bronze_ingest_stream(
     spark: SparkSession, data_dir: str, *, root: str | None = None
 ) -> DataFrame:
     """Land every inbound record in bronze with typed fields and provenance, unvalidated."""
-    bronze = BronzeTable(Warehouse.at(spark, root).root / "bronze", max_added_columns=0)
+    bronze = BronzeTable(Warehouse.at(spark, root).root / "bronze")
     feed = file_table(stream_table(spark, data_dir, "inbound_files"))
     ingest_files(feed, bronze).awaitTermination()
     return bronze.read().select(
@@ -89,7 +89,7 @@ def file_arrival_bursts_stream(
     bursts = AppendTable(folder / "bursts", schemas.ARRIVAL_BURSTS)
     for _, files in replay(_files(spark, data_dir), "landed_at", run_starts):
         append_closed_bursts(files, folder / "checkpoint", bursts).awaitTermination()
-    return bursts.read().unionByName(open_bursts(folder / "checkpoint", bursts))
+    return bursts.read().unionByName(open_bursts(folder / "checkpoint"))
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:

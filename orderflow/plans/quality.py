@@ -7,18 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow import schemas
-from orderflow.operators import expectations, quality, rules
+from orderflow.operators import expectations, quality, recovery, rules
 from orderflow.operators.dashboards import STALE_LIMIT
-from orderflow.operators.history import build_history, merge_outcomes
 from orderflow.operators.versions import mark_events, order_versions
 from orderflow.plans.period import PERIOD_END, RUN_STARTS
 from orderflow.session import run_concurrently
 from orderflow.sources.archive import read_bronze, stream_table
 from orderflow.sources.replay import replay
-from orderflow.sources.scratch import materialize, work_folder
-from orderflow.sources.tables import SEED_BATCH, AppendTable, SnapshotTable, StreamSource
+from orderflow.sources.scratch import work_folder
+from orderflow.sources.streams import StreamSource
+from orderflow.sources.tables import AppendTable, SnapshotTable
 from orderflow.sources.warehouse import Warehouse
-from orderflow.streaming.history import merge_batch
+from orderflow.streaming.history import maintain_history
 from orderflow.streaming.routing import quarantine_invalid, record_expectations, stage_valid
 from orderflow.streaming.run_log import RunLog
 from orderflow.streaming.windows import upsert_rolling_rejections
@@ -28,20 +28,7 @@ def validate_and_route_stream(
     spark: SparkSession, data_dir: str, *, root: str | None = None
 ) -> DataFrame:
     """Route each landed order to quarantine or staged; returns both as landed, with the reason."""
-    tables = Warehouse.at(spark, root)
-    log = RunLog(tables.root / "run_log", "routing")
-    bronze = _bronze_stream(spark, data_dir)
-
-    def stage() -> None:
-        checkpoint = tables.checkpoint("staged")
-        stage_valid(bronze, checkpoint, tables.staged, report=log.checked).awaitTermination()
-
-    def quarantine() -> None:
-        checkpoint = tables.checkpoint("quarantine")
-        quarantine_invalid(bronze, checkpoint, tables.quarantine).awaitTermination()
-
-    with log.run():
-        run_concurrently(spark, stage, quarantine)
+    tables = _routed(spark, data_dir, root)
     return rules.restore_staged(tables.staged.read()).unionByName(
         rules.restore_quarantined(tables.quarantine.read())
     )
@@ -64,24 +51,27 @@ def stage_valid_orders(spark: SparkSession, data_dir: str, *, root: str | None =
     stage_valid(
         _bronze_stream(spark, data_dir), tables.checkpoint("staged"), tables.staged
     ).awaitTermination()
-    return tables.staged.read()
+    return tables.staged.read().select(*schemas.ORDER_FIELDS, *schemas.PROVENANCE_FIELDS)
 
 
 def future_order_replay(
     spark: SparkSession, data_dir: str, *, now: datetime = PERIOD_END, root: str | None = None
 ) -> DataFrame:
-    """Merge quarantined orders whose date has come into the history; returns each one's outcome."""
-    tables = Warehouse.at(spark, root)
-    bronze = read_bronze(spark, data_dir)
-    run_concurrently(
-        spark,
-        lambda: tables.quarantine.write(rules.quarantined(rules.validate(bronze)), SEED_BATCH),
-        lambda: tables.history.seed(build_history(order_versions(bronze))),
-    )
-    released = materialize(rules.release_due_orders(tables.quarantine.read(), now))
-    batch_id = tables.history.next_batch_id()
-    merge_batch(tables.history, released, batch_id)
-    return merge_outcomes(released, tables.history.read_batches(batch_id))
+    """Release quarantined orders whose date has come; returns the standing of all so released."""
+    tables = _routed(spark, data_dir, root)
+    staged = tables.staged
+
+    def merge_staged() -> None:
+        checkpoint = tables.checkpoint("history")
+        maintain_history(staged.stream(), checkpoint, tables.history).awaitTermination()
+
+    # The valid rows go first, so that the history keeps them wherever a released row is a rival.
+    merge_staged()
+    early = tables.quarantine.read().where(F.col("rejection_reason") == rules.FUTURE_ORDER_DATE)
+    waiting = recovery.reread(recovery.outstanding(early, staged.inserted()))
+    staged.insert(rules.staged(rules.validate(waiting, now)))
+    merge_staged()
+    return recovery.release_outcomes(staged.inserted(), tables.history.read())
 
 
 def expectation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,6 +146,25 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.reconcile_layers(rules.validate(bronze), marked.rows)
 
 
+def _routed(spark: SparkSession, data_dir: str, root: str | None) -> Warehouse:
+    """The tables under ``root``, with every new landed order in quarantine or staged."""
+    tables = Warehouse.at(spark, root)
+    log = RunLog(tables.root / "run_log", "routing")
+    bronze = _bronze_stream(spark, data_dir)
+
+    def stage() -> None:
+        checkpoint = tables.checkpoint("staged")
+        stage_valid(bronze, checkpoint, tables.staged, report=log.checked).awaitTermination()
+
+    def quarantine() -> None:
+        checkpoint = tables.checkpoint("quarantine")
+        quarantine_invalid(bronze, checkpoint, tables.quarantine).awaitTermination()
+
+    with log.run():
+        run_concurrently(spark, stage, quarantine)
+    return tables
+
+
 def _bronze_stream(spark: SparkSession, data_dir: str) -> StreamSource:
     return stream_table(spark, data_dir, "bronze_orders")
 

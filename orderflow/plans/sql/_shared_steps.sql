@@ -173,7 +173,9 @@ json_verdicts AS (
 json_versions AS (
     SELECT * FROM json_verdicts
     WHERE rejection_reason IS NULL
-    QUALIFY row_number() OVER (PARTITION BY order_id, created_time ORDER BY landed_at, fields) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY order_id, created_time ORDER BY landed_at, fields, file_path, line_no
+    ) = 1
 ),
 logged AS (SELECT DISTINCT * FROM run_events),
 definitions AS (

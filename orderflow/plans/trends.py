@@ -14,9 +14,11 @@ from orderflow.operators.versions import change_events, order_versions
 from orderflow.plans.common import read_events, stored
 from orderflow.plans.period import PERIOD_END, PERIOD_START, RUN_STARTS
 from orderflow.sources.archive import read_bronze
+from orderflow.sources.change_table import ChangeTable
 from orderflow.sources.replay import replay
 from orderflow.sources.scratch import work_folder
-from orderflow.sources.tables import ChangeTable, SnapshotTable, StreamSource
+from orderflow.sources.streams import StreamSource
+from orderflow.sources.tables import SnapshotTable
 from orderflow.sources.warehouse import Warehouse
 from orderflow.streaming.windows import append_closed_periods, upsert_periods
 

@@ -1,19 +1,42 @@
 """The whole job over archived inbound files."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderflow import reports
+from orderflow.functions.corrections import Correction, digits_as_integer, fill_from
+from orderflow.functions.measures import amount, sum_or_zero
 from orderflow.job import OrdersJob
 from orderflow.operators.combine import stack
+from orderflow.operators.expectations import Expectations, count_expectations
+from orderflow.operators.rules import MALFORMED_JSON, restore_staged
 from orderflow.plans.period import PERIOD_END, RUN_STARTS
-from orderflow.sources.archive import read_table, stream_table
+from orderflow.schemas import ORDER_FIELDS
+from orderflow.sources.archive import read_bronze, read_table, stream_table
 from orderflow.sources.landing import file_table
 from orderflow.sources.replay import replay
 from orderflow.sources.scratch import work_folder
 
+#: The instant at which the order book of a live deployment is read by default.
+LIVE_BOOK_INSTANT = datetime(2025, 3, 10)
+
+#: What this shop expects of its orders beyond the standard checks.
+SHOP_EXPECTATIONS = {
+    "usual_quantity": "quantity <= 100",
+    "customer_id_form": r"customer_id RLIKE r'\ACUST-[0-9]+\z'",
+    "submitted_after_order": "created_time >= order_date",
+}
+
+#: The format mistakes that this shop's producers are known to make.
+KNOWN_MISTAKES = (
+    fill_from("customer_id", "customerId"),
+    fill_from("quantity", "Quantity"),
+    digits_as_integer("quantity"),
+)
+
 
 def orders_end_to_end(
     spark: SparkSession, data_dir: str, *, now: datetime = PERIOD_END, root: str | None = None
@@ -39,16 +62,135 @@ def orders_triggered_runs(
 ) -> DataFrame:
     """Replay the inbound files as triggered runs; returns each layer's stored rows after each."""
     job = OrdersJob(spark, work_folder(spark, "job").uri)
+    runs = _replayed_runs(spark, data_dir, job, run_starts, now)
+    return stack(*[_stored_rows(job).select(_numbered(run_no), "*") for run_no in runs])
+
+
+def history_with_added_fields(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    shown: Sequence[str] = ("coupon_code", "loyalty_tier"),
+    run_starts: Sequence[datetime] = RUN_STARTS,
+    now: datetime = PERIOD_END,
+) -> DataFrame:
+    """Replay those runs; returns each stored version with the fields that producers have added."""
+    job = OrdersJob(spark, work_folder(spark, "job").uri)
+    list(_replayed_runs(spark, data_dir, job, run_starts, now))
+    return job.tables.history.read().select(
+        "order_id",
+        "start_at",
+        "end_at",
+        job.bronze.filled_fields().alias("added_fields"),
+        *[job.bronze.field_text(name).alias(name) for name in shown],
+    )
+
+
+def live_deployment_reports(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    instant: datetime = LIVE_BOOK_INSTANT,
+    run_starts: Sequence[datetime] = RUN_STARTS,
+    now: datetime = PERIOD_END,
+) -> DataFrame:
+    """Replay those runs; returns what the reports on the deployment's folder say after each."""
+    root = work_folder(spark, "job").uri
+
+    def report_on(run_no: int) -> DataFrame:
+        of_run = F.col("run_id") == run_no
+        written = reports.rows_written(spark, root).where(of_run & (F.col("dataset") == "bronze"))
+        figures = stack(
+            reports.run_history(spark, root).where(of_run).select("state"),
+            written.select("output_rows"),
+            reports.rejections_by_reason(spark, root).select("rejection_reason", "rejection_count"),
+            reports.order_book_as_of(spark, root, instant).select(amount().alias("amount")),
+        )
+        malformed = F.when(F.col("rejection_reason") == MALFORMED_JSON, F.col("rejection_count"))
+        return figures.select(
+            _numbered(run_no),
+            F.max("state").alias("state"),
+            sum_or_zero("output_rows").alias("landed_records"),
+            sum_or_zero("rejection_count").alias("rejected_records"),
+            sum_or_zero(malformed).alias("malformed_records"),
+            F.count("amount").alias("book_orders"),
+            sum_or_zero("amount").alias("book_amount"),
+        )
+
+    runs = _replayed_runs(spark, data_dir, OrdersJob(spark, root), run_starts, now)
+    return stack(*map(report_on, runs))
+
+
+def custom_expectations_job(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    expectations: Expectations = SHOP_EXPECTATIONS,
+    run_starts: Sequence[datetime] = RUN_STARTS,
+    now: datetime = PERIOD_END,
+) -> DataFrame:
+    """Replay the landed orders with expectations of one's own; returns their logged counts by run."""
+    job = OrdersJob(spark, work_folder(spark, "job").uri, expectations=expectations)
+    staged, among_staged = job.tables.staged, []
+    runs = replay(read_bronze(spark, data_dir), "_ingest_ts", run_starts)
+    for (run_no, landed), clock in zip(runs, [*run_starts, now]):
+        first_batch = staged.next_batch_id()
+        job.run(landed, clock)
+        as_landed = restore_staged(staged.read(since=first_batch))
+        counts = count_expectations(as_landed, expectations=expectations)
+        among_staged.append(counts.select(_numbered(run_no), "expectation", "failed_records"))
+    logged = job.log.read().select(
+        F.col("run_id").cast("int").alias("run_no"),
+        F.inline("details.expectations").alias("expectation", "passed", "failed"),
+    )
+    return (
+        stack(logged.where(F.col("expectation").isin(*expectations)), *among_staged)
+        .groupBy("run_no", "expectation")
+        .agg(
+            sum_or_zero("passed").alias("passed_records"),
+            sum_or_zero("failed").alias("failed_records"),
+            sum_or_zero("failed_records").alias("staged_failures"),
+        )
+    )
+
+
+def quarantine_fix_and_reload(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    corrections: Sequence[Correction] = KNOWN_MISTAKES,
+    now: datetime = PERIOD_END,
+    root: str | None = None,
+) -> DataFrame:
+    """Run the job, then correct and reload its quarantine; returns all records so won back."""
+    job = _run_once(spark, data_dir, now, root, keep_raw_lines=True)
+    job.reload_quarantine(corrections, now)
+    recovered = job.tables.staged.inserted()
+    return recovered.select(F.col("_source_file").alias("file_path"), "line_no", *ORDER_FIELDS)
+
+
+def _replayed_runs(
+    spark: SparkSession,
+    data_dir: str,
+    job: OrdersJob,
+    run_starts: Sequence[datetime],
+    now: datetime,
+) -> Iterator[int]:
+    """Run the job on each share of the inbound files, and yield the run's number after it."""
     runs = replay(read_table(spark, data_dir, "inbound_files"), "landed_at", run_starts)
-    totals = []
     for (run_no, files), clock in zip(runs, [*run_starts, now]):
         job.run(file_table(files), clock)
-        totals.append(_stored_rows(job).select(F.lit(run_no).alias("run_no"), "*"))
-    return stack(*totals)
+        yield run_no
+
+
+def _numbered(run_no: int) -> Column:
+    return F.lit(run_no).alias("run_no")
 
 
-def _run_once(spark: SparkSession, data_dir: str, now: datetime, root: str | None) -> OrdersJob:
-    job = OrdersJob(spark, root or work_folder(spark, "job").uri)
+def _run_once(
+    spark: SparkSession, data_dir: str, now: datetime, root: str | None, **options
+) -> OrdersJob:
+    job = OrdersJob(spark, root or work_folder(spark, "job").uri, **options)
     job.run(file_table(stream_table(spark, data_dir, "inbound_files")), now)
     return job
 

@@ -30,20 +30,18 @@ _VALUES = """
 
 INBOUND_FILES = "file_path string, landed_at timestamp_ntz, content string"
 LANDED_ORDERS = f"{_RECORD}, {_PROVENANCE}"
-BRONZE = f"""
-    {LANDED_ORDERS}, line_no int, is_malformed boolean,
-    _mistyped array<string>, _other_fields map<string, variant>, _raw_line string
-"""
+LINE_DETAILS = "line_no int, is_malformed boolean, _mistyped array<string>, _raw_line string"
 
 QUARANTINE = f"""
     order_id string, raw_payload string, rejection_reason string, {_PROVENANCE},
     rejected_at timestamp_ntz
 """
 STAGED = f"order_id string, {_VALUES}, created_time string, {_PROVENANCE}"
+#: A staged row's line in its file, and the digest of the quarantined record it was recovered from.
+STAGED_ORIGIN = "line_no int, _recovered_from string"
 ORDER_VALUES = f"order_id string, {_VALUES}"
 VERSIONS = f"order_id string, start_at string, end_at string, {_VALUES}"
 HISTORY = f"{VERSIONS}, {_PROVENANCE}"
-CHANGE_FEED = f"order_id string, start_at string, change_type string, end_at string, {_VALUES}"
 LATEST_ORDERS = f"{ORDER_VALUES}, created_time string, is_updated boolean"
 EVENTS = f"{ORDER_VALUES}, created_time string, event_ts timestamp_ntz"
 CHAIN_EVENTS = f"order_id string, start_at string, prior_start_at string, {_VALUES}"
@@ -78,6 +76,9 @@ RUN_EVENTS = """
         expectations: array<struct<name: string, passed: bigint, failed: bigint>>
     >
 """
+USER_EVENTS = """
+    event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, props string
+"""
 PUBLISHED_SNAPSHOTS = """
     snapshot_id bigint, deployment string, published_at timestamp_ntz, document string
 """

@@ -1,9 +1,8 @@
 """Creating a session, and small helpers for working with one."""
 
-import threading
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -11,7 +10,11 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+#: With this, a JSON object that repeats a name keeps the last value instead of counting as broken.
+JSON_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 _DEFAULT_SETTINGS = {
+    **JSON_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     # Recording a Python call site per column expression doubles the time to build a batch's plan.
@@ -22,8 +25,6 @@ _DEFAULT_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
-_SETTINGS_LOCK = threading.RLock()
-
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the jobs. Master, memory and partition counts are left to ``spark-submit``."""
@@ -31,23 +32,17 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     return builder.config(map={**_DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, then put the former ones back."""
-    with _SETTINGS_LOCK:
-        former = {name: spark.conf.get(name) for name in settings}
-        try:
-            for name, value in settings.items():
-                spark.conf.set(name, value)
-            yield
-        finally:
-            for name, value in former.items():
-                spark.conf.set(name, value)
+def own_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A new session set up like ``spark``, plus ``settings`` that no other thread gets to see."""
+    session = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session
 
 
 def run_concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side, wait for all, and raise the first failure."""
     inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inherit(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inherit(action)) for action in actions]
     return [future.result() for future in futures]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderflow import schemas
 from orderflow.sources.location import Location
-from orderflow.sources.tables import StreamSource
+from orderflow.sources.streams import StreamSource
 
 ARCHIVE_TABLES = {
     "inbound_files": schemas.INBOUND_FILES,
@@ -13,6 +13,7 @@ ARCHIVE_TABLES = {
     "order_lookups": schemas.LOOKUPS,
     "run_events": schemas.RUN_EVENTS,
     "published_snapshots": schemas.PUBLISHED_SNAPSHOTS,
+    "events": schemas.USER_EVENTS,
 }
 
 
@@ -29,5 +30,8 @@ def read_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> StreamSource:
     """One archived table as a stream, read where it lies."""
     # The file source accepts a single file only as a glob, hence the braces.
-    rows = spark.readStream.schema(ARCHIVE_TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
-    return StreamSource(rows, Location(spark, f"{data_dir}/{name}.parquet").identity())
+    pattern = f"{data_dir}/{{{name}.parquet}}"
+    return StreamSource.of_files(
+        lambda reader: reader.schema(ARCHIVE_TABLES[name]).parquet(pattern),
+        Location(spark, f"{data_dir}/{name}.parquet").identity(),
+    )

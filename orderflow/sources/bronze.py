@@ -5,19 +5,20 @@ import json
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType, VariantType
 
 from orderflow import schemas
 from orderflow.sources.location import Location
-from orderflow.sources.tables import BATCH, AppendTable, WriteListener
-
-#: How many fields get a column of their own. Only a producer that uses data as names sends more.
-MAX_ADDED_COLUMNS = 500
+from orderflow.sources.tables import AppendTable, WriteListener
 
 _PLAIN_NAME = re.compile(r"[a-z][a-z0-9]*(_[a-z0-9]+)*")
-_TAKEN_NAMES = {BATCH, "line_no", "is_malformed", "rejection_reason", "rejected_at", "run_no"}
+#: Columns that bronze, staged and the history have of their own, or gain while they are processed.
+_TAKEN_NAMES = frozenset(
+    "batch change_type end_at is_current is_event is_malformed is_new line line_no part prior_values"
+    " rejected_at rejection_reason run_no start_at stored_end_at".split()
+)
 
 
 def column_for(field_name: str) -> str:
@@ -35,19 +36,17 @@ def column_for(field_name: str) -> str:
 class BronzeTable(AppendTable):
     """Landed records. Added columns are variants, so a field may change its type later.
 
-    Stored batches are never rewritten: they read as null in columns that were added after them.
-    Fields beyond ``max_added_columns`` are kept, by name, in the map ``_other_fields``.
+    Records that arrive already typed have nulls in the columns that describe a JSON line.
     """
 
-    def __init__(
-        self,
-        location: Location,
-        on_write: WriteListener | None = None,
-        *,
-        max_added_columns: int = MAX_ADDED_COLUMNS,
-    ):
-        super().__init__(location, schemas.BRONZE, on_write)
-        self._max_added_columns = max_added_columns
+    def __init__(self, location: Location, on_write: WriteListener | None = None):
+        line_columns = StructType.fromDDL(schemas.LINE_DETAILS)
+        super().__init__(
+            location,
+            schemas.LANDED_ORDERS,
+            on_write,
+            optional_columns=lambda: [*line_columns, *self.added_columns()],
+        )
         self._field_list = location / "_added_fields.json"
 
     @property
@@ -55,28 +54,30 @@ class BronzeTable(AppendTable):
         """Ingest progress. It lives inside the table, so dropping the table forgets it too."""
         return self.location / "_checkpoint"
 
-    @property
-    def schema(self) -> StructType:
-        """The fixed columns, then the added ones."""
-        added = [f"`{column_for(name)}` variant" for name in self.added_fields()]
-        return StructType.fromDDL(", ".join([schemas.BRONZE, *added]))
-
     def added_fields(self) -> list[str]:
         """The JSON names of the fields that have been given a column, oldest first."""
         return json.loads(self._field_list.read_text()) if self._field_list.exists() else []
 
-    def spare_columns(self) -> int:
-        """How many more fields can be given a column."""
-        return max(0, self._max_added_columns - len(self.added_fields()))
+    def added_columns(self) -> list[StructField]:
+        """The columns of those fields, which the later layers have too."""
+        return [StructField(column_for(name), VariantType()) for name in self.added_fields()]
 
     def widen(self, field_names: Sequence[str]) -> None:
         """Add a column for each of these fields, none of which has one yet."""
         if field_names:
             self._field_list.write_text(json.dumps([*self.added_fields(), *field_names]))
 
+    def with_added_columns(self, records: DataFrame) -> DataFrame:
+        """Parsed records with their ``_other_fields`` moved into columns."""
+        columns = {column_for(name): F.col("_other_fields")[name] for name in self.added_fields()}
+        return records.withColumns(columns).drop("_other_fields")
+
     def filled_fields(self) -> Column:
-        """The JSON names of the fields beyond the order's own in which a row has a value."""
-        in_columns = [
-            F.when(F.col(column_for(name)).isNotNull(), name) for name in self.added_fields()
-        ]
-        return F.array_compact(F.concat(F.array(*in_columns), F.map_keys("_other_fields")))
+        """The JSON names of the added columns in which a row has a value, sorted."""
+        names = [F.when(F.isnotnull(column_for(name)), name) for name in sorted(self.added_fields())]
+        return F.array_compact(F.array(*names).cast("array<string>"))
+
+    def field_text(self, field_name: str) -> Column:
+        """An added field as a string, or else as JSON. Null where it is absent, or always was."""
+        is_known = field_name in self.added_fields()
+        return (F.col(column_for(field_name)) if is_known else F.lit(None)).cast("string")

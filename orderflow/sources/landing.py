@@ -6,17 +6,18 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from orderflow.functions.times import from_instant, moment
 from orderflow.sources.location import Location
 from orderflow.sources.scratch import materialize
 from orderflow.sources.splits import spread
-from orderflow.sources.tables import StreamSource
+from orderflow.sources.streams import StreamSource
 
 _LINES_PER_CHUNK = 1_000
 
-# By default Spark silently skips a file that is a week older than the newest one it has seen.
-_ANY_AGE = "100000d"
+#: A larger backlog is landed in several batches, so that a failure costs only one of them.
+MAX_BATCH_BYTES = 256 << 30
 
 
 @dataclass(frozen=True)
@@ -28,24 +29,40 @@ class InboundFeed:
 
 
 def landing_folder(
-    spark: SparkSession, path: str, now: datetime | None, max_files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    now: datetime | None = None,
+    *,
+    use_file_times: bool = False,
+    max_files_per_batch: int | None = None,
+    max_bytes_per_batch: int = MAX_BATCH_BYTES,
 ) -> InboundFeed:
     """The files that producers drop anywhere below ``path``, each read once.
 
-    They count as landed at ``now``. Without it, as suits a backfill, each file's modification time
-    is its landing time. Large files are split over many tasks.
+    They count as landed at ``now``, or else when their batch began. That is after they were listed,
+    so an order placed a moment ago is not in the future, and it stays the same on a replay. For a
+    backfill, ``use_file_times`` takes each file's modification time instead. Large files are split
+    over many tasks. A limit on files per batch takes the place of the limit on bytes.
     """
-    landed_at = moment(now) if now else from_instant("_metadata.file_modification_time")
-    reader = spark.readStream.options(recursiveFileLookup=True, lineSep="\n", maxFileAge=_ANY_AGE)
+    if use_file_times:
+        landed_at = from_instant("_metadata.file_modification_time")
+    else:
+        landed_at = moment(now) if now else from_instant(F.current_timestamp())
     if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    rows = reader.text(path).select(
-        F.col("_metadata.file_path").alias("file_path"),
-        landed_at.alias("landed_at"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.col("value").alias("line"),
-    )
-    return InboundFeed(StreamSource(rows, Location(spark, path).identity()), _number_lines)
+        limit = {"maxFilesPerTrigger": max_files_per_batch}
+    else:
+        limit = {"maxBytesPerTrigger": max_bytes_per_batch}
+
+    def read(reader: DataStreamReader) -> DataFrame:
+        lines = reader.options(recursiveFileLookup=True, lineSep="\n", **limit).text(path)
+        return lines.select(
+            F.col("_metadata.file_path").alias("file_path"),
+            landed_at.alias("landed_at"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.col("value").alias("line"),
+        )
+
+    return InboundFeed(StreamSource.of_files(read, Location(spark, path).identity()), _number_lines)
 
 
 def file_table(source: StreamSource) -> InboundFeed:

@@ -54,6 +54,15 @@ class Location:
         child = rf"/{label}=(-?\d+)[,}}]"
         return sorted(map(int, re.findall(child, listing)))
 
+    def glob(self, pattern: str) -> list[Location]:
+        """The paths below this folder that match a Hadoop glob."""
+        found = self._fs.globStatus((self / pattern)._path) or []
+        return [Location(self.spark, status.getPath().toString()) for status in found]
+
+    def size(self) -> int:
+        """The bytes in all files at or below this path."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def move_to(self, target: Location) -> None:
         """Rename to ``target``, which must not exist yet."""
         if target.exists():

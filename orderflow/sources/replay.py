@@ -8,19 +8,21 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.times import moment
 from orderflow.sources.scratch import work_folder
-from orderflow.sources.tables import AppendTable, StreamSource
+from orderflow.sources.streams import StreamSource
+from orderflow.sources.tables import AppendTable
 
 
 def replay(
-    rows: DataFrame, landed_at: str, run_starts: Sequence[datetime]
+    rows: DataFrame, landed_at: str, run_starts: Sequence[datetime | int]
 ) -> Iterator[tuple[int, StreamSource]]:
     """Yield ``(run_no, source)`` for each triggered run of a backfill, counting from 1.
 
-    The first run gets the rows that landed before ``run_starts[0]``, and each of ``run_starts``
-    begins a further run. Rows pass unchanged. They are split in one pass, and each run's share
-    joins the source only when that run is due, so watermarks move as they did at the time.
+    ``landed_at`` is a time or a serial number. The first run gets the rows before ``run_starts[0]``,
+    and each of ``run_starts`` begins a further run. Rows pass unchanged. They are split in one pass,
+    and each run's share joins the source only when it is due, so watermarks move as they did then.
     """
-    started = [(F.col(landed_at) >= moment(start)).cast("int") for start in run_starts]
+    starts = [moment(start) if isinstance(start, datetime) else start for start in run_starts]
+    started = [(F.col(landed_at) >= start).cast("int") for start in starts]
     folder = work_folder(rows.sparkSession, "replay")
     waiting = folder / "waiting"
     rows.withColumn("_run", sum(started, F.lit(1))).write.partitionBy("_run").parquet(waiting.uri)

@@ -17,8 +17,8 @@ from orderflow.sources.location import Location
 _FOLDERS_IN_SCOPE: ContextVar[list[Location]] = ContextVar("folders_in_scope")
 
 
-def work_folder(spark: SparkSession, purpose: str) -> Location:
-    """A new folder under the cluster's shared ``spark.checkpoint.dir``.
+def shared_folder(spark: SparkSession) -> Location:
+    """The cluster's ``spark.checkpoint.dir``.
 
     Only in local mode may that be unset; a temporary folder then serves until the process ends.
     """
@@ -27,7 +27,12 @@ def work_folder(spark: SparkSession, purpose: str) -> Location:
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = _single_machine_root()
-    return Location(spark, root) / f"orderflow-{purpose}-{uuid.uuid4().hex}"
+    return Location(spark, root)
+
+
+def work_folder(spark: SparkSession, purpose: str) -> Location:
+    """A new folder under the ``shared_folder``."""
+    return shared_folder(spark) / f"orderflow-{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

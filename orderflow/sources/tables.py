@@ -10,40 +10,37 @@ Nothing is ever deleted; ``superseded`` lists what a retention job may remove.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from orderflow.functions.row_changes import INSERT, is_withdrawal
 from orderflow.sources.location import Location
+from orderflow.sources.streams import StreamSource
 
 BATCH = "batch"
 
-#: The batch of rows that a table starts with, ahead of a stream's batch 0.
+#: The batch of rows that a table starts with. A stream's own batches count from 0.
 SEED_BATCH = -1
 
-#: Told the table's name, the batch's number and its number of rows after each write.
-WriteListener = Callable[[str, int, int], None]
+#: Told the table, the batch's number and its number of rows just before the batch becomes visible.
+#: So it hears of every batch; after a failure it may hear of the same one again.
+WriteListener = Callable[["Table", int, int], None]
 
 
-@dataclass(frozen=True)
-class StreamSource:
-    """A streaming DataFrame and the identity of the table or folder behind it."""
-
-    rows: DataFrame
-    identity: str
-
-    def transform(self, step: Callable[[DataFrame], DataFrame]) -> StreamSource:
-        """The same source with ``step`` applied to its rows."""
-        return replace(self, rows=step(self.rows))
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty."""
+    return spark.range(1).select(F.inline(F.lit(None).cast(ArrayType(schema)))).limit(0)
 
 
 class Table:
-    """A folder of numbered batches. The subclasses say what the batches add up to."""
+    """A folder of numbered batches. The subclasses say what the batches add up to.
+
+    ``optional_columns`` gives further columns, and may give more over time. Stored batches are
+    never rewritten: rows that lack such a column read as null in it.
+    """
 
     def __init__(
         self,
@@ -52,22 +49,23 @@ class Table:
         on_write: WriteListener | None = None,
         *,
         partition_by: Sequence[str] = (),
+        optional_columns: Callable[[], Sequence[StructField]] = tuple,
     ):
         self.location = location
         self._declared_schema = schema
         self._partition_by = partition_by
         self._on_write = on_write
+        self._optional_columns = optional_columns
 
     @property
     def name(self) -> str:
         """The name of the table's folder."""
         return self.location.name
 
-    @cached_property
+    @property
     def schema(self) -> StructType:
         """The stored columns."""
-        declared = self._declared_schema
-        return StructType.fromDDL(declared) if isinstance(declared, str) else declared
+        return StructType([*self._fixed_columns, *self._optional_columns()])
 
     def identity(self) -> str:
         """A token that changes if the table is dropped and made anew at the same place."""
@@ -82,7 +80,7 @@ class Table:
 
     def next_batch_id(self) -> int:
         """The number that follows the stored batches."""
-        return max(self.batch_ids(), default=SEED_BATCH) + 1
+        return max([SEED_BATCH, *self.batch_ids()]) + 1
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a batch is stored."""
@@ -92,41 +90,67 @@ class Table:
         """Where a batch is, or will be, stored."""
         return self.location / f"{BATCH}={batch_id}"
 
-    def write(self, rows: DataFrame, batch_id: int | None = None) -> bool:
-        """Store a batch, by default the next one. Returns False if it was already stored."""
+    def write(
+        self,
+        rows: DataFrame,
+        batch_id: int | None = None,
+        before_commit: Callable[[], None] | None = None,
+    ) -> bool:
+        """Store a batch, by default the next one. Returns False if it was already stored.
+
+        ``before_commit`` is called once the rows are computed, and must succeed for them to count.
+        """
         if batch_id is None:
             batch_id = self.next_batch_id()
         if self.has_batch(batch_id):
             return False
-        rows = rows.select(*self.schema.names)
         observation = Observation()
         if self._on_write:
             rows = rows.observe(observation, F.count("*").alias("rows"))
         pending = self.location / "_pending" / uuid.uuid4().hex
-        rows.write.partitionBy(*self._partition_by).parquet(pending.uri)
-        pending.move_to(self.batch_folder(batch_id))
+        self._laid_out(rows).write.partitionBy(*self._partition_by).parquet(pending.uri)
         if self._on_write:
-            self._on_write(self.name, batch_id, observation.get["rows"])
+            self._on_write(self, batch_id, observation.get["rows"])
+        if before_commit:
+            before_commit()
+        pending.move_to(self.batch_folder(batch_id))
         return True
 
     def read_batches(self, *batch_ids: int) -> DataFrame:
         """The rows of the given stored batches."""
         return self._scan(batch_ids).drop(BATCH)
 
+    def read_folders(self, folders: Sequence[Location]) -> DataFrame:
+        """The rows in some batches or partitions of the table, each with its batch number."""
+        spark, schema = self.location.spark, self._schema_with_batch()
+        if not folders:
+            return no_rows(spark, schema)
+        reader = spark.read.schema(schema).option("basePath", self.location.uri)
+        return reader.parquet(*[folder.uri for folder in folders]).select(*schema.names)
+
     def stream(self) -> StreamSource:
         """A stream that delivers the rows of each batch once."""
-        identity = self.identity()
-        reader = self.location.spark.readStream.schema(self._schema_with_batch())
-        return StreamSource(reader.parquet(self.location.uri).select(*self.schema.names), identity)
+        schema = self._schema_with_batch()
+        return StreamSource.of_files(
+            lambda reader: reader.schema(schema).parquet(self.location.uri), self.identity()
+        ).transform(lambda rows: rows.select(*schema.names).drop(BATCH))
+
+    @cached_property
+    def _fixed_columns(self) -> StructType:
+        declared = self._declared_schema
+        return StructType.fromDDL(declared) if isinstance(declared, str) else declared
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        """``rows`` as they are written to the files."""
+        given = set(rows.columns)
+        optional = [
+            field.name if field.name in given else F.lit(None).cast(field.dataType).alias(field.name)
+            for field in self._optional_columns()
+        ]
+        return rows.select(*self._fixed_columns.names, *optional)
 
     def _scan(self, batch_ids: Sequence[int]) -> DataFrame:
-        """The rows of the given batches, each with its batch number."""
-        spark, schema = self.location.spark, self._schema_with_batch()
-        if not batch_ids:
-            return spark.range(1).select(F.inline(F.lit(None).cast(ArrayType(schema)))).limit(0)
-        folders = [self.batch_folder(batch_id).uri for batch_id in batch_ids]
-        reader = spark.read.schema(schema).option("basePath", self.location.uri)
-        return reader.parquet(*folders).select(*schema.names)
+        return self.read_folders([self.batch_folder(batch_id) for batch_id in batch_ids])
 
     def _schema_with_batch(self) -> StructType:
         return StructType([*self.schema, StructField(BATCH, LongType())])
@@ -135,9 +159,17 @@ class Table:
 class AppendTable(Table):
     """A table whose rows are those of all its batches."""
 
-    def read(self, since: int = SEED_BATCH) -> DataFrame:
+    def read(self, since: int | None = None) -> DataFrame:
         """All rows stored so far, or those from a given batch on."""
-        return self.read_batches(*[n for n in self.batch_ids() if n >= since])
+        return self.read_batches(*[n for n in self.batch_ids() if since is None or n >= since])
+
+    def insert(self, rows: DataFrame) -> None:
+        """Add rows from outside the flow that fills the table, under a number it will never use."""
+        self.write(rows, min([SEED_BATCH, *self.batch_ids()]) - 1)
+
+    def inserted(self) -> DataFrame:
+        """The rows that ``insert`` has added."""
+        return self.read_batches(*self.batch_ids(before=SEED_BATCH))
 
 
 class SnapshotTable(Table):
@@ -183,90 +215,17 @@ class TotalsTable(SnapshotTable):
         super().__init__(location, schema, on_write)
         self._keys = keys
 
-    def catch_up(self, source: Table, to_figures: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Add the figures of the batches of ``source`` not yet covered, and read the totals."""
+    def catch_up(
+        self, source: Table, to_figures: Callable[[DataFrame], DataFrame], **coarser_keys: Column
+    ) -> DataFrame:
+        """Add the figures of the batches of ``source`` not yet covered, and read the totals.
+
+        ``coarser_keys`` replace key columns, which merges totals that need not stay apart.
+        """
         covered = self.batch_ids()
         new = [n for n in source.batch_ids() if not covered or n > covered[-1]]
         if new:
             figures = to_figures(source.read_batches(*new)).unionByName(self.read())
             sums = [F.sum(name).alias(name) for name in figures.columns if name not in self._keys]
-            self.write(figures.groupBy(*self._keys).agg(*sums), new[-1])
+            self.write(figures.withColumns(coarser_keys).groupBy(*self._keys).agg(*sums), new[-1])
         return self.read()
-
-
-class ChangeTable(Table):
-    """A large keyed table that is updated by appending its row-level changes.
-
-    Each change has a ``change_type``, and may have ``notes``: further columns, by name and type,
-    that describe the change and not the row. An update is a pair of changes, the old and the new
-    image. So a merge writes only what it changes, and ``stream`` is the table's change feed.
-    """
-
-    def __init__(
-        self,
-        location: Location,
-        schema: str,
-        on_write: WriteListener | None = None,
-        *,
-        keys: Sequence[str],
-        notes: Mapping[str, str] | None = None,
-        compact_after: int = 24,
-    ):
-        self._change_columns = {"change_type": "string", **(notes or {})}
-        described = [f"{name} {data_type}" for name, data_type in self._change_columns.items()]
-        super().__init__(location, ", ".join([*described, schema]), on_write)
-        self._keys = keys
-        self._compact_after = compact_after
-        self._compacted = SnapshotTable(location / "_compacted" / "rows", schema)
-
-    def changes(self) -> DataFrame:
-        """Every change ever made, with the number of its ``batch``."""
-        return self._scan(self.batch_ids())
-
-    def read(
-        self, before: int | None = None, only: Callable[[DataFrame], DataFrame] | None = None
-    ) -> DataFrame:
-        """The rows that stand now, or that stood just before a given batch.
-
-        ``only`` filters them before anything is shuffled. Any test on a row's own columns will do,
-        because a withdrawal repeats the row that it withdraws.
-        """
-        base = self._compacted.batch_ids(before)[-1:]
-        batch_ids = [n for n in self.batch_ids(before) if not base or n > base[0]]
-        changes = self._scan(batch_ids)
-        if base:
-            changes = changes.unionByName(self._as_inserts(self._compacted._scan(base)))
-        if only and (base or batch_ids):
-            changes = only(changes)
-        rows = changes.where(~is_withdrawal())
-        if len(base + batch_ids) > 1:
-            withdrawn = changes.where(is_withdrawal()).alias("gone")
-            same_row = [F.col(f"kept.{key}") == F.col(f"gone.{key}") for key in self._keys]
-            later = F.col(f"gone.{BATCH}") > F.col(f"kept.{BATCH}")
-            rows = rows.alias("kept").join(withdrawn, [*same_row, later], "left_anti")
-        return rows.drop(BATCH, *self._change_columns)
-
-    def stream_inserts(self) -> StreamSource:
-        """A stream of the rows that are new, without the updates to older ones."""
-        return self.stream().transform(lambda rows: rows.where(F.col("change_type") == INSERT))
-
-    def seed(self, rows: DataFrame) -> bool:
-        """Give a new table the rows it starts with."""
-        return self.write(self._as_inserts(rows), SEED_BATCH)
-
-    def write(self, rows: DataFrame, batch_id: int | None = None) -> bool:
-        """Store a batch of changes, and fold them into a new base once enough have piled up."""
-        written = super().write(rows, batch_id)
-        folded_up_to = max(self._compacted.batch_ids(), default=SEED_BATCH)
-        unfolded = [n for n in self.batch_ids() if n > folded_up_to]
-        if len(unfolded) >= self._compact_after:
-            self._compacted.write(self.read(), unfolded[-1])
-        return written
-
-    def superseded(self) -> list[Location]:
-        """Older bases. The changes themselves are the feed, and are never superseded."""
-        return self._compacted.superseded()
-
-    def _as_inserts(self, rows: DataFrame) -> DataFrame:
-        blank = {name: F.lit(None).cast(kind) for name, kind in self._change_columns.items()}
-        return rows.withColumns({**blank, "change_type": F.lit(INSERT)})

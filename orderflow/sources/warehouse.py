@@ -2,35 +2,50 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructField, StructType
 
 from orderflow import schemas
+from orderflow.operators.versions import ORDERS
+from orderflow.sources.change_table import ChangeTable
 from orderflow.sources.location import Location
 from orderflow.sources.scratch import work_folder
-from orderflow.sources.tables import (
-    AppendTable,
-    ChangeTable,
-    SnapshotTable,
-    TotalsTable,
-    WriteListener,
-)
+from orderflow.sources.tables import AppendTable, SnapshotTable, TotalsTable, WriteListener
 
 
 class Warehouse:
-    """The silver and gold tables that the flows keep. Nothing exists until it is written."""
+    """The silver and gold tables that the flows keep. Nothing exists until it is written.
+
+    ``added_columns`` gives those that bronze has gained. Staged and the history carry them too.
+    """
 
-    def __init__(self, root: Location, on_write: WriteListener | None = None):
+    def __init__(
+        self,
+        root: Location,
+        on_write: WriteListener | None = None,
+        added_columns: Callable[[], Sequence[StructField]] = tuple,
+    ):
         self.root = root
         self.quarantine = AppendTable(
             root / "quarantine", schemas.QUARANTINE, on_write, partition_by=["rejection_reason"]
         )
-        self.staged = AppendTable(root / "staged", schemas.STAGED, on_write)
+        origin = StructType.fromDDL(schemas.STAGED_ORIGIN)
+        self.staged = AppendTable(
+            root / "staged",
+            schemas.STAGED,
+            on_write,
+            optional_columns=lambda: [*origin, *added_columns()],
+        )
         self.history = ChangeTable(
             root / "history",
             schemas.HISTORY,
             on_write,
             keys=["order_id", "start_at"],
+            part=ORDERS.partition(),
             notes={"is_event": "boolean"},
+            optional_columns=added_columns,
         )
         self.latest = ChangeTable(
             root / "latest", schemas.LATEST_ORDERS, on_write, keys=["order_id"]

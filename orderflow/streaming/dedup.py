@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderflow.functions.times import moment
 from orderflow.operators.trends import WATERMARK_DELAY
 from orderflow.schemas import VALUE_FIELDS
 from orderflow.sources.location import Location
-from orderflow.sources.tables import AppendTable, SnapshotTable, StreamSource
+from orderflow.sources.streams import StreamSource
+from orderflow.sources.tables import AppendTable, SnapshotTable
 from orderflow.streaming.flow import start_flow
 
 _COLUMNS = ["order_id", *VALUE_FIELDS]
@@ -29,19 +29,18 @@ def deduplicate_values(
     ``dropDuplicates``, but that operator shuffles every copy of a row to one task. Here copies are
     removed before the shuffle, and ``remembered`` holds the values still inside the watermark.
     """
+    watermarks = SnapshotTable(checkpoint / "watermark", "watermark timestamp_ntz")
 
-    def inside_watermark(rows: DataFrame, seen: DataFrame) -> DataFrame:
-        newest = seen.agg(F.max("order_date")).first()[0]
-        if newest is None:
-            return rows
-        return rows.where(F.col("order_date") > moment(newest) - F.lit(delay))
+    def after(rows: DataFrame, watermark: DataFrame) -> DataFrame:
+        return rows.where(F.coalesce(F.col("order_date") > watermark.scalar(), F.lit(True)))
 
     def deduplicate(batch: DataFrame, batch_id: int) -> None:
-        known = remembered.read(before=batch_id)
-        on_time = inside_watermark(batch, known).distinct()
-        output.write(on_time.join(known, _COLUMNS, "left_anti"), batch_id)
-        seen = known.unionByName(output.read_batches(batch_id))
-        remembered.write(inside_watermark(seen, seen), batch_id)
+        known, former = remembered.read(before=batch_id), watermarks.read(before=batch_id)
+        output.write(after(batch, former).distinct().join(known, _COLUMNS, "left_anti"), batch_id)
+        new = output.read_batches(batch_id)
+        marks = former.union(new.select(F.col("order_date") - F.lit(delay)))
+        watermarks.write(marks.agg(F.max("watermark").alias("watermark")), batch_id)
+        remembered.write(after(known.union(new), watermarks.read_batches(batch_id)), batch_id)
 
     values = staged.transform(lambda rows: rows.select(*_COLUMNS))
     return start_flow(values, checkpoint, [remembered, output], deduplicate)

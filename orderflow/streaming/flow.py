@@ -6,13 +6,15 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from orderflow.session import session_settings
+from orderflow.session import JSON_SETTINGS, own_session
 from orderflow.sources.location import Location
-from orderflow.sources.tables import SEED_BATCH, StreamSource, Table
+from orderflow.sources.scratch import scratch_scope
+from orderflow.sources.streams import StreamSource
+from orderflow.sources.tables import Table
 
 # Every query works in a copy of the session. With a class loader of its own, each run would
 # compile all generated code anew, and the flows load no classes that need keeping apart.
-_FLOW_SETTINGS = {"spark.sql.artifact.isolation.enabled": "false"}
+_FLOW_SETTINGS = {"spark.sql.artifact.isolation.enabled": "false", **JSON_SETTINGS}
 
 
 class StaleProgressError(RuntimeError):
@@ -32,17 +34,24 @@ def start_flow(
 ) -> StreamingQuery:
     """Pass all rows that ``source`` has gained to ``process``, which writes ``targets``.
 
-    ``settings`` are SQL settings for this query alone.
+    The query runs in a session of its own, with ``settings`` for it alone. Working folders that a
+    batch makes are freed when the batch ends.
     """
+
+    def process_batch(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            process(batch, batch_id)
+
     _verify_progress(source, checkpoint, targets)
-    writer = (
-        source.rows.writeStream.outputMode(output_mode)
+    session = own_session(checkpoint.spark, {**_FLOW_SETTINGS, **(settings or {})})
+    return (
+        source.open(session)
+        .writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint.uri)
         .trigger(availableNow=True)
-        .foreachBatch(process)
+        .foreachBatch(process_batch)
+        .start()
     )
-    with session_settings(source.rows.sparkSession, {**_FLOW_SETTINGS, **(settings or {})}):
-        return writer.start()
 
 
 def append_rows(source: StreamSource, checkpoint: Location, target: Table) -> StreamingQuery:
@@ -59,7 +68,7 @@ def _verify_progress(source: StreamSource, checkpoint: Location, targets: Sequen
         replaced = [name for name, identity in identities.items() if saved.get(name) != identity]
         if replaced:
             raise StaleProgressError(f"{checkpoint.uri} is for another {' and '.join(replaced)}")
-    elif any(batch_id != SEED_BATCH for table in targets for batch_id in table.batch_ids()):
+    elif any(batch_id >= 0 for table in targets for batch_id in table.batch_ids()):
         raise StaleProgressError(f"{checkpoint.uri} is gone but its tables have rows")
     else:
         record.write_text(json.dumps(identities))

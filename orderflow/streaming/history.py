@@ -1,37 +1,59 @@
 """Staged orders to the type 2 history and its change events."""
 
-from contextlib import nullcontext
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderflow.functions.times import parse_iso
 from orderflow.operators.changes import chain_events
 from orderflow.operators.history import merge_changes, merge_versions
-from orderflow.operators.key_filter import sharing_keys_with
-from orderflow.operators.versions import events_among
+from orderflow.operators.key_filter import Reach, sharing_keys_with
+from orderflow.operators.versions import ISO_TEXT, ORDERS, Versioning, events_among
+from orderflow.sources.change_table import PART, ChangeTable
 from orderflow.sources.location import Location
 from orderflow.sources.scratch import persisted
-from orderflow.sources.tables import AppendTable, ChangeTable, StreamSource
-from orderflow.streaming.flow import append_rows, start_flow
+from orderflow.sources.streams import StreamSource
+from orderflow.sources.tables import AppendTable
+from orderflow.streaming.flow import start_flow
 
 
-def merge_batch(history: ChangeTable, staged: DataFrame, batch_id: int) -> None:
+def merge_batch(
+    history: ChangeTable, staged: DataFrame, batch_id: int, versioning: Versioning = ORDERS
+) -> None:
     """Merge staged rows into the history as one batch, unless that batch is already stored.
 
-    The history is scanned once and not shuffled. Only the batch's orders are linked anew, from
-    their earliest new version on, and only rows that change are written. This relies on sound
-    intervals, so pass an imported history through ``mend_intervals`` before seeding the table.
+    Only the history ``within_reach`` is read, and it is not shuffled. The batch's keys are linked
+    anew from their earliest new version on, and only rows that change are written. This relies on
+    sound intervals, so pass an imported history through ``mend_intervals`` before seeding the table.
     """
+
+    def merge_with(touched: DataFrame) -> None:
+        history.write(merge_changes(merge_versions(touched, staged, versioning)), batch_id)
+
     if history.has_batch(batch_id):
         return
-    in_reach = sharing_keys_with(
-        staged, "order_id", batch_time=parse_iso("created_time"), row_end=parse_iso("end_at")
+    if not history.batch_ids(before=batch_id):
+        # The first batch, usually the largest, is planned best if Spark sees that nothing is stored.
+        merge_with(history.read(before=batch_id))
+        return
+    ends = {"batch_time": parse_iso(versioning.sequence), "row_end": parse_iso("end_at")}
+    sharing_keys = sharing_keys_with(
+        staged, *versioning.keys, **(ends if versioning.sequence_type == ISO_TEXT else {})
     )
-    touched = history.read(before=batch_id, only=in_reach)
-    # The first batch, usually the largest, is planned best if Spark can see that nothing is stored.
-    with persisted(touched) if history.batch_ids(before=batch_id) else nullcontext():
-        history.write(merge_changes(merge_versions(touched, staged)), batch_id)
+    in_reach = within_reach(staged, versioning.sequence, versioning)
+    with persisted(history.read(batch_id, lambda rows: sharing_keys(in_reach(rows)))) as touched:
+        merge_with(touched)
+
+
+def within_reach(
+    batch: DataFrame, time: str, versioning: Versioning = ORDERS
+) -> Callable[[DataFrame], DataFrame]:
+    """A filter that lets Spark skip the partitions and row groups which ``batch`` cannot touch."""
+    reach = Reach.of(batch, versioning.keys[0], time)
+    is_recent_part = F.col(PART) >= versioning.period_of(reach.earliest)
+    return lambda rows: rows.where(is_recent_part & reach.covers(F.col("end_at")))
 
 
 def maintain_history(
@@ -56,11 +78,17 @@ def maintain_history(
 
 
 def append_chain_events(
-    versions: StreamSource, checkpoint: Location, history: DataFrame, events: AppendTable
+    versions: StreamSource, checkpoint: Location, history: ChangeTable, events: AppendTable
 ) -> StreamingQuery:
-    """Append the changes among new ``versions`` of a history that something else maintains.
+    """Append the changes among new ``versions`` of a history that another flow maintains.
 
-    This is a stream-static join: each version meets the row of ``history`` that ends at its start.
+    This joins the stream to the static table: each version meets the row that ends at its start.
+    For each batch the table is first narrowed down to that batch's orders.
     """
-    changes = versions.transform(lambda rows: chain_events(rows, history))
-    return append_rows(changes, checkpoint, events)
+
+    def link(batch: DataFrame, batch_id: int) -> None:
+        in_reach, sharing_keys = within_reach(batch, "start_at"), sharing_keys_with(batch, "order_id")
+        stored = history.read(only=lambda rows: sharing_keys(in_reach(rows)))
+        events.write(chain_events(batch, stored), batch_id)
+
+    return start_flow(versions, checkpoint, [events], link)

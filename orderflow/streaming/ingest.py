@@ -4,48 +4,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderflow.operators.records import parse_records
-from orderflow.sources.bronze import BronzeTable, column_for
+from orderflow.operators.records import new_field_names, parse_records
+from orderflow.sources.bronze import BronzeTable
 from orderflow.sources.landing import InboundFeed
-from orderflow.sources.scratch import persisted
 from orderflow.streaming.flow import start_flow
 
 
-def ingest_files(feed: InboundFeed, bronze: BronzeTable) -> StreamingQuery:
+def ingest_files(
+    feed: InboundFeed, bronze: BronzeTable, keep_raw_lines: bool = False
+) -> StreamingQuery:
     """Land each new file's records once.
 
-    While the table has room, a new field gets a column in the first batch in which it has a value.
+    A new field gets a column in the first batch in which it has a value. The text of a line is
+    kept where the order's fields do not say everything, or with ``keep_raw_lines`` always.
     """
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        records = parse_records(feed.to_lines(batch)).drop("line")
-        if not bronze.spare_columns():
-            _store(bronze, records, batch_id)
+        if bronze.has_batch(batch_id):
             return
-        with persisted(records):
-            bronze.widen(_fields_to_add(bronze, records))
-            _store(bronze, records, batch_id)
+        lines = feed.to_lines(batch)
+        bronze.widen(new_field_names(lines, bronze.added_fields()))
+        records = bronze.with_added_columns(parse_records(lines))
+        if keep_raw_lines:
+            records = records.withColumn("_raw_line", F.col("line"))
+        bronze.write(records, batch_id)
 
     return start_flow(feed.source, bronze.checkpoint, [bronze], land)
-
-
-def _fields_to_add(bronze: BronzeTable, records: DataFrame) -> list[str]:
-    """The fields without a column, or the commonest of them if there is no room for all."""
-    names = (
-        records.select(F.explode(F.map_keys("_other_fields")).alias("name"))
-        .where(~F.col("name").isin(bronze.added_fields()))
-        .groupBy("name")
-        .count()
-        .orderBy(F.desc("count"), "name")
-    )
-    return [row.name for row in names.take(bronze.spare_columns())]
-
-
-def _store(bronze: BronzeTable, records: DataFrame, batch_id: int) -> None:
-    """Move the fields that have a column out of ``_other_fields``, and write the batch."""
-    others, added = F.col("_other_fields"), bronze.added_fields()
-    if added:
-        left_over = F.map_filter(others, lambda name, _: ~name.isin(added))
-        columns = {column_for(name): others[name] for name in added}
-        records = records.withColumns({**columns, "_other_fields": left_over})
-    bronze.write(records, batch_id)

@@ -10,19 +10,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderflow.functions.row_changes import row_count_change
 from orderflow.operators.changes import changes_since, upsert_changes
-from orderflow.operators.key_filter import sharing_keys_with
+from orderflow.operators.key_filter import Reach, sharing_keys_with
 from orderflow.operators.summary import leaderboard
 from orderflow.operators.versions import latest_versions
 from orderflow.session import run_concurrently
+from orderflow.sources.change_table import ChangeTable
 from orderflow.sources.location import Location
 from orderflow.sources.scratch import persisted
-from orderflow.sources.tables import (
-    AppendTable,
-    ChangeTable,
-    SnapshotTable,
-    StreamSource,
-    TotalsTable,
-)
+from orderflow.sources.streams import StreamSource
+from orderflow.sources.tables import AppendTable, SnapshotTable, TotalsTable
 from orderflow.streaming.flow import start_flow
 
 
@@ -78,7 +74,13 @@ def _narrowed(staged: StreamSource) -> StreamSource:
 
 
 def _known(latest: ChangeTable, batch: DataFrame, batch_id: int) -> DataFrame:
-    return latest.read(before=batch_id, only=sharing_keys_with(batch, "order_id"))
+    """The stored rows of the batch's orders. A small batch skips the row groups of all others."""
+
+    def narrowed(rows: DataFrame) -> DataFrame:
+        in_reach = Reach.of(batch, "order_id", "created_time").covers(F.lit(None).cast("string"))
+        return sharing_keys_with(batch, "order_id")(rows.where(in_reach))
+
+    return latest.read(before=batch_id, only=narrowed)
 
 
 def _upsert(latest: ChangeTable, known: DataFrame, batch: DataFrame, batch_id: int) -> None:

@@ -13,12 +13,15 @@ from orderflow.functions.times import day_of
 from orderflow.operators import rules
 from orderflow.operators.expectations import (
     ExpectationCounts,
+    Expectations,
     count_expectations,
     observe_expectations,
+    with_standard,
 )
 from orderflow.session import run_concurrently
 from orderflow.sources.location import Location
-from orderflow.sources.tables import AppendTable, StreamSource
+from orderflow.sources.streams import StreamSource
+from orderflow.sources.tables import AppendTable, Table
 from orderflow.streaming.flow import append_rows, start_flow
 
 
@@ -43,24 +46,27 @@ def stage_valid(
     checkpoint: Location,
     staged: AppendTable,
     extra_rules: Sequence[rules.Rule] = (),
-    report: Callable[[str, ExpectationCounts], None] | None = None,
+    report: Callable[[Table, int, ExpectationCounts], None] | None = None,
+    own_expectations: Expectations | None = None,
 ) -> StreamingQuery:
     """Append the rows that break no rule to ``staged``.
 
-    ``report`` is given that table's name and each batch's expectation counts, which are taken over
-    all rows, valid or not, in the same pass.
+    ``report`` is given that table, each batch's number, and its counts of the standard and the
+    caller's own expectations, taken over all rows in the same pass. A batch is stored only once it
+    has been reported, so after a failure the same number may be reported again, but none is lost.
     """
     validated = bronze.transform(lambda rows: rules.validate(rows, extra_rules=extra_rules))
     if not report:
         return append_rows(validated.transform(rules.staged), checkpoint, staged)
+    expectations = with_standard(own_expectations)
 
     def stage(batch: DataFrame, batch_id: int) -> None:
-        observed, counts = observe_expectations(batch)
-        if staged.write(rules.staged(observed), batch_id):
-            report(staged.name, counts())
+        observed, counts = observe_expectations(batch, expectations)
+        staged.write(rules.staged(observed), batch_id, lambda: report(staged, batch_id, counts()))
 
-    # Spark does not prune the columns of a batch, so the wide ones are dropped beforehand.
-    return start_flow(validated.transform(rules.without_extra_fields), checkpoint, [staged], stage)
+    # Spark does not prune the columns of a batch, so the widest is dropped beforehand.
+    narrowed = validated.transform(lambda rows: rows.drop("_raw_line"))
+    return start_flow(narrowed, checkpoint, [staged], stage)
 
 
 def record_expectations(

@@ -7,6 +7,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from orderflow import schemas
 from orderflow.functions.times import utc_now
@@ -20,12 +21,14 @@ from orderflow.operators.event_log import (
 )
 from orderflow.operators.expectations import ExpectationCounts
 from orderflow.sources.location import Location
+from orderflow.sources.tables import Table, no_rows
 
 
 class RunLog:
     """A folder per run, which gains a small JSON-lines file as the run and its flows start and end.
 
     Writing it needs no Spark job, so a failure can be logged even when no executor is left.
+    A batch's counts go at once to a file named after the batch, so a second attempt replaces them.
     """
 
     def __init__(self, location: Location, deployment: str):
@@ -38,7 +41,8 @@ class RunLog:
 
     def read(self) -> DataFrame:
         """The events of all runs."""
-        self._location.make_folder()
+        if not self._location.exists():
+            return no_rows(self._location.spark, StructType.fromDDL(schemas.RUN_EVENTS))
         reader = self._location.spark.read.schema(schemas.RUN_EVENTS)
         return reader.option("recursiveFileLookup", True).json(self._location.uri)
 
@@ -58,15 +62,13 @@ class RunLog:
         with self._states(FLOW_PROGRESS, list(inputs)):
             yield
 
-    def wrote(self, dataset: str, batch_id: int, rows: int) -> None:
-        """Log the size of a stored batch."""
-        message = f"wrote {rows} rows as batch {batch_id}"
-        self._record(FLOW_PROGRESS, dataset, message, state=RUNNING, output_rows=rows)
+    def wrote(self, table: Table, batch_id: int, rows: int) -> None:
+        """Log the size of a batch."""
+        self._record_once(table, batch_id, f"wrote {rows} rows as batch {batch_id}", output_rows=rows)
 
-    def checked(self, dataset: str, counts: ExpectationCounts) -> None:
+    def checked(self, table: Table, batch_id: int, counts: ExpectationCounts) -> None:
         """Log a batch's expectation counts."""
-        message = "checked expectations"
-        self._record(FLOW_PROGRESS, dataset, message, state=RUNNING, expectations=counts)
+        self._record_once(table, batch_id, "checked expectations", expectations=counts)
 
     def warn(self, dataset: str, message: str) -> None:
         """Log something that deserves a look but does not stop the flow."""
@@ -91,20 +93,32 @@ class RunLog:
         self, event_type: str, dataset: str | None, message: str, severity: str = "INFO", **details
     ) -> None:
         with self._lock:
-            # Ids come from the clock, so that the logs of several deployments can be read together.
-            self._last_event_id = max(time.time_ns(), self._last_event_id + 1)
-            event = {
-                "event_id": self._last_event_id,
-                "logged_at": utc_now().isoformat(),
-                "deployment": self._deployment,
-                "run_id": self._run_id,
-                "event_type": event_type,
-                "severity": severity,
-                "dataset": dataset and self._qualified(dataset),
-                "message": message,
-                "details": details,
-            }
-            self._unsaved.append(json.dumps(event))
+            self._unsaved.append(self._event(event_type, dataset, message, severity, details))
+
+    def _record_once(self, table: Table, batch_id: int, message: str, **figure) -> None:
+        with self._lock:
+            details = {"state": RUNNING, **figure}
+            event = self._event(FLOW_PROGRESS, table.name, message, "INFO", details)
+        folder = self._location / f"batches/{table.name}-{table.identity()}"
+        (folder / f"{batch_id}-{'-'.join(figure)}.json").write_text(event)
+
+    def _event(
+        self, event_type: str, dataset: str | None, message: str, severity: str, details: dict
+    ) -> str:
+        # Ids come from the clock, so that the logs of several deployments can be read together.
+        self._last_event_id = max(time.time_ns(), self._last_event_id + 1)
+        event = {
+            "event_id": self._last_event_id,
+            "logged_at": utc_now().isoformat(),
+            "deployment": self._deployment,
+            "run_id": self._run_id,
+            "event_type": event_type,
+            "severity": severity,
+            "dataset": dataset and self._qualified(dataset),
+            "message": message,
+            "details": details,
+        }
+        return json.dumps(event)
 
     def _save(self) -> None:
         with self._lock:

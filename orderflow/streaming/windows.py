@@ -7,16 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderflow.functions.measures import producer_folder
 from orderflow.functions.times import HOUR, from_event_time, to_event_time
 from orderflow.operators.trends import GRAINS, ROLLING_SPAN, WATERMARK_DELAY, period_of
 from orderflow.sources.location import Location
-from orderflow.sources.tables import AppendTable, SnapshotTable, StreamSource, Table
+from orderflow.sources.streams import StreamSource
+from orderflow.sources.tables import AppendTable, SnapshotTable, Table
 from orderflow.streaming.flow import start_flow
 
-#: How long a landing folder must be quiet before a run is triggered.
-QUIET_TIME = timedelta(seconds=65)
-
 # Rows are aggregated before the shuffle, so state is small, and each state partition costs a file
 # commit per batch.
 _CORES_PER_STATE_PARTITION = 8
@@ -70,37 +67,6 @@ def upsert_rolling_rejections(
     return _start(rejected.transform(count), checkpoint, windows, upsert_by=keys)
 
 
-def append_closed_bursts(
-    files: StreamSource, checkpoint: Location, bursts: AppendTable
-) -> StreamingQuery:
-    """Group each producer's files into bursts that end after more than ``QUIET_TIME``."""
-
-    def sessions(rows: DataFrame) -> DataFrame:
-        return (
-            _watermarked(rows, "landed_at")
-            .withColumn("folder", producer_folder("file_path"))
-            .groupBy("folder", F.session_window("event_time", _interval(QUIET_TIME)))
-            .agg(
-                F.min("landed_at").alias("first_landed_at"),
-                F.max("landed_at").alias("last_landed_at"),
-                F.count("*").alias("file_count"),
-                F.sum(F.octet_length("content")).alias("total_bytes"),
-            )
-        )
-
-    return _start(files.transform(sessions), checkpoint, bursts)
-
-
-def open_bursts(checkpoint: Location, bursts: AppendTable) -> DataFrame:
-    """The bursts that ``append_closed_bursts`` still holds open, read from its saved state."""
-    if not bursts.batch_ids():
-        return bursts.read()
-    state = checkpoint.spark.read.format("statestore").load(checkpoint.uri)
-    return state.select("key.folder", "value.min", "value.max", "value.count", "value.sum").toDF(
-        *bursts.schema.names
-    )
-
-
 def _period_counts(events: DataFrame, grain: str, delay: timedelta) -> DataFrame:
     return (
         _watermarked(events, "order_date", delay)
@@ -131,11 +97,7 @@ def _start(
         else:
             target.write(batch, batch_id)
 
-    spark = aggregates.rows.sparkSession
-    partitions = max(2, spark.sparkContext.defaultParallelism // _CORES_PER_STATE_PARTITION)
-    settings = {
-        "spark.sql.shuffle.partitions": str(partitions),
-        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-    }
+    cores = checkpoint.spark.sparkContext.defaultParallelism
+    settings = {"spark.sql.shuffle.partitions": str(max(2, cores // _CORES_PER_STATE_PARTITION))}
     mode = "update" if upsert_by else "append"
     return start_flow(aggregates, checkpoint, [target], store, mode, settings)

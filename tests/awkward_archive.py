@@ -10,7 +10,7 @@ import random
 from datetime import datetime, timedelta
 
 from orderflow.functions.times import iso_text
-from tests.support import landed, write_archive
+from tests.support import landed, line, write_archive
 
 ORDERS = ["hot"] * 22 + [f"o{n}" for n in range(40)] + ["O1", "o1 ", " ", "\U0001f4e6"]
 ITEMS = ["Kettle"] * 12 + ["kettle", "Crêpe", "Crêpe", " ", "～", "\U0001f375", 'a"b\\']
@@ -65,6 +65,7 @@ def build(path, seed=0):
         order_lookups=_lookups(rng),
         run_events=_run_events(rng),
         published_snapshots=_snapshots(rng),
+        events=_user_events(rng),
     )
 
 
@@ -129,7 +130,16 @@ def _files(rng):
             content = files[1]["content"] if number > 1 else json.dumps(_record(rng, LOADS[0]))
         path = f"{rng.choice(FOLDERS)}{number}.json"
         files.append({"file_path": path, "landed_at": landed_at, "content": content})
-    return files
+    mistaken = [
+        line(order_id="m1", customer_id=None, customerId="c1", coupon_code='a"b'),
+        line(order_id="m2", quantity=None, Quantity="007"),
+        line(order_id="m3", quantity="3", Quantity=4),
+        *[line(order_id="m4", quantity=text) for text in ("3 ", "3\n", "+3", "0", "٣", "9" * 20)],
+        *[line(order_id="m5", coupon_code=code, loyalty_tier={"a": [1]}) for code in ("B", "A")],
+        line(order_id="m6", loyalty_tier=2, end_at=1, part="x", is_new=True, batch=[]),
+    ]
+    late = {"file_path": "in/late.json", "landed_at": LOADS[-1], "content": "\n".join(mistaken)}
+    return [*files, late]
 
 
 def _stored_time(rng):
@@ -247,3 +257,18 @@ def _snapshots(rng):
             }
         )
     return snapshots
+
+
+def _user_events(rng):
+    events = [
+        {
+            "event_id": rng.randrange(150),
+            "ts": rng.choice([None, *LOADS, *[_stored_time(rng) for _ in range(5)]]),
+            "user_id": rng.choice([None, *[0] * 6, *range(12)]),
+            "event_type": rng.choice([None, "view", "view", "View"]),
+            "value": rng.choice([None, math.nan, 1.5]),
+            "props": rng.choice([None, "{}"]),
+        }
+        for _ in range(400)
+    ]
+    return events + rng.choices(events, k=40)

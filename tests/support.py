@@ -3,7 +3,7 @@
 import json
 import math
 import os
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 from pathlib import Path
 from unittest import mock
 
@@ -105,6 +105,16 @@ def forget_last_commit(checkpoint):
     (commits / f".{last}.crc").unlink()
 
 
+def append_to_archive(path, name, rows, age=timedelta(0)):
+    """Add a part file, last modified ``age`` ago, to an archived table that is a folder."""
+    folder = Path(path, f"{name}.parquet")
+    folder.mkdir(parents=True, exist_ok=True)
+    part = folder / f"{len(list(folder.iterdir()))}.parquet"
+    pq.write_table(arrow_table(rows, ARCHIVE_TABLES[name]), part)
+    seconds = part.stat().st_mtime - age.total_seconds()
+    os.utime(part, (seconds, seconds))
+
+
 def failing_writes(table_name):
     """A context in which every write to a table of that name fails."""
     write = Table.write

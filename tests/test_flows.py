@@ -1,6 +1,9 @@
 """Each streaming flow over several runs, with replays and failures in between."""
 
 import itertools
+from datetime import timedelta
+from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,14 +12,19 @@ from pyspark.sql import functions as F
 from orderflow import schemas
 from orderflow.functions.times import to_event_time
 from orderflow.operators.history import integrity_faults
+from orderflow.operators.versions import ORDERS
+from orderflow.sources.change_table import ChangeTable
 from orderflow.sources.location import Location
-from orderflow.sources.tables import AppendTable, ChangeTable, SnapshotTable, TotalsTable
+from orderflow.sources.scratch import materialize
+from orderflow.sources.tables import AppendTable, SnapshotTable, TotalsTable
 from orderflow.streaming import windows
+from orderflow.streaming.bursts import append_closed_bursts, arrival_cells, join_cells, open_bursts
 from orderflow.streaming.dedup import deduplicate_values
-from orderflow.streaming.flow import StaleProgressError, append_rows
+from orderflow.streaming.flow import StaleProgressError, append_rows, start_flow
 from orderflow.streaming.history import append_chain_events, maintain_history, merge_batch
 from orderflow.streaming.latest import detect_changes, maintain_latest, maintain_leaderboard
 from orderflow.streaming.routing import quarantine_invalid, record_expectations, stage_valid
+from orderflow.streaming.run_log import RunLog
 from tests.support import at, failing_writes, forget_last_commit, frame, landed, staged, values
 
 
@@ -73,7 +81,41 @@ def test_every_row_is_routed_once_despite_failures_and_replays(folder, tables):
         ("invalid_quantity",),
         ("missing_required_field",),
     ]
-    assert [counts[0]["passed"] + counts[0]["failed"] for _, counts in reports] == [3, 2]
+    assert [counts[0]["passed"] + counts[0]["failed"] for *_, counts in reports] == [3, 2]
+
+
+@pytest.mark.parametrize("failing", [(RunLog, "wrote"), (RunLog, "checked"), (Location, "move_to")])
+def test_a_batchs_counts_are_logged_once_wherever_its_first_attempt_fails(folder, failing):
+    def run(*rows):
+        log = RunLog(folder / "log", "shop")
+        table = AppendTable(folder / "staged", schemas.STAGED, log.wrote)
+        Feed(folder, schemas.LANDED_ORDERS, stage_valid, table, [], log.checked).run(*rows)
+        return log.read()
+
+    source = AppendTable(folder / "source", schemas.LANDED_ORDERS)
+    source.write(frame(folder.spark, [landed(), landed(quantity=0)], schemas.LANDED_ORDERS))
+    with mock.patch.object(*failing, side_effect=OSError), pytest.raises(StreamingQueryException):
+        run()
+    log = run()
+    assert values(log.where("details.output_rows IS NOT NULL"), "details.output_rows") == [(1,)]
+    counts = log.select(F.inline("details.expectations")).where("name = 'valid_quantity'")
+    assert values(counts, "passed", "failed") == [(1, 1)]
+
+
+def test_a_flow_has_settings_and_working_folders_of_its_own(folder):
+    setting, seen = "spark.sql.shuffle.partitions", {}
+
+    def note(batch, _):
+        seen.update(inside=batch.sparkSession.conf.get(setting), files=materialize(batch).inputFiles())
+
+    def flow(source, checkpoint):
+        opened = source.transform(lambda rows: seen.update(session=rows.sparkSession) or rows)
+        return start_flow(opened, checkpoint, [], note, settings={setting: "3"})
+
+    Feed(folder, schemas.STAGED, flow).run(staged())
+    assert seen["session"] is not folder.spark
+    assert (seen["inside"], folder.spark.conf.get(setting)) == ("3", "8")
+    assert seen["files"] and not any(Location(folder.spark, uri).exists() for uri in seen["files"])
 
 
 def test_expectations_count_a_replayed_batch_once(folder):
@@ -145,13 +187,42 @@ def test_the_history_is_the_same_in_every_order_of_arrival(strained_spark, tmp_p
     assert values(history.read_batches(4)) == []
 
 
+def test_small_recent_batches_neither_read_old_months_nor_rewrite_the_history(spark, folder):
+    def version(month, **overrides):
+        return staged(created_time=f"2025-{month:02}-01T00:00:00Z", quantity=month, **overrides)
+
+    def merge(batch_id, *rows):
+        merge_batch(history, frame(spark, rows, schemas.STAGED), batch_id)
+
+    layout = {"keys": ["order_id", "start_at"], "part": ORDERS.partition(), "compact_after": 2}
+    history = ChangeTable(folder, schemas.HISTORY, **layout)
+    merge(0, *[version(month, order_id=str(hash(f"{n}"))) for n in range(20_000) for month in (1, 2)])
+    merge(1, version(1), version(2))
+
+    # Overwriting the old month with made-up rubbish shows that nothing opens its files.
+    february = {file: file.read_bytes() for file in Path(folder.uri).rglob("part=2025-02/**/part-*")}
+    for file in february:
+        file.write_bytes(b"rubbish")
+    merge(2, version(6))
+    merge(3, version(7))
+    compactions = [(folder / f"_compacted/changes/batch={n}").size() for n in (1, 3)]
+    assert february and compactions[1] < compactions[0] / 20
+
+    for file, content in february.items():
+        file.write_bytes(content)
+    merge(4, staged(created_time="2025-01-15T00:00:00Z", quantity=15))
+    of_order = history.read().where("order_id = 'A'")
+    assert [row[1] for row in values(of_order, "start_at", "quantity")] == [1, 15, 2, 6, 7]
+    assert (history.read().count(), values(integrity_faults(history.read()))) == (40_005, [])
+
+
 def test_the_change_feed_joined_to_the_history_gives_the_change_events(spark, folder, tables):
     history, events = tables.history, AppendTable(folder / "chained", schemas.CHAIN_EVENTS)
     batches = [[staged(0), staged(1)], [staged(2), staged(3, quantity=5)], [staged(4)]]
     for batch_id, rows in enumerate(batches):
         merge_batch(history, frame(spark, rows, schemas.STAGED), batch_id)
         append_chain_events(
-            history.stream_inserts(), folder / "checkpoint", history.read(), events
+            history.stream_inserts(), folder / "checkpoint", history, events
         ).awaitTermination()
         forget_last_commit(folder / "checkpoint")
     assert minutes(events.read(), "start_at", "quantity") == [(0, 2), (3, 5), (4, 2)]
@@ -217,6 +288,15 @@ def test_deduplication_equals_sparks_own_and_so_loses_reverts(folder):
     assert values(remembered.read(), "quantity") == [(6,), (8,)]
 
 
+def test_deduplication_keeps_its_watermark_when_nothing_is_remembered(folder):
+    output = AppendTable(folder / "output", schemas.ORDER_VALUES)
+    remembered = SnapshotTable(folder / "remembered", schemas.ORDER_VALUES)
+    feed = Feed(folder, schemas.STAGED, deduplicate_values, remembered, output, timedelta(0))
+    feed.run(staged(0))
+    feed.run(staged(1))
+    assert (output.read().count(), remembered.read().count()) == (1, 0)
+
+
 def test_hours_are_appended_once_they_close(folder, tables):
     feed = Feed(folder, schemas.EVENTS, windows.append_closed_periods, tables.hourly, "hour")
     feed.run_and_replay(*ordered("01 00:10", "01 01:10", "01 04:30"))
@@ -264,15 +344,27 @@ def test_a_burst_goes_on_after_a_restart(folder):
         return [{"file_path": f"web/{t}", "landed_at": t, "content": "é"} for t in arrivals]
 
     bursts = AppendTable(folder / "bursts", schemas.ARRIVAL_BURSTS)
-    feed = Feed(folder, schemas.INBOUND_FILES, windows.append_closed_bursts, bursts)
+    feed = Feed(folder, schemas.INBOUND_FILES, append_closed_bursts, bursts)
     feed.run_and_replay(*files("10:00:00"))
     feed.run_and_replay(*files("10:01:05", "10:02:11", "15:00:00"))
 
     assert values(bursts.read(), "file_count", "total_bytes") == [(1, 2), (2, 4)]
-    still_open = windows.open_bursts(feed.checkpoint, bursts)
+    still_open = open_bursts(feed.checkpoint)
     assert values(still_open, "folder", "first_landed_at") == [("web", at("2025-03-01 15:00"))]
 
 
+def test_one_producers_files_are_spread_over_tasks(strained_spark):
+    every_minute_with_one_pause = F.col("id") * 60 + (F.col("id") >= 1_000).cast("int") * 6
+    files = strained_spark.range(6_000).select(
+        F.concat(F.lit("web/"), "id").alias("file_path"),
+        F.timestamp_seconds(every_minute_with_one_pause).cast("timestamp_ntz").alias("landed_at"),
+        F.lit("{}").alias("content"),
+    )
+    cells = arrival_cells(files)
+    assert cells.select(F.spark_partition_id()).distinct().count() == 5
+    assert values(join_cells(cells), "file_count") == [(1_000,), (5_000,)]
+
+
 @pytest.mark.parametrize("replaced", ["source", "target", "checkpoint"])
 def test_a_flow_refuses_progress_that_does_not_fit_its_tables(folder, replaced):
     feed = Feed(folder, schemas.STAGED, append_rows, AppendTable(folder / "target", schemas.STAGED))

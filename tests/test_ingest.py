@@ -3,6 +3,7 @@
 import gzip
 import json
 import random
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from orderflow import schemas
 from orderflow.operators.records import parse_records
 from orderflow.plans.ingest import bronze_ingest_stream
-from orderflow.session import session_settings
+from orderflow.session import own_session
 from orderflow.sources.bronze import BronzeTable, column_for
 from orderflow.sources.landing import landing_folder
 from orderflow.sources.location import Location
@@ -40,9 +41,10 @@ def inbound(tmp_path):
 def land(spark, folder, inbound):
     """Start over from what is on disk, land the new files, and return the bronze table."""
 
-    def run(**options):
-        bronze = BronzeTable(folder / "bronze", **options)
-        ingest_files(landing_folder(spark, str(inbound), None), bronze).awaitTermination()
+    def run(session=spark, **options):
+        bronze = BronzeTable(Location(session, folder.uri) / "bronze")
+        feed = landing_folder(session, str(inbound), use_file_times=True, **options)
+        ingest_files(feed, bronze).awaitTermination()
         return bronze
 
     return run
@@ -108,8 +110,7 @@ def test_lines_of_a_file_that_is_split_over_tasks_keep_their_numbers(spark, land
     texts = ["" if number % 7 == 0 else line(quantity=number) for number in range(1, 400)]
     drop_file(inbound / "large.json", texts)
     (inbound / "packed.json.gz").write_bytes(gzip.compress("\n".join(texts).encode()))
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        bronze = land()
+    bronze = land(own_session(spark, {"spark.sql.files.maxPartitionBytes": "4096"}))
     expected = [(number, number) for number in range(1, 400) if number % 7]
     assert values(bronze.read(), "line_no", "quantity") == sorted(expected * 2)
 
@@ -128,13 +129,29 @@ def test_new_fields_become_columns_and_may_change_their_type(land, inbound):
     ]
 
 
-def test_fields_beyond_the_column_limit_are_kept_in_a_map(land, inbound):
-    drop_file(inbound / "1.json", [line(tier=n, **{f"key{n}": n}) for n in range(3)])
-    bronze = land(max_added_columns=1)
-    assert bronze.added_fields() == ["tier"]
-    assert values(bronze.read(), F.to_json("_other_fields"), bronze.filled_fields()) == [
-        (f'{{"key{n}":{n}}}', ["tier", f"key{n}"]) for n in range(3)
-    ]
+def test_every_new_field_gets_a_stored_column(spark, land, inbound):
+    drop_file(inbound / "1.json", [line(**{f"key{n}": n for n in range(600)}), line(key599="last")])
+    bronze = land()
+    stored = spark.read.parquet(bronze.batch_folder(0).uri)
+    assert {f"key{n}" for n in range(600)} <= set(stored.columns)
+    assert values(stored, F.col("key599").cast("string")) == [("599",), ("last",)]
+
+
+def test_a_backlog_is_landed_in_bounded_batches_and_never_cached(spark, land, inbound):
+    for number in range(3):
+        drop_file(inbound / f"{number}.json", [line(tier=number)])
+    with mock.patch.object(type(spark.range(1)), "persist", side_effect=AssertionError):
+        bronze = land(max_bytes_per_batch=2 * len(line(tier=0)))
+    assert (bronze.batch_ids(), bronze.read().count()) == ([0, 1], 3)
+
+
+def test_landing_leaves_the_callers_settings_alone(spark, land, inbound):
+    session = own_session(spark, {"spark.sql.variant.allowDuplicateKeys": "false"})
+    before = session.conf.getAll
+    drop_file(inbound / "1.json", ['{"quantity": 1, "quantity": 3}'])
+    assert values(land(session).read(), "quantity") == [(3,)]
+    parse_records(lines_frame(session, ["{}"])).collect()
+    assert session.conf.getAll == before
 
 
 def test_added_columns_never_clash():

@@ -1,6 +1,7 @@
-"""The whole job over real files. The orders are made up for the tests."""
+"""The whole job over real files."""
 
 import json
+import time
 from datetime import timedelta
 from pathlib import Path
 
@@ -8,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderflow import cli
-from orderflow.functions.times import iso_text
+from orderflow.functions.times import HOUR, iso_text, utc_now
 from orderflow.job import LINEAGE, OrdersJob
 from orderflow.operators import dashboards, event_log
 from orderflow.operators.rules import Rule
 from orderflow.plans.catalog import PLANS
+from orderflow.reports import REPORTS
 from orderflow.schemas import PUBLISHED_SNAPSHOTS
 from orderflow.sources.landing import landing_folder
 from orderflow.streaming.flow import StaleProgressError
@@ -173,6 +175,20 @@ def test_tables_can_be_queried_by_name(spark, shop, documents, tmp_path):
     assert versions == [(2, False), (2, False), (5, False), (7, False), (2, True)]
 
 
+@pytest.mark.parametrize("name", REPORTS)
+def test_reports_read_a_live_deployment_and_change_nothing(spark, shop, documents, tmp_path, name):
+    def files():
+        return {file: file.stat().st_mtime_ns for file in Path(shop.root).rglob("*")}
+
+    before = files()
+    cli.main(["inspect", name, "--root", shop.root, "--output", f"{tmp_path}/result"])
+    rows = spark.read.parquet(f"{tmp_path}/result").count()
+    expected = {"run_history": 4, "rejections_by_reason": 4, "order_book_as_of": 11}
+    expected |= {"history_integrity_audit": 0, "event_feed_drift": 0}
+    assert rows == expected.get(name, max(rows, 1))
+    assert files() == before
+
+
 def test_status_counts_the_rows_of_each_table(shop, documents, capsys):
     cli.main(["status", "--root", shop.root])
     shown = capsys.readouterr().out.replace(" ", "").splitlines()
@@ -229,6 +245,55 @@ def test_the_command_line_works_off_a_backlog_in_batches(spark, tmp_path):
     assert shop.document["daily_volume_all_time"] == [{"date": "2026-07-22", "count": 1}]
 
 
+def test_an_order_placed_while_a_run_starts_is_not_in_the_future(spark, tmp_path, monkeypatch):
+    shop, start_landing = Shop(spark, tmp_path), OrdersJob._start_landing
+    Path(shop.inbound).mkdir()
+
+    def place_an_order_first(job, inbound):
+        time.sleep(1.1)
+        shop.send([[order(1, WIDGET, 1, order_date=iso_text(utc_now()))]])
+        return start_landing(job, inbound)
+
+    monkeypatch.setattr(OrdersJob, "_start_landing", place_an_order_first)
+    own_check = "--expect=big order=quantity > 9"
+    cli.main(["run", f"--inbound={shop.inbound}", f"--root={shop.root}", own_check])
+    assert values(shop.job.current_orders(), "order_id") == [("ORD-1",)]
+    assert ("big order", 0, 1) in values(shop.job.log.read(), F.inline("details.expectations"))
+
+
+def test_quarantined_orders_are_won_back_once_and_keep_their_added_fields(spark, tmp_path):
+    def after(*command, hours):
+        cli.main([*command, f"--root={shop.root}", f"--now={NOW + timedelta(hours=hours)}"])
+        return [number for (number,) in values(shop.job.tables.staged.read(), "quantity")]
+
+    shop = Shop(spark, tmp_path)
+    misnamed = order(4, STOVE, "4", customer_id=None, buyer="CUST-4")
+    early = [order(2, WIDGET, 2, -5, gift=True), order(3, WIDGET, 3, -50)]
+    shop.run([[order(1, WIDGET, 1), *early, misnamed, order(5, STOVE, 0)]])
+
+    assert after("release", hours=6) == [1, 2]
+    assert after("release", hours=60) == [1, 2, 3]
+    for _ in range(2):
+        corrections = ["--fill=customer_id=buyer", "--integer=quantity"]
+        assert after("reload", *corrections, hours=60) == [1, 2, 3, 4]
+    assert shop.run([[order(6, STOVE, 6)]])["summary"]["order_count_cumulative"] == 5
+    assert values(shop.job.open_quarantine(), "order_id") == [("ORD-5",)]
+    gifts = values(shop.job.current_orders(), "quantity", F.col("gift").cast("boolean"))
+    assert gifts == [(1, None), (2, True), (3, None), (4, None), (6, None)]
+
+
+def test_the_totals_hold_the_last_day_and_one_row_more(spark, tmp_path):
+    shop = Shop(spark, tmp_path)
+    for hours in (1, 2, 30, 31, 32, 33):
+        drop_file(Path(shop.inbound, f"{hours}"), [line(order_id=f"{hours}")], NOW - hours * HOUR)
+
+    shop.job.run(landing_folder(spark, shop.inbound, use_file_times=True), NOW)
+    assert values(shop.job.tables.event_totals.read(), "events") == [(1,), (1,), (4,)]
+    assert shop.document["summary"]["order_count_rolling_24h"] == 2
+    shop.job.run(None, NOW - 7 * HOUR)
+    assert shop.document["summary"]["order_count_rolling_24h"] == 4
+
+
 def test_the_command_line_lists_and_computes_reports(spark, awkward_dir, capsys):
     cli.main(["list"])
     assert len(capsys.readouterr().out.splitlines()) == len(PLANS)

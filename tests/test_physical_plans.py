@@ -15,7 +15,7 @@ from orderflow.sources.landing import landing_folder
 from orderflow.sources.location import Location
 from orderflow.sources.warehouse import Warehouse
 from orderflow.streaming.flow import start_flow
-from orderflow.streaming.history import merge_batch
+from orderflow.streaming.history import merge_batch, within_reach
 from tests.support import drop_file, frame, line, staged
 
 
@@ -112,6 +112,16 @@ def test_a_stored_history_is_narrowed_down_before_it_is_shuffled(strained_spark,
     assert all(re.search("BroadcastHashJoin .* LeftSemi", part) for part in below_each_shuffle)
 
 
+def test_a_few_very_late_rows_open_old_months_for_their_own_orders_only(spark, tables):
+    merge_batch(tables.history, frame(spark, [staged()], schemas.STAGED), 0)
+    late = staged(order_id="!late", created_time="2024-01-01T00:00:00Z")
+    batch = frame(spark, [late, *[staged(order_id=str(n)) for n in range(300)]], schemas.STAGED)
+
+    scan = plan_of(tables.history.read(only=within_reach(batch, "created_time")), "formatted")
+    assert re.search(r"PartitionFilters: .*part#\d+ >= 2024-01", scan)
+    assert re.search(r"PushedFilters: .*In\(order_id, \[!late.*OrEqual\(end_at,2025-03-01", scan)
+
+
 def test_landed_lines_are_numbered_without_being_shuffled(spark, tmp_path):
     inbound = drop_file(tmp_path / "inbound" / "1.json", [line()] * 3).parent
     feed, plans = landing_folder(spark, str(inbound), None), []

@@ -1,11 +1,12 @@
 """Calling a plan again on the same root refreshes or resumes its tables, and doubles nothing."""
 
 import json
+from datetime import timedelta
 
 import pytest
 
 from orderflow.plans.catalog import PLANS
-from tests.support import at, landed, line, staged, values, write_archive
+from tests.support import append_to_archive, at, landed, line, staged, values
 
 ROWS = [
     landed(),
@@ -14,18 +15,31 @@ ROWS = [
     landed(order_id="C", order_date="2025-03-31T08:00:00Z", _ingest_ts=at("2025-03-31 09:00")),
     landed(order_id="early", order_date="2025-03-10T00:00:00Z"),
 ]
+LATER_ROWS = [
+    landed(order_id="D", order_date="2025-03-31T20:00:00Z", _ingest_ts=at("2025-03-31 21:00")),
+    landed(order_id="also early", order_date="2025-03-11T00:00:00Z"),
+]
+
+
+def inbound_file(name):
+    return {"file_path": name, "landed_at": at("2025-03-02"), "content": line()}
 
 
 @pytest.fixture
 def call(spark, tmp_path):
-    archive = write_archive(
-        tmp_path / "archive",
-        bronze_orders=ROWS,
-        order_history=[staged(start_at="2025-02-01T00:00:00Z")],
-        inbound_files=[{"file_path": "1.json", "landed_at": at("2025-03-02"), "content": line()}],
-    )
-    root = str(tmp_path / "root")
-    return lambda name, **options: PLANS[name](spark, archive, root=root, **options)
+    append_to_archive(tmp_path, "bronze_orders", ROWS)
+    append_to_archive(tmp_path, "order_history", [staged(start_at="2025-02-01T00:00:00Z")])
+    append_to_archive(tmp_path, "inbound_files", [inbound_file("1.json")])
+
+    def plan(name, root="root", **options):
+        return PLANS[name](spark, str(tmp_path), root=str(tmp_path / root), **options)
+
+    return plan
+
+
+def add_month_old_files(path):
+    append_to_archive(path, "bronze_orders", LATER_ROWS, age=timedelta(days=30))
+    append_to_archive(path, "inbound_files", [inbound_file("2.json")], age=timedelta(days=30))
 
 
 @pytest.mark.parametrize(
@@ -39,15 +53,19 @@ def call(spark, tmp_path):
         "scd2_history_rebuild",
         "scd2_merge_into_history",
         "history_change_feed",
+        "future_order_replay",
+        "bronze_ingest_stream",
         "version_events",
         "hourly_trend_last_24h",
         "dashboard_summary",
         "top_items",
     ],
 )
-def test_a_second_call_gives_the_same_rows(call, name):
+def test_a_further_call_takes_exactly_what_is_new(call, tmp_path, name):
     first = values(call(name))
     assert first and values(call(name)) == first
+    add_month_old_files(tmp_path)
+    assert values(call(name)) == values(call(name, root="fresh")) != first
 
 
 def test_a_second_backfill_restates_nothing(call):
@@ -55,13 +73,14 @@ def test_a_second_backfill_restates_nothing(call):
     assert values(call("daily_trend_backfill")) == []
 
 
-def test_a_future_order_is_released_once_when_its_date_has_come(call):
+def test_a_future_order_is_released_once_when_its_date_has_come(call, tmp_path):
     def outcomes(now):
         return values(call("future_order_replay", now=at(now)), "order_id", "outcome")
 
+    add_month_old_files(tmp_path)
     assert outcomes("2025-03-09") == []
     assert outcomes("2025-03-10") == [("early", "current")]
-    assert outcomes("2025-03-11") == [("early", "duplicate")]
+    assert outcomes("2025-03-11") == [("also early", "current"), ("early", "current")]
 
 
 def test_publishing_again_replaces_the_document(call, tmp_path):

@@ -136,6 +136,20 @@ def test_tiles_show_numbers_as_written_and_fill_in_what_is_missing(spark):
     ]
 
 
+def test_tiles_show_amounts_of_any_size(spark):
+    def shown(number):
+        names = ("total_amount", "avg_order_value", "rejection_rate")
+        members = ", ".join(f'"{name}_cumulative": {number}' for name in names)
+        tiles = dashboards.tiles(published(spark, ("2025-03-01", f'{{"summary": {{{members}}}}}')))
+        return [row[-1] for row in values(tiles.where("position IN (3, 4, 6)"))]
+
+    large, digits = 10**36, int("123" * 12 + "4")
+    assert shown("1e36") == [f"${large:,}", f"${large}.00", f"{large}00.0%"]
+    assert shown(digits) == [f"${digits:,}", f"${digits}.00", f"{digits}00.0%"]
+    assert shown(f"{digits}.5") == [f"${digits:,}.5", f"${digits}.50", f"{digits}50.0%"]
+    assert shown("-1000.0005") == ["$-1,000.001", "$-1000.00", "-100000.1%"]
+
+
 def test_a_dashboard_ages_through_the_badges_until_the_next_readable_document(spark):
     snapshots = published(
         spark,

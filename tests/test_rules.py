@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderflow import schemas
-from orderflow.operators import expectations, rules
+from orderflow.operators import expectations, recovery, rules
 from orderflow.operators.records import parse_records
 from orderflow.plans import sql
 from orderflow.plans.quality import quarantine_rejected_orders
@@ -74,6 +74,14 @@ def test_prices_must_be_finite(spark):
     assert values(rules.validate(rows), "rejection_reason") == [("invalid_amount",)] * 3
 
 
+def test_a_json_price_is_positive_however_large_or_small_it_is(spark):
+    verdicts = {"1e999": None, "1e-999": None, "0.001E-999": None}
+    verdicts |= dict.fromkeys(["-1e999", "-1e-999", "0e-999", "0.0e1"], "invalid_amount")
+    texts = [line(unit_price="?").replace('"?"', price) for price in verdicts]
+    validated = rules.validate(parse_records(lines_frame(spark, texts)))
+    assert values(validated, "line_no", "rejection_reason") == [*enumerate(verdicts.values(), 1)]
+
+
 def test_extra_rules_are_tried_after_the_built_in_ones(spark):
     rows = bronze(spark, landed(quantity=1), landed(quantity=60), landed(quantity=70, item_name=""))
     validated = rules.validate(rows, extra_rules=[rules.Rule("bulk", F.col("quantity") > 50)])
@@ -125,7 +133,8 @@ def test_only_orders_whose_sole_fault_has_passed_are_released(spark):
         line(order_id="never a date", order_date="soon"),
     ]
     quarantine = rules.quarantined(rules.validate(parse_records(lines_frame(spark, texts))))
-    (released,) = rules.release_due_orders(quarantine, at("2025-03-05")).collect()
+    judged_again = rules.validate(recovery.reread(quarantine), at("2025-03-05"))
+    (released,) = rules.staged(judged_again).collect()
     assert released.asDict().items() >= record(order_id="due", order_date=at("2025-03-05")).items()
 
 
@@ -138,7 +147,7 @@ def test_expectations_count_rows_without_dropping_any(spark):
         landed(order_date=""),
         landed(order_date="2099-01-01T00:00:00Z", unit_price=0.0),
     )
-    observed, counts = expectations.observe_expectations(rows)
+    observed, counts = expectations.observe_expectations(rows, expectations.with_standard({}))
     assert len(observed.collect()) == 5
     assert {count["name"]: (count["passed"], count["failed"]) for count in counts()} == {
         "valid_required_fields": (4, 1),

@@ -9,8 +9,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from orderflow.functions.row_changes import DELETE, INSERT, POSTIMAGE, PREIMAGE
+from orderflow.operators.timeline import Timeline
+from orderflow.sources.change_table import ChangeTable
 from orderflow.sources.scratch import materialize, work_folder
-from orderflow.sources.tables import AppendTable, ChangeTable, SnapshotTable, TotalsTable
+from orderflow.sources.tables import AppendTable, SnapshotTable, TotalsTable
 from tests.support import frame, values
 
 SCHEMA = "key bigint, colour string"
@@ -26,7 +28,7 @@ def test_a_batch_is_written_only_once(spark, folder):
     assert table.write(colours(spark, {1: "red", 2: "red"}), 0)
     assert not table.write(colours(spark, {3: "blue"}), 0)
     assert values(table.read()) == [(1, "red"), (2, "red")]
-    assert reports == [("paint", 0, 2)]
+    assert reports == [(table, 0, 2)]
 
 
 def test_a_failed_write_leaves_nothing_to_see(spark, folder):
@@ -97,6 +99,22 @@ def test_change_table_follows_a_dictionary_through_compactions(spark, folder):
     assert len(table.superseded()) == 1
 
 
+def test_rows_that_move_between_partitions_survive_partial_compactions(spark, folder):
+    rng = random.Random(5)
+    table = ChangeTable(folder, SCHEMA, keys=["key"], part=F.col("colour"), compact_after=2)
+    state = {rng.getrandbits(60): "red" for _ in range(20_000)}
+    table.seed(colours(spark, state))
+    for colour in ("green", "blue", "red", "green", "green", "red", "blue"):
+        changes = []
+        for key in list(state)[:2]:
+            old, state[key] = state[key], colour
+            changes += [(PREIMAGE, key, old), (POSTIMAGE, key, state[key])]
+        rows = [dict(zip(table.schema.names, change)) for change in changes]
+        table.write(frame(spark, rows, f"change_type string, {SCHEMA}"))
+        assert values(table.read()) == sorted(state.items())
+    assert any("/changes/batch=1/part=red/" in file for file in table.read().inputFiles())
+
+
 def test_control_files_are_replaced_whole(folder):
     file = folder / "deep" / "note.txt"
     file.write_text("a much longer first text")
@@ -110,7 +128,11 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(shared in file for file in files)
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_a_shared_folder_before_any_key_is_hot(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        work_folder(session, "test")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        work_folder(SimpleNamespace(conf={}, sparkContext=context), "test")
+        Timeline.split(SimpleNamespace(sparkSession=session), ["key"], ["time"])
