@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.llm import queries
-from orderflow.llm.decontamination import MATCHES, find_benchmark_items
+from orderflow.llm.decontamination import MATCHES, find_benchmark_items, with_pieces
 from orderflow.llm.simhash import drop_near_duplicates
 from orderflow.llm.substring_dedup import remove_repeated_spans
 from orderflow.sources.scratch import materialize
@@ -29,7 +29,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row of each group of near duplicates. Null and empty texts form a group, as do repeats."""
+    """One row per group of near duplicates. Null and empty texts form a group, as do repeats."""
     return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
@@ -49,8 +49,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that hold no benchmark item. Null and empty texts and repeated rows stay."""
-    benchmark = queries.read_table(spark, sf_dir, "benchmark")
+    """The documents that hold no benchmark item. Null and empty texts and repeated rows stay.
+
+    Pieces of items count too, since the stage before leaves only fragments of a repeated leak.
+    """
+    benchmark = with_pieces(queries.read_table(spark, sf_dir, "benchmark"))
     return _with_same_columns(
         docs, lambda rows: find_benchmark_items(rows, benchmark).where(F.size(MATCHES) == 0)
     )

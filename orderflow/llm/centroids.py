@@ -50,7 +50,8 @@ class CentroidGraph:
             distances = np.concatenate([distances, np.einsum("ij,ij->i", gaps, gaps) + 1e-12])
             best = np.argsort(distances, kind="stable")[:beam]
             reached = self.links[ids[best[best >= len(ids) - len(fresh)]]]
-            ids, distances, fresh = ids[best], distances[best], np.unique(reached[~is_seen[reached]])
+            ids, distances = ids[best], distances[best]
+            fresh = np.unique(reached[~is_seen[reached]])
         return ids, distances / distances[0]
 
     def assign(self, points: np.ndarray, replicas: int, max_ratio: float) -> Iterator[np.ndarray]:

@@ -79,6 +79,19 @@ def find_benchmark_items(
     return docs
 
 
+def with_pieces(benchmark: DataFrame, piece_words: int = 15, stride: int = 4) -> DataFrame:
+    """``item_id`` and ``text`` of the items and of overlapping pieces of them, to find part leaks.
+
+    With the default edits, a dozen words in a row from anywhere in an item are close to a piece.
+    """
+    items = benchmark.select("item_id", text_of("text").alias("text"))
+    words = F.split(F.trim("text"), r"\s+")
+    last = F.size(words) - piece_words + 1
+    starts = F.array_append(F.sequence(F.lit(1), last, F.lit(stride)), last)
+    pieces = F.transform(starts, lambda at: F.array_join(F.slice(words, at, piece_words), " "))
+    return items.union(items.select("item_id", F.explode(F.when(last > 1, pieces))))
+
+
 def closest_passage(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
     """The least edit distance of ``item`` to a run of ``text``, and the ends of the first such."""
     # A cell of the table holds its edits times ``unit``, plus where its run starts.

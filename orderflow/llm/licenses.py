@@ -27,7 +27,7 @@ _DECISIVE_WORDS = frozenset(
     "affero lesser nc nd noderivatives noncommercial not sa sharealike".split()
 )
 _WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
-#: At this level unmatched bytes are stored as they are, so entropy coding adds no noise to a saving.
+#: At this level unmatched bytes are stored as they are, so entropy coding blurs no saving.
 _LEVEL = -1
 #: A winner saves this share of the bytes that it saves on its own text.
 _MIN_SAVED_SHARE = 0.3

@@ -69,7 +69,8 @@ class Space:
     def indexed_points(self, vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
         """Scaled into the unit ball and lifted onto a sphere by one more coordinate."""
         rows = self.matrix(vectors) / self.max_norm
-        return np.column_stack([rows, np.sqrt(np.maximum(1 - np.einsum("ij,ij->i", rows, rows), 0))])
+        heights = np.sqrt(np.maximum(1 - np.einsum("ij,ij->i", rows, rows), 0))
+        return np.column_stack([rows, heights])
 
     def query_points(self, vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
         """Scaled onto the equator of that sphere."""
@@ -270,7 +271,8 @@ def _rows_by_list(table: pa.Table) -> dict[int, np.ndarray]:
     lists = entries.flatten().to_numpy()
     order = np.argsort(lists, kind="stable")
     numbers, starts = np.unique(lists[order], return_index=True)
-    return dict(zip(numbers, np.split(entries.value_parent_indices().to_numpy()[order], starts[1:])))
+    rows = entries.value_parent_indices().to_numpy()[order]
+    return dict(zip(numbers, np.split(rows, starts[1:])))
 
 
 def _search_shard(queries: pa.Table, postings: pa.Table, space: Space, k: int) -> pa.Table:

@@ -68,7 +68,7 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class ExtremeValues:
-    """A clean text of ``n`` words has ``rate * n * exp(-decay * s)`` segments scoring over ``s``."""
+    """A clean text of ``n`` words has ``rate * n * exp(-decay * s)`` segments above ``s``."""
 
     decay: float
     rate: float

@@ -14,6 +14,7 @@ from orderflow.llm.decontamination import (
     Walks,
     closest_passage,
     find_benchmark_items,
+    with_pieces,
 )
 from tests.llm.corpus import column, documents, prose, table, words
 
@@ -72,6 +73,15 @@ def test_halves_shuffles_and_short_items_are_no_leaks(spark):
     assert search(spark, texts, []) == [[]] * 4
 
 
+def test_pieces_find_a_dozen_words_from_anywhere_in_an_item(spark):
+    item = ITEMS[40]
+    texts = [f"{prose(at, 3)} {' '.join(item[at : at + 13])} {prose(-at, 3)}" for at in range(36)]
+    benchmark = table(spark, [(1, " ".join(item)), (2, None)], "item_id bigint, text string")
+    docs = documents(spark, [*texts, " ".join(item[:9])])
+    found = column(find_benchmark_items(docs, with_pieces(benchmark)), MATCHES)
+    assert list(map(bool, found)) == [True] * 36 + [False]
+
+
 def test_a_higher_recall_takes_more_repetitions_and_an_impossible_one_is_refused():
     fewer, more = (Walks.reaching_recall(40, Matching(target_recall=r)) for r in (0.5, 0.99))
     assert fewer.coins.shape[1] < more.coins.shape[1]
@@ -85,4 +95,5 @@ def test_the_leaks_in_the_sample_documents_are_all_found(spark, data_root):
     texts = column(queries.read_table(spark, folder, "documents"), "text")
     squeezed = ["".join(text.lower().split()) for text in texts]
     expected = [any("".join(item.lower().split()) in text for item in items) for text in squeezed]
-    assert any(expected) and column(queries.benchmark_leaks(spark, folder), "contaminated") == expected
+    assert any(expected)
+    assert column(queries.benchmark_leaks(spark, folder), "contaminated") == expected

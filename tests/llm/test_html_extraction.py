@@ -20,15 +20,15 @@ LINKS = f'<p><a href="/a">{NOISE}</a></p>' * 5
     "page",
     [
         BODY,
-        f"<title>{NOISE}</title><nav>{NOISE}</nav><article>{BODY}</article><footer>{NOISE}</footer>",
+        f"<title>{NOISE}</title><nav>{NOISE}</nav><article>{BODY}</article><footer>{NOISE}",
         f"<header><h1>Site</h1><p>{NOISE}</p></header><main>{BODY}</main><aside>{NOISE}</aside>",
         f"<div>{LINKS}</div><div>{BODY}</div><div>Imprint</div>",
         f"<div><div>{BODY}</div></div><div id='comments'>{f'<p>{NOISE}</p>' * 9}</div>",
-        f"<article>{BODY}<section class='commentList'><article>{NOISE}</article></section></article>",
+        f"<article>{BODY}<section class='commentList'><article>{NOISE}</article></section>",
         f"<article><p>{ONE}</p><div class='ad'><p>{NOISE}</div><form>{NOISE}</form>{TWO}</article>",
         f"<div class='cookie-notice'>{NOISE}</div><div hidden>{NOISE}</div><div>{BODY}</div>",
-        f"<form><div class='sidebar-left'><main>{BODY}</main><div id=sidebar>{NOISE}</div></div></form>",
-        f"<article class='tag-social'><section><p>{ONE}</section><section><p>{TWO}</section></article>",
+        f"<form><div class='sidebar-left'><main>{BODY}</main><div id=sidebar>{NOISE}</form>",
+        f"<article class='tag-social'><section><p>{ONE}</section><section><p>{TWO}</article>",
         f"<body><div><div><p>{ONE}</p></div></div><div><div><p>{TWO}</p></div></div></body>",
         f"<table><tr><td>{LINKS}<td>{ONE}<br> <br>{TWO}</table>",
         f"<script>var end = '</p>';</script><!-- <p>{NOISE} --><style>p {{}}</style>{BODY}",
@@ -41,7 +41,8 @@ def test_only_the_article_is_kept(page):
 
 def test_every_block_of_the_article_stays_in_order():
     page = f"""<div class="story"><h1>Fish &amp; chips</h1><p> Caf&eacute;\n<em>cr&#232;me</em>, see
-        <a href="/">this</a>.</p><ul><li>One<li>Two</ul><blockquote>{BODY}</blockquote><p>End &amp"""
+        <a href="/">this</a>.</p><ul><li>One<li>Two</ul>
+        <blockquote>{BODY}</blockquote><p>End &amp"""
     expected = ["Fish & chips", "Café crème, see this.", "One", "Two", ONE, TWO, "End &"]
     assert main_text(page).split("\n") == expected
 
@@ -67,7 +68,8 @@ def test_the_sample_pages_give_their_articles(spark, data_root):
         return "\n".join(filter(None, lines))
 
     folder = str(data_root / "sf0.01")
-    expected = list(map(article, column(queries.read_table(spark, folder, "pages"), "html", "page_id")))
+    pages = queries.read_table(spark, folder, "pages")
+    expected = list(map(article, column(pages, "html", "page_id")))
     texts = queries.page_texts(spark, folder)
     assert column(texts, "text", "page_id") == expected
     assert column(texts, "n_chars", "page_id") == list(map(len, expected))

@@ -42,7 +42,9 @@ OPERATORS = {
     "text": lambda docs: extract_main_text(docs, "text"),
     "licenses": scan_licenses,
     "removed removed_words": remove_repeated_spans,
-    "toxicity toxic_passages": lambda docs: score_toxicity(docs, train_toxicity(docs, labels(docs))),
+    "toxicity toxic_passages": lambda docs: score_toxicity(
+        docs, train_toxicity(docs, labels(docs))
+    ),
     "quality": lambda docs: score_quality(
         docs, train_quality(docs, labels(docs), Training(epochs=1, min_steps=1))
     ),

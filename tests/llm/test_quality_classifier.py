@@ -25,7 +25,8 @@ def examples(spark):
 def test_unseen_texts_are_judged_on_all_their_length(spark):
     model = train_quality(*examples(spark), IN_SHARDS)
     texts = [prose("new", 5), junk("new", 5), prose("start", 300) + junk("rest", 15_000), "", None]
-    good, bad, mostly_bad, empty, null = column(score_quality(documents(spark, texts), model), "quality")
+    scored = score_quality(documents(spark, texts), model)
+    good, bad, mostly_bad, empty, null = column(scored, "quality")
     assert good > 0.9 and max(bad, mostly_bad) < 0.1 and 0 < empty == null < 1
 
 

@@ -37,7 +37,9 @@ def test_fingerprints_of_odd_texts(spark):
     assert [value % 2**64 for value in found] == list(map(plain_fingerprint, texts))
 
 
-@pytest.mark.parametrize(("distance", "count", "cell_rows"), [(4, 1, 8), (4, 10**8, 512), (0, 1, 8)])
+@pytest.mark.parametrize(
+    ("distance", "count", "cell_rows"), [(4, 1, 8), (4, 10**8, 512), (0, 1, 8)]
+)
 def test_links_connect_what_all_pairs_connect(strained_spark, distance, count, cell_rows):
     rng = random.Random(distance)
     prints = [rng.getrandbits(64) for _ in range(100)] + [0]

@@ -18,7 +18,8 @@ RANT = "Zorgish zorgoid, QUUXHEAD zorgling"
 
 def best_runs(scores, low, high):
     """The highest run that has no part as high, then the same on both sides of it."""
-    runs = [(sum(scores[a:b]), a - b, a, b) for a, b in itertools.combinations(range(low, high + 1), 2)]
+    ends = itertools.combinations(range(low, high + 1), 2)
+    runs = [(sum(scores[a:b]), a - b, a, b) for a, b in ends]
     if not runs or max(runs)[0] <= 0:
         return []
     score, _, first, after = max(runs)
@@ -59,7 +60,8 @@ def test_every_passage_is_located_even_at_the_end_of_a_long_text(spark, model):
 
 
 def test_the_words_of_a_much_copied_toxic_text_are_not_insults(spark, model):
-    scores = column(score_toxicity(documents(spark, ["harmless " * 9, "", None]), model), "toxicity")
+    docs = documents(spark, ["harmless " * 9, "", None])
+    scores = column(score_toxicity(docs, model), "toxicity")
     assert len(set(scores)) == 1 and scores[0] < 0.1
 
 
@@ -73,6 +75,7 @@ def test_training_needs_neither_both_classes_nor_any(spark, label, low, high):
 def test_held_out_sample_documents_are_told_apart(spark, data_root):
     folder = str(data_root / "sf0.1")
     scores = queries.toxicity_scores(spark, folder).where("held_out")
-    outcomes = values(scores.join(queries.read_table(spark, folder, "labels"), "doc_id"), "toxic", "predicted")
+    labels = queries.read_table(spark, folder, "labels")
+    outcomes = values(scores.join(labels, "doc_id"), "toxic", "predicted")
     caught, missed, false_alarms = map(outcomes.count, [(1, 1), (1, 0), (0, 1)])
     assert caught / (caught + missed) > 0.88 and caught / (caught + false_alarms) > 0.97

@@ -39,7 +39,8 @@ def test_the_longest_fitting_rule_decides(spark):
 def test_colliding_prefixes_are_weeded_out_by_the_full_digest(strained_spark, rule_count):
     rng = random.Random(4)
     hosts = [".".join(labels) for n in (1, 2, 3) for labels in itertools.product("abc", repeat=n)]
-    paths = [""] + ["/" + "".join(rest) for n in range(4) for rest in itertools.product("x/y", repeat=n)]
+    tails = ["".join(tail) for n in range(4) for tail in itertools.product("x/y", repeat=n)]
+    paths = ["", *[f"/{tail}" for tail in tails]]
     places = list(itertools.product(hosts, paths))
     rules = [(*rng.choice(places), rng.choice(["allow", "block"])) for _ in range(rule_count)]
 
