@@ -25,7 +25,8 @@ def digits_as_integer(member: str) -> Correction:
     def correct(members: Column) -> Column:
         text = members[member].cast("string")
         is_digits = (F.schema_of_variant(members[member]) == "STRING") & text.rlike(r"\A[0-9]+\z")
-        return _replaced(members, member, F.when(is_digits, text.try_cast("bigint").cast("variant")))
+        number = text.try_cast("bigint").cast("variant")
+        return _replaced(members, member, F.when(is_digits, number))
 
     return correct
 

@@ -176,9 +176,11 @@ class OrdersJob:
             return append_rows(inbound, self.bronze.checkpoint, self.bronze)
         return ingest_files(inbound, self.bronze, self._keep_raw_lines)
 
-    def _recover(self, records: DataFrame, judged_at: datetime | None, now: datetime | None) -> None:
-        tables = self.tables
-        judged = rules.validate(self.bronze.with_added_columns(records), judged_at, self._extra_rules)
+    def _recover(
+        self, records: DataFrame, judged_at: datetime | None, now: datetime | None
+    ) -> None:
+        tables, records = self.tables, self.bronze.with_added_columns(records)
+        judged = rules.validate(records, judged_at, self._extra_rules)
         with self.log.run():
             with self.log.flow({"staged": ["bronze", "quarantine"]}):
                 tables.staged.insert(rules.staged(judged))

@@ -6,7 +6,7 @@ record it came from, so the one write that stages it also marks that record as d
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions.corrections import Correction
@@ -21,7 +21,7 @@ _MARK = "_recovered_from"
 
 def outstanding(quarantine: DataFrame, recovered: DataFrame) -> DataFrame:
     """The quarantined records that none of the ``recovered`` rows came from."""
-    return quarantine.join(recovered.select(_MARK), F.sha2("raw_payload", 256) == F.col(_MARK), "anti")
+    return quarantine.join(recovered.select(_MARK), _digest() == F.col(_MARK), "anti")
 
 
 def reread(quarantine: DataFrame, corrections: Sequence[Correction] = ()) -> DataFrame:
@@ -30,13 +30,14 @@ def reread(quarantine: DataFrame, corrections: Sequence[Correction] = ()) -> Dat
     A record without raw text is one that its fields describe in full, so they take its place.
     """
     fields = ", ".join(f"{name} {data_type}" for name, data_type in ORDER_FIELDS.items())
+    from_fields = F.to_json(F.from_json("raw_payload", fields))
     details = F.from_json("raw_payload", "line_no int, _raw_line string")
     lines = quarantine.select(
         F.col("_source_file").alias("file_path"),
         F.col("_ingest_ts").alias("landed_at"),
         details["line_no"].alias("line_no"),
-        F.coalesce(details["_raw_line"], F.to_json(F.from_json("raw_payload", fields))).alias("line"),
-        F.sha2("raw_payload", 256).alias(_MARK),
+        F.coalesce(details["_raw_line"], from_fields).alias("line"),
+        _digest().alias(_MARK),
     )
     return parse_records(lines, corrections, keep=[_MARK])
 
@@ -56,3 +57,7 @@ def release_outcomes(released: DataFrame, history: DataFrame) -> DataFrame:
     standings = history.select("order_id", "start_at", outcome).toDF(*version, "outcome")
     winners = first_per(released, version, *PRECEDENCE)
     return winners.join(standings, version).select(*version, *VALUE_FIELDS, "outcome")
+
+
+def _digest() -> Column:
+    return F.sha2("raw_payload", 256)

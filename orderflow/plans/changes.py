@@ -77,7 +77,8 @@ def version_chain_events_stream(
 ) -> DataFrame:
     """Derive events from the inserts in a live history's change feed, joined to that history."""
     tables = Warehouse.at(spark)
-    history, events = tables.history, AppendTable(tables.root / "chain_events", schemas.CHAIN_EVENTS)
+    history = tables.history
+    events = AppendTable(tables.root / "chain_events", schemas.CHAIN_EVENTS)
     for _, staged in replay_staged(spark, data_dir, run_starts):
         maintain_history(staged, tables.checkpoint("history"), history).awaitTermination()
         append_chain_events(

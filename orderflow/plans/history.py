@@ -81,7 +81,7 @@ def scd2_merge_into_history(
 def history_change_feed(
     spark: SparkSession, data_dir: str, *, root: str | None = None
 ) -> DataFrame:
-    """Merge them into a stored copy of that history; returns the row-level changes of all merges."""
+    """Merge them into a stored copy of that history; returns all row-level changes so far."""
     folder = Warehouse.at(spark, root).root / "history_with_feed"
     archived = _history(spark, data_dir).drop("_source_file")
     table = ChangeTable(folder, archived.schema.toDDL(), keys=["order_id", "start_at"])

@@ -129,7 +129,7 @@ def custom_expectations_job(
     run_starts: Sequence[datetime] = RUN_STARTS,
     now: datetime = PERIOD_END,
 ) -> DataFrame:
-    """Replay the landed orders with expectations of one's own; returns their logged counts by run."""
+    """Replay the landed orders with expectations of one's own; returns their counts by run."""
     job = OrdersJob(spark, work_folder(spark, "job").uri, expectations=expectations)
     staged, among_staged = job.tables.staged, []
     runs = replay(read_bronze(spark, data_dir), "_ingest_ts", run_starts)

@@ -16,8 +16,8 @@ from orderflow.sources.tables import AppendTable, WriteListener
 _PLAIN_NAME = re.compile(r"[a-z][a-z0-9]*(_[a-z0-9]+)*")
 #: Columns that bronze, staged and the history have of their own, or gain while they are processed.
 _TAKEN_NAMES = frozenset(
-    "batch change_type end_at is_current is_event is_malformed is_new line line_no part prior_values"
-    " rejected_at rejection_reason run_no start_at stored_end_at".split()
+    "batch change_type end_at is_current is_event is_malformed is_new line line_no part"
+    " prior_values rejected_at rejection_reason run_no start_at stored_end_at".split()
 )
 
 
@@ -74,7 +74,8 @@ class BronzeTable(AppendTable):
 
     def filled_fields(self) -> Column:
         """The JSON names of the added columns in which a row has a value, sorted."""
-        names = [F.when(F.isnotnull(column_for(name)), name) for name in sorted(self.added_fields())]
+        added = sorted(self.added_fields())
+        names = [F.when(F.isnotnull(column_for(name)), name) for name in added]
         return F.array_compact(F.array(*names).cast("array<string>"))
 
     def field_text(self, field_name: str) -> Column:

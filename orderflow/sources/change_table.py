@@ -143,7 +143,8 @@ class ChangeTable(Table):
         is_needed = (F.col("_since") > SEED_BATCH) | (F.col(BATCH) >= batch_ids[0])
         pending = changes.where(is_withdrawal() & is_needed)
         merged = self._standing(changes).unionByName(pending).repartitionByRange(PART, *self._keys)
-        self._compacted.write(merged.sortWithinPartitions(PART, "_since", *self._keys), batch_ids[-1])
+        in_order = merged.sortWithinPartitions(PART, "_since", *self._keys)
+        self._compacted.write(in_order, batch_ids[-1])
 
     def _standing(self, changes: DataFrame) -> DataFrame:
         kept, gone = changes.where(~is_withdrawal()), changes.where(is_withdrawal())

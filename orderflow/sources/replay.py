@@ -17,9 +17,10 @@ def replay(
 ) -> Iterator[tuple[int, StreamSource]]:
     """Yield ``(run_no, source)`` for each triggered run of a backfill, counting from 1.
 
-    ``landed_at`` is a time or a serial number. The first run gets the rows before ``run_starts[0]``,
-    and each of ``run_starts`` begins a further run. Rows pass unchanged. They are split in one pass,
-    and each run's share joins the source only when it is due, so watermarks move as they did then.
+    ``landed_at`` is a time or a serial number. The first run gets the rows before the first of
+    ``run_starts``, each of which begins a further run. Rows pass unchanged. They are split in one
+    pass, and each run's share joins the source only when that run is due, so watermarks move as
+    they did at the time.
     """
     starts = [moment(start) if isinstance(start, datetime) else start for start in run_starts]
     started = [(F.col(landed_at) >= start).cast("int") for start in starts]

@@ -142,12 +142,9 @@ class Table:
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """``rows`` as they are written to the files."""
-        given = set(rows.columns)
-        optional = [
-            field.name if field.name in given else F.lit(None).cast(field.dataType).alias(field.name)
-            for field in self._optional_columns()
-        ]
-        return rows.select(*self._fixed_columns.names, *optional)
+        optional = {field.name: field.dataType for field in self._optional_columns()}
+        nulls = {name: F.lit(None).cast(optional[name]) for name in optional.keys() - rows.columns}
+        return rows.withColumns(nulls).select(*self._fixed_columns.names, *optional)
 
     def _scan(self, batch_ids: Sequence[int]) -> DataFrame:
         return self.read_folders([self.batch_folder(batch_id) for batch_id in batch_ids])

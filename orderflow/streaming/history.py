@@ -26,7 +26,7 @@ def merge_batch(
 
     Only the history ``within_reach`` is read, and it is not shuffled. The batch's keys are linked
     anew from their earliest new version on, and only rows that change are written. This relies on
-    sound intervals, so pass an imported history through ``mend_intervals`` before seeding the table.
+    sound intervals, so pass an imported history through ``mend_intervals`` before seeding it.
     """
 
     def merge_with(touched: DataFrame) -> None:
@@ -35,7 +35,7 @@ def merge_batch(
     if history.has_batch(batch_id):
         return
     if not history.batch_ids(before=batch_id):
-        # The first batch, usually the largest, is planned best if Spark sees that nothing is stored.
+        # The first batch, usually the largest, is planned best if Spark sees an empty history.
         merge_with(history.read(before=batch_id))
         return
     ends = {"batch_time": parse_iso(versioning.sequence), "row_end": parse_iso("end_at")}
@@ -87,7 +87,8 @@ def append_chain_events(
     """
 
     def link(batch: DataFrame, batch_id: int) -> None:
-        in_reach, sharing_keys = within_reach(batch, "start_at"), sharing_keys_with(batch, "order_id")
+        in_reach = within_reach(batch, "start_at")
+        sharing_keys = sharing_keys_with(batch, "order_id")
         stored = history.read(only=lambda rows: sharing_keys(in_reach(rows)))
         events.write(chain_events(batch, stored), batch_id)
 

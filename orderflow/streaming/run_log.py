@@ -64,7 +64,8 @@ class RunLog:
 
     def wrote(self, table: Table, batch_id: int, rows: int) -> None:
         """Log the size of a batch."""
-        self._record_once(table, batch_id, f"wrote {rows} rows as batch {batch_id}", output_rows=rows)
+        message = f"wrote {rows} rows as batch {batch_id}"
+        self._record_once(table, batch_id, message, output_rows=rows)
 
     def checked(self, table: Table, batch_id: int, counts: ExpectationCounts) -> None:
         """Log a batch's expectation counts."""

@@ -61,7 +61,7 @@ class Type2History:
             tracked=[comparable(name) for name in watched if name not in excluded],
             precedence=[comparable(name) for name in self._others],
         )
-        stored = self._packed(no_rows(location.spark, schema)).withColumn("end_at", F.col("start_at"))
+        stored = self._packed(no_rows(location.spark, schema)).selectExpr("*", "start_at AS end_at")
         self.table = ChangeTable(
             location,
             stored.schema.toNullable().toDDL(),

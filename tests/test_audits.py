@@ -57,7 +57,7 @@ def test_the_chain_over_three_runs_sees_a_revert_and_no_resend(audit):
 
 
 def test_the_first_rival_to_land_is_kept_and_copies_are_no_rivals(audit):
-    rivals = [sent(10, "02", quantity=4), sent(10, "03"), sent(10, "04"), sent(10, "04", quantity=8)]
+    rivals = [sent(10, day, quantity=units) for day, units in [(12, 4), (13, 2), (14, 2), (14, 8)]]
     assert audit("contested_versions", bronze_orders=rivals + [sent(11, "02")] * 2) == [
         ("A", "2025-03-01T10:00:00Z", 4, 3, 50.0, 25.0, 100.0)
     ]
@@ -73,7 +73,8 @@ def test_an_outage_lasts_two_hours_or_more(audit):
 def test_only_a_valid_row_that_lands_later_recovers_a_rejected_one(audit):
     rejected = [sent(10, "02"), sent(10, "04"), sent(10, "02", order_id="lost")]
     rows = [row | {"quantity": 0} for row in rejected] + [sent(11, "03"), sent(12, "04")]
-    assert audit("rejection_recovery", bronze_orders=rows) == [("invalid_quantity", 3, 1, 86_400, 1)]
+    report = audit("rejection_recovery", bronze_orders=rows)
+    assert report == [("invalid_quantity", 3, 1, 86_400, 1)]
 
 
 def test_every_landed_row_is_accounted_for(audit):
@@ -83,7 +84,8 @@ def test_every_landed_row_is_accounted_for(audit):
 
 
 def test_copies_of_a_file_point_to_the_first_and_empty_files_are_none(audit):
-    uploads = [("c", 1, "x"), ("a", 2, "x"), ("b", 2, "x"), ("d", 1, ""), ("e", 2, ""), ("f", 3, "y")]
+    uploads = [("c", 1, "x"), ("a", 2, "x"), ("b", 2, "x")]
+    uploads += [("d", 1, ""), ("e", 2, ""), ("f", 3, "y")]
     files = [
         {"file_path": path, "landed_at": at(f"2025-03-01 00:0{minute}"), "content": content}
         for path, minute, content in uploads

@@ -106,7 +106,8 @@ def test_a_flow_has_settings_and_working_folders_of_its_own(folder):
     setting, seen = "spark.sql.shuffle.partitions", {}
 
     def note(batch, _):
-        seen.update(inside=batch.sparkSession.conf.get(setting), files=materialize(batch).inputFiles())
+        seen["inside"] = batch.sparkSession.conf.get(setting)
+        seen["files"] = materialize(batch).inputFiles()
 
     def flow(source, checkpoint):
         opened = source.transform(lambda rows: seen.update(session=rows.sparkSession) or rows)
@@ -196,11 +197,13 @@ def test_small_recent_batches_neither_read_old_months_nor_rewrite_the_history(sp
 
     layout = {"keys": ["order_id", "start_at"], "part": ORDERS.partition(), "compact_after": 2}
     history = ChangeTable(folder, schemas.HISTORY, **layout)
-    merge(0, *[version(month, order_id=str(hash(f"{n}"))) for n in range(20_000) for month in (1, 2)])
+    order_ids = [f"{pow(n, 65_537, 2**61 - 1)}" for n in range(20_000)]
+    merge(0, *[version(month, order_id=order_id) for order_id in order_ids for month in (1, 2)])
     merge(1, version(1), version(2))
 
     # Overwriting the old month with made-up rubbish shows that nothing opens its files.
-    february = {file: file.read_bytes() for file in Path(folder.uri).rglob("part=2025-02/**/part-*")}
+    old_files = Path(folder.uri).rglob("part=2025-02/**/part-*")
+    february = {file: file.read_bytes() for file in old_files}
     for file in february:
         file.write_bytes(b"rubbish")
     merge(2, version(6))
