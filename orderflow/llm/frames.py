@@ -22,11 +22,14 @@ def text_of(column: str) -> Column:
 
 
 def document_key(id_column: str, text_column: str) -> Column:
-    """What tells documents apart and orders them: the id, nulls last, then a hash of the text."""
+    """What tells documents apart and orders them: the id, nulls last, then a hash of the text.
+
+    It has the nullable type of a stored key. Otherwise a join would cast it, and shuffle again.
+    """
     return F.struct(
         F.coalesce(F.col(id_column).cast("long"), F.lit(_LAST_ID)).alias("id"),
         F.xxhash64(F.col(text_column).cast("string")).alias("digest"),
-    )
+    ).cast("struct<id: bigint, digest: bigint>")
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

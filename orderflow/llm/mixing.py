@@ -76,9 +76,10 @@ def mix_sources(
     included), text and source are one document. Equal finish times go by id. Other columns may
     have any name, and an empty table gives an empty mix.
     """
+    source = F.col(source_column).cast("string")
     # A struct makes the null source a key that joins.
-    queue = F.struct(F.col(source_column).cast("string").alias("source")).alias("queue")
-    key = document_key(id_column, text_column).withField("source", F.xxhash64(queue)).alias("key")
+    queue = F.struct(source.alias("source")).alias("queue")
+    key = document_key(id_column, text_column).withField("source", source).alias("key")
     size = F.regexp_count(text_of(text_column), F.lit(_WORD)).cast("long").alias("size")
     sized, count = materialize_measured(
         docs.select(key, F.col(id_column).alias("id"), queue, size).distinct(), F.count("*")
