@@ -13,9 +13,22 @@ from pyspark.sql.types import DataType
 from orderflow.functions.evaluation import computed_once
 from orderflow.llm.words import chunk_slices
 
+#: The text that a task hands to Python at once, unless the session says otherwise.
+ARROW_BATCH_BYTES = 8 << 20
+
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LAST_ID = (1 << 63) - 1
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Give a session that has no limit of its own smaller Arrow batches. No result depends on it.
+
+    Spark's default of 64 MB is held several times over per task, outside the executor's heap.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, str(ARROW_BATCH_BYTES))
+
+
 def text_of(column: str) -> Column:
     """A text column as valid UTF-8, with null as the empty text."""
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderflow.llm.decontamination import MATCHES, find_benchmark_items
+from orderflow.llm.frames import limit_arrow_batches
 from orderflow.llm.html_extraction import extract_main_text
 from orderflow.llm.licenses import scan_licenses
 from orderflow.llm.mixing import Mix, mix_sources
@@ -59,7 +60,8 @@ QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rules.host || ru
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of the corpus."""
+    """One table of the corpus, in a session that is ready for long texts."""
+    limit_arrow_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
