@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderflow.functions.evaluation import computed_once
 from orderflow.llm.centroids import CentroidGraph
 from orderflow.llm.frames import bounded_sample
 from orderflow.sources.scratch import materialize, materialize_measured
@@ -146,7 +147,7 @@ class VectorIndex:
         return Probing(beam, np.inf)
 
     def search(
-        self, queries: DataFrame, k: int, probing: Probing, block_rows: int = 1024
+        self, queries: DataFrame, k: int, probing: Probing, block_rows: int = 4096
     ) -> DataFrame:
         """``query_id``, ``rank``, ``id`` and ``score`` of each query's ``k`` best vectors found.
 
@@ -324,9 +325,11 @@ def _best(
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:
     """Merge each query's partial results, in which ``loss`` is the negated score."""
-    merged = F.array_distinct(F.sort_array(F.flatten(F.collect_list("found"))))
-    best = found.groupBy("query_id").agg(F.slice(merged, 1, k).alias("best"))
-    return best.select("query_id", F.posexplode("best")).select(
+    in_order = F.sort_array(F.flatten(F.collect_list("found"))).alias("found")
+    merged = found.groupBy("query_id").agg(in_order)
+    distinct = F.filter("found", lambda hit, at: ~hit.eqNullSafe(F.get("found", at - 1)))
+    once = merged.withColumn("found", computed_once(F.col("found")))
+    return once.select("query_id", F.posexplode(F.slice(distinct, 1, k))).select(
         "query_id",
         (F.col("pos") + 1).alias("rank"),
         "col.id",
