@@ -61,6 +61,12 @@ _CONTENT_WORDS = _names("article content entry main post story")
 _ATTRIBUTE_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: A class such as "has-comments" or "tag-social" says nothing about what its element is.
 _STATE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)-\S*")
+#: Headings that give away a container of clutter whose name does not.
+_CLUTTER_HEADING = re.compile(
+    r"\W*\d*\s*(?:(?:reader )?comments?|replies|responses|leave a (?:comment|reply)"
+    r"|related (?:articles|posts|stories)|advertisement)[\W\d]*",
+    re.IGNORECASE,
+)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 #: The share of a paragraph's points that its container gets, then that one's parent, and so on.
@@ -109,6 +115,8 @@ class _Element:
     parent: _Element | None = None
     #: The innermost ``<article>`` that this element is or lies in.
     article: _Element | None = None
+    #: The number of blocks of text before it.
+    first_block: int = 0
     is_content: bool = False
     is_dropped: bool = False
     holds_content: bool = False
@@ -150,9 +158,13 @@ def _article_parts(elements: list[_Element]) -> set[_Element]:
         best = best.parent
         enough = min(enough, _SIBLING_SHARE * best.score()) or enough
 
+    has_title = any(element.tag == "h1" and element.article is best for element in elements)
+
     def belongs(sibling: _Element) -> bool:
         if sibling.link_density() > _MAX_SIBLING_LINK_DENSITY:
             return False
+        if best.tag == "article" and sibling.tag == "h1":
+            return not has_title and best.parent.tag != "body"
         if best.tag in ("article", "main"):
             return sibling.is_content and sibling.points >= enough
         return sibling.tag in _PROSE or sibling.score() >= enough
@@ -205,7 +217,7 @@ class _Page(HTMLParser):
                 self._end_block()
             if tag in _HEADINGS and block.tag == "header" and block.article:
                 block = block.parent
-            block = _Element(tag, block, block.article, is_dropped=is_layout)
+            block = _Element(tag, block, block.article, len(self.blocks), is_dropped=is_layout)
             block.article = block if tag == "article" else block.article
             block.is_content = not (is_hidden or is_layout or words.isdisjoint(_CONTENT_WORDS))
             block.holds_content = block.is_content and not words.isdisjoint(("article", "main"))
@@ -249,7 +261,11 @@ class _Page(HTMLParser):
 
     def _end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
-            self.blocks.append((self._open[-1].block, text, self._linked))
+            owner = self._open[-1].block
+            if owner.tag in _HEADINGS and _CLUTTER_HEADING.fullmatch(text):
+                opens_container = owner.parent.first_block == len(self.blocks) > 0
+                owner.parent.is_dropped |= opens_container and not owner.parent.is_content
+            self.blocks.append((owner, text, self._linked))
         self._pieces, self._linked = [], 0
 
 
@@ -257,7 +273,8 @@ def _marks(tag: str, attrs: list[tuple[str, str | None]]) -> tuple[set[str], boo
     """The words that say what an element is for, and whether it is invisible."""
     words, is_invisible = {tag}, False
     for name, value in [] if tag in ("html", "body") else attrs:
-        if name in ("class", "id", "role"):
+        # The id of a heading is made of the heading's own words.
+        if name in ("class", "role") or name == "id" and tag not in _HEADINGS:
             naming = _STATE_CLASS.sub("", value or "")
             words.update(word.lower() for word in _ATTRIBUTE_WORD.findall(naming))
         elif name == "hidden" or name == "style" and _INVISIBLE.search(value or ""):

@@ -30,6 +30,7 @@ LINKS = f'<p><a href="/a">{NOISE}</a></p>' * 5
         f"<form><div class='sidebar-left'><main>{BODY}</main><div id=sidebar>{NOISE}</form>",
         f"<article class='tag-social'><section><p>{ONE}</section><section><p>{TWO}</article>",
         f"<body><div><div><p>{ONE}</p></div></div><div><div><p>{TWO}</p></div></div></body>",
+        f"<div>{BODY}</div><div><h3>9 comments</h3>{f'<div><p>{NOISE}</div>' * 9}</div>",
         f"<table><tr><td>{LINKS}<td>{ONE}<br> <br>{TWO}</table>",
         f"<script>var end = '</p>';</script><!-- <p>{NOISE} --><style>p {{}}</style>{BODY}",
         f"<p><b>{ONE}<br><p>{TWO[:9]}</b>{TWO[9:]}</i></div><![odd]><a href='cut",
@@ -47,8 +48,16 @@ def test_every_block_of_the_article_stays_in_order():
     assert main_text(page).split("\n") == expected
 
 
-def test_the_heading_of_an_articles_own_header_stays():
-    assert main_text(f"<article><header><h1>Flood</h1></header><p>{ONE}") == f"Flood\n{ONE}"
+@pytest.mark.parametrize(
+    "start",
+    [
+        "<article><header><h1>Flood</h1></header>",
+        "<main><h1>Flood</h1><article>",
+        "<body><h1>Site</h1><article><h2 id='related-floods'>Flood</h2>",
+    ],
+)
+def test_the_articles_own_heading_stays(start):
+    assert main_text(f"{start}<p>{ONE}") == f"Flood\n{ONE}"
 
 
 @pytest.mark.parametrize("page", ["", " ", "<", "<html></html>", f"<nav>{NOISE}</nav>"])
