@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from orderflow.llm.frames import per_text, share, text_of, with_fields
 from orderflow.llm.words import Words, gram_hashes, mixed
+from orderflow.operators.combine import stack
 from orderflow.sources.scratch import materialize
 
 MATCHES = "benchmark_matches"
@@ -60,7 +61,7 @@ def find_benchmark_items(
     ``benchmark`` has ``item_id`` and ``text``. Case and punctuation do not matter. A match has the
     ``item_id``, the least ``edits`` in words, and the ``start`` and ``end`` of the first such
     passage in code points. Items are broadcast in blocks of ``block_bytes`` of text. One block
-    needs no shuffle; each further one costs a stored copy of ``docs`` and a pass over it.
+    needs no shuffle. Each further one costs a pass over the texts, and all of them one join.
 
     Texts are searched to their end. Null and empty ones, like an empty benchmark, give no matches.
     Repeated documents stay, and repeated items count once. A column of that name is replaced.
@@ -72,11 +73,17 @@ def find_benchmark_items(
         shared = share(docs.sparkSession, _indexes(block, matching))
         return per_text(lambda texts: _matches(texts, shared.value), returns, text_column)
 
-    docs = docs.withColumn(MATCHES, F.array().cast(returns))
-    for number, block in enumerate(_blocks(benchmark, block_bytes)):
-        found = F.array_sort(F.concat(MATCHES, search(block))).alias(MATCHES)
-        docs = with_fields(materialize(docs) if number else docs, F.struct(found))
-    return docs
+    blocks = _blocks(benchmark, block_bytes)
+    found = search(next(blocks, []))
+    key, more = unused_name(docs, "_digest"), unused_name(docs, "_more")
+    keyed = docs.withColumn(key, F.md5(text_of(text_column)))
+    further = [materialize(keyed.select(key, F.explode(search(block)))) for block in blocks]
+    if further:
+        per_digest = stack(*further).groupBy(key).agg(F.collect_set("col").alias(more))
+        docs = keyed.join(per_digest, key, "left")
+        found = F.concat(found, F.coalesce(more, F.array()))
+    matches = F.array_sort(F.array_distinct(found)).alias(MATCHES)
+    return with_fields(docs, F.struct(matches)).drop(key, more)
 
 
 def with_pieces(benchmark: DataFrame, piece_words: int = 15, stride: int = 4) -> DataFrame:
@@ -230,7 +237,7 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[Any,
 
 
 def _indexes(block: list[tuple[Any, str]], matching: Matching) -> list[_Index]:
-    words = Words.normalised(pa.array([text for _, text in block]))
+    words = Words.normalised(pa.array([text for _, text in block], pa.string()))
     by_size = defaultdict(list)
     for (item_id, _), item in zip(block, np.split(words.hashes(), words.bounds[1:-1])):
         size = matching.min_item_words

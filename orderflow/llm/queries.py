@@ -4,7 +4,7 @@
 ``embeddings``, each as ``<name>.parquet``.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.llm.decontamination import MATCHES, find_benchmark_items
@@ -18,6 +18,7 @@ from orderflow.llm.simhash import near_duplicate_groups
 from orderflow.llm.substring_dedup import remove_repeated_spans
 from orderflow.llm.toxicity import score_toxicity, train_toxicity
 from orderflow.llm.url_filters import judge_urls
+from orderflow.operators.timeline import Timeline, count_before
 
 SHINGLE_WORDS = 4
 MAX_BIT_DISTANCE = 4
@@ -140,10 +141,10 @@ def with_toxicity(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def training_mix(docs: DataFrame) -> Mix:
     """The mix of ``docs`` under the production weights and budget."""
-    turn = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = F.lit(list(SOURCE_WEIGHTS))[turn % len(SOURCE_WEIGHTS)]
-    weights = docs.select("source").distinct().withColumn("weight", weight)
-    return mix_sources(docs, weights, MIX_BUDGET_SHARE, MIX_MAX_PASSES)
+    sources = docs.select(F.isnull("source").alias("is_null"), "source").distinct()
+    in_turn = Timeline.single(sources, ["is_null", "source"]).scan(turn=count_before()).rows
+    weight = F.lit(list(SOURCE_WEIGHTS))[F.col("turn") % len(SOURCE_WEIGHTS)]
+    return mix_sources(docs, in_turn.withColumn("weight", weight), MIX_BUDGET_SHARE, MIX_MAX_PASSES)
 
 
 def _fold(folds: int) -> Column:
