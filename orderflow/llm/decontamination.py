@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.llm.frames import per_text, share, text_of, with_fields
+from orderflow.llm.frames import per_text, share, text_of, unused_name, with_fields
 from orderflow.llm.words import Words, gram_hashes, mixed
 from orderflow.operators.combine import stack
 from orderflow.sources.scratch import materialize
