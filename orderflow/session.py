@@ -34,8 +34,9 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
 
 def own_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A new session set up like ``spark``, plus ``settings`` that no other thread gets to see."""
-    session = spark.newSession()
-    for name, value in {**spark.conf.getAll, **settings}.items() - session.conf.getAll.items():
+    # Unlike ``newSession``, a clone keeps the settings that were changed since Spark started.
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
         session.conf.set(name, value)
     return session
 
