@@ -4,11 +4,12 @@ Every run of a few consecutive sentences is hashed, and equal hashes are brought
 whole corpus. The first occurrence of a span stays. Sentences that a later one covers are removed.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -35,8 +36,9 @@ class SpanRule:
     #: It takes further sentences until it has this many words, so stock phrases are no repeats.
     min_words: int = 20
     #: Passages get pasted into the middle of sentences. So where spans are longer than this, the
-    #: words next to each sentence end are spans too, as is each sentence of this length. Thus no
-    #: repeat of twice as many words escapes if a sentence ends in it. None switches this off.
+    #: words next to each sentence end are spans too, as is each sentence of this length. Where no
+    #: sentence ends for so long, such spans start at words that their own wording picks. Thus no
+    #: verbatim repeat of twice as many words escapes. None switches this off.
     edge_words: int | None = 25
     #: The covered part of a sentence that is not covered whole goes only if it is this long.
     min_fragment_words: int = 8
@@ -109,8 +111,9 @@ def _occurrences(batch: pa.RecordBatch, rule: SpanRule) -> pa.RecordBatch:
     found = []
     for part in chunk_slices(texts):
         words = Words.between_spaces(texts[part])
-        firsts, afters = _spans(words, rule)
-        hashes = run_hasher(words.hashes())(firsts, afters).view(np.int64) & ~1
+        hash_runs = run_hasher(words.hashes())
+        firsts, afters = _spans(words, hash_runs, rule)
+        hashes = hash_runs(firsts, afters).view(np.int64) & ~1
         found.append((part.start + words.owners()[firsts], _packed(words, firsts, afters), hashes))
     owners, ranges, hashes = map(np.concatenate, zip(*found))
     ids, digests = keys[owners].T
@@ -125,16 +128,40 @@ def _packed(words: Words, firsts: np.ndarray, afters: np.ndarray) -> np.ndarray:
     return (firsts - words.bounds[words.owners()[firsts]]) << 32 | (afters - firsts)
 
 
-def _starts_sentence(words: Words) -> np.ndarray:
-    """Whether each word is the first of a sentence, and a last True for the end of all words."""
+def _follows_full_stop(words: Words) -> np.ndarray:
+    """Whether punctuation ends a sentence before each word, and before the end of all words."""
     last = words.data[words.ends - 1]
     last = np.where(np.isin(last, _CLOSING_MARKS), words.data[words.ends - 2], last)
-    starts = np.concatenate([[True], np.isin(last, _SENTENCE_ENDS)])
+    return np.concatenate([[False], np.isin(last, _SENTENCE_ENDS)])
+
+
+def _starts_sentence(words: Words) -> np.ndarray:
+    """Whether each word is the first of a sentence, and a last True for the end of all words."""
+    starts = _follows_full_stop(words)
+    starts[0] = True
     starts[np.searchsorted(words.starts, np.flatnonzero(words.data == 0x0A))] = True
     return starts
 
 
-def _spans(words: Words, rule: SpanRule) -> tuple[np.ndarray, np.ndarray]:
+def _anchors(words: Words, hash_runs: Callable, size: int) -> np.ndarray:
+    """Where spans of ``size`` words start in text that runs on without a full stop.
+
+    Of any ``size`` such places in a row, the one whose span has the least hash is taken (Schleimer
+    et al., 2003), so all copies of a passage pick the same places, whatever stands around them.
+    """
+    fits = np.arange(len(words.starts)) + size <= words.bounds[words.owners() + 1]
+    is_open = fits & ~_follows_full_stop(words)[:-1]
+    stretch = np.cumsum(~is_open)[is_open]
+    places = np.flatnonzero(is_open)[np.bincount(stretch)[stretch] >= size]
+    if not len(places):
+        return places
+    in_a_row = sliding_window_view(places, size)
+    windows = np.flatnonzero(in_a_row[:, -1] - in_a_row[:, 0] < size)
+    least = sliding_window_view(hash_runs(places, places + size), size).argmin(axis=1)
+    return np.unique(places[windows + least[windows]])
+
+
+def _spans(words: Words, hash_runs: Callable, rule: SpanRule) -> tuple[np.ndarray, np.ndarray]:
     """The first word of each span and the one after its last, in the order of the text."""
     marks = np.flatnonzero(_starts_sentence(words))
     starts, ends = marks[:-1], marks[1:]
@@ -149,7 +176,9 @@ def _spans(words: Words, rule: SpanRule) -> tuple[np.ndarray, np.ndarray]:
     kinds = [(starts, run_ends, fits)]
     if edge := rule.edge_words:
         is_short = fits & (run_ends - starts <= edge)
+        anchors = _anchors(words, hash_runs, edge)
         kinds += [
+            (anchors, anchors + edge, slice(None)),
             (starts, starts + edge, (starts + edge <= text_ends) & ~is_short),
             (ends - edge, ends, (ends - edge >= text_starts) & ~np.isin(ends, run_ends[is_short])),
             (starts, ends, ends - starts > edge),

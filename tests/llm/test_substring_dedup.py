@@ -2,7 +2,7 @@
 
 import random
 
-from orderflow.llm import substring_dedup
+from orderflow.llm import queries, substring_dedup
 from orderflow.llm.substring_dedup import SpanRule, remove_repeated_spans
 from tests.llm.corpus import DOCUMENTS, column, documents, prose, table, words
 from tests.support import values
@@ -48,6 +48,37 @@ def test_a_passage_pasted_into_sentences_is_cut_without_touching_them(spark):
     assert all(text[:4] + text[-5:] == "ownbendb." for text in column(cut, "text")[1::2])
 
 
+def test_a_passage_without_any_sentence_end_is_cut_even_if_wrapped_anew(spark):
+    texts = []
+    for number in range(60):
+        passage = words(number, 50 + 5 * number)
+        lines = [" ".join(passage[at : at + 11]) for at in range(0, len(passage), 11)]
+        texts += [" ".join([*words(f"a{number}", number), *passage]), "own " + "\n".join(lines)]
+    cut = remove_repeated_spans(documents(spark, texts).repartition(3))
+    removed, kept = column(cut, "removed_words"), column(cut, "text")
+    assert not any(removed[::2]) and min(removed[1::2]) >= 25
+    assert all(text.startswith("own") and len(text.split()) <= 50 for text in kept[1::2])
+
+
+def test_every_sample_document_that_repeats_fifty_words_is_cut_and_no_fresh_one(spark, data_root):
+    def repeating(texts, size):
+        seen, found = set(), set()
+        for number, text in enumerate(texts):
+            tokens = text.split()
+            runs = [hash(run) for run in zip(*(tokens[shift:] for shift in range(size)))]
+            known = len(seen)
+            seen.update(runs)
+            if len(seen) < known + len(runs):
+                found.add(number)
+        return found
+
+    folder = str(data_root / "sf0.01")
+    texts = column(queries.read_table(spark, folder, "documents"), "text")
+    flags = column(queries.deduplicated_texts(spark, folder), "has_repeats")
+    cut = {number for number, has_repeats in enumerate(flags) if has_repeats}
+    assert set() < repeating(texts, 50) <= cut <= repeating(texts, SpanRule().min_words)
+
+
 def test_short_repeats_and_the_openings_of_other_sentences_stay(spark):
     stock = "Thank you. You are welcome. See you soon. Bye."
     texts = [stock, stock, f"{PASSAGE} The cat sat.", f"{PASSAGE} The cat ran."]
