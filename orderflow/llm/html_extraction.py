@@ -44,17 +44,17 @@ _ENDS = {
     "tr": _names("td th tr"),
 }
 
-# Words in an element's class, id or role. Layout words also turn up on wrappers of a whole page,
-# as in "sidebar-left", so they do not condemn an element that holds the content.
+# Words in an element's class, id or role. They also turn up on wrappers of a whole page, as in
+# "sidebar-left" or "comments-open", so they do not condemn an element that holds the content.
 _CLUTTER_WORDS = _names(
     "ad ads advert advertisement advertising adverts alert alertdialog breadcrumb breadcrumbs"
     " comment commentlist comments complementary consent contentinfo cookie cookies dialog"
     " discussion gdpr modal newsletter notice notices pagination popup promo recommended related"
     " replies reply share sharing signup social sponsor sponsored subscribe"
 )
-_LAYOUT_WORDS = _names(
-    "aside banner foot footer form header masthead menu nav navbar navigation search side sidebar"
-    " toolbar topbar widget"
+_HEADER_WORDS = _names("banner header masthead topbar")
+_LAYOUT_WORDS = _HEADER_WORDS | _names(
+    "aside foot footer form menu nav navbar navigation search side sidebar toolbar widget"
 )
 _CONTENT_WORDS = _names("article content entry main post story")
 
@@ -67,6 +67,11 @@ _CLUTTER_HEADING = re.compile(
     r"|related (?:articles|posts|stories)|advertisement)[\W\d]*",
     re.IGNORECASE,
 )
+#: Headings after which the rest of their container is the readers', not the author's.
+_CLOSING_HEADING = re.compile(
+    r"\W*(?:\d+ (?:comments?|replies)|comments \(\d+|reader comments|leave a (?:comment|reply))\W*",
+    re.IGNORECASE,
+)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 #: The share of a paragraph's points that its container gets, then that one's parent, and so on.
@@ -74,6 +79,8 @@ _SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _CONTENT_BONUS = 10
 _SIBLING_SHARE = 0.2
 _MAX_SIBLING_LINK_DENSITY = 0.33
+#: A ``<div>`` within the article that has more of its text in links is a menu.
+_MAX_INNER_LINK_DENSITY = 0.5
 
 
 def extract_main_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
@@ -96,15 +103,16 @@ def extract_main_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
 def main_text(html: str) -> str:
     """The article of one page."""
     page = _Page(html)
-    for element in page.elements[1:]:
-        element.is_dropped |= element.parent.is_dropped
-    blocks = [block for block in page.blocks if not block[0].is_dropped]
+    _spare_wrappers(page.elements, page.blocks)
+    _drop_other_articles(page.elements, page.remaining_blocks())
+    blocks = page.remaining_blocks()
     if not blocks:
         return ""
     _award_points(page.elements, blocks)
     kept = _article_parts(page.elements)
     for element in page.elements:
-        if element.parent in kept:
+        is_menu = element.tag == "div" and element.link_density() > _MAX_INNER_LINK_DENSITY
+        if element.parent in kept and (element.has_title or not is_menu):
             kept.add(element)
     return "\n".join(text for owner, text, _ in blocks if owner in kept)
 
@@ -117,9 +125,17 @@ class _Element:
     article: _Element | None = None
     #: The number of blocks of text before it.
     first_block: int = 0
+    #: Its tag and the words of its class, id and role.
+    words: frozenset[str] = frozenset()
+    #: Within the header of some content, the element that the header's headings belong to.
+    headed: _Element | None = None
     is_content: bool = False
     is_dropped: bool = False
+    #: Whether a heading has announced that only comments follow in it.
+    is_finished: bool = False
     holds_content: bool = False
+    has_title: bool = False
+    has_children: bool = False
     points: float = 0.0
     characters: int = 0
     linked: int = 0
@@ -131,10 +147,45 @@ class _Element:
         return (self.points + _CONTENT_BONUS * self.is_content) * (1 - self.link_density())
 
 
+def _spare_wrappers(elements: list[_Element], blocks: list[tuple[_Element, str, int]]) -> None:
+    """Whatever its name, an element with most of the text and all titles and articles stays."""
+    sizes, titles, articles = Counter(), Counter(), Counter()
+    for owner, text, _ in blocks:
+        sizes[owner] += len(text)
+        titles[owner] += owner.tag == "h1"
+        articles[owner] += owner.article is not None
+    for element in reversed(elements[1:]):
+        for counts in (sizes, titles, articles):
+            counts[element.parent] += counts.get(element, 0)
+    page = elements[0]
+    for element in elements:
+        if element.is_dropped and element.words.isdisjoint(_HEADER_WORDS):
+            has_all = titles[element] == titles[page] > 0 and articles[element] == articles[page]
+            has_main = element.holds_content or not page.holds_content or articles[element] > 0
+            element.is_dropped = not (has_all and has_main and 2 * sizes[element] > sizes[page])
+
+
+def _drop_other_articles(elements: list[_Element], blocks: list[tuple[_Element, str, int]]) -> None:
+    """Articles within or away from one that has a title and text are comments or teasers."""
+    titled = {owner.article for owner, _, _ in blocks if owner.tag == "h1"}
+    written = {owner.article for owner, _, _ in blocks if owner.tag == "p"}
+    if stories := (titled & written) - {None}:
+        around: set[_Element] = set()
+        for ancestor in stories:
+            while ancestor and ancestor not in around:
+                around.add(ancestor)
+                ancestor = ancestor.parent
+        parents = {story.parent for story in stories}
+        for element in elements:
+            if element.tag == "article" and element not in around:
+                element.is_dropped |= element.parent not in parents
+
+
 def _award_points(elements: list[_Element], blocks: list[tuple[_Element, str, int]]) -> None:
     for owner, text, linked in blocks:
         owner.characters += len(text)
         owner.linked += linked
+        owner.has_title = owner.tag == "h1"
         commas = text.count(",") + text.count("\N{FULLWIDTH COMMA}")
         points = min(len(text) / 25, 1) + min(len(text) / 100, 3) + commas
         ancestor = owner.parent if owner.tag in _PARAGRAPHS else owner
@@ -145,31 +196,42 @@ def _award_points(elements: list[_Element], blocks: list[tuple[_Element, str, in
     for element in reversed(elements[1:]):
         element.parent.characters += element.characters
         element.parent.linked += element.linked
+        element.parent.has_title |= element.has_title
+        element.parent.has_children |= element.characters > 0
 
 
 def _article_parts(elements: list[_Element]) -> set[_Element]:
     """The best container, widened to the article that it is part of, and its worthy siblings."""
-    best = max((element for element in elements if element.points), key=_Element.score)
-    enough = _SIBLING_SHARE * best.score()
-    best = best.article or best
+    top = max((element for element in elements if element.points), key=_Element.score)
+    enough = _SIBLING_SHARE * top.score()
+    best = top.article or top
     while best.parent and best.tag not in ("article", "main"):
-        if best.tag not in _PROSE and best.parent.characters > best.characters:
+        is_part = best.tag in _PROSE or (best.parent.tag == "section" and not best.has_title)
+        if not is_part and best.parent.characters > best.characters:
             break
         best = best.parent
         enough = min(enough, _SIBLING_SHARE * best.score()) or enough
 
-    has_title = any(element.tag == "h1" and element.article is best for element in elements)
+    def is_of_a_kind(sibling: _Element) -> bool:
+        """Sections, parts of one class and ``<div>`` paragraphs belong, however short."""
+        if sibling.words != best.words or best.parent.tag in ("", "body"):
+            return False
+        is_named = len(best.words) > 1 or best.tag == "section"
+        return (is_named and not best.has_title) or not (best.has_children or sibling.has_children)
 
     def belongs(sibling: _Element) -> bool:
         if sibling.link_density() > _MAX_SIBLING_LINK_DENSITY:
             return False
-        if best.tag == "article" and sibling.tag == "h1":
-            return not has_title and best.parent.tag != "body"
+        if sibling.has_title and not best.has_title and best.parent.tag not in ("", "body"):
+            return best.tag != "main"
         if best.tag in ("article", "main"):
             return sibling.is_content and sibling.points >= enough
-        return sibling.tag in _PROSE or sibling.score() >= enough
+        if sibling.headed:
+            return not best.has_title
+        return sibling.tag in _PROSE or sibling.score() >= enough or is_of_a_kind(sibling)
 
-    return {best, *(other for other in elements if other.parent is best.parent and belongs(other))}
+    siblings = (other for other in elements[1:] if other.parent is best.parent)
+    return {top, best, *filter(belongs, siblings)}
 
 
 @dataclass
@@ -192,6 +254,7 @@ class _Page(HTMLParser):
         self._pieces: list[str] = []
         self._linked = 0
         self._after_break = False
+        self._has_prose = False
         # The parser rejects unknown marked sections, which browsers read as comments. It also
         # holds back a cut-off last tag, which stays unread, and text that may end in a reference.
         self.feed(html.replace("<![", "<! [") + ("" if html.endswith("<") else " "))
@@ -199,6 +262,12 @@ class _Page(HTMLParser):
             self._close_innermost()
         self._end_block()
 
+    def remaining_blocks(self) -> list[tuple[_Element, str, int]]:
+        """The blocks that lie in no dropped element."""
+        for element in self.elements[1:]:
+            element.is_dropped |= element.parent.is_dropped
+        return [block for block in self.blocks if not block[0].is_dropped]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _VOID:
             if not self._open[-1].is_hidden and tag in ("br", "hr"):
@@ -209,21 +278,13 @@ class _Page(HTMLParser):
         outer = self._open[-1]
         words, is_invisible = _marks(tag, attrs)
         is_hidden = outer.is_hidden or is_invisible or tag in _NEVER_TEXT
-        is_hidden = is_hidden or not words.isdisjoint(_CLUTTER_WORDS)
-        is_layout = not words.isdisjoint(_LAYOUT_WORDS)
         block = outer.block
         if tag in _BLOCKS:
             if not outer.is_hidden:
                 self._end_block()
-            if tag in _HEADINGS and block.tag == "header" and block.article:
-                block = block.parent
-            block = _Element(tag, block, block.article, len(self.blocks), is_dropped=is_layout)
-            block.article = block if tag == "article" else block.article
-            block.is_content = not (is_hidden or is_layout or words.isdisjoint(_CONTENT_WORDS))
-            block.holds_content = block.is_content and not words.isdisjoint(("article", "main"))
-            self.elements.append(block)
+            block = self._new_element(tag, words, block, is_hidden)
         else:
-            is_hidden = is_hidden or is_layout
+            is_hidden = is_hidden or bool(words & _CLUTTER_WORDS or words & _LAYOUT_WORDS)
         is_link = outer.is_link or (tag == "a" and any(name == "href" for name, _ in attrs))
         self._open.append(_OpenTag(tag, block, is_hidden, is_link))
         self._open_counts[tag] += 1
@@ -243,6 +304,26 @@ class _Page(HTMLParser):
             self._linked += len(data.strip()) * self._open[-1].is_link
             self._after_break &= data.isspace()
 
+    def _new_element(
+        self, tag: str, words: frozenset[str], parent: _Element, is_hidden: bool
+    ) -> _Element:
+        headed = parent.headed
+        if tag in _HEADINGS and headed:
+            parent = headed
+        element = _Element(tag, parent, parent.article, len(self.blocks), words)
+        if tag == "article":
+            element.article = element
+        marks = (words & _CLUTTER_WORDS) | (words & _LAYOUT_WORDS)
+        if not marks:
+            element.headed = headed
+        elif marks == {"header"} and (parent.article or parent.is_content):
+            element.headed = headed or parent
+        element.is_dropped = bool(marks) or parent.is_finished
+        element.is_content = not (is_hidden or marks or words.isdisjoint(_CONTENT_WORDS))
+        element.holds_content = element.is_content and not words.isdisjoint(("article", "main"))
+        self.elements.append(element)
+        return element
+
     def _break(self, ends_block: bool) -> None:
         self._pieces.append(" ")
         self._after_break = True
@@ -253,9 +334,11 @@ class _Page(HTMLParser):
         closing = self._open[-1]
         if closing.tag in _BLOCKS and not closing.is_hidden:
             self._end_block()
-            if closing.block.holds_content:
-                closing.block.is_dropped = False
-                closing.block.parent.holds_content = True
+            block = closing.block
+            is_clutter = block.parent.is_finished or not block.words.isdisjoint(_CLUTTER_WORDS)
+            if block.holds_content and not is_clutter:
+                block.is_dropped = False
+                block.parent.holds_content = True
         self._open_counts[self._open.pop().tag] -= 1
         return closing.tag
 
@@ -265,11 +348,14 @@ class _Page(HTMLParser):
             if owner.tag in _HEADINGS and _CLUTTER_HEADING.fullmatch(text):
                 opens_container = owner.parent.first_block == len(self.blocks) > 0
                 owner.parent.is_dropped |= opens_container and not owner.parent.is_content
+            self._has_prose |= owner.tag == "p" and not owner.parent.is_dropped
+            if owner.tag in _HEADINGS and self._has_prose and _CLOSING_HEADING.fullmatch(text):
+                owner.is_dropped = owner.parent.is_finished = True
             self.blocks.append((owner, text, self._linked))
         self._pieces, self._linked = [], 0
 
 
-def _marks(tag: str, attrs: list[tuple[str, str | None]]) -> tuple[set[str], bool]:
+def _marks(tag: str, attrs: list[tuple[str, str | None]]) -> tuple[frozenset[str], bool]:
     """The words that say what an element is for, and whether it is invisible."""
     words, is_invisible = {tag}, False
     for name, value in [] if tag in ("html", "body") else attrs:
@@ -279,4 +365,4 @@ def _marks(tag: str, attrs: list[tuple[str, str | None]]) -> tuple[set[str], boo
             words.update(word.lower() for word in _ATTRIBUTE_WORD.findall(naming))
         elif name == "hidden" or name == "style" and _INVISIBLE.search(value or ""):
             is_invisible = True
-    return words, is_invisible
+    return frozenset(words), is_invisible

@@ -53,6 +53,15 @@ def test_every_block_of_the_article_stays_in_order():
     [
         "<article><header><h1>Flood</h1></header>",
         "<main><h1>Flood</h1><article>",
+        "<main><header><h1>Flood</h1></header><div>",
+        "<article><div class='entry-header'><div><h1>Flood</h1></div>By us</div><div>",
+        "<div class='post'><header><h1>Flood</h1></header><div class='body'>",
+        "<div id='main'><header><h1>Site</h1></header><div class='post'><h1>Flood</h1>",
+        "<div><div><h1>Flood</h1></div><div class='story'>",
+        "<div class='page comments-open'><article><h1>Flood</h1>",
+        "<article class='post share-enabled'><h1>Flood</h1>",
+        "<div class='layout-sidebar'><div class='sidebar'>About</div><div><h1>Flood</h1>",
+        "<form id='page'><div><a href='/'>Home</a></div><div><h1>Flood</h1>",
         "<body><h1>Site</h1><article><h2 id='related-floods'>Flood</h2>",
     ],
 )
@@ -60,6 +69,35 @@ def test_the_articles_own_heading_stays(start):
     assert main_text(f"{start}<p>{ONE}") == f"Flood\n{ONE}"
 
 
+@pytest.mark.parametrize(
+    "rest",
+    [
+        f"</article><section>{f'<article><p>{NOISE * 9}</article>' * 4}</section>",
+        f"<section>{f'<article><p>{NOISE}</article>' * 2}</section></article>",
+        f"<div><h3>See also</h3>{LINKS}</div></article>",
+        f"<h3>3 Comments</h3><div><p>{NOISE}</div><article>{NOISE}</article></article>",
+        f"</article><div class='modal'><h1>Privacy</h1><p>{NOISE * 9}</div>",
+    ],
+)
+def test_comments_and_menus_go_even_without_a_telling_name(rest):
+    assert main_text(f"<main><article><h1>Flood</h1>{BODY}{rest}") == f"Flood\n{ONE}\n{TWO}"
+
+
+@pytest.mark.parametrize(
+    "part",
+    [
+        "<section><p>{}</p></section>",
+        "<section><div><p>{}</p></div></section>",
+        "<div class='text-block'><p>{}</p></div>",
+        "<div>{}</div>",
+    ],
+)
+def test_a_short_part_of_the_article_stays_beside_a_long_one(part):
+    texts = [" ".join([ONE] * 20), "Short.", TWO]
+    page = f"<body><div>{''.join(map(part.format, texts))}</div><div>Imprint</div>"
+    assert main_text(page).split("\n") == texts
+
+
 @pytest.mark.parametrize("page", ["", " ", "<", "<html></html>", f"<nav>{NOISE}</nav>"])
 def test_a_page_without_an_article_is_empty(page):
     assert main_text(page) == ""
