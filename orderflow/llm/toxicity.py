@@ -35,6 +35,8 @@ _MIN_ODDS, _MIN_DEVIATIONS = 2.0, 3.5
 _MAX_BACKGROUND = -1e-3
 #: A passage is significant if a clean text of that length has fewer as strong ones, on average.
 _MAX_EXPECTED = 0.1
+#: A word echoes an earlier one if so many words on both sides of it are the same too.
+_CONTEXT_WORDS = 3
 
 
 class Segment(NamedTuple):
@@ -149,7 +151,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "te
     A passage has a ``start`` and ``end`` in code points, and its log-odds as ``score``. Only the
     text is read, and to its end. Rows are handled one by one, without a shuffle, so repeated rows
     stay and score alike. Null and empty texts get the model's lowest score. Columns with the two
-    added names are replaced.
+    added names are replaced. A line that a text repeats is reported each time but weighs once.
     """
     shared = share(docs.sparkSession, model)
     returns = "toxicity double, toxic_passages array<struct<start int, end int, score double>>"
@@ -179,14 +181,35 @@ def maximal_segments(scores: np.ndarray) -> list[Segment]:
 def _judge(texts: pa.Array, model: ToxicityModel) -> Iterator[tuple[float, list]]:
     words = Words.normalised(texts)
     scores = model.lexicon.word_scores(words)
+    fresh = _without_echoes(scores, words, model.lexicon.background)
     for first, after in words.by_text():
         segments, length = maximal_segments(scores[first:after]), after - first
         strong = [run for run in segments if model.extremes.is_significant(run.score, length)]
         ends = first + np.array([run[:2] for run in strong], int).reshape(-1, 2)
         passages = [(*span, run.score) for span, run in zip(words.character_spans(*ends.T), strong)]
+        if not np.array_equal(fresh[first:after], scores[first:after]):
+            segments = maximal_segments(fresh[first:after])
         yield model.probability([run.score for run in segments], length), passages
 
 
+def _without_echoes(scores: np.ndarray, words: Words, background: float) -> np.ndarray:
+    """``scores``, with ``background`` for a word that its text has had in the same surroundings.
+
+    The extreme-value law takes words to be independent, and those of a repeated line are not.
+    """
+    at = np.flatnonzero(scores > 0)
+    owners = np.searchsorted(words.bounds, at, "right") - 1
+    starts = words.starts[np.maximum(at - _CONTEXT_WORDS, words.bounds[owners])]
+    ends = words.ends[np.minimum(at + _CONTEXT_WORDS, words.bounds[owners + 1] - 1)]
+    fresh, seen = scores.copy(), set()
+    for word, owner, start, end in np.stack([at, owners, starts, ends], axis=1).tolist():
+        use = (owner, words.starts[word] - start, words.data[start:end].tobytes())
+        if use in seen:
+            fresh[word] = background
+        seen.add(use)
+    return fresh
+
+
 def _terms(words: Words) -> list[np.ndarray]:
     """Hashes of each word's stems, shortest first, and last of the whole word."""
     hash_runs = run_hasher(words.data)
@@ -271,7 +294,8 @@ def _held_out_scans(sample: DataFrame, lexicons: list[Lexicon]) -> DataFrame:
 
 def _scanned(batch: pa.RecordBatch, lexicon: Lexicon) -> pa.RecordBatch:
     words = Words.normalised(batch["text"])
-    texts = np.split(lexicon.word_scores(words), words.bounds[1:-1])
+    fresh = _without_echoes(lexicon.word_scores(words), words, lexicon.background)
+    texts = np.split(fresh, words.bounds[1:-1])
     scores = [[run.score for run in maximal_segments(text)] for text in texts]
     return pa.record_batch(
         {

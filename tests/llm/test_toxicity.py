@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -59,6 +60,17 @@ def test_every_passage_is_located_even_at_the_end_of_a_long_text(spark, model):
     assert row.toxicity > 0.9
 
 
+def test_a_repeated_line_is_reported_each_time_but_is_evidence_once(spark, model):
+    lines = [f"{prose(n, 9)} quuxhead {prose(-n, 9)}" for n in range(1, 6)]
+    once = [lines[0], *(line.replace("quuxhead", "ba") for line in lines[1:])]
+    docs = documents(spark, map("\n".join, [once, lines[:1] * 5, lines]))
+    apart = replace(model, lexicon=replace(model.lexicon, background=-1.0), slope=1, intercept=-3)
+    scored = score_toxicity(docs, replace(apart, extremes=ExtremeValues(decay=1.0, rate=1e-5)))
+    single, repeated, several = column(scored, "toxicity")
+    assert single == pytest.approx(repeated) and repeated < several
+    assert list(map(len, column(scored, "toxic_passages"))) == [1, 5, 5]
+
+
 def test_the_words_of_a_much_copied_toxic_text_are_not_insults(spark, model):
     docs = documents(spark, ["harmless " * 9, "", None])
     scores = column(score_toxicity(docs, model), "toxicity")
