@@ -46,7 +46,8 @@ def near_duplicate_groups(
     """
     prints = _fingerprinted(docs, shingle_words, id_column, text_column)
     members = _components(prints, max_distance)
-    names = members.groupBy("component").agg(F.min("id").alias("component_id"))
+    # Spark splits a giant component only if the join does not reuse the aggregate's shuffle.
+    names = materialize(members.groupBy("component").agg(F.min("id").alias("component_id")))
     named = members.join(names, "component").select("fingerprint", "component_id")
     return prints.join(named, "fingerprint").select(
         F.col("id").alias(id_column), "fingerprint", "component_id"

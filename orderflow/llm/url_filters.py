@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.llm.frames import columns_of, text_of
-from orderflow.sources.scratch import materialize_measured
+from orderflow.sources.scratch import materialize, materialize_measured
 
 VERDICTS = ("allow", "block")
 
@@ -50,7 +50,10 @@ def judge_urls(
     decided = hits.groupBy("host", "path").agg(
         F.max(F.when(F.col("digest") == F.col("rule_digest"), precedence)).alias("winner")
     )
-    verdicts = decided.select("host", "path", "winner.rule", "winner.verdict")
+    # Spark splits the rows of a hot URL only if the join does not reuse the aggregate's shuffle.
+    verdicts = materialize(
+        decided.where("winner IS NOT NULL").select("host", "path", "winner.rule", "winner.verdict")
+    )
     return located.join(verdicts, ["host", "path"], "left").select(
         *columns_of(located), "rule", F.coalesce("verdict", F.lit(default)).alias("verdict")
     )
