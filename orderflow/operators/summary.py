@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.measures import amount, published_rejection_rate, sum_or_zero
 from orderflow.functions.row_changes import row_count_change
-from orderflow.functions.times import moment
+from orderflow.functions.times import hour_start, moment
 from orderflow.operators.combine import stack
 from orderflow.operators.history import is_current
 from orderflow.operators.ranking import first_ranked
@@ -40,7 +40,7 @@ def history_figures(changes: DataFrame) -> DataFrame:
     )
 
 
-def version_figures(marked: DataFrame) -> DataFrame:
+def version_figures(marked: DataFrame, *kept: str) -> DataFrame:
     """Event and history figures in one pass over versions with ``is_event`` and ``end_at``."""
     return marked.select(
         F.col("_ingest_ts").alias("event_ts"),
@@ -48,6 +48,30 @@ def version_figures(marked: DataFrame) -> DataFrame:
         F.when(F.col("is_event"), amount()).alias("amount"),
         is_current().alias("is_current"),
         F.lit(1).alias("versions"),
+        *kept,
+    )
+
+
+def version_totals(marked: DataFrame, now: datetime) -> DataFrame:
+    """``version_figures`` added up as far as the summary at ``now``, items and trends allow.
+
+    Events are summed per hour, which keeps its last ``order_date``, and versions per item. So the
+    result grows with the calendar and the catalogue, not with the orders.
+    """
+    since = moment(now - ROLLING_SPAN)
+    landed = F.when(F.col("event_ts") >= since, since)
+    coarse = {"event_ts": landed, "hour": hour_start("order_date")}
+    by_time, by_item = list(coarse), ["item_name", "is_current"]
+    is_by_time = F.grouping("hour") == 0
+    return (
+        version_figures(marked, "item_name", "order_date")
+        .withColumns(coarse)
+        .groupingSets([by_time, by_item], *by_time, *by_item)
+        .agg(
+            *[F.when(is_by_time, F.sum(name)).alias(name) for name in ("events", "amount")],
+            F.when(~is_by_time, F.sum("versions")).alias("versions"),
+            F.max("order_date").alias("order_date"),
+        )
     )
 
 

@@ -32,10 +32,15 @@ def trend(events: DataFrame, grain: str) -> DataFrame:
     return events.groupBy(period_of("order_date", grain)).agg(F.count("*").alias("order_count"))
 
 
-def closed_trend(events: DataFrame, grain: str, delay: timedelta = WATERMARK_DELAY) -> DataFrame:
-    """The periods that a stream would have closed after seeing all ``events`` in one run."""
+def closed_trend(
+    events: DataFrame, grain: str, delay: timedelta = WATERMARK_DELAY, count: str | None = None
+) -> DataFrame:
+    """The periods that a stream would have closed after seeing all ``events`` in one run.
+
+    With a ``count`` column, a row stands for so many events of one period and has their last date.
+    """
     periods = events.groupBy(period_of("order_date", grain)).agg(
-        F.count("*").alias("order_count"), F.max("order_date").alias("newest")
+        F.sum(count or F.lit(1)).alias("order_count"), F.max("order_date").alias("newest")
     )
     # This window sees one row per period, whatever the volume.
     return (
@@ -50,6 +55,19 @@ def recent_hours(hourly_trend: DataFrame, now: datetime) -> DataFrame:
     return hourly_trend.where(F.col("hour") >= moment(now - ROLLING_SPAN))
 
 
+def rolling_rejections(rejected: DataFrame) -> DataFrame:
+    """What each hour's rejections add to each of the 24 rolling windows that hold that hour."""
+    hours_back = F.explode(F.lit(list(range(ROLLING_SPAN // HOUR))))
+    start = F.col("hour") - F.col("hours_back") * F.lit(HOUR)
+    return (
+        rejected.where(F.col("rejected_at").isNotNull())
+        .groupBy(period_of("rejected_at", "hour"), "rejection_reason")
+        .agg(F.count("*").alias("rejection_count"))
+        .withColumn("hours_back", hours_back)
+        .select(start.alias("window_start"), "rejection_reason", "rejection_count")
+    )
+
+
 def exact_trends(versions: Timeline) -> DataFrame:
     """Events, distinct orders and amounts for every hour and day, with nothing held back."""
     periods = [

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from orderflow import schemas
 from orderflow.operators import rules, summary
 from orderflow.operators.combine import stack
-from orderflow.operators.history import is_current
 from orderflow.operators.snapshot import snapshot_document, snapshot_row
 from orderflow.operators.timeline import following
 from orderflow.operators.trends import closed_trend, recent_hours
@@ -28,20 +27,19 @@ def dashboard_summary(
     spark: SparkSession, data_dir: str, *, now: datetime = PERIOD_END, root: str | None = None
 ) -> DataFrame:
     """Recompute and store the one-row summary of events, amounts, rejections and versions."""
-    bronze = read_bronze(spark, data_dir)
-    totals = _summary(_marked_versions(bronze), bronze, now)
+    totals = _summary(read_bronze(spark, data_dir), now)
     return Warehouse.at(spark, root).summary.refresh(totals)
 
 
 def rejection_rates(spark: SparkSession, data_dir: str, *, now: datetime = PERIOD_END) -> DataFrame:
     """The rejection rate against change events, all-time and for the last 24 hours."""
-    bronze = read_bronze(spark, data_dir)
-    return summary.rejection_rates(_summary(_marked_versions(bronze), bronze, now))
+    return summary.rejection_rates(_summary(read_bronze(spark, data_dir), now))
 
 
 def top_items(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Recompute and store the five items with the most current orders."""
-    return Warehouse.at(spark, root).top_items.refresh(_top_items(read_current(spark, data_dir)))
+    top_five = summary.leaderboard(summary.count_items(read_current(spark, data_dir)))
+    return Warehouse.at(spark, root).top_items.refresh(top_five)
 
 
 def top_items_by_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,14 +69,16 @@ def publish_snapshot(
     tables = Warehouse.at(spark, root)
     daily = SnapshotTable(tables.root / "rebuilt_daily", schemas.DAILY_TREND)
     bronze = read_bronze(spark, data_dir)
-    versions = materialize(_marked_versions(bronze))
-    events = versions.where("is_event")
+    totals = materialize(summary.version_totals(_marked_versions(bronze), now))
+    items = totals.where("is_current").select("item_name", F.col("versions").alias("order_count"))
+    events = totals.where("events > 0")
+    hours, days = (closed_trend(events, grain, count="events") for grain in ("hour", "day"))
     gold_tables = run_concurrently(
         spark,
-        lambda: tables.summary.refresh(_summary(versions, bronze, now)),
-        lambda: tables.top_items.refresh(_top_items(versions.where(is_current()))),
-        lambda: tables.hourly_24h.refresh(recent_hours(closed_trend(events, "hour"), now)),
-        lambda: daily.refresh(closed_trend(events, "day")),
+        lambda: tables.summary.refresh(summary.summarize(now, totals, _rejections(bronze))),
+        lambda: tables.top_items.refresh(summary.leaderboard(items)),
+        lambda: tables.hourly_24h.refresh(recent_hours(hours, now)),
+        lambda: daily.refresh(days),
     )
     row = snapshot_row(*gold_tables)
     (tables.root / "snapshot.json").write_text(snapshot_document(row))
@@ -92,10 +92,10 @@ def _marked_versions(bronze: DataFrame) -> DataFrame:
     )
 
 
-def _summary(versions: DataFrame, bronze: DataFrame, now: datetime) -> DataFrame:
-    rejections = summary.rejection_figures(rules.rejected(rules.validate(bronze)))
-    return summary.summarize(now, summary.version_figures(versions), rejections)
+def _rejections(bronze: DataFrame) -> DataFrame:
+    return summary.rejection_figures(rules.rejected(rules.validate(bronze)))
 
 
-def _top_items(current: DataFrame) -> DataFrame:
-    return summary.leaderboard(summary.count_items(current))
+def _summary(bronze: DataFrame, now: datetime) -> DataFrame:
+    versions = summary.version_figures(_marked_versions(bronze))
+    return summary.summarize(now, versions, _rejections(bronze))

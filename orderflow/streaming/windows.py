@@ -1,4 +1,4 @@
-"""Watermarked window aggregates. Open windows and the watermark live in Spark's state store."""
+"""Window aggregates. The trends' open periods and watermark live in Spark's state store."""
 
 from collections.abc import Sequence
 from datetime import timedelta
@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderflow.functions.times import HOUR, from_event_time, to_event_time
-from orderflow.operators.trends import GRAINS, ROLLING_SPAN, WATERMARK_DELAY, period_of
+from orderflow.functions.times import from_event_time, to_event_time
+from orderflow.operators.trends import GRAINS, WATERMARK_DELAY, period_of, rolling_rejections
 from orderflow.sources.location import Location
 from orderflow.sources.streams import StreamSource
 from orderflow.sources.tables import AppendTable, SnapshotTable, Table
@@ -52,19 +52,17 @@ def periods_with_late_events(trend_query: StreamingQuery) -> int:
 def upsert_rolling_rejections(
     rejected: StreamSource, checkpoint: Location, windows: SnapshotTable
 ) -> StreamingQuery:
-    """Keep rejections per reason for 24-hour windows that start at every full hour."""
-
-    def count(rows: DataFrame) -> DataFrame:
-        window = F.window("event_time", _interval(ROLLING_SPAN), _interval(HOUR))
-        return (
-            _watermarked(rows, "rejected_at")
-            .groupBy(window, "rejection_reason")
-            .agg(F.count("*").alias("rejection_count"))
-            .withColumn("window_start", from_event_time("window.start"))
-        )
-
-    keys = ["window_start", "rejection_reason"]
-    return _start(rejected.transform(count), checkpoint, windows, upsert_by=keys)
+    """Keep rejections per reason for 24-hour windows that start at every full hour.
+
+    Counts add up, so the table is all the state there is, and a row counts however late it comes.
+    """
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        counts = rolling_rejections(batch).unionByName(windows.read(before=batch_id))
+        total = F.sum("rejection_count").alias("rejection_count")
+        windows.write(counts.groupBy("window_start", "rejection_reason").agg(total), batch_id)
+
+    return start_flow(rejected, checkpoint, [windows], add)
 
 
 def _period_counts(events: DataFrame, grain: str, delay: timedelta) -> DataFrame:

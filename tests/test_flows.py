@@ -339,6 +339,8 @@ def test_unfinished_rejection_windows_go_on_after_a_restart(folder):
     feed.run_and_replay(rejection("2025-03-02 05:59"))
     in_time_order = [count for _, _, count in values(counts.read())]
     assert in_time_order == [1] * 5 + [2] * 19 + [1] * 5
+    feed.run(rejection("2025-02-01 00:30"), {"rejection_reason": "invalid_amount"})
+    assert [count for _, _, count in values(counts.read())] == [1] * 24 + in_time_order
 
 
 def test_a_burst_goes_on_after_a_restart(folder):
