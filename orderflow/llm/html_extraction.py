@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -29,6 +30,7 @@ _BLOCKS = _PROSE | _names(
     "article aside body center details dialog div fieldset footer form header hgroup hr html main"
     " menu nav section tbody td tfoot th thead tr"
 )
+_WHOLE_PAGE = frozenset({"", "html", "body"})
 _VOID = _names("area base br col embed hr img input link meta param source track wbr")
 _NEVER_TEXT = _names(
     "aside audio button canvas dialog footer iframe label menu nav noscript object script select"
@@ -46,19 +48,28 @@ _ENDS = {
 
 # Words in an element's class, id or role. They also turn up on wrappers of a whole page, as in
 # "sidebar-left" or "comments-open", so they do not condemn an element that holds the content.
-_CLUTTER_WORDS = _names(
-    "ad ads advert advertisement advertising adverts alert alertdialog breadcrumb breadcrumbs"
-    " comment commentlist comments complementary consent contentinfo cookie cookies dialog"
-    " discussion gdpr modal newsletter notice notices pagination popup promo recommended related"
-    " replies reply share sharing signup social sponsor sponsored subscribe"
+_ADVERT_WORDS = _names(
+    "ad ads adsbygoogle advert advertisement advertising adverts promo sponsor sponsored"
+)
+_CLUTTER_WORDS = _ADVERT_WORDS | _names(
+    "alert alertdialog breadcrumb breadcrumbs comment comments complementary consent contentinfo"
+    " cookie cookies dialog discussion disqus gdpr modal newsletter notice notices pagination popup"
+    " recommended related replies reply share sharing signup social subscribe"
 )
 _HEADER_WORDS = _names("banner header masthead topbar")
 _LAYOUT_WORDS = _HEADER_WORDS | _names(
     "aside foot footer form menu nav navbar navigation search side sidebar toolbar widget"
 )
+_MARK_WORDS = _CLUTTER_WORDS | _LAYOUT_WORDS
 _CONTENT_WORDS = _names("article content entry main post story")
+_INVISIBLE_CLASSES = _names("hidden screen-reader-text sr-only visually-hidden")
 
 _ATTRIBUTE_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+#: Names that are written as one word, such as "mainnav" or "cookiebar".
+_COMPOUND = re.compile(
+    f"(?:global|left|main|page|right|site|top|user)?({'|'.join(sorted(_MARK_WORDS))})"
+    "(?:area|banner|bar|block|box|container|links|list|section|slot|unit|wrap|wrapper)?"
+)
 #: A class such as "has-comments" or "tag-social" says nothing about what its element is.
 _STATE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)-\S*")
 #: Headings that give away a container of clutter whose name does not.
@@ -72,6 +83,10 @@ _CLOSING_HEADING = re.compile(
     r"\W*(?:\d+ (?:comments?|replies)|comments \(\d+|reader comments|leave a (?:comment|reply))\W*",
     re.IGNORECASE,
 )
+#: The wording of consent notices and imprints.
+_SMALL_PRINT = re.compile(r"\buses? cookies\b|\ball rights reserved\b|©", re.IGNORECASE)
+#: Past its leading zeros, eight digits of a reference tell that it lies beyond Unicode.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 #: The share of a paragraph's points that its container gets, then that one's parent, and so on.
@@ -79,8 +94,11 @@ _SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _CONTENT_BONUS = 10
 _SIBLING_SHARE = 0.2
 _MAX_SIBLING_LINK_DENSITY = 0.33
-#: A ``<div>`` within the article that has more of its text in links is a menu.
-_MAX_INNER_LINK_DENSITY = 0.5
+#: An element within the article that has more of its text in links is a menu.
+_MAX_INNER_LINK_DENSITY = {"div": 0.5, "ul": 0.9}
+_MAX_SMALL_PRINT_CHARACTERS = 300
+#: A shorter paragraph that lies loose on the page, after a whole story, is no part of it.
+_MIN_LOOSE_CHARACTERS = 80
 
 
 def extract_main_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
@@ -104,6 +122,7 @@ def main_text(html: str) -> str:
     """The article of one page."""
     page = _Page(html)
     _spare_wrappers(page.elements, page.blocks)
+    _drop_by_wording(page.elements, page.remaining_blocks())
     _drop_other_articles(page.elements, page.remaining_blocks())
     blocks = page.remaining_blocks()
     if not blocks:
@@ -111,7 +130,7 @@ def main_text(html: str) -> str:
     _award_points(page.elements, blocks)
     kept = _article_parts(page.elements)
     for element in page.elements:
-        is_menu = element.tag == "div" and element.link_density() > _MAX_INNER_LINK_DENSITY
+        is_menu = element.link_density() > _MAX_INNER_LINK_DENSITY.get(element.tag, 1)
         if element.parent in kept and (element.has_title or not is_menu):
             kept.add(element)
     return "\n".join(text for owner, text, _ in blocks if owner in kept)
@@ -136,10 +155,21 @@ class _Element:
     holds_content: bool = False
     has_title: bool = False
     has_children: bool = False
+    #: The tag around its first block of text.
+    opening: str = ""
+    blocks: int = 0
     points: float = 0.0
     characters: int = 0
     linked: int = 0
 
+    def container(self) -> _Element:
+        return self.parent if self.tag in _PARAGRAPHS else self
+
+    def is_story(self) -> bool:
+        """Whether it opens with a title and goes on, and no named content lies around it."""
+        is_enclosed = self.parent is None or self.parent.is_content or self.parent.article
+        return self.opening == "h1" and self.blocks > 1 and not is_enclosed
+
     def link_density(self) -> float:
         return min(self.linked / max(self.characters, 1), 1.0)
 
@@ -147,25 +177,65 @@ class _Element:
         return (self.points + _CONTENT_BONUS * self.is_content) * (1 - self.link_density())
 
 
-def _spare_wrappers(elements: list[_Element], blocks: list[tuple[_Element, str, int]]) -> None:
-    """Whatever its name, an element with most of the text and all titles and articles stays."""
-    sizes, titles, articles = Counter(), Counter(), Counter()
-    for owner, text, _ in blocks:
-        sizes[owner] += len(text)
-        titles[owner] += owner.tag == "h1"
-        articles[owner] += owner.article is not None
+#: A block of text: the element around it, the text, and how many of its characters are links.
+_Block = tuple[_Element, str, int]
+
+
+def _totals(elements: list[_Element], amounts: Iterable[tuple[_Element, int]]) -> Counter[_Element]:
+    """Per element, the sum of its own amounts and those of its descendants."""
+    totals: Counter[_Element] = Counter()
+    for owner, amount in amounts:
+        totals[owner] += amount
     for element in reversed(elements[1:]):
-        for counts in (sizes, titles, articles):
-            counts[element.parent] += counts.get(element, 0)
-    page = elements[0]
-    for element in elements:
-        if element.is_dropped and element.words.isdisjoint(_HEADER_WORDS):
-            has_all = titles[element] == titles[page] > 0 and articles[element] == articles[page]
-            has_main = element.holds_content or not page.holds_content or articles[element] > 0
-            element.is_dropped = not (has_all and has_main and 2 * sizes[element] > sizes[page])
+        if element in totals:
+            totals[element.parent] += totals[element]
+    return totals
 
 
-def _drop_other_articles(elements: list[_Element], blocks: list[tuple[_Element, str, int]]) -> None:
+def _spare_wrappers(elements: list[_Element], blocks: list[_Block]) -> None:
+    """Whatever its name, an element with most of the text and all titles and articles stays.
+
+    On a page without a title it must have several parts, and no paragraph may be left outside it.
+    """
+    page, sizes = elements[0], _totals(elements, ((owner, len(text)) for owner, text, _ in blocks))
+    large = [one for one in elements if one.is_dropped and 2 * sizes[one] > sizes[page]]
+    if not large:
+        return
+    in_header, in_dropped, parts = set(), set(), Counter()
+    for element in elements:
+        if element.parent in in_header or element.words & _HEADER_WORDS and element.is_dropped:
+            in_header.add(element)
+        if element.parent in in_dropped or element.is_dropped:
+            in_dropped.add(element)
+        parts[element.parent] += element.tag not in _PROSE and element in sizes
+    owners = [owner for owner, _, _ in blocks if owner not in in_header]
+    titles = _totals(elements, ((owner, 1) for owner in owners if owner.tag == "h1"))
+    articles = _totals(elements, ((owner, 1) for owner in owners if owner.article))
+    is_bare = all(owner in in_dropped for owner in owners if owner.tag == "p")
+    for element in large:
+        is_frame = is_bare and parts[element] > 1 and element.words.isdisjoint(_CLUTTER_WORDS)
+        has_all = titles[element] == titles[page] and articles[element] == articles[page]
+        has_main = element.holds_content or not page.holds_content or articles[element] > 0
+        if has_all and has_main and (titles[page] or is_frame) and element not in in_header:
+            element.is_dropped = False
+
+
+def _drop_by_wording(elements: list[_Element], blocks: list[_Block]) -> None:
+    """A "Reply" link gives away a comment, and small print a notice beside the titled part."""
+    titles = _totals(elements, ((owner, 1) for owner, _, _ in blocks if owner.tag == "h1"))
+    sizes = _totals(elements, ((owner, len(text)) for owner, text, _ in blocks))
+    for owner, text, linked in blocks if titles else []:
+        box = owner.container()
+        if box in titles or box.is_content or box.holds_content:
+            continue
+        if linked and text.lower() == "reply":
+            box.is_dropped = True
+        elif box.parent.tag in _WHOLE_PAGE and sizes[box] < 2 * len(text):
+            is_short = len(text) <= _MAX_SMALL_PRINT_CHARACTERS
+            box.is_dropped |= is_short and bool(_SMALL_PRINT.search(text))
+
+
+def _drop_other_articles(elements: list[_Element], blocks: list[_Block]) -> None:
     """Articles within or away from one that has a title and text are comments or teasers."""
     titled = {owner.article for owner, _, _ in blocks if owner.tag == "h1"}
     written = {owner.article for owner, _, _ in blocks if owner.tag == "p"}
@@ -181,19 +251,24 @@ def _drop_other_articles(elements: list[_Element], blocks: list[tuple[_Element,
                 element.is_dropped |= element.parent not in parents
 
 
-def _award_points(elements: list[_Element], blocks: list[tuple[_Element, str, int]]) -> None:
+def _award_points(elements: list[_Element], blocks: list[_Block]) -> None:
     for owner, text, linked in blocks:
+        opened = owner
+        while opened and not opened.opening:
+            opened.opening, opened = owner.tag, opened.parent
+        owner.blocks += 1
         owner.characters += len(text)
         owner.linked += linked
         owner.has_title = owner.tag == "h1"
         commas = text.count(",") + text.count("\N{FULLWIDTH COMMA}")
         points = min(len(text) / 25, 1) + min(len(text) / 100, 3) + commas
-        ancestor = owner.parent if owner.tag in _PARAGRAPHS else owner
+        ancestor = owner.container()
         for share in _SHARES:
             ancestor.points += points * share
             if not (ancestor := ancestor.parent):
                 break
     for element in reversed(elements[1:]):
+        element.parent.blocks += element.blocks
         element.parent.characters += element.characters
         element.parent.linked += element.linked
         element.parent.has_title |= element.has_title
@@ -203,6 +278,9 @@ def _award_points(elements: list[_Element], blocks: list[tuple[_Element, str, in
 def _article_parts(elements: list[_Element]) -> set[_Element]:
     """The best container, widened to the article that it is part of, and its worthy siblings."""
     top = max((element for element in elements if element.points), key=_Element.score)
+    # Around a short story, a few loose paragraphs are enough to make its parent win.
+    stories = (one for one in elements if one.parent is top and one.is_story() and one.points)
+    top = next((story for story in stories if 2 * story.characters > top.characters), top)
     enough = _SIBLING_SHARE * top.score()
     best = top.article or top
     while best.parent and best.tag not in ("article", "main"):
@@ -214,20 +292,29 @@ def _article_parts(elements: list[_Element]) -> set[_Element]:
 
     def is_of_a_kind(sibling: _Element) -> bool:
         """Sections, parts of one class and ``<div>`` paragraphs belong, however short."""
-        if sibling.words != best.words or best.parent.tag in ("", "body"):
+        if sibling.words != best.words or best.parent.tag in _WHOLE_PAGE:
             return False
+        if best.blocks == sibling.blocks == 1 and best.opening == sibling.opening:
+            return True
         is_named = len(best.words) > 1 or best.tag == "section"
         return (is_named and not best.has_title) or not (best.has_children or sibling.has_children)
 
     def belongs(sibling: _Element) -> bool:
         if sibling.link_density() > _MAX_SIBLING_LINK_DENSITY:
             return False
-        if sibling.has_title and not best.has_title and best.parent.tag not in ("", "body"):
+        if sibling.has_title and not best.has_title and best.parent.tag not in _WHOLE_PAGE:
             return best.tag != "main"
         if best.tag in ("article", "main"):
             return sibling.is_content and sibling.points >= enough
         if sibling.headed:
             return not best.has_title
+        if best.is_story():
+            # Nothing of a story comes before its title, and a box with a minor heading is an aside.
+            is_aside = sibling.words != best.words and sibling.opening in ("h3", "h4", "h5", "h6")
+            if sibling.first_block < best.first_block or is_aside and sibling.tag == "div":
+                return False
+            if best.parent.tag in _WHOLE_PAGE and sibling.tag in _PROSE:
+                return sibling.characters >= _MIN_LOOSE_CHARACTERS
         return sibling.tag in _PROSE or sibling.score() >= enough or is_of_a_kind(sibling)
 
     siblings = (other for other in elements[1:] if other.parent is best.parent)
@@ -243,18 +330,21 @@ class _OpenTag:
 
 
 class _Page(HTMLParser):
-    """A page's block ``elements``, parents first, and its ``blocks``: (owner, text, link text)."""
+    """A page's block ``elements``, parents first, and its ``blocks`` of text."""
 
     def __init__(self, html: str) -> None:
         super().__init__()
         self.elements = [_Element("")]
-        self.blocks: list[tuple[_Element, str, int]] = []
+        self.blocks: list[_Block] = []
         self._open = [_OpenTag("", self.elements[0])]
         self._open_counts: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._linked = 0
         self._after_break = False
+        self._amid_text = False
         self._has_prose = False
+        # Python refuses to convert a number of thousands of digits.
+        html = _LONG_REFERENCE.sub(r"&#\1", html)
         # The parser rejects unknown marked sections, which browsers read as comments. It also
         # holds back a cut-off last tag, which stays unread, and text that may end in a reference.
         self.feed(html.replace("<![", "<! [") + ("" if html.endswith("<") else " "))
@@ -262,7 +352,7 @@ class _Page(HTMLParser):
             self._close_innermost()
         self._end_block()
 
-    def remaining_blocks(self) -> list[tuple[_Element, str, int]]:
+    def remaining_blocks(self) -> list[_Block]:
         """The blocks that lie in no dropped element."""
         for element in self.elements[1:]:
             element.is_dropped |= element.parent.is_dropped
@@ -283,8 +373,10 @@ class _Page(HTMLParser):
             if not outer.is_hidden:
                 self._end_block()
             block = self._new_element(tag, words, block, is_hidden)
-        else:
-            is_hidden = is_hidden or bool(words & _CLUTTER_WORDS or words & _LAYOUT_WORDS)
+        elif marks := words & _MARK_WORDS:
+            # Within a sentence, a name such as "share-price" or "search-term" only styles words.
+            is_styled = self._amid_text and words - marks - {tag} and not marks & _ADVERT_WORDS
+            is_hidden |= not is_styled
         is_link = outer.is_link or (tag == "a" and any(name == "href" for name, _ in attrs))
         self._open.append(_OpenTag(tag, block, is_hidden, is_link))
         self._open_counts[tag] += 1
@@ -303,6 +395,7 @@ class _Page(HTMLParser):
             self._pieces.append(data)
             self._linked += len(data.strip()) * self._open[-1].is_link
             self._after_break &= data.isspace()
+            self._amid_text |= not data.isspace()
 
     def _new_element(
         self, tag: str, words: frozenset[str], parent: _Element, is_hidden: bool
@@ -313,10 +406,13 @@ class _Page(HTMLParser):
         element = _Element(tag, parent, parent.article, len(self.blocks), words)
         if tag == "article":
             element.article = element
-        marks = (words & _CLUTTER_WORDS) | (words & _LAYOUT_WORDS)
+        marks = words & _MARK_WORDS
+        is_own_header = marks == {"header"} and (parent.article or parent.is_content)
+        if is_own_header and (tag in _HEADINGS or tag in ("th", "thead", "tr")):
+            marks = words = frozenset()
         if not marks:
             element.headed = headed
-        elif marks == {"header"} and (parent.article or parent.is_content):
+        elif is_own_header:
             element.headed = headed or parent
         element.is_dropped = bool(marks) or parent.is_finished
         element.is_content = not (is_hidden or marks or words.isdisjoint(_CONTENT_WORDS))
@@ -352,7 +448,7 @@ class _Page(HTMLParser):
             if owner.tag in _HEADINGS and self._has_prose and _CLOSING_HEADING.fullmatch(text):
                 owner.is_dropped = owner.parent.is_finished = True
             self.blocks.append((owner, text, self._linked))
-        self._pieces, self._linked = [], 0
+        self._pieces, self._linked, self._amid_text = [], 0, False
 
 
 def _marks(tag: str, attrs: list[tuple[str, str | None]]) -> tuple[frozenset[str], bool]:
@@ -360,9 +456,24 @@ def _marks(tag: str, attrs: list[tuple[str, str | None]]) -> tuple[frozenset[str
     words, is_invisible = {tag}, False
     for name, value in [] if tag in ("html", "body") else attrs:
         # The id of a heading is made of the heading's own words.
-        if name in ("class", "role") or name == "id" and tag not in _HEADINGS:
-            naming = _STATE_CLASS.sub("", value or "")
-            words.update(word.lower() for word in _ATTRIBUTE_WORD.findall(naming))
-        elif name == "hidden" or name == "style" and _INVISIBLE.search(value or ""):
-            is_invisible = True
+        is_name = name in ("class", "itemprop", "role") or name == "id" and tag not in _HEADINGS
+        if is_name or name == "aria-label" and _CLUTTER_HEADING.fullmatch(value or ""):
+            words.update(map(_plain, _ATTRIBUTE_WORD.findall(_STATE_CLASS.sub("", value or ""))))
+        is_invisible |= _hides(name, value or "")
     return frozenset(words), is_invisible
+
+
+def _plain(word: str) -> str:
+    """A word of a name in lower case, or the telling part of a compound."""
+    word = word.lower()
+    compound = word not in _MARK_WORDS and _COMPOUND.fullmatch(word)
+    return compound[1] if compound else word
+
+
+def _hides(attribute: str, value: str) -> bool:
+    if attribute == "class":
+        # With a class such as "md:block", the element shows on some screens.
+        return ":" not in value and not _INVISIBLE_CLASSES.isdisjoint(value.split())
+    if attribute == "style":
+        return bool(_INVISIBLE.search(value))
+    return attribute == "hidden" or (attribute, value) == ("aria-hidden", "true")

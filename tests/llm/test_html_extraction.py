@@ -33,6 +33,11 @@ LINKS = f'<p><a href="/a">{NOISE}</a></p>' * 5
         f"<div>{BODY}</div><div><h3>9 comments</h3>{f'<div><p>{NOISE}</div>' * 9}</div>",
         f"<table><tr><td>{LINKS}<td>{ONE}<br> <br>{TWO}</table>",
         f"<script>var end = '</p>';</script><!-- <p>{NOISE} --><style>p {{}}</style>{BODY}",
+        f"<form id='page'><div class='a'>{BODY}</div><div class='b'>Imprint</div></form>",
+        f"<header><h1>Site</h1></header><div id=side-left><div>{BODY}</div><div id=side>{NOISE}",
+        f"<article><p>{ONE}<ul>{'<li><a href=/>Next story</a>' * 3}</ul><p>{TWO}</article>",
+        f"<div>{BODY}</div><div><div itemprop='comment'>{f'<p>{NOISE}' * 9}</div></div>",
+        f"<div class='hidden md:block'>{BODY}</div>",
         f"<p><b>{ONE}<br><p>{TWO[:9]}</b>{TWO[9:]}</i></div><![odd]><a href='cut",
     ],
 )
@@ -40,6 +45,49 @@ def test_only_the_article_is_kept(page):
     assert main_text(page) == f"{ONE}\n{TWO}"
 
 
+@pytest.mark.parametrize(
+    "attribute",
+    [
+        "class='adslot'",
+        "class='cookiebar'",
+        "id='mainnav'",
+        "class='sitefooter'",
+        "class='box sr-only'",
+        "aria-hidden='true'",
+        "aria-label='Advertisement'",
+    ],
+)
+def test_clutter_within_the_article_is_known_by_any_of_its_attributes(attribute):
+    page = f"<article><p>{ONE}</p><div {attribute}>{NOISE}</div><p>{TWO}</p></article>"
+    assert main_text(page) == f"{ONE}\n{TWO}"
+
+
+def test_styled_words_stay_in_their_sentence_and_adverts_do_not():
+    page = """<p>It rose to <span class="share-price">12</span>, <span class="ad-text">Buy!</span>
+        says <a class="related-link" href="/">the report</a>. <a class="share">Share</a>"""
+    assert main_text(page) == "It rose to 12, says the report."
+
+
+def test_headings_and_table_heads_of_the_article_are_no_page_header():
+    page = f"""<article><h2 class="section-header">Levels</h2>
+        <table><tr class="header"><th>Day<tr><td>Monday</table>{BODY}</article>"""
+    assert main_text(page).split("\n") == ["Levels", "Day", "Monday", ONE, TWO]
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<body><p>Welcome, reader.</p>{}<p>Made by us, for you.</p>",
+        f"<body><div><p>We use cookies. {NOISE}</div>{{}}<div><p>&copy; Site. {NOISE}</div>",
+        f"<div>{{}}<div class='b'><h3>About us</h3><p>{NOISE[:25]}</div></div>",
+        f"{{}}<div>{f'<div><p>{NOISE}</p><a href=#>Reply</a></div>' * 9}</div>",
+    ],
+)
+def test_a_short_story_is_told_from_unnamed_surroundings(page):
+    story = f"<div class='a'><h1>Flood</h1><p>{ONE}<p>&copy; The author</div>"
+    assert main_text(page.format(story)) == f"Flood\n{ONE}\n© The author"
+
+
 def test_every_block_of_the_article_stays_in_order():
     page = f"""<div class="story"><h1>Fish &amp; chips</h1><p> Caf&eacute;\n<em>cr&#232;me</em>, see
         <a href="/">this</a>.</p><ul><li>One<li>Two</ul>
@@ -90,6 +138,7 @@ def test_comments_and_menus_go_even_without_a_telling_name(rest):
         "<section><div><p>{}</p></div></section>",
         "<div class='text-block'><p>{}</p></div>",
         "<div>{}</div>",
+        "<div><div><p>{}</p></div></div>",
     ],
 )
 def test_a_short_part_of_the_article_stays_beside_a_long_one(part):
@@ -98,11 +147,23 @@ def test_a_short_part_of_the_article_stays_beside_a_long_one(part):
     assert main_text(page).split("\n") == texts
 
 
-@pytest.mark.parametrize("page", ["", " ", "<", "<html></html>", f"<nav>{NOISE}</nav>"])
+@pytest.mark.parametrize(
+    "page",
+    [
+        *("", " ", "<", "<html></html>", f"<nav>{NOISE}</nav>", f"<form><p>{NOISE}</form>"),
+        f"<div id='comments'>{f'<div><p>{NOISE}</div>' * 3}</div>",
+        f"<article></article><div id='sidebar'>{f'<div><p>{NOISE}</div>' * 3}</div>",
+    ],
+)
 def test_a_page_without_an_article_is_empty(page):
     assert main_text(page) == ""
 
 
+def test_a_reference_with_thousands_of_digits_is_decoded_like_a_short_one():
+    page = f"<p title='&#{'9' * 5_000};'>&#{'0' * 5_000}65;&#{'9' * 5_000};"
+    assert main_text(page) == "A\N{REPLACEMENT CHARACTER}"
+
+
 def test_very_long_and_very_deep_pages_are_read_whole():
     assert main_text(BODY * 20_000).count("\n") == 39_999
     assert main_text("<div><b>" * 20_000 + ONE + "</i>" * 20_000) == ONE
