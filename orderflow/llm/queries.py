@@ -134,9 +134,12 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_toxicity(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """``docs`` scored by a model learned from those of them whose label is not held out."""
+    """``docs`` scored by a model learned from the ``documents`` whose label is not held out.
+
+    The labels describe that table, so ``docs`` may be any other rows, under any ids.
+    """
     labels = _training_labels(spark, data_dir, "toxic", _toxicity_held_out())
-    return score_toxicity(docs, train_toxicity(docs, labels))
+    return score_toxicity(docs, train_toxicity(read_table(spark, data_dir, "documents"), labels))
 
 
 def training_mix(docs: DataFrame) -> Mix:

@@ -1,7 +1,7 @@
 """The five stages on a made-up corpus with one planted case for each."""
 
 import corpus_pipeline
-from tests.llm.corpus import DOCUMENTS, prose, table
+from tests.llm.corpus import DOCUMENTS, column, documents, prose, table
 
 ITEM = prose("benchmark item", 2)
 PASSAGE = prose("shared passage", 8)
@@ -36,3 +36,13 @@ def test_each_stage_removes_its_planted_case_and_clean_documents_reach_the_mix(s
     assert {row.doc_id for row in mix} >= {number for number in expected if number % 3 != 1}
     assert all(row.n_chars == len(row.text) for row in mix)
     assert abs(len(mix) - 1.5 * len(expected)) <= 1
+
+
+def test_a_new_batch_is_filtered_by_what_the_labelled_documents_taught(spark, tmp_path):
+    known = [f"{'Zorgish quuxhead. ' * (n % 4 == 0)}{prose(n, 9)}" for n in range(120)]
+    documents(spark, known).write.parquet(f"{tmp_path}/documents.parquet")
+    labels = table(spark, [(n, int(n % 4 == 0)) for n in range(120)], "doc_id bigint, toxic int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+
+    batch = documents(spark, [prose("new", 9), f"{prose('rude', 9)} You zorgish quuxhead!", None])
+    assert column(corpus_pipeline.drop_toxic(spark, batch, str(tmp_path)), "doc_id") == [0, 2]
