@@ -113,6 +113,20 @@ def closest_passage(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
     return *divmod(int(row[after]), unit), after
 
 
+def closest_passage_near(
+    item: np.ndarray, text: np.ndarray, starts: np.ndarray
+) -> tuple[int, int, int]:
+    """``closest_passage`` around the windows at ``starts``. Text far from all is not compared."""
+    starts, closest = np.unique(starts), (len(item) + 1, 0, 0)
+    for near in np.split(starts, np.flatnonzero(np.diff(starts) > 3 * len(item)) + 1):
+        low, high = max(int(near[0]) - len(item), 0), near[-1] + 2 * len(item)
+        edits, first, after = closest_passage(item, text[low:high])
+        closest = min(closest, (edits, low + first, low + after))
+        if not edits:
+            break
+    return closest
+
+
 @dataclass(frozen=True)
 class Walks:
     """Independent embeddings of windows of ``size`` words, each with its own sample of steps."""
@@ -259,11 +273,9 @@ def _matches(texts: pa.Array, indexes: list[_Index]) -> list[list[tuple]]:
             suspects[owners[start], number].append(start)
         for (owner, number), starts in suspects.items():
             item_id, item = index.items[number]
-            allowed = index.matching.max_edits(len(item))
-            low = max(min(starts) - len(item), words.bounds[owner])
-            high = min(max(starts) + 2 * len(item), words.bounds[owner + 1])
-            edits, first, after = closest_passage(item, hashes[low:high])
-            if edits <= allowed:
+            low, high = words.bounds[owner : owner + 2]
+            edits, first, after = closest_passage_near(item, hashes[low:high], starts - low)
+            if edits <= index.matching.max_edits(len(item)):
                 span = words.character_spans(np.array([low + first]), np.array([low + after]))[0]
                 found[owner].append((item_id, edits, *span))
     return found

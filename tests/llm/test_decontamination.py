@@ -13,6 +13,7 @@ from orderflow.llm.decontamination import (
     Matching,
     Walks,
     closest_passage,
+    closest_passage_near,
     find_benchmark_items,
     with_pieces,
 )
@@ -45,6 +46,16 @@ def test_the_closest_passage_is_that_of_brute_force(item, text):
     assert edits == edit_distance(item, text[first:after])
 
 
+def test_distant_hits_are_verified_apart_and_the_first_of_the_closest_wins():
+    item, text = np.arange(1, 11), np.zeros(5_000, int)
+    for start in (0, 1_000, 3_000, 4_990):
+        text[start : start + 10] = item
+    text[4] = 99
+    assert closest_passage_near(item, text, np.array([1])) == (1, 0, 10)
+    assert closest_passage_near(item, text, np.array([4_990, 2_998, 1])) == (0, 3_000, 3_010)
+    assert closest_passage_near(item, text, np.arange(5_000)) == closest_passage(item, text)
+
+
 def test_items_with_the_most_edits_allowed_are_found_at_about_the_target_recall(spark):
     rng, texts = random.Random(1), []
     for number, item in enumerate(ITEMS * 4):
