@@ -15,10 +15,17 @@ _NAMES = {
     "Apache-2.0": ("the Apache License, Version 2.0", "the Apache 2.0 license"),
     "BSD-2-Clause": ("the BSD 2-Clause License",),
     "BSD-3-Clause": ("the BSD 3-Clause License",),
+    "BSD-4-Clause": ("the BSD 4-Clause License",),
+    "BSL-1.0": ("the Boost Software License, Version 1.0",),
     "CC0-1.0": ("CC0 1.0 Universal",),
+    "EPL-1.0": ("the terms of the Eclipse Public License v1.0",),
+    "EPL-2.0": ("the terms of the Eclipse Public License 2.0",),
     "ISC": ("the ISC License",),
     "MIT": ("the MIT License",),
-    "MPL-2.0": ("the Mozilla Public License, version 2.0",),
+    "MPL-2.0": (
+        "the Mozilla Public License, version 2.0",
+        "the terms of the Mozilla Public License 2.0",
+    ),
 }
 _GNU_FAMILIES = {
     "GPL": ("General Public License", ("2", "3")),
@@ -32,7 +39,7 @@ _COMMONS_TERMS = {
     "SA": "ShareAlike",
 }
 _COMMONS_KINDS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
-_COMMONS_VERSIONS = ("3.0", "4.0")
+_COMMONS_VERSIONS = ("2.0", "3.0", "4.0")
 
 # The granting paragraphs and file headers, as the licenses publish them.
 _MIT_GRANT = (
@@ -57,6 +64,10 @@ _BSD_GRANT = (
     " conditions and the following disclaimer in the documentation and/or other materials provided"
     " with the distribution."
 )
+_BSD_ADVERTISING_CLAUSE = (
+    "All advertising materials mentioning features or use of this software must display the"
+    " following acknowledgement: This product includes software developed by the organization."
+)
 _BSD_THIRD_CLAUSE = (
     "Neither the name of the copyright holder nor the names of its contributors may be used to"
     " endorse or promote products derived from this software without specific prior written"
@@ -90,15 +101,21 @@ def standard_templates() -> list[Template]:
         Template("ISC", _ISC_GRANT),
         Template("BSD-2-Clause", _BSD_GRANT),
         Template("BSD-3-Clause", f"{_BSD_GRANT} {_BSD_THIRD_CLAUSE}"),
+        Template("BSD-4-Clause", f"{_BSD_GRANT} {_BSD_ADVERTISING_CLAUSE} {_BSD_THIRD_CLAUSE}"),
         Template("Apache-2.0", _APACHE_HEADER),
         Template("MPL-2.0", _MOZILLA_HEADER),
         Template("Unlicense", _UNLICENSE_GRANT),
         Template("LicenseRef-All-Rights-Reserved", "All rights reserved."),
+        Template("LicenseRef-Public-Domain", "is dedicated to the public domain"),
     ]
     for family, (name, versions) in _GNU_FAMILIES.items():
         for version in versions:
             identifier = f"{family}-{float(version)}"
-            names[identifier] = (f"the GNU {name}, version {version}",)
+            names[identifier] = (
+                f"the GNU {name}, version {version}",
+                f"the GNU {family} v{version}",
+                f"{family}v{version}",
+            )
             templates.append(Template(identifier, _GNU_HEADER.format(name=name, version=version)))
     for kind in _COMMONS_KINDS:
         spelled_out = "-".join(_COMMONS_TERMS[term] for term in kind.split("-"))
@@ -106,8 +123,10 @@ def standard_templates() -> list[Template]:
             names[f"CC-{kind}-{version}"] = (
                 f"CC {kind} {version}",
                 f"a Creative Commons {spelled_out} {version}",
+                f"the Creative Commons {spelled_out} License {version}",
             )
     for identifier, spellings in names.items():
         templates += [Template(identifier, f"under {name}") for name in spellings]
         templates.append(Template(identifier, f"SPDX-License-Identifier: {identifier}"))
+        templates.append(Template(identifier, f"License: {identifier}"))
     return templates

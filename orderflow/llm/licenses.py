@@ -20,17 +20,22 @@ from orderflow.llm.frames import per_text, with_fields
 from orderflow.llm.license_templates import Template, standard_templates
 
 #: Text is a candidate if it lies near one of these, in any case.
-CUES = r"licen[cs]|copyright|rights\W+reserved|public\W+domain|permission|commons|\bcc(?:0|.by)"
+CUES = r"licen[cs]|copyright|rights\W+reserved|public\W+domain|permission|commons|\bcc(?:0|.by)|gpl"
 
 #: Words that turn one license into another. The words of a license's identifier do so too.
 _DECISIVE_WORDS = frozenset(
-    "affero lesser nc nd noderivatives noncommercial not sa sharealike".split()
+    "affero apache boost eclipse lesser mozilla nc nd noderivatives noncommercial not sa"
+    " sharealike".split()
 )
+#: Shortly before a statement, these deny it: "not licensed under", "no longer released under".
+_DENIALS = frozenset({"longer", "never", "not"})
 _WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
 #: At this level unmatched bytes are stored as they are, so entropy coding blurs no saving.
 _LEVEL = -1
 #: A winner saves this share of the bytes that it saves on its own text.
 _MIN_SAVED_SHARE = 0.3
+#: So much of a saving can vanish in the framing of a block. A tag that saves no more always wins.
+_FRAMING_BYTES = 6
 #: The longest run of foreign words within one statement.
 _MAX_GAP_WORDS = 12
 
@@ -62,7 +67,8 @@ def scan_licenses(
     A statement has its ``license``, its ``start`` and ``end`` in code points, the ``saved_bytes``,
     the template's ``missing_words``, the ``added_words``, and as ``similarity`` the share of all
     their words that both have. Of overlapping statements the closest is kept, and of equally close
-    ones the first by license. Templates default to ``standard_templates``.
+    ones the first by license. A denial ("not licensed under") is no statement. Templates default to
+    ``standard_templates``.
 
     Texts are searched to their end, one by one and without a shuffle, so repeated rows stay. Null
     and empty texts give an empty list. A column already named ``licenses`` is replaced.
@@ -92,7 +98,8 @@ class _Wording:
         own = " ".join(self.words).encode()
         dictionary = zstandard.ZstdCompressionDict(own, zstandard.DICT_TYPE_RAWCONTENT)
         self._primed = zstandard.ZstdCompressor(_LEVEL, dictionary)
-        self.enough_saved = _MIN_SAVED_SHARE * self.saved(own, len(zstandard.compress(own, _LEVEL)))
+        own_saving = self.saved(own, len(zstandard.compress(own, _LEVEL)))
+        self.enough_saved = _MIN_SAVED_SHARE * (own_saving - _FRAMING_BYTES)
 
     def saved(self, block: bytes, size_alone: int) -> int:
         return size_alone - len(self._primed.compress(block))
@@ -145,6 +152,8 @@ class _Scanner:
             if saved < wording.enough_saved:
                 continue
             for first, after, missing, added in _alignments(wording.words, words):
+                if _is_denied(block, first):
+                    continue
                 common, differing = len(wording.words) - len(missing), missing + added
                 similarity = common / (common + len(differing))
                 if similarity >= self._min_similarity and wording.decisive.isdisjoint(differing):
@@ -164,6 +173,12 @@ def _blocks(text: str, cues: list[int], reach: int) -> Iterator[list[re.Match]]:
         yield list(_WORD.finditer(text, max(group[0] - reach, 0), group[-1] + reach))
 
 
+def _is_denied(block: list[re.Match], first: int) -> bool:
+    """Whether one of the three words before ``first``, in its clause, denies what follows."""
+    lead = block[first].string[block[max(first - 3, 0)].start() : block[first].start()]
+    return not _DENIALS.isdisjoint(re.split(r"[^\w ]", lead)[-1].lower().split())
+
+
 def _alignments(template: list[str], words: list[str]) -> Iterator[tuple[int, int, list, list]]:
     """Each run of ``words`` that resembles ``template``: its ends, missing and added words."""
     unused: list[str | None] = list(words)

@@ -43,6 +43,23 @@ def test_talk_about_licenses_and_decisive_changes_are_no_statements(spark):
     assert names(scan(spark, texts)) == [[]] * 4
 
 
+def test_short_notices_are_named_and_denied_ones_are_not(spark):
+    notices = {
+        "License: MIT": ["MIT"],
+        "Licensed under GPLv3.": ["GPL-3.0"],
+        "Distributed under the GNU LGPL v2.1 or later.": ["LGPL-2.1"],
+        "Available under the Creative Commons Attribution-ShareAlike License 4.0": ["CC-BY-SA-4.0"],
+        "This work is dedicated to the public domain.": ["LicenseRef-Public-Domain"],
+        "Offered under the terms of the Mozilla Public License, version 2.0": ["MPL-2.0"],
+        "Licensed under the Apache Software License, Version 1.0": [],
+        "Like it or not. Licensed under the MIT License.": ["MIT"],
+        "This file is not licensed under the MIT License.": [],
+        "It is no longer released under the Apache License, Version 2.0.": [],
+        "This photo is not licensed under CC BY-SA 4.0.": [],
+    }
+    assert names(scan(spark, notices)) == list(notices.values())
+
+
 def test_all_statements_of_a_long_text_are_found_in_order(spark):
     notices = "All rights reserved. LICENSED UNDER CC BY-NC 4.0.\n" * 20
     text = f"{notices}{prose(1, 20_000)} Released under the MIT licence"
