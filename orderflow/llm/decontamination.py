@@ -5,13 +5,18 @@ and Koucký, 2016): at each step the walk writes down the word under it, and a c
 the step and that word says whether it moves on. Two walks that an edit has parted tend to meet
 again, so a small edit distance becomes a small Hamming distance. Sampling a few steps gives an LSH
 key. That is repeated until a target recall is reached, and every collision is verified exactly.
+
+Long walks drift too far apart for that, so a long item is keyed by consecutive segments. However
+its edits are spread, some segment has no more than its share, and a hit on it locates the item.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import Any
 
 import numpy as np
@@ -26,7 +31,9 @@ from orderflow.sources.scratch import materialize
 
 MATCHES = "benchmark_matches"
 
+#: An item that would need more repetitions or a wider window is keyed by segments.
 _MAX_REPETITIONS = 256
+_MAX_WINDOW_WORDS = 128
 _RECALL_TRIALS = 300
 _WALKS_AT_ONCE = 1 << 15
 
@@ -63,6 +70,7 @@ def find_benchmark_items(
     passage in code points. Items are broadcast in blocks of ``block_bytes`` of text. One block
     needs no shuffle. Each further one costs a pass over the texts, and all of them one join.
 
+    Items may be of any length, and their edits are always counted over the whole item.
     Texts are searched to their end. Null and empty ones, like an empty benchmark, give no matches.
     Repeated documents stay, and repeated items count once. A column of that name is replaced.
     """
@@ -71,7 +79,7 @@ def find_benchmark_items(
 
     def search(block: list[tuple[Any, str]]) -> Column:
         shared = share(docs.sparkSession, _indexes(block, matching))
-        return per_text(lambda texts: _matches(texts, shared.value), returns, text_column)
+        return per_text(lambda texts: _matches(texts, *shared.value), returns, text_column)
 
     blocks = _blocks(benchmark, block_bytes)
     found = search(next(blocks, []))
@@ -127,6 +135,10 @@ def closest_passage_near(
     return closest
 
 
+class RecallOutOfReach(ValueError):
+    """Windows of some size collide too rarely for the target recall."""
+
+
 @dataclass(frozen=True)
 class Walks:
     """Independent embeddings of windows of ``size`` words, each with its own sample of steps."""
@@ -154,9 +166,14 @@ class Walks:
         recall = np.logical_or.accumulate(collides).mean(axis=1)
         needed = 1 + int(np.searchsorted(recall, matching.target_recall))
         if needed > _MAX_REPETITIONS:
-            raise ValueError(f"recall stops at {recall[-1]:.2f}: sample fewer steps or allow less")
+            raise RecallOutOfReach(f"recall stops at {recall[-1]:.2f} for windows of {size} words")
         return cls(size, walks.coins[:, :needed].copy(), sampled[:, :needed].copy())
 
+    @property
+    def repetitions(self) -> int:
+        """How many keys a window gets."""
+        return self.coins.shape[1]
+
     def keys(self, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Per repetition and window, a hash of the sampled steps. Beyond a window lies zero."""
         windows = np.zeros((len(starts), self.size + 1), np.uint64)
@@ -170,27 +187,82 @@ class Walks:
         return keys
 
 
+@dataclass(frozen=True)
+class _Verbatim:
+    """Keys of windows that have to agree word for word."""
+
+    size: int
+    repetitions = 1
+
+    def keys(self, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        keys = np.full((1, len(starts)), self.size, np.uint64)
+        for shift in range(self.size):
+            keys = mixed(keys + words.take(starts + shift, mode="clip"))
+        return keys
+
+
+@dataclass(frozen=True)
+class _Keying:
+    """The window sizes that reach the target recall, and how items are cut to fit them."""
+
+    matching: Matching
+    by_size: dict[int, Walks | _Verbatim]
+
+    @classmethod
+    def up_to(cls, item_words: int, matching: Matching) -> _Keying:
+        by_size = {size: _Verbatim(size) for size in range(1, max(matching.min_item_words, 2))}
+        size = matching.min_item_words
+        while size <= min(item_words, _MAX_WINDOW_WORDS):
+            try:
+                by_size[size] = Walks.reaching_recall(size, matching)
+            except RecallOutOfReach:
+                break
+            size = _next_size(size)
+        return cls(matching, by_size)
+
+    def segments(self, items: Words) -> dict[int, np.ndarray]:
+        """Per window size, the first words of the segments that it keys."""
+        sizes, starts = sorted(self.by_size), defaultdict(list)
+        for first, after in items.by_text():
+            for low, high in pairwise(self._cuts(after - first, _next_size(sizes[-1]) - 1)):
+                starts[sizes[bisect_right(sizes, high - low) - 1]].append(first + low)
+        return {size: np.array(found) for size, found in starts.items()}
+
+    def _cuts(self, length: int, longest: int) -> list[int]:
+        if length < self.matching.min_item_words:
+            return []
+        count = -(-length // longest)
+        if length // count < max(self.matching.min_item_words, 2):
+            # Segments this short are keyed verbatim. With more of them than edits, one is intact.
+            count = min(max(count, self.matching.max_edits(length) + 1), length)
+        return [length * number // count for number in range(count + 1)]
+
+
 @dataclass(frozen=True)
 class _Index:
-    """The items that share a window size, with their LSH keys in sorted order."""
+    """The segments that share a window size, with their LSH keys in sorted order."""
 
     matching: Matching
-    walks: Walks
-    items: list[tuple[Any, np.ndarray]]
+    walks: Walks | _Verbatim
+    #: Per segment: the number of its item, and how many words into it the segment starts.
+    segments: list[tuple[int, int]]
     keys: np.ndarray
-    key_items: np.ndarray
-    #: A one-hash Bloom filter of the items' word triples.
+    key_segments: np.ndarray
+    #: A one-hash Bloom filter of the segments' word triples.
     triples: np.ndarray
 
     @classmethod
-    def of(cls, items: list[tuple[Any, np.ndarray]], size: int, matching: Matching) -> _Index:
-        walks = Walks.reaching_recall(size, matching)
-        words = np.concatenate([item for _, item in items])
-        keys = walks.keys(words, np.cumsum([0, *(len(item) for _, item in items[:-1])])).ravel()
-        order = np.argsort(keys)
-        triples = np.zeros(64 << len(words).bit_length(), bool)
-        triples[_triples(words) & (len(triples) - 1)] = True
-        return cls(matching, walks, items, keys[order], order % len(items), triples)
+    def all_of(cls, items: Words, keying: _Keying) -> Iterator[_Index]:
+        hashes, owners = items.hashes(), items.owners()
+        for size, starts in keying.segments(items).items():
+            walks, numbers = keying.by_size[size], owners[starts]
+            segments = list(zip(numbers.tolist(), (starts - items.bounds[numbers]).tolist()))
+            keys = walks.keys(hashes, starts).ravel()
+            order = np.argsort(keys)
+            known = _segment_triples(hashes, starts, size)
+            triples = np.zeros(64 << len(known).bit_length(), bool)
+            triples[known & (len(triples) - 1)] = True
+            yield cls(keying.matching, walks, segments, keys[order], order % len(starts), triples)
 
     def windows(self, triples: np.ndarray) -> np.ndarray:
         """The starts of the windows that are worth embedding.
@@ -205,15 +277,15 @@ class _Index:
         return np.flatnonzero(known[inner : inner + len(triples)] - known[: len(triples)] >= needed)
 
     def collisions(self, words: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int]]:
-        """The pairs of an item's number and a window's start that agree in some key."""
-        step = max(_WALKS_AT_ONCE // self.walks.coins.shape[1], 1)
+        """The pairs of a segment's number and a window's start that agree in some key."""
+        step = max(_WALKS_AT_ONCE // self.walks.repetitions, 1)
         for some in (starts[at : at + step] for at in range(0, len(starts), step)):
             keys = self.walks.keys(words, some).ravel()
             low = np.searchsorted(self.keys, keys)
             counts = np.searchsorted(self.keys, keys, "right") - low
             hit = np.repeat(np.arange(len(keys)), counts)
             entries = np.arange(len(hit)) + (low + counts - np.cumsum(counts))[hit]
-            yield from set(zip(self.key_items[entries].tolist(), some[hit % len(some)].tolist()))
+            yield from set(zip(self.key_segments[entries].tolist(), some[hit % len(some)].tolist()))
 
 
 def _next_size(size: int) -> int:
@@ -225,6 +297,12 @@ def _triples(words: np.ndarray) -> np.ndarray:
     return (gram_hashes(words, 3) >> 24).view(np.int64)
 
 
+def _segment_triples(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """The word triples of the segments at ``starts``, taken to be as long as ``size`` allows."""
+    places = starts[:, None] + np.arange(_next_size(size) - 3)
+    return _triples(words).take(places, mode="clip").ravel()
+
+
 def _edited_pairs(
     length: int, matching: Matching, random: np.random.Generator
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -250,32 +328,50 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[Any,
         yield block
 
 
-def _indexes(block: list[tuple[Any, str]], matching: Matching) -> list[_Index]:
+def _indexes(
+    block: list[tuple[Any, str]], matching: Matching
+) -> tuple[list[tuple[Any, np.ndarray]], list[_Index]]:
+    """The id and words of each item, and an index per window size."""
     words = Words.normalised(pa.array([text for _, text in block], pa.string()))
-    by_size = defaultdict(list)
-    for (item_id, _), item in zip(block, np.split(words.hashes(), words.bounds[1:-1])):
-        size = matching.min_item_words
-        while _next_size(size) <= len(item):
-            size = _next_size(size)
-        if size <= len(item):
-            by_size[size].append((item_id, item))
-    return [_Index.of(items, size, matching) for size, items in by_size.items()]
+    items = zip((item_id for item_id, _ in block), np.split(words.hashes(), words.bounds[1:-1]))
+    keying = _Keying.up_to(np.diff(words.bounds).max(initial=0), matching)
+    return list(items), list(_Index.all_of(words, keying))
 
 
-def _matches(texts: pa.Array, indexes: list[_Index]) -> list[list[tuple]]:
+def _matches(
+    texts: pa.Array, items: list[tuple[Any, np.ndarray]], indexes: list[_Index]
+) -> list[list[tuple]]:
     words = Words.normalised(texts)
     hashes, owners = words.hashes(), words.owners()
     triples = _triples(hashes)
-    found: list[list[tuple]] = [[] for _ in texts]
+    suspects = defaultdict(list)
     for index in indexes:
-        suspects = defaultdict(list)
-        for number, start in index.collisions(hashes, index.windows(triples)):
-            suspects[owners[start], number].append(start)
-        for (owner, number), starts in suspects.items():
-            item_id, item = index.items[number]
-            low, high = words.bounds[owner : owner + 2]
-            edits, first, after = closest_passage_near(item, hashes[low:high], starts - low)
-            if edits <= index.matching.max_edits(len(item)):
-                span = words.character_spans(np.array([low + first]), np.array([low + after]))[0]
-                found[owner].append((item_id, edits, *span))
+        for segment, start in index.collisions(hashes, index.windows(triples)):
+            number, offset = index.segments[segment]
+            suspects[owners[start], number].append(start - offset)
+    found: list[list[tuple]] = [[] for _ in texts]
+    for (owner, number), starts in suspects.items():
+        item_id, item = items[number]
+        starts = starts - words.bounds[owner]
+        if match := _verified(item, words, hashes, owner, starts, indexes[0].matching):
+            found[owner].append((item_id, *match))
     return found
+
+
+def _verified(
+    item: np.ndarray,
+    words: Words,
+    hashes: np.ndarray,
+    owner: int,
+    starts: np.ndarray,
+    matching: Matching,
+) -> tuple[int, int, int] | None:
+    """The edits and code point range of the whole item near ``starts`` in the text ``owner``."""
+    low, high = words.bounds[owner : owner + 2]
+    allowed = matching.max_edits(len(item))
+    if high - low < len(item) - allowed:
+        return None
+    edits, first, after = closest_passage_near(item, hashes[low:high], starts)
+    if edits > allowed:
+        return None
+    return edits, *words.character_spans(np.array([low + first]), np.array([low + after]))[0]

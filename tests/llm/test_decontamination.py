@@ -68,6 +68,32 @@ def test_items_with_the_most_edits_allowed_are_found_at_about_the_target_recall(
     assert np.mean([ids == [n % len(ITEMS)] for n, ids in enumerate(found)]) >= 0.96
 
 
+@pytest.mark.parametrize("length", [150, 500, 5_000])
+def test_long_items_are_found_whole_and_edited_but_not_in_part(spark, length):
+    rng, item, allowed = random.Random(length), words("long", length), Matching().max_edits(length)
+    # The typos are made up for the test.
+    passages = [item, ["typo"] * allowed + item[allowed:]]
+    for _ in range(8):
+        edited = list(item)
+        for at in sorted(rng.sample(range(length), allowed), reverse=True):
+            removed, added = rng.choice([(1, 1), (1, 0), (0, 1)])
+            edited[at : at + removed] = ["typo"] * added
+        passages.append([*words("before", 300), *edited, *words("after", 40)])
+    passages += [ITEMS[5], item[: length // 2], ["typo"] * (allowed + 1) + item[allowed + 1 :]]
+    found = search(spark, map(" ".join, passages), [item, ITEMS[5]])
+    assert found[0] == [(0, 0, 0, len(" ".join(item)))]
+    assert found[1][0].edits == allowed
+    assert [[match.item_id for match in matches] for matches in found] == [[0]] * 10 + [[1], [], []]
+
+
+def test_where_no_walk_reaches_the_recall_an_intact_segment_finds_the_item(spark):
+    item = ITEMS[32]
+    # The typos are made up for the test.
+    text = " ".join("typo" if at % 5 in (1, 3) else word for at, word in enumerate(item))
+    matching = Matching(max_edit_share=0.4, target_recall=1.0, sampled_steps=30)
+    assert search(spark, [text], [item], matching=matching) == [[(0, 16, 0, len(text))]]
+
+
 @pytest.mark.parametrize("block_bytes", [8 << 20, 15_000])
 def test_copies_are_located_whatever_their_case_and_punctuation(spark, block_bytes):
     shouted = ",\n".join(ITEMS[5]).upper()
