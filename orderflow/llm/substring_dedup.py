@@ -35,10 +35,11 @@ class SpanRule:
     sentences: int = 3
     #: It takes further sentences until it has this many words, so stock phrases are no repeats.
     min_words: int = 20
-    #: Passages get pasted into the middle of sentences. So where spans are longer than this, the
-    #: words next to each sentence end are spans too, as is each sentence of this length. Where no
-    #: sentence ends for so long, such spans start at words that their own wording picks. Thus no
-    #: verbatim repeat of twice as many words escapes. None switches this off.
+    #: Passages get pasted into the middle of sentences, and wrapped anew. So this many words next
+    #: to each full stop and each end of a text are spans too, as are those next to a line break
+    #: where spans are longer, and each sentence of this length. Where no full stop comes for so
+    #: long, such spans start at words that their own wording picks. Thus no verbatim repeat of
+    #: twice as many words escapes. None switches this off.
     edge_words: int | None = 25
     #: The covered part of a sentence that is not covered whole goes only if it is this long.
     min_fragment_words: int = 8
@@ -176,11 +177,17 @@ def _spans(words: Words, hash_runs: Callable, rule: SpanRule) -> tuple[np.ndarra
     kinds = [(starts, run_ends, fits)]
     if edge := rule.edge_words:
         is_short = fits & (run_ends - starts <= edge)
+        # Another copy may be wrapped differently, so a short run stands in for the edge span only
+        # at a line break. Full stops and the ends of a text are the same in every copy.
+        is_fixed = _follows_full_stop(words)
+        is_fixed[words.bounds] = True
+        opens = is_fixed[starts] | ~is_short
+        closes = is_fixed[ends] | ~np.isin(ends, run_ends[is_short])
         anchors = _anchors(words, hash_runs, edge)
         kinds += [
             (anchors, anchors + edge, slice(None)),
-            (starts, starts + edge, (starts + edge <= text_ends) & ~is_short),
-            (ends - edge, ends, (ends - edge >= text_starts) & ~np.isin(ends, run_ends[is_short])),
+            (starts, starts + edge, (starts + edge <= text_ends) & opens),
+            (ends - edge, ends, (ends - edge >= text_starts) & closes),
             (starts, ends, ends - starts > edge),
         ]
     spans = np.sort(np.concatenate([(first << 32 | after)[use] for first, after, use in kinds]))

@@ -60,6 +60,21 @@ def test_a_passage_without_any_sentence_end_is_cut_even_if_wrapped_anew(spark):
     assert all(text.startswith("own") and len(text.split()) <= 50 for text in kept[1::2])
 
 
+def test_a_passage_with_full_stops_is_cut_even_if_wrapped_anew(spark):
+    def copies(seed, width):
+        passage = prose(seed, 5, length=12).split()
+        lines = [" ".join(passage[at : at + width]) for at in range(0, len(passage), width)]
+        return [" ".join(passage), "\n".join(lines)]
+
+    alone, pasted = [], []
+    for width in range(1, 16):
+        alone += [*copies(f"a{width}", width), *reversed(copies(f"b{width}", width))]
+        pasted += [f"own{n} {text} end{n}" for n, text in enumerate(copies(f"c{width}", width))]
+    removed = column(remove_repeated_spans(documents(spark, alone + pasted)), "removed_words")
+    assert removed[: len(alone)] == [0, 60] * 30
+    assert not any(removed[::2]) and min(removed[1::2]) >= 48
+
+
 def test_every_sample_document_that_repeats_fifty_words_is_cut_and_no_fresh_one(spark, data_root):
     def repeating(texts, size):
         seen, found = set(), set()
