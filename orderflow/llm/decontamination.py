@@ -36,6 +36,8 @@ _MAX_REPETITIONS = 256
 _MAX_WINDOW_WORDS = 128
 _RECALL_TRIALS = 300
 _WALKS_AT_ONCE = 1 << 15
+#: A character that ``Words.normalised`` takes for part of a word.
+_LETTER = r"[0-9A-Za-z]|[^\x00-\xBF\u2000-\u203F\u3000-\u303F]"
 
 
 @dataclass(frozen=True)
@@ -47,13 +49,13 @@ class Matching:
     #: The chance of finding a passage with that many edits. Exact copies are always found.
     target_recall: float = 0.98
     sampled_steps: int = 4
-    #: Shorter items are ignored: they turn up in clean text by chance.
+    #: Shorter items must stand word for word: edited, they turn up in clean text by chance.
     min_item_words: int = 8
     seed: int = 0
 
     def max_edits(self, item_words: int) -> int:
         """The edits allowed in an item of that length."""
-        return int(self.max_edit_share * item_words)
+        return int(self.max_edit_share * item_words) if item_words >= self.min_item_words else 0
 
 
 def find_benchmark_items(
@@ -70,7 +72,8 @@ def find_benchmark_items(
     passage in code points. Items are broadcast in blocks of ``block_bytes`` of text. One block
     needs no shuffle. Each further one costs a pass over the texts, and all of them one join.
 
-    Items may be of any length, and their edits are always counted over the whole item.
+    Items may be of any length, and their edits are always counted over the whole item. Those of
+    fewer than ``min_item_words`` match only word for word, and those without a word never.
     Texts are searched to their end. Null and empty ones, like an empty benchmark, give no matches.
     Repeated documents stay, and repeated items count once. A column of that name is replaced.
     """
@@ -100,7 +103,8 @@ def with_pieces(benchmark: DataFrame, piece_words: int = 15, stride: int = 4) ->
     With the default edits, a dozen words in a row from anywhere in an item are close to a piece.
     """
     items = benchmark.select("item_id", text_of("text").alias("text"))
-    words = F.split(F.trim("text"), r"\s+")
+    # Bare punctuation does not count, or a piece of code could come down to one common word.
+    words = F.filter(F.split("text", r"\s+"), lambda word: word.rlike(_LETTER))
     last = F.size(words) - piece_words + 1
     starts = F.array_append(F.sequence(F.lit(1), last, F.lit(stride)), last)
     pieces = F.transform(starts, lambda at: F.array_join(F.slice(words, at, piece_words), " "))
@@ -229,7 +233,7 @@ class _Keying:
         return {size: np.array(found) for size, found in starts.items()}
 
     def _cuts(self, length: int, longest: int) -> list[int]:
-        if length < self.matching.min_item_words:
+        if not length:
             return []
         count = -(-length // longest)
         if length // count < max(self.matching.min_item_words, 2):

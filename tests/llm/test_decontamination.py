@@ -103,13 +103,31 @@ def test_copies_are_located_whatever_their_case_and_punctuation(spark, block_byt
     assert (match.item_id, texts[-1][match.start : match.end]) == (5, shouted)
 
 
-def test_halves_shuffles_and_short_items_are_no_leaks(spark):
+def test_halves_and_shuffles_are_no_leaks_but_a_whole_short_item_is(spark):
     item = ITEMS[40]
     texts = [" ".join(part) for part in (item[:24], item[24:], sorted(item), item[:3])]
-    assert search(spark, [*texts, "", None], [item, item[:3], None]) == [[]] * 6
+    short = [(1, 0, 0, len(texts[3]))]
+    found = search(spark, [*texts, "", None], [item, item[:3], None])
+    assert found == [short, [], [], short, [], []]
     assert search(spark, texts, []) == [[]] * 4
 
 
+def test_short_items_are_found_word_for_word_only(spark):
+    items = [[f"w{length}x{at}" for at in range(length)] for length in range(1, 8)]
+    copies = [" ".join(item) for item in items]
+    # The typos are made up for the test. The last two texts hold an item only when read as one.
+    others = [" ".join([*item[:-1], "typo"]) for item in items] + items[1]
+    found = search(spark, copies + others, [*items, ["?!"]])
+    assert found == [[(n, 0, 0, len(text))] for n, text in enumerate(copies)] + [[]] * 9
+
+
+def test_a_word_amid_punctuation_is_no_piece(spark):
+    item = " ".join([*ITEMS[10], *"}" * 20, "end", *"}" * 20])
+    benchmark = with_pieces(table(spark, [(1, item)], "item_id bigint, text string"))
+    found = column(find_benchmark_items(documents(spark, [item, "The end."]), benchmark), MATCHES)
+    assert list(map(bool, found)) == [True, False]
+
+
 def test_pieces_find_a_dozen_words_from_anywhere_in_an_item(spark):
     item = ITEMS[40]
     texts = [f"{prose(at, 3)} {' '.join(item[at : at + 13])} {prose(-at, 3)}" for at in range(36)]
