@@ -21,12 +21,11 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.llm.frames import per_text, share, text_of, unused_name, with_fields
-from orderflow.llm.words import Words, gram_hashes, mixed
-from orderflow.operators.combine import stack
+from orderflow.llm.words import CHUNK_BYTES, Words, chunk_slices, gram_hashes, mixed
 from orderflow.sources.scratch import materialize
 
 MATCHES = "benchmark_matches"
@@ -36,6 +35,8 @@ _MAX_REPETITIONS = 256
 _MAX_WINDOW_WORDS = 128
 _RECALL_TRIALS = 300
 _WALKS_AT_ONCE = 1 << 15
+#: The largest Bloom filter before the join. A crowded one only lets more keys be shuffled.
+_MAX_FILTER_BITS = 1 << 28
 #: A character that ``Words.normalised`` takes for part of a word.
 _LETTER = r"[0-9A-Za-z]|[^\x00-\xBF\u2000-\u203F\u3000-\u303F]"
 
@@ -69,8 +70,8 @@ def find_benchmark_items(
 
     ``benchmark`` has ``item_id`` and ``text``. Case and punctuation do not matter. A match has the
     ``item_id``, the least ``edits`` in words, and the ``start`` and ``end`` of the first such
-    passage in code points. Items are broadcast in blocks of ``block_bytes`` of text. One block
-    needs no shuffle. Each further one costs a pass over the texts, and all of them one join.
+    passage in code points. A benchmark of up to ``block_bytes`` of text is broadcast, and needs no
+    shuffle. A larger one is keyed in tasks and joined with the texts' keys, to the same result.
 
     Items may be of any length, and their edits are always counted over the whole item. Those of
     fewer than ``min_item_words`` match only word for word, and those without a word never.
@@ -79,20 +80,22 @@ def find_benchmark_items(
     """
     item_id = benchmark.schema["item_id"].dataType.simpleString()
     returns = f"array<struct<item_id {item_id}, edits int, start int, end int>>"
-
-    def search(block: list[tuple[Any, str]]) -> Column:
-        shared = share(docs.sparkSession, _indexes(block, matching))
-        return per_text(lambda texts: _matches(texts, *shared.value), returns, text_column)
-
-    blocks = _blocks(benchmark, block_bytes)
-    found = search(next(blocks, []))
     key, more = unused_name(docs, "_digest"), unused_name(docs, "_more")
-    keyed = docs.withColumn(key, F.md5(text_of(text_column)))
-    further = [materialize(keyed.select(key, F.explode(search(block)))) for block in blocks]
-    if further:
-        per_digest = stack(*further).groupBy(key).agg(F.collect_set("col").alias(more))
-        docs = keyed.join(per_digest, key, "left")
-        found = F.concat(found, F.coalesce(more, F.array()))
+    items = benchmark.select("item_id", text_of("text").alias("text")).distinct()
+    size = F.octet_length("text") + 1
+    total_bytes, most_bytes = items.agg(F.sum(size), F.max(size)).first()
+    if (total_bytes or 0) <= block_bytes:
+        shared = share(docs.sparkSession, _indexes(items.collect(), matching))
+        found = per_text(lambda texts: _matches(texts, *shared.value), returns, text_column)
+    else:
+        keyed = docs.withColumn(key, F.md5(text_of(text_column)))
+        texts = keyed.select(key, text_of(text_column)).toDF("digest", "text")
+        # A word and the gap after it take at least two bytes.
+        keying = _Keying.up_to(most_bytes // 2, matching)
+        bits = min(64 << total_bytes.bit_length(), _MAX_FILTER_BITS)
+        per_digest = _joined_matches(texts.dropDuplicates(["digest"]), items, keying, bits)
+        docs = keyed.join(per_digest.toDF(key, more), key, "left")
+        found = F.coalesce(more, F.array()).cast(returns)
     matches = F.array_sort(F.array_distinct(found)).alias(MATCHES)
     return with_fields(docs, F.struct(matches)).drop(key, more)
 
@@ -268,23 +271,10 @@ class _Index:
             triples[known & (len(triples) - 1)] = True
             yield cls(keying.matching, walks, segments, keys[order], order % len(starts), triples)
 
-    def windows(self, triples: np.ndarray) -> np.ndarray:
-        """The starts of the windows that are worth embedding.
-
-        An edit spoils at most three word triples, so a window with too few known ones cannot be
-        close to any item. Leaving those out loses nothing.
-        """
-        inner = max(self.walks.size - 2, 0)
-        needed = inner - 3 * self.matching.max_edits(_next_size(self.walks.size) - 1)
-        is_known = self.triples.take(triples & (len(self.triples) - 1))
-        known = np.cumsum(np.pad(is_known, (1, inner)), dtype=np.int32)
-        return np.flatnonzero(known[inner : inner + len(triples)] - known[: len(triples)] >= needed)
-
-    def collisions(self, words: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int]]:
+    def collisions(self, words: np.ndarray, triples: np.ndarray) -> Iterator[tuple[int, int]]:
         """The pairs of a segment's number and a window's start that agree in some key."""
-        step = max(_WALKS_AT_ONCE // self.walks.repetitions, 1)
-        for some in (starts[at : at + step] for at in range(0, len(starts), step)):
-            keys = self.walks.keys(words, some).ravel()
+        is_known = self.triples.take(triples & (len(self.triples) - 1))
+        for some, keys in _keyed_windows(words, is_known, self.walks, self.matching):
             low = np.searchsorted(self.keys, keys)
             counts = np.searchsorted(self.keys, keys, "right") - low
             hit = np.repeat(np.arange(len(keys)), counts)
@@ -292,6 +282,23 @@ class _Index:
             yield from set(zip(self.key_segments[entries].tolist(), some[hit % len(some)].tolist()))
 
 
+def _keyed_windows(
+    words: np.ndarray, is_known: np.ndarray, walks: Walks | _Verbatim, matching: Matching
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The starts and keys of the windows that are worth embedding, some at a time.
+
+    An edit spoils at most three word triples, so a window with too few known ones cannot be
+    close to any item. Leaving those out loses nothing.
+    """
+    inner = max(walks.size - 2, 0)
+    needed = inner - 3 * matching.max_edits(_next_size(walks.size) - 1)
+    known = np.cumsum(np.pad(is_known, (1, inner)), dtype=np.int32)
+    starts = np.flatnonzero(known[inner : inner + len(words)] - known[: len(words)] >= needed)
+    step = max(_WALKS_AT_ONCE // walks.repetitions, 1)
+    for some in (starts[at : at + step] for at in range(0, len(starts), step)):
+        yield some, walks.keys(words, some).ravel()
+
+
 def _next_size(size: int) -> int:
     """Window sizes grow by a quarter, and an item is keyed by the largest that it fills."""
     return size + max(size // 4, 1)
@@ -320,18 +327,6 @@ def _edited_pairs(
     return originals[:, :length], np.array([words[:length] for words in edited], np.uint64)
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[Any, str]]]:
-    block, size = [], 0
-    items = benchmark.select("item_id", text_of("text")).distinct()
-    for item_id, text in items.toLocalIterator():
-        block.append((item_id, text))
-        if (size := size + len(text.encode()) + 1) >= block_bytes:
-            yield block
-            block, size = [], 0
-    if block:
-        yield block
-
-
 def _indexes(
     block: list[tuple[Any, str]], matching: Matching
 ) -> tuple[list[tuple[Any, np.ndarray]], list[_Index]]:
@@ -350,7 +345,7 @@ def _matches(
     triples = _triples(hashes)
     suspects = defaultdict(list)
     for index in indexes:
-        for segment, start in index.collisions(hashes, index.windows(triples)):
+        for segment, start in index.collisions(hashes, triples):
             number, offset = index.segments[segment]
             suspects[owners[start], number].append(start - offset)
     found: list[list[tuple]] = [[] for _ in texts]
@@ -362,6 +357,112 @@ def _matches(
     return found
 
 
+def _joined_matches(texts: DataFrame, items: DataFrame, keying: _Keying, bits: int) -> DataFrame:
+    """The ``digest`` and the matches of each text that has any, by a join on LSH keys."""
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, words in _chunks(batches):
+            hashes, found = words.hashes(), []
+            for owner, suspects in enumerate(batch["suspects"]):
+                numbers, wordings, places = suspects.values.flatten()
+                wording = Words.normalised(wordings)
+                suspected = np.split(wording.hashes(), wording.bounds[1:-1])
+                for number, item, near in zip(numbers.to_pylist(), suspected, places):
+                    starts = near.values.to_numpy()
+                    if match := _verified(item, words, hashes, owner, starts, keying.matching):
+                        found.append((owner, number, *match))
+            if found:
+                owners, *fields = np.array(found).T
+                names = ["digest", "item", "edits", "start", "end"]
+                yield pa.record_batch([batch["digest"].take(owners), *fields], names=names)
+
+    items = materialize(items.withColumn("item", F.monotonically_increasing_id()))
+    # However many items a text is suspected of, it meets them in loads of bounded size.
+    so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("digest").orderBy("item"))
+    return (
+        _joined_suspects(texts, items.select("item", "text"), keying, bits)
+        .join(items.select("item", "text"), "item")
+        .withColumn("load", F.floor(so_far / CHUNK_BYTES))
+        .groupBy("digest", "load")
+        .agg(F.collect_list(F.struct("item", "text", "starts")).alias("suspects"))
+        .join(texts, "digest")
+        .mapInArrow(verify, "digest string, item long, edits long, start long, end long")
+        .join(items.select("item", "item_id"), "item")
+        .groupBy("digest")
+        .agg(F.collect_set(F.struct("item_id", "edits", "start", "end")))
+    )
+
+
+def _joined_suspects(texts: DataFrame, items: DataFrame, keying: _Keying, bits: int) -> DataFrame:
+    """Each ``digest`` and ``item`` that share a key, with the ``starts`` where the item may lie."""
+
+    def segment_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, words in _chunks(batches):
+            hashes, owners = words.hashes(), words.owners()
+            for size, starts in keying.segments(words).items():
+                keys = keying.by_size[size].keys(hashes, starts).view(np.int64)
+                triples = _segment_triples(hashes, starts, size) + size
+                columns = {
+                    "item": batch["item"].take(owners[starts]),
+                    "offset": starts - words.bounds[owners[starts]],
+                    "size": np.full(len(starts), size),
+                    "keys": _equal_lists(keys.T.ravel(), len(starts)),
+                    "triples": _equal_lists(triples, len(starts)),
+                }
+                yield pa.record_batch(columns)
+
+    schema = "item long, offset long, size long, keys array<long>, triples array<long>"
+    segments = materialize(items.mapInArrow(segment_keys, schema))
+    sizes = [size for (size,) in segments.select("size").distinct().collect()]
+    marks = segments.select(F.explode(F.concat("keys", "triples")).alias("hash"))
+    bloom = share(texts.sparkSession, _bloom_filter(marks, bits))
+
+    def is_known(hashes: np.ndarray) -> np.ndarray:
+        return bloom.value.take((hashes & (bits - 1)) >> 6) >> (hashes & 63) & 1 == 1
+
+    def window_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, words in _chunks(batches):
+            hashes, owners = words.hashes(), words.owners()
+            triples = _triples(hashes)
+            for walks in map(keying.by_size.get, sizes):
+                known = is_known(triples + walks.size)
+                for some, keys in _keyed_windows(hashes, known, walks, keying.matching):
+                    hits = np.flatnonzero(is_known(keys.view(np.int64)))
+                    starts = some[hits % len(some)]
+                    columns = {
+                        "key": keys[hits].view(np.int64),
+                        "digest": batch["digest"].take(owners[starts]),
+                        "start": starts - words.bounds[owners[starts]],
+                    }
+                    yield pa.record_batch(columns)
+
+    return (
+        texts.mapInArrow(window_keys, "key long, digest string, start long")
+        .join(segments.select("item", "offset", F.explode("keys").alias("key")), "key")
+        .groupBy("digest", "item")
+        .agg(F.collect_set(F.col("start") - F.col("offset")).alias("starts"))
+    )
+
+
+def _bloom_filter(hashes: DataFrame, bits: int) -> np.ndarray:
+    """A one-hash Bloom filter of the column ``hash``, in slots of 64 bits."""
+    slot = F.shiftright(F.col("hash").bitwiseAND(bits - 1), 6)
+    filled = hashes.groupBy(slot).agg(F.expr("bit_or(shiftleft(1L, int(hash & 63)))")).toArrow()
+    slots = np.zeros(bits // 64, np.int64)
+    slots[filled[0].to_numpy()] = filled[1].to_numpy()
+    return slots
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words]]:
+    for batch in batches:
+        for part in chunk_slices(batch["text"]):
+            yield batch[part], Words.normalised(batch["text"][part])
+
+
+def _equal_lists(values: np.ndarray, count: int) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(count + 1) * (len(values) // count), values)
+
+
 def _verified(
     item: np.ndarray,
     words: Words,

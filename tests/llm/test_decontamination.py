@@ -103,6 +103,29 @@ def test_copies_are_located_whatever_their_case_and_punctuation(spark, block_byt
     assert (match.item_id, texts[-1][match.start : match.end]) == (5, shouted)
 
 
+def test_a_large_benchmark_stays_in_the_tasks_and_gives_the_same_matches(
+    strained_spark, monkeypatch
+):
+    items = [*ITEMS[::9], ITEMS[9], words("long", 400), ["lone"], ITEMS[3][:3], None]
+    # The typos are made up for the test.
+    texts = [" ".join([prose("lead", 2), item[0], "typo", *item[1:]]) for item in items[:-1]]
+    texts += [texts[0], " ".join(ITEMS[3] + ITEMS[18]), prose("clean", 9), "", None]
+    expected = search(strained_spark, texts, items)
+    assert sum(map(bool, expected)) >= 15
+
+    def without_texts(fetch):
+        def guarded(rows):
+            assert "string" not in dict(rows.dtypes).values()
+            return fetch(rows)
+
+        return guarded
+
+    frames = type(strained_spark.range(1))
+    for name in ("collect", "toLocalIterator", "toArrow"):
+        monkeypatch.setattr(frames, name, without_texts(getattr(frames, name)))
+    assert search(strained_spark, texts, items, block_bytes=1_000) == expected
+
+
 def test_halves_and_shuffles_are_no_leaks_but_a_whole_short_item_is(spark):
     item = ITEMS[40]
     texts = [" ".join(part) for part in (item[:24], item[24:], sorted(item), item[:3])]
