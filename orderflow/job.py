@@ -216,9 +216,8 @@ class OrdersJob:
                 self._expectations,
             ).awaitTermination()
         with self._flow("history", "events"):
-            maintain_history(
-                tables.staged.stream(), tables.checkpoint("history"), tables.history, tables.events
-            ).awaitTermination()
+            staged, checkpoint = tables.staged.stream_batches(), tables.checkpoint("history")
+            maintain_history(staged, checkpoint, tables.history, tables.events).awaitTermination()
 
     def _update_gold(self, tables: Warehouse, now: datetime) -> None:
         events = tables.events.stream()

@@ -82,3 +82,14 @@ USER_EVENTS = """
 PUBLISHED_SNAPSHOTS = """
     snapshot_id bigint, deployment string, published_at timestamp_ntz, document string
 """
+
+#: Columns with so many values that Parquet would begin a dictionary only to give it up.
+MANY_VALUED_FIELDS = (
+    "order_id",
+    "customer_id",
+    "order_date",
+    "created_time",
+    "start_at",
+    "end_at",
+    "_source_file",
+)

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions.times import moment
+from orderflow.session import own_session
 from orderflow.sources.scratch import work_folder
 from orderflow.sources.streams import StreamSource
-from orderflow.sources.tables import AppendTable
+from orderflow.sources.tables import AppendTable, no_rows, write_parquet
 
 
 def replay(
@@ -26,7 +27,11 @@ def replay(
     started = [(F.col(landed_at) >= start).cast("int") for start in starts]
     folder = work_folder(rows.sparkSession, "replay")
     waiting = folder / "waiting"
-    rows.withColumn("_run", sum(started, F.lit(1))).write.partitionBy("_run").parquet(waiting.uri)
+    # With a file open for each run, Spark need not sort a task's rows by run. It sorts once the
+    # limit is reached, hence the spare one. A union runs in the session of its first frame.
+    open_files = {"spark.sql.maxConcurrentOutputFileWriters": str(len(run_starts) + 2)}
+    unsorted = no_rows(own_session(rows.sparkSession, open_files), rows.schema).union(rows)
+    write_parquet(unsorted.withColumn("_run", sum(started, F.lit(1))), waiting, ["_run"])
 
     released = AppendTable(folder / "released", rows.schema)
     for run_no in range(1, len(run_starts) + 2):

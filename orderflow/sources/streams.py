@@ -14,10 +14,14 @@ _ANY_AGE = "100000d"
 
 @dataclass(frozen=True)
 class StreamSource:
-    """How to open a streaming DataFrame, and the identity of the table or folder behind it."""
+    """How to open a streaming DataFrame, and the identity of the table or folder behind it.
+
+    With ``fetch``, the stream only says where the rows are, and ``fetch`` reads those of a batch.
+    """
 
     open: Callable[[SparkSession], DataFrame]
     identity: str
+    fetch: Callable[[DataFrame], DataFrame] | None = None
 
     @classmethod
     def of_files(cls, read: Callable[[DataStreamReader], DataFrame], identity: str) -> StreamSource:
@@ -25,5 +29,7 @@ class StreamSource:
         return cls(lambda spark: read(spark.readStream.option("maxFileAge", _ANY_AGE)), identity)
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> StreamSource:
-        """The same source with ``step`` applied to its rows."""
+        """The same source with ``step`` applied to its rows. Fetched rows get it batch by batch."""
+        if self.fetch:
+            return replace(self, fetch=lambda batch: step(self.fetch(batch)))
         return replace(self, open=lambda spark: step(self.open(spark)))

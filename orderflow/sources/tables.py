@@ -11,12 +11,14 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
+from orderflow.schemas import MANY_VALUED_FIELDS
 from orderflow.sources.location import Location
 from orderflow.sources.streams import StreamSource
 
@@ -29,6 +31,17 @@ SEED_BATCH = -1
 #: So it hears of every batch; after a failure it may hear of the same one again.
 WriteListener = Callable[["Table", int, int], None]
 
+# Spark cannot split a row group. At Parquet's 128 MB, a batch that few tasks wrote would pass
+# through every later layer in as few.
+_ROW_GROUP_BYTES = 8 * 2**20
+
+
+def write_parquet(rows: DataFrame, folder: Location, partition_by: Sequence[str] = ()) -> None:
+    """Write files that can be read by many more tasks than wrote them."""
+    plain = {f"parquet.enable.dictionary#{name}": False for name in MANY_VALUED_FIELDS}
+    writer = rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).options(**plain)
+    writer.partitionBy(*partition_by).parquet(folder.uri)
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
@@ -108,7 +121,7 @@ class Table:
         if self._on_write:
             rows = rows.observe(observation, F.count("*").alias("rows"))
         pending = self.location / "_pending" / uuid.uuid4().hex
-        self._laid_out(rows).write.partitionBy(*self._partition_by).parquet(pending.uri)
+        write_parquet(self._laid_out(rows), pending, self._partition_by)
         if self._on_write:
             self._on_write(self, batch_id, observation.get["rows"])
         if before_commit:
@@ -120,9 +133,11 @@ class Table:
         """The rows of the given stored batches."""
         return self._scan(batch_ids).drop(BATCH)
 
-    def read_folders(self, folders: Sequence[Location]) -> DataFrame:
+    def read_folders(
+        self, folders: Sequence[Location], session: SparkSession | None = None
+    ) -> DataFrame:
         """The rows in some batches or partitions of the table, each with its batch number."""
-        spark, schema = self.location.spark, self._schema_with_batch()
+        spark, schema = session or self.location.spark, self._schema_with_batch()
         if not folders:
             return no_rows(spark, schema)
         reader = spark.read.schema(schema).option("basePath", self.location.uri)
@@ -130,10 +145,27 @@ class Table:
 
     def stream(self) -> StreamSource:
         """A stream that delivers the rows of each batch once."""
+        return self._numbered_stream().transform(lambda rows: rows.drop(BATCH))
+
+    def stream_batches(self) -> StreamSource:
+        """``stream`` for a flow that keeps no state and goes over each batch several times.
+
+        Spark decodes all columns of a streamed batch in every pass. Here only batch numbers are
+        streamed, and the rows are read as a table, so that each pass reads just what it needs.
+        """
+
+        def fetch(numbers: DataFrame) -> DataFrame:
+            folders = [self.batch_folder(n) for (n,) in sorted(numbers.distinct().collect())]
+            return self.read_folders(folders, numbers.sparkSession).drop(BATCH)
+
+        numbers = self._numbered_stream().transform(lambda rows: rows.select(BATCH))
+        return replace(numbers, fetch=fetch)
+
+    def _numbered_stream(self) -> StreamSource:
         schema = self._schema_with_batch()
         return StreamSource.of_files(
             lambda reader: reader.schema(schema).parquet(self.location.uri), self.identity()
-        ).transform(lambda rows: rows.select(*schema.names).drop(BATCH))
+        ).transform(lambda rows: rows.select(*schema.names))
 
     @cached_property
     def _fixed_columns(self) -> StructType:

@@ -16,6 +16,10 @@ from orderflow.sources.tables import Table
 # compile all generated code anew, and the flows load no classes that need keeping apart.
 _FLOW_SETTINGS = {"spark.sql.artifact.isolation.enabled": "false", **JSON_SETTINGS}
 
+# Spark aims at one split per core, so a single split too many doubles the time of a pass.
+_LEAST_SPLITS = "spark.sql.files.minPartitionNum"
+_SPLITS_PER_CORE = 3
+
 
 class StaleProgressError(RuntimeError):
     """A checkpoint and the tables around it no longer belong together."""
@@ -40,10 +44,13 @@ def start_flow(
 
     def process_batch(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
-            process(batch, batch_id)
+            process(source.fetch(batch) if source.fetch else batch, batch_id)
 
     _verify_progress(source, checkpoint, targets)
-    session = own_session(checkpoint.spark, {**_FLOW_SETTINGS, **(settings or {})})
+    spark = checkpoint.spark
+    cores = spark.sparkContext.defaultParallelism
+    splits = spark.conf.get(_LEAST_SPLITS, str(_SPLITS_PER_CORE * cores))
+    session = own_session(spark, {**_FLOW_SETTINGS, _LEAST_SPLITS: splits, **(settings or {})})
     return (
         source.open(session)
         .writeStream.outputMode(output_mode)
