@@ -5,11 +5,15 @@ ordinary keys, which then need a single shuffle however many steps follow. The r
 are cut into slices of its sequence. Each slice is windowed on its own, and what a row needs from
 beyond its slice comes from a second, small window over one summary row per slice.
 
+Either part is dealt to as many tasks as its rows call for. Left to itself, Spark would go by their
+compressed size, and so give one task millions of a hot key's near-equal rows to sort.
+
 Both ways give the same answer, so it is only speed that depends on which keys count as hot.
 """
 
 from __future__ import annotations
 
+import math
 import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
@@ -25,6 +29,10 @@ from orderflow.sources.scratch import materialize, materialize_measured, shared_
 HOT_KEY_ROWS = "spark.orderflow.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 40_000
 
+#: Session setting: about how many rows one task sorts, at the most.
+TASK_ROWS = "spark.orderflow.taskRows"
+DEFAULT_TASK_ROWS = 250_000
+
 # Keys are sampled just densely enough to meet the smallest hot key this often.
 _SIGHTINGS_OF_A_HOT_KEY = 50
 # Slices are hashed to tasks, which evens out only if there are several for each.
@@ -121,22 +129,40 @@ def overall(aggregate: Callable[[Column | str], Column], value: Column | str) ->
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """The ``xxhash64`` of each key that would hold up its task, judged from a thin sample.
 
-    Such a key has more than a task's fair share of the rows, so there are fewer of them than tasks.
+    Such a key has more than a task's fair share of the rows, or more than ``TASK_ROWS``. The
+    largest are named, one for each of the session's shuffle partitions at the most.
     """
+    return _take_census(rows, keys).hot_keys
+
+
+@dataclass(frozen=True)
+class _Census:
+    """The hashes of the hot keys, and about how many rows they and all other keys have."""
+
+    hot_keys: list[int]
+    hot_rows: float
+    ordinary_rows: float
+
+
+def _take_census(rows: DataFrame, keys: Sequence[str]) -> _Census:
     min_rows = _min_hot_rows(rows)
     min_sightings = min(min_rows, _SIGHTINGS_OF_A_HOT_KEY)
+    share = min_sightings / min_rows
     tasks = _shuffle_tasks(rows)
     # The rollup adds the size of the whole sample, under a null hash.
     sightings = dict(
         rows.select(*keys)
-        .sample(min_sightings / min_rows, seed=0)
+        .sample(share, seed=0)
         .rollup(F.xxhash64(*keys))
         .count()
         .orderBy(F.desc("count"))
         .take(tasks + 1)
     )
-    needed = max(min_sightings, sightings.pop(None, 0) / tasks)
-    return sorted(key_hash for key_hash, count in sightings.items() if count >= needed)
+    sampled = sightings.pop(None, 0)
+    needed = max(min_sightings, min(sampled / tasks, _task_rows(rows) * share))
+    hot = {key_hash: count for key_hash, count in sightings.items() if count >= needed}
+    sampled_hot = sum(hot.values())
+    return _Census(sorted(hot), sampled_hot / share, (sampled - sampled_hot) / share)
 
 
 @dataclass(frozen=True)
@@ -144,6 +170,7 @@ class Timeline:
     """Rows by key in sequence, held as an ordinary and a hot part.
 
     By the time rows are scanned, neither their keys nor their ``slice_by`` may be null.
+    ``ordinary_tasks`` and ``hot_tasks`` are None for a part that is small enough to leave to Spark.
     """
 
     keys: Sequence[str]
@@ -151,6 +178,9 @@ class Timeline:
     slice_by: Column | None
     ordinary: DataFrame | None
     hot: DataFrame | None
+    ordinary_tasks: int | None = None
+    hot_tasks: int | None = None
+    is_dealt: bool = False
 
     @classmethod
     def split(
@@ -172,21 +202,22 @@ class Timeline:
         if slice_by is None:
             # Range slices are stored. Fail now if they could not be, not on the day a key gets hot.
             shared_folder(rows.sparkSession)
-        hot_keys = find_hot_keys(rows if probe is None else probe, keys)
-        if not hot_keys:
-            return cls(keys, sequence, slice_by, rows, None)
+        census = _take_census(rows if probe is None else probe, keys)
+        tasks = _tasks_for(rows, census.ordinary_rows), _tasks_for(rows, census.hot_rows)
+        if not census.hot_keys:
+            return cls(keys, sequence, slice_by, rows, None, *tasks)
         # Spark infers these null checks for one side of the slice join only. Stated here, they keep
         # both sides alike, so that the hot rows are read and shuffled once for both.
         not_null = [F.isnotnull(value) for value in (*keys, slice_by) if value is not None]
-        is_hot = reduce(operator.and_, not_null, F.xxhash64(*keys).isin(hot_keys))
-        return cls(keys, sequence, slice_by, rows.where(~is_hot), rows.where(is_hot))
+        is_hot = reduce(operator.and_, not_null, F.xxhash64(*keys).isin(census.hot_keys))
+        return cls(keys, sequence, slice_by, rows.where(~is_hot), rows.where(is_hot), *tasks)
 
     @classmethod
     def single(cls, rows: DataFrame, sequence: Sequence[str]) -> Timeline:
         """All rows in one sequence. They are stored and counted, and are hot if they are many."""
         rows, row_count = materialize_measured(rows, F.count("*"))
         ordinary, hot = (rows, None) if row_count < _min_hot_rows(rows) else (None, rows)
-        return cls((), sequence, None, ordinary, hot)
+        return cls((), sequence, None, ordinary, hot, hot_tasks=_tasks_for(rows, row_count))
 
     @property
     def rows(self) -> DataFrame:
@@ -209,7 +240,7 @@ class Timeline:
     def scan(self, *within: str, **measures: Measure) -> Timeline:
         """Add a column per measure. With ``within``, only rows equal in those columns count."""
         keys = [*self.keys, *within]
-        return self._apply(
+        return (self._dealt() if self.ordinary_tasks else self)._apply(
             lambda rows: _with_measures(rows, _Ordering(keys, self.sequence), measures),
             lambda rows: self._scan_in_slices(rows, keys, measures),
         )
@@ -226,6 +257,8 @@ class Timeline:
         among_slices = _Ordering(keys, [_SLICE])
         outside = F.struct(*[m.window(n, among_slices).alias(n) for n, m in measures.items()])
         combined = {n: m.combine(F.col(n), F.col("_outside")[n]) for n, m in measures.items()}
+        if self.hot_tasks:
+            sliced = sliced.repartition(self.hot_tasks, *slice_keys)
         return (
             _with_measures(sliced, _Ordering(slice_keys, self.sequence), measures)
             .join(summaries.select(*slice_keys, outside.alias("_outside")), slice_keys, "left")
@@ -242,9 +275,15 @@ class Timeline:
         return materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
 
     def _reduce(self, step: Callable[[DataFrame], DataFrame]) -> Timeline:
-        # Ordinary keys get the partitioning that later scans reuse. Copies under a hot key are
-        # reduced before they are shuffled.
-        return self._apply(lambda rows: step(rows.repartition(*self.keys)), step)
+        # Copies under a hot key are reduced before they are shuffled.
+        return self._dealt().transform(step)
+
+    def _dealt(self) -> Timeline:
+        """Give the ordinary keys the partitioning that all later steps reuse."""
+        if self.is_dealt or self.ordinary is None:
+            return self
+        tasks = [self.ordinary_tasks] if self.ordinary_tasks else []
+        return replace(self, ordinary=self.ordinary.repartition(*tasks, *self.keys), is_dealt=True)
 
     def _apply(self, ordinary_step: Callable, hot_step: Callable) -> Timeline:
         return replace(
@@ -262,5 +301,16 @@ def _min_hot_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
 
 
+def _task_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(TASK_ROWS, str(DEFAULT_TASK_ROWS)))
+
+
+def _tasks_for(rows: DataFrame, row_count: float) -> int | None:
+    """Enough tasks for so many rows, as many for each core; None if a single one could do."""
+    needed = row_count / _task_rows(rows)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return math.ceil(needed / cores) * cores if needed > 1 else None
+
+
 def _shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

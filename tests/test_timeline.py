@@ -113,3 +113,24 @@ def test_a_key_is_hot_only_if_it_exceeds_a_tasks_share(strained_spark):
 
     assert len(hot_keys(other_rows=200)) == 1
     assert hot_keys(other_rows=5_000) == []
+
+
+@pytest.mark.parametrize("key", ["id DIV 2", "id DIV 100000"], ids=["ordinary", "hot"])
+@pytest.mark.parametrize("drops_copies", [False, True])
+def test_more_rows_get_more_tasks_whatever_the_shuffle_partitions(spark, key, drops_copies):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    session.conf.set("spark.orderflow.hotKeyRows", "500")
+    session.conf.set("spark.orderflow.taskRows", "1000")
+
+    for row_count in (8_000, 32_000):
+        rows = session.range(row_count).selectExpr(f"{key} AS key", "id")
+        split = Timeline.split(rows, ["key"], ["id"], slice_by=F.floor(F.col("id") / 20))
+        if drops_copies:
+            split = split.keep_first("id")
+        scanned = split.scan(next_id=timeline.following("id")).rows
+        per_task = scanned.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("next_id"))
+        _, sizes, linked = zip(*per_task.collect())
+        assert sum(sizes) == row_count
+        assert sum(linked) == row_count - rows.select("key").distinct().count()
+        assert max(sizes) < 2_000
