@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from orderflow import schemas
 from orderflow.operators import expectations, quality, recovery, rules
 from orderflow.operators.dashboards import STALE_LIMIT
+from orderflow.operators.key_filter import sharing_keys_with
 from orderflow.operators.versions import mark_events, order_versions
 from orderflow.plans.period import PERIOD_END, RUN_STARTS
 from orderflow.session import run_concurrently
@@ -63,7 +64,7 @@ def future_order_replay(
 
     def merge_staged() -> None:
         checkpoint = tables.checkpoint("history")
-        maintain_history(staged.stream(), checkpoint, tables.history).awaitTermination()
+        maintain_history(staged.stream_batches(), checkpoint, tables.history).awaitTermination()
 
     # The valid rows go first, so that the history keeps them wherever a released row is a rival.
     merge_staged()
@@ -71,7 +72,10 @@ def future_order_replay(
     waiting = recovery.reread(recovery.outstanding(early, staged.inserted()))
     staged.insert(rules.staged(rules.validate(waiting, now)))
     merge_staged()
-    return recovery.release_outcomes(staged.inserted(), tables.history.read())
+    released = staged.inserted()
+    versions = released.withColumnRenamed("created_time", "start_at")
+    stored = tables.history.read(only=sharing_keys_with(versions, "order_id", "start_at"))
+    return recovery.release_outcomes(released, stored)
 
 
 def expectation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,6 +112,14 @@ def test_a_stored_history_is_narrowed_down_before_it_is_shuffled(strained_spark,
     assert all(re.search("BroadcastHashJoin .* LeftSemi", part) for part in below_each_shuffle)
 
 
+def test_released_orders_are_joined_to_their_own_versions_only(strained_spark, awkward_dir):
+    text = plan_of(PLANS["future_order_replay"](strained_spark, awkward_dir))
+    shuffled_history = re.split(r"Exchange hashpartitioning\(order_id#\d+, start_at", text)[1:]
+    above_each_scan = [part.partition("FileScan")[0] for part in shuffled_history]
+    assert len(above_each_scan) == 2
+    assert all(re.search("BroadcastHashJoin .* LeftSemi", part) for part in above_each_scan)
+
+
 def test_a_few_very_late_rows_open_old_months_for_their_own_orders_only(spark, tables):
     merge_batch(tables.history, frame(spark, [staged()], schemas.STAGED), 0)
     late = staged(order_id="!late", created_time="2024-01-01T00:00:00Z")
